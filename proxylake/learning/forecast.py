@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from proxylake.functions.clock import hour_of, instant, is_weekend
-from proxylake.intervals import Interval
+from proxylake.functions.clock import hour_of, instant, is_weekend, whole_units
+from proxylake.intervals import ONE_HOUR, Interval
 from proxylake.sources.tables import read_table
 from proxylake.workspace import materialize
 
@@ -41,13 +41,14 @@ def forecast(
     )
     season = Window.partitionBy(*SEASON)
     ceiling = F.median("observed").over(season) * SURGE_FACTOR + SURGE_ALLOWANCE
+    hours_ago = whole_units(instant(training.end) - F.col("hour"), ONE_HOUR)
     fleet = materialize(
         _seasons(spark, training)
         .join(counts.groupBy("hour").agg(F.sum("count").alias("observed")), "hour", "left")
         .fillna(0, "observed")
         .withColumn("counted", F.least("observed", ceiling))
         .withColumn("rhythm", F.avg("counted").over(season))
-        .withColumn("recency", F.pow(0.5, (instant(training.end) - F.col("hour")) / F.lit(half_life)))
+        .withColumn("recency", F.pow(0.5, hours_ago / (half_life / ONE_HOUR)))
     )
     seen = F.sum(F.col("recency") * F.col("count") * F.col("counted") / F.col("observed"))
     expected = fleet.agg(F.sum(F.col("recency") * F.col("rhythm"))).scalar()

@@ -1,6 +1,7 @@
 """Clustering client addresses by behaviour, to separate people, apps, monitors and scanners."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +31,11 @@ def behaviour(requests: DataFrame) -> DataFrame:
 def _standardised_point(clients: DataFrame) -> Column:
     traits = [F.col("error_share"), F.col("get_share"), F.col("path_variety"), F.log("requests")]
     moments = clients.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
-    return F.array(
-        *(
-            (trait - mean) / spread if spread > NEGLIGIBLE_SPREAD else F.lit(0.0)
-            for trait, (mean, spread) in zip(traits, moments, strict=True)
-        )
-    )
+    standardised = [
+        (trait - mean) / spread if spread > NEGLIGIBLE_SPREAD else F.lit(0.0)
+        for trait, (mean, spread) in zip(traits, moments, strict=True)
+    ]
+    return array_to_vector(F.array(*standardised))
 
 
 def segment(requests: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

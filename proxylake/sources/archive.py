@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from proxylake.schemas import BIGINT, DATE, PARTITION, PARTITION_COLUMNS, REQUEST, TEXT, struct
 from proxylake.session import for_each, literal_rows
@@ -21,6 +21,7 @@ type Day = date | None
 _UNDATED_FOLDER = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in PARTITION_COLUMNS)
 _DATED_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)$")
 _FILED = "_filed_under"
+_LISTED_FILE = struct(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
 
 
 def folder_name(day: Day) -> str:
@@ -68,7 +69,7 @@ class Archive:
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``length`` and partition of each data file. None is opened."""
-        return self._scan("binaryFile", struct(path=TEXT, length=BIGINT), None)
+        return self._scan("binaryFile", _LISTED_FILE, None).select("path", "length", *PARTITION_COLUMNS)
 
     def load(self, rows: DataFrame, filed_under: Column) -> None:
         """Replace each day that ``rows`` are filed under, and no other.
