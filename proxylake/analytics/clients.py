@@ -9,6 +9,7 @@ from proxylake.functions.clock import MICROSECOND, from_micros, to_micros, week_
 from proxylake.functions.http import NOT_FOUND, has_client, is_error
 from proxylake.functions.numbers import total
 from proxylake.operators.components import lowest_reachable
+from proxylake.operators.joins import look_up
 from proxylake.operators.timeline import chain, overlapping_slices, spans
 from proxylake.sources.tables import read_table
 from proxylake.workspace import materialize
@@ -107,8 +108,8 @@ def probing_groups(requests: DataFrame) -> DataFrame:
     probes = materialize(
         with_path.where(not_found & has_client()).select("path", "client_ip").distinct().join(answered, "path", "anti")
     )
-    lowest = probes.groupBy("path").agg(F.min("client_ip").alias("lowest"))
-    groups = lowest_reachable(probes.join(lowest, "path").select("client_ip", "lowest")).toDF("client_ip", "root")
+    lowest = probes.groupBy("path").agg(F.count("*").alias("count"), F.min("client_ip").alias("lowest"))
+    groups = lowest_reachable(look_up(probes, lowest, "path").select("client_ip", "lowest")).toDF("client_ip", "root")
     probers = (
         probes.groupBy("client_ip")
         .agg(F.count("*").alias("dead_paths"))
@@ -117,7 +118,7 @@ def probing_groups(requests: DataFrame) -> DataFrame:
     )
     others = groups.groupBy(F.col("root").alias("group_ip")).count()
     group_size = (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
-    return probers.join(others, "group_ip", "left").select("client_ip", "group_ip", group_size, "dead_paths")
+    return look_up(probers, others, "group_ip").select("client_ip", "group_ip", group_size, "dead_paths")
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

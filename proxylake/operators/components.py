@@ -2,38 +2,41 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
 number of passes grows with the logarithm of a component's size, not with the length of its chains,
-and the number of edges never grows. A node's neighbours are only ever reduced with ``min`` and
-joined, never gathered, so a hub is handled by map-side combining and Spark's skew join.
+and the number of edges never grows. A node's neighbours are reduced with ``min`` and never gathered,
+so the edges of a hub stay spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxylake.operators.joins import look_up
 from proxylake.workspace import Workspace
 
 
-def _lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``count`` of edges and the ``lowest`` among itself and its neighbours."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg(F.count("*").alias("count"), F.min("low").alias("lowest"))
+
+
+def _with_lowest_at(end: str, edges: DataFrame) -> DataFrame:
+    return look_up(edges, _nodes(edges).withColumnRenamed("node", end), end)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbour(edges), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return _with_lowest_at("low", edges).select("high", F.col("lowest").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its other lower neighbours, to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbour(edges), F.col("high") == F.col("node"))
     handed = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(handed.alias("high"), F.col("lowest").alias("low")).distinct()
+    return _with_lowest_at("high", edges).select(handed.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour at all."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("leaf"))
-    return degrees.where("leaf AND degree > 1").isEmpty()
+    return _nodes(edges).where("lowest < node AND count > 1").isEmpty()
 
 
 def lowest_reachable(links: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Joins for tables in which null is a group of its own."""
+"""Joins in which null is a key like any other, and in which one key may hold much of a table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key counts as hot from this many rows on.
+HOT_KEY_ROWS = 1000
+# Only this many hot keys are broadcast. Any other key then holds less than one part in so many.
+MAX_HOT_KEYS = 4096
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that a null key matches a null key."""
@@ -14,3 +19,27 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per ``key``, whose ``count`` says how many rows have it.
+
+    The heaviest keys are answered from a broadcast of fixed size. Their rows are then salted, so that
+    they match nothing and pile up nowhere in the ordinary join that answers all other keys. Spark's
+    own skew handling does not reach a join with an aggregate, nor one whose partitioning is reused.
+    """
+    answer = F.struct(*(name for name in table.columns if name != key))
+    heaviest = table.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    marked = join_groups(rows, F.broadcast(heaviest.select(key, answer.alias("_hot"))), [key], "left")
+
+    def salted(salt: Column) -> Column:
+        # Key and salt are one value, or the optimizer would take the table's constant salt out of the key.
+        return F.struct(key, salt.alias("salt")).alias("_salted")
+
+    # Unlike a random salt, the partition's number is the same when a lost task runs again.
+    scattered = marked.select("*", salted(F.when(F.col("_hot").isNull(), -1).otherwise(F.spark_partition_id())))
+    return (
+        scattered.join(table.select(salted(F.lit(-1)), answer.alias("_cold")), "_salted", "left")
+        .withColumn("_answer", F.coalesce("_hot", "_cold"))
+        .select(*rows.columns, "_answer.*")
+    )

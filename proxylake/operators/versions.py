@@ -17,8 +17,8 @@ def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
 
 
 def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` that occur more than once. Only that column is shuffled."""
-    return rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    """The values of ``key`` that occur more than once, with their ``count``. Only that column is shuffled."""
+    return rows.groupBy(key).count().where("count > 1")
 
 
 def content_digest(columns: Sequence[str]) -> Column:

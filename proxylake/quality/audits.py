@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import MICROSECOND, date_of, is_whole_day, partition_date
-from proxylake.operators.joins import join_groups
+from proxylake.operators.joins import join_groups, look_up
 from proxylake.operators.versions import repeated
 from proxylake.plans.marts import TRAFFIC_BY_HOUR
 from proxylake.plans.staging import stage
@@ -20,8 +20,10 @@ def repeated_ids(archived: DataFrame) -> DataFrame:
 
     The ids are found first, from their column alone, so only their rows are compared in full.
     """
+    identified = archived.dropna(subset="id")
     versions = (
-        archived.join(materialize(repeated(archived, "id")), "id", "semi")
+        look_up(identified, materialize(repeated(identified, "id")), "id")
+        .dropna(subset="count")
         .groupBy(*REQUEST_COLUMNS)
         .agg(F.count("*").alias("copies"), F.collect_set(partition_date()).alias("days"))
         .select(F.col("id").alias("request_id"), "copies", F.posexplode("days").alias("place", "day"))

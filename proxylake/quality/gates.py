@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from proxylake.functions.clock import date_of, midnight_of, partition_date
 from proxylake.functions.numbers import total
-from proxylake.operators.joins import join_groups
+from proxylake.operators.joins import join_groups, look_up
 from proxylake.operators.versions import repeated
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, build_marts
 from proxylake.plans.publishing import publish
@@ -21,46 +21,52 @@ from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace, materialize
 
 QUARANTINED_TABLE = "quarantined_requests"
-TRIAGED = struct(REQUEST, copies=BIGINT, reasons=ArrayType(TEXT))
+QUARANTINED = struct(REQUEST, copies=BIGINT, reasons=ArrayType(TEXT))
 
+# The columns that marts and assertions read. The long texts of clean rows need not be carried along.
+JUDGED_COLUMNS = tuple(dict.fromkeys(check.column for check in ROW_CHECKS))
 
-def triage(archived: DataFrame, scratch: Workspace) -> DataFrame:
-    """Each distinct request with its number of ``copies`` and any ``reasons`` to quarantine it.
 
-    A sound row is quarantined only if another sound row with different content has its id.
+def triage(archived: DataFrame, scratch: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests with their ``copies``: the clean ones, and the others whole with ``reasons``.
 
-    Only rows whose id repeats or is null can be copies. Those ids are found from the id column
-    alone, so while they are few enough to broadcast, the other rows are never shuffled.
+    A sound row is rejected only if another sound row with different content has its id.
+
+    Only rows whose id repeats can be copies. Those ids are found from the id column alone, so while
+    they are few enough to broadcast, the other rows are never shuffled.
     """
-    rows = archived.select(*REQUEST_COLUMNS)
-    suspects = scratch.materialize(rows.groupBy("id").count().where("count > 1").select("id"))
-    alone = join_groups(rows, suspects, ["id"], "anti")
-    shared = scratch.materialize(
-        join_groups(rows, suspects, ["id"], "semi").groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("copies"))
+    sound = ~breaks_any(ROW_CHECKS)
+    rows = look_up(archived.select(*REQUEST_COLUMNS), scratch.materialize(repeated(archived, "id")), "id")
+    beyond_doubt = sound & F.col("count").isNull()
+    doubtful = scratch.materialize(
+        rows.where(~beyond_doubt).groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("copies"))
     )
-    sound, faults = ~breaks_any(ROW_CHECKS), broken_names(ROW_CHECKS)
-    conflicts = repeated(shared.where(sound), "id").withColumn("conflict", F.lit(True))
-    reasons = F.when(sound & F.col("conflict"), F.array(F.lit(Check("id", UNIQUE).name))).otherwise(faults)
-    judged = shared.join(conflicts, "id", "left").select(*shared.columns, reasons.alias("reasons"))
-    return judged.union(alone.select(*REQUEST_COLUMNS, F.lit(1), faults))
+    rivals = look_up(doubtful.where(sound), repeated(doubtful.where(sound), "id"), "id")
+
+    lone = rows.where(beyond_doubt).select(*JUDGED_COLUMNS, F.lit(1).alias("copies"))
+    clean = lone.union(rivals.where(F.col("count").isNull()).select(lone.columns))
+    faulty = doubtful.where(~sound).withColumn("reasons", broken_names(ROW_CHECKS))
+    conflicting = rivals.dropna(subset="count").select(*doubtful.columns, F.lit([Check("id", UNIQUE).name]))
+    return scratch.materialize(clean), faulty.union(conflicting)
 
 
 def publish_clean_rows(archived: DataFrame, lake: Lakehouse) -> DataFrame:
     """Quarantine the bad rows, publish the marts of the rest, and count by ``day`` what was left out."""
     with Workspace(archived.sparkSession, "triage") as scratch:
-        triaged = scratch.materialize(triage(archived, scratch).withColumn("clean", F.size("reasons") == 0))
-        lake.quarantine.replace(QUARANTINED_TABLE, triaged.where("NOT clean").select(TRIAGED.names))
-        staged = stage(triaged.where("clean").select(*REQUEST_COLUMNS))
-        build_marts(staged, lake.marts)
-        verdict = run_suite(staged, lake.marts)
+        clean, rejected = triage(archived, scratch)
+        lake.quarantine.replace(QUARANTINED_TABLE, rejected)
+        build_marts(stage(clean), lake.marts)
+        verdict = run_suite(stage(clean), lake.marts)
         if not verdict.passed:
             raise RuntimeError(f"the cleaned rows were not published: {verdict}")
         publish(lake)
         return materialize(
-            triaged.groupBy(midnight_of("created_at").alias("day")).agg(
+            clean.unionByName(lake.quarantine.read(QUARANTINED_TABLE, QUARANTINED), allowMissingColumns=True)
+            .groupBy(midnight_of("created_at").alias("day"))
+            .agg(
                 F.sum("copies").alias("archive_rows"),
                 F.sum(F.col("copies") - 1).alias("dropped_copies"),
-                F.count_if(~F.col("clean")).alias("quarantined_rows"),
+                F.count("reasons").alias("quarantined_rows"),
             )
         )
 

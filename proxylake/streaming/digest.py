@@ -10,7 +10,6 @@ from proxylake.functions.clock import date_of, slot_of
 from proxylake.operators.timeline import chain, spans
 from proxylake.quality.alerts import parse_alerts
 from proxylake.schemas import BIGINT, DATE, TEXT, TIME, struct
-from proxylake.session import cached
 from proxylake.sources.stores import FolderStore, TableStore
 from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
@@ -64,7 +63,8 @@ class AlertDigest(StreamJob):
         outbox = CarriedTable(spark, f"{self.folder}/notifications", NOTIFICATION)
         fresh = kept.append(batch, batch_id)
         earlier = outbox.before(batch_id)
-        with cached(self._reopened(fresh, earlier)) as reopened:
+        with Workspace(spark, "digest") as scratch:
+            reopened = scratch.materialize(self._reopened(fresh, earlier))
             earliest_day = reopened.agg(F.min(date_of("reopened_from"))).first()[0]
             recent = kept.read().where(F.col("alerted_on") >= earliest_day).join(reopened, TASK)
             redone = notifications(recent.where("alerted_at >= reopened_from"), self.quiet)
