@@ -22,7 +22,7 @@ class ArchiveMismatchError(RuntimeError):
     """Days that were just written do not hold the source's rows."""
 
 
-def compare_days(source: RequestSource, archive: Archive, first: date, last: date) -> DataFrame:
+def compare_days(source: RequestSource, archive: Archive, first: date, last: date | None = None) -> DataFrame:
     """One row per day, ``verified`` if its partition holds exactly the source's rows of that day."""
     interval = Interval.of_days(first, last)
     digest = content_digest(REQUEST_COLUMNS)
@@ -54,7 +54,7 @@ def compare_days(source: RequestSource, archive: Archive, first: date, last: dat
     )
 
 
-def backfill(source: RequestSource, archive: Archive, first: date, last: date) -> DataFrame:
+def backfill(source: RequestSource, archive: Archive, first: date, last: date | None = None) -> DataFrame:
     """Extract ``first`` through ``last``, read them back, and return the comparison or fail on it."""
     interval = Interval.of_days(first, last)
     archive.replace_days(interval.days(), source.read(interval), date_of("created_at"))

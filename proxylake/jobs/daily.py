@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from proxylake.functions.numbers import total
 from proxylake.intervals import Interval
 from proxylake.jobs.extract import extract
-from proxylake.plans.marts import TRAFFIC_BY_HOUR, build_marts, figures_by_day
+from proxylake.jobs.refresh import FullRefresh, IncrementalRefresh, Refresh
+from proxylake.plans.marts import TRAFFIC_BY_HOUR, figures_by_day
 from proxylake.plans.publishing import publish
-from proxylake.plans.staging import staging_view
-from proxylake.quality.suite import Verdict, run_suite
+from proxylake.quality.suite import Verdict
 from proxylake.schemas import BIGINT, BOOLEAN, DATE, struct
 from proxylake.session import literal_rows
 from proxylake.sources.failure_log import Run
@@ -19,27 +19,29 @@ from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.requests import RequestSource
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import open_source
+from proxylake.workspace import Workspace
 
 RUN_REPORT = struct(
     run_day=DATE, extracted_rows=BIGINT, built_requests=BIGINT, passed=BOOLEAN, published_requests=BIGINT
 )
 
 
-def run_day(source: RequestSource, lake: Lakehouse, interval: Interval, run: Run | None = None) -> Verdict:
+def run_day(
+    source: RequestSource, lake: Lakehouse, interval: Interval, run: Run | None = None, refresh: Refresh | None = None
+) -> Verdict:
     """Run the job for one whole UTC day. The marts were published if the verdict says passed.
 
     A stage that raises, or a failed assertion, leaves a record in the failure log and ends the run,
     and the dashboard keeps its last good publication. Every stage replaces its output, so a run
     that stopped anywhere is repaired by running it again with the same arguments.
     """
-    run = run or Run("daily")
+    run, refresh = run or Run("daily"), refresh or FullRefresh()
     with lake.failures.watching(run, "extract", interval):
         extract(source, lake.archive, interval)
     with lake.failures.watching(run, "build", interval):
-        staged = staging_view(lake.archive)
-        build_marts(staged, lake.marts)
+        refresh.build(lake)
     with lake.failures.watching(run, "test", interval):
-        verdict = run_suite(staged, lake.marts)
+        verdict = refresh.test(lake)
     if verdict.passed:
         with lake.failures.watching(run, "publish", interval):
             publish(lake)
@@ -61,6 +63,15 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = date(2026, 9, 7))
     return figures_by_day(lake.marts).withColumn("published", F.lit(verdict.passed))
 
 
+def incremental_daily_run(spark: SparkSession, data_dir: str, day: date = date(2026, 9, 7)) -> DataFrame:
+    """Like ``daily_run``, on an archive that was summarised and tested before, so that only ``day`` is read."""
+    lake = scratch_lakehouse(spark, archive_from=data_dir)
+    refresh = IncrementalRefresh(Workspace(spark, "state").path())
+    refresh.take_in(lake)
+    verdict = run_day(open_source(spark, data_dir), lake, Interval.of_days(day), refresh=refresh)
+    return figures_by_day(lake.marts).withColumn("published", F.lit(verdict.passed))
+
+
 def gated_publish(
     spark: SparkSession, data_dir: str, first: date = date(2026, 8, 2), last: date = date(2026, 8, 5)
 ) -> DataFrame:

@@ -14,13 +14,8 @@ UNDATED_TABLE = "undated_feed_rows"
 
 
 def stored_rows_of(archive: Archive, changes: DataFrame) -> DataFrame:
-    """The archived rows that have the id of one of ``changes``, which is read twice.
-
-    The range of those ids is pushed into the scan, so Parquet statistics skip the files that cannot
-    hold any of them. Ids from a sequence thus cost a look at recent days only.
-    """
-    lowest, highest = changes.agg(F.min("id"), F.max("id")).first()
-    return archive.read().where(F.col("id").between(lowest, highest)).join(changes.select("id"), "id", "semi")
+    """The archived rows that have the id of one of ``changes``, which is read twice."""
+    return archive.read_id_range(changes).join(changes.select("id"), "id", "semi")
 
 
 def replace_ids(archive: Archive, changes: DataFrame, losing: DataFrame) -> None:

@@ -16,6 +16,9 @@ UNIQUE = "unique"
 NON_NEGATIVE = "non_negative"
 ACCEPTED_VALUES = "accepted_values"
 
+# The kinds whose failures are distinct offending values rather than rows.
+COUNTED_BY_VALUE = (UNIQUE, ACCEPTED_VALUES)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -89,7 +92,7 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -
     counted, results = [], []
     for index, check in enumerate(checks):
         labels = [F.lit(index).alias("check_index"), *check.labels()]
-        if check.kind in (UNIQUE, ACCEPTED_VALUES):
+        if check.kind in COUNTED_BY_VALUE:
             counts = [total("count").alias("violating_rows"), F.count("*").alias("failures")]
             results.append(_offending_values(rows, check, by).groupBy(*by).agg(*labels, *counts))
         else:

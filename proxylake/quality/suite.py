@@ -69,6 +69,10 @@ class Verdict:
 
     results: tuple[Row, ...]
 
+    @classmethod
+    def of(cls, results: DataFrame) -> "Verdict":
+        return cls(tuple(results.collect()))
+
     @property
     def passed(self) -> bool:
         return all(result.passed for result in self.results)
@@ -85,19 +89,27 @@ class Verdict:
         return "; ".join([f"{len(failed)} of {len(self.results)} assertions failed", *failed])
 
 
+def with_mart_results(staging_results: DataFrame, marts: TableStore) -> DataFrame:
+    """One ``RESULT`` row per assertion: the counts given for staging, and those of the stored marts."""
+    counted = {STAGING_VIEW: staging_results} | {
+        mart.name: evaluate(mart.read(marts), [Check(column, NOT_NULL) for column in columns])
+        for mart, columns in REQUIRED_MART_COLUMNS
+    }
+    labelled = (
+        counts.withColumns({"relation": F.lit(relation), "passed": F.col("failures") == 0}).select(RESULT.names)
+        for relation, counts in counted.items()
+    )
+    return reduce(DataFrame.union, labelled)
+
+
 def assertion_results(staged: DataFrame, marts: TableStore) -> DataFrame:
     """One ``RESULT`` row for each assertion on staging and on the stored marts."""
-    relations = [(STAGING_VIEW, staged, STAGING_CHECKS)] + [
-        (mart.name, mart.read(marts), [Check(column, NOT_NULL) for column in columns])
-        for mart, columns in REQUIRED_MART_COLUMNS
-    ]
-    results = (evaluate(rows, checks).withColumn("relation", F.lit(name)) for name, rows, checks in relations)
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0).select(RESULT.names)
+    return with_mart_results(evaluate(staged, STAGING_CHECKS), marts)
 
 
 def run_suite(staged: DataFrame, marts: TableStore) -> Verdict:
     """Run every assertion, whether or not others fail, and give one verdict."""
-    return Verdict(tuple(assertion_results(staged, marts).collect()))
+    return Verdict.of(assertion_results(staged, marts))
 
 
 def log_failed_days(archived: DataFrame, log: FailureLog, run: Run) -> None:

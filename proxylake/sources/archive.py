@@ -67,9 +67,18 @@ class Archive:
         """All rows with their partition, or those of ``days``, in which case no other day is listed."""
         return self._scan("parquet", self.schema, days)
 
+    def read_id_range(self, rows: DataFrame) -> DataFrame:
+        """The archived rows whose id lies between the lowest and the highest id of ``rows``.
+
+        The range is pushed into the scan, so Parquet statistics skip the files outside it. Ids from a
+        sequence thus cost a look at nearby days only.
+        """
+        lowest, highest = rows.agg(F.min("id"), F.max("id")).first()
+        return self.read().where(F.col("id").between(lowest, highest))
+
     def data_files(self) -> DataFrame:
-        """The ``path``, ``length`` and partition of each data file. None is opened."""
-        return self._scan("binaryFile", _LISTED_FILE, None).select("path", "length", *PARTITION_COLUMNS)
+        """The ``path``, ``modificationTime``, ``length`` and partition of each data file. None is opened."""
+        return self._scan("binaryFile", _LISTED_FILE, None).drop("content")
 
     def load(self, rows: DataFrame, filed_under: Column) -> None:
         """Replace each day that ``rows`` are filed under, and no other.

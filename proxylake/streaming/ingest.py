@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.jobs.upsert import replace_ids, stored_rows_of
+from proxylake.jobs.upsert import replace_ids
 from proxylake.operators.versions import newest
 from proxylake.schemas import BIGINT, PARTITION_COLUMNS, REQUEST, struct
 from proxylake.sources.archive import Archive
@@ -34,7 +34,7 @@ class ArchiveIngest(StreamJob):
         self.archive.finish_pending()
         with Workspace(self.archive.spark, "ingest") as scratch:
             offered = scratch.materialize(newest(batch.select(self.archive.schema.names), "id", "feed_seq"))
-            held = stored_rows_of(self.archive, offered).select(
+            held = self.archive.read_id_range(offered).select(
                 "id", F.col("feed_seq").alias("held_seq"), *PARTITION_COLUMNS
             )
             up_to_date = F.coalesce(F.col("held_seq") >= F.col("feed_seq"), F.lit(False))
