@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job."""
+"""The inputs of streaming jobs: folders in which files land, and stored tables played back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def follow(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes
     )
 
 
+def follow_lines(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """A stream of each ``line`` of the text files that land in ``folder``, such as a failure log."""
+    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(folder).toDF("line")
+
+
 def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     """Land all of ``rows`` in several deliveries, and run ``job`` after each as a schedule would.
 
