@@ -111,7 +111,9 @@ def _clients_to_date(summaries: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(requests: DataFrame, dimensions: Sequence[str], min_share: float = 0.01) -> DataFrame:
+def frequent_values(
+    requests: DataFrame, dimensions: Sequence[str] = ("client_ip", "path", "user_agent"), min_share: float = 0.01
+) -> DataFrame:
     """The values that make up at least ``min_share`` of a column's non-null rows, in one scan.
 
     Each task keeps a sketch of fixed size per column, so rare values are never shuffled. The bar is
@@ -169,7 +171,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients, paths and user agents that each make up one percent of an archive or more."""
-    return frequent_values(read_table(spark, data_dir, "raw_requests"), ("client_ip", "path", "user_agent"))
+    return frequent_values(read_table(spark, data_dir, "raw_requests"))
 
 
 def weighted_request_sample(spark: SparkSession, data_dir: str) -> DataFrame:

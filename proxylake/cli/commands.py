@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,7 @@ from proxylake.cli.options import (
     option,
 )
 from proxylake.functions.clock import partition_date
-from proxylake.jobs import backfill, daily, extract, history, inventory, reruns, upkeep, upsert
+from proxylake.jobs import backfill, daily, extract, history, inventory, reruns, retention, upkeep, upsert
 from proxylake.plans import publishing, staging
 from proxylake.quality import alerts, audits, declared, gates
 from proxylake.quality.suite import Verdict, log_failed_days
@@ -160,6 +161,13 @@ def _compact(call: Invocation) -> DataFrame:
     return upkeep.compact(call.lake.archive, call.archived_days)
 
 
+@command("expire", *LAKE, option("--before", "the first day to keep", required=True, type=date.fromisoformat))
+def _expire(call: Invocation) -> None:
+    """Summarise old days so that the marts keep them, and print the folders that may then be deleted."""
+    for day in retention.expire(call.lake, call.options.before):
+        print(call.lake.archive.folder(day))
+
+
 @command("inventory", *LAKE, OUTPUT)
 def _inventory(call: Invocation) -> DataFrame:
     """List the archive's days with their rows, files and size."""

@@ -5,12 +5,13 @@ from typing import Protocol
 
 from pyspark.sql import functions as F
 
-from proxylake.plans.marts import build_marts, store_marts
-from proxylake.plans.staging import stage, staging_view
-from proxylake.plans.summary import summarise_partitions, summary_archive
+from proxylake.jobs.retention import unexpired, whole_history, with_expired
+from proxylake.plans.marts import store_marts
+from proxylake.plans.staging import staging_view
+from proxylake.plans.summary import summarise_partitions
 from proxylake.quality.ledger import FindingsLedger
 from proxylake.quality.suite import Verdict, run_suite, with_mart_results
-from proxylake.sources.archive import Archive
+from proxylake.sources.archive import Archive, summary_archive
 from proxylake.sources.changes import changed_days
 from proxylake.sources.lakehouse import Lakehouse
 from proxylake.sources.stores import FolderStore
@@ -18,7 +19,7 @@ from proxylake.sources.stores import FolderStore
 
 class Refresh(Protocol):
     def build(self, lake: Lakehouse) -> None:
-        """Make the four built marts those of the archive as it now stands."""
+        """Make the four built marts those of the archive as it now stands, with its expired days."""
 
     def test(self, lake: Lakehouse) -> Verdict:
         """The 17 assertions on the whole archive and on the built marts."""
@@ -28,10 +29,10 @@ class FullRefresh:
     """Reads the whole archive every time, and keeps no state."""
 
     def build(self, lake: Lakehouse) -> None:
-        build_marts(staging_view(lake.archive), lake.marts)
+        store_marts(whole_history(lake), lake.marts)
 
     def test(self, lake: Lakehouse) -> Verdict:
-        return run_suite(stage(lake.archive.read()), lake.marts)
+        return run_suite(staging_view(lake.archive), lake.marts)
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class IncrementalRefresh:
         self._ledger(lake.archive)
 
     def build(self, lake: Lakehouse) -> None:
-        store_marts(self._summaries(lake.archive).read(), lake.marts)
+        store_marts(with_expired(lake, unexpired(lake, self._summaries(lake.archive).read())), lake.marts)
 
     def test(self, lake: Lakehouse) -> Verdict:
         return Verdict.of(with_mart_results(self._ledger(lake.archive).results(), lake.marts))

@@ -5,48 +5,58 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxylake.functions.clock import partition_date
 from proxylake.operators.joins import join_groups
 from proxylake.operators.percentiles import REPORTED_PERCENTS
 from proxylake.plans.marts import ERROR_RATE, figures_by_day, store_marts
 from proxylake.plans.staging import stage
-from proxylake.plans.summary import SUMMARY, summarise, summarise_partitions, summary_archive
-from proxylake.sources.archive import Archive, folder_name
-from proxylake.sources.stores import FolderStore
+from proxylake.plans.summary import summarise, summarise_partitions
+from proxylake.schemas import SUMMARY
+from proxylake.sources.archive import among, folder_name
+from proxylake.sources.lakehouse import Lakehouse
 from proxylake.sources.tables import copy_archive
 from proxylake.workspace import Workspace
 
 
-def expire(archive: Archive, expired: Archive, cutoff: date) -> list[date]:
-    """Summarise the partitions before ``cutoff`` into ``expired``, and return the days that may go.
+def expire(lake: Lakehouse, cutoff: date) -> list[date]:
+    """Summarise the archive's partitions before ``cutoff``, and return the days that may go.
 
     Nothing is deleted here: that is left to the archive's owner, such as a lifecycle rule of the
     object store. A day is summarised only once, so one that is half deleted spoils nothing.
     """
-    old = [day for day in archive.days() if day < cutoff]
-    unsummarised = set(old) - set(expired.days())
-    expired.replace_days(unsummarised, summarise_partitions(archive.read(unsummarised)), F.col("partition_day"))
+    old = [day for day in lake.archive.days() if day < cutoff]
+    due = set(old) - set(lake.expired.days())
+    lake.expired.replace_days(due, summarise_partitions(lake.archive.read(due)), F.col("partition_day"))
     return old
 
 
-def whole_history(archive: Archive, expired: Archive) -> DataFrame:
-    """The summary of every day, expired or not. An expired day that is still stored counts once."""
-    live = archive.read(set(archive.days()) - set(expired.days()))
-    return expired.read().select(SUMMARY.names).unionByName(summarise(stage(live)))
+def unexpired(lake: Lakehouse, filed: DataFrame) -> DataFrame:
+    """The rows that are not ``filed`` under an expired day, so that such a day counts once while it lingers."""
+    return filed.where(~among(partition_date(), lake.expired.days()))
+
+
+def with_expired(lake: Lakehouse, summary: DataFrame) -> DataFrame:
+    """A summary of the unexpired days, completed with that of the others."""
+    return summary.select(SUMMARY.names).union(lake.expired.read().select(SUMMARY.names))
+
+
+def whole_history(lake: Lakehouse) -> DataFrame:
+    """The summary of every day, expired or not."""
+    return with_expired(lake, summarise(stage(unexpired(lake, lake.archive.read()))))
 
 
 def retention_rollup(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 8, 27)) -> DataFrame:
     """Remove the days before ``cutoff`` from a copy of an archive, and rebuild the marts without them."""
     workspace = Workspace(spark, "retention")
-    archive = copy_archive(spark, data_dir, workspace.path("archive"))
-    expired = summary_archive(spark, workspace.path("expired"))
-    for day in expire(archive, expired, cutoff):
+    lake = Lakehouse.under(spark, workspace.path())
+    copy_archive(spark, data_dir, lake.archive.root)
+    for day in expire(lake, cutoff):
         workspace.remove("archive", folder_name(day))
 
-    marts = FolderStore(spark, workspace.path("marts"))
-    store_marts(whole_history(archive, expired), marts)
-    gone = ERROR_RATE.inputs(expired.read()).groupBy("day").agg(F.sum("requests").alias("expired_requests"))
+    store_marts(whole_history(lake), lake.marts)
+    gone = ERROR_RATE.inputs(lake.expired.read()).groupBy("day").agg(F.sum("requests").alias("expired_requests"))
     return (
-        join_groups(figures_by_day(marts), gone, ["day"], "left")
+        join_groups(figures_by_day(lake.marts), gone, ["day"], "left")
         .fillna(0, "expired_requests")
         .select(
             "day",

@@ -132,21 +132,24 @@ def _cells(observations: DataFrame, compared: DataFrame, scratch: Workspace) ->
 
 
 def _best_slices(cells: DataFrame, jumps: DataFrame) -> DataFrame:
-    """For each jump, the slice with the highest Poisson likelihood ratio. Null stands for any value."""
+    """For each jump, the slice that best fits its excess of affected requests. Null stands for any value.
+
+    The score is the share of the excess that lies in the slice, times the share of the slice that is
+    excess. A slice that is too narrow loses on the first, and one that is too wide on the second.
+    """
     counts = [F.sum(name).alias(name) for name in ("requests", "affected_requests", "expected_affected")]
     conditions = sum(F.col(name).isNotNull().cast("int") for name in DIMENSIONS)
-    affected = F.col("affected_requests")
-    expected = F.col("expected_affected") + F.least(F.col("jump_requests") / F.col("calm_requests"), F.lit(1.0))
-    surprise = affected * F.log(affected / expected) - (affected - expected)
+    own_excess = F.col("affected_requests") - F.col("expected_affected")
+    fit = F.col("explained_share") * own_excess / F.col("requests")
     subsets = [[*JUMP, *subset] for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
     slices = (
         cells.groupingSets(subsets, *JUMP, *DIMENSIONS)
         .agg(*counts, F.bit_count(F.grouping_id()).alias("left_open"))
         .where(conditions + F.col("left_open") == len(DIMENSIONS))
         .join(jumps, JUMP)
-        .withColumn("explained_share", (affected - F.col("expected_affected")) / F.col("excess"))
+        .withColumn("explained_share", own_excess / F.col("excess"))
         .where(F.col("explained_share") >= MIN_EXPLAINED_SHARE)
-        .withColumn("score", surprise * F.pow(CONDITION_DISCOUNT, conditions))
+        .withColumn("score", fit * F.pow(CONDITION_DISCOUNT, conditions))
     )
     return top_per_group(slices, JUMP, [F.desc("score"), *DIMENSIONS], 1)
 

@@ -28,14 +28,15 @@ def behaviour(requests: DataFrame) -> DataFrame:
     )
 
 
-def _standardised_point(clients: DataFrame) -> Column:
+def _standardised_traits(clients: DataFrame) -> list[Column]:
+    """Each trait in which the clients differ, scaled to mean 0 and variance 1."""
     traits = [F.col("error_share"), F.col("get_share"), F.col("path_variety"), F.log("requests")]
     moments = clients.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
-    standardised = [
-        (trait - mean) / spread if spread > NEGLIGIBLE_SPREAD else F.lit(0.0)
+    return [
+        (trait - mean) / spread
         for trait, (mean, spread) in zip(traits, moments, strict=True)
+        if spread is not None and spread > NEGLIGIBLE_SPREAD
     ]
-    return array_to_vector(F.array(*standardised))
 
 
 def segment(requests: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -46,9 +47,10 @@ def segment(requests: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """
     scratch = Workspace(requests.sparkSession, "segments")
     clients = scratch.materialize(behaviour(requests))
-    if clients.isEmpty():
+    traits = _standardised_traits(clients)
+    if not traits:
         return clients.withColumn("segment", F.lit(0))
-    placed = clients.withColumn("point", _standardised_point(clients))
+    placed = clients.withColumn("point", array_to_vector(F.array(*traits)))
     means = KMeans(k=segments, seed=seed, maxIter=40, featuresCol="point", weightCol="count", predictionCol="segment")
     return means.fit(scratch.materialize(placed.groupBy("point").count())).transform(placed).drop("point")
 

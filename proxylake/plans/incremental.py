@@ -18,9 +18,10 @@ from proxylake.plans.marts import (
     Mart,
     store_marts,
 )
-from proxylake.plans.summary import BY_TIME, SUMMARY, summarise_partitions, summary_archive
+from proxylake.plans.summary import BY_TIME, summarise_partitions
+from proxylake.schemas import SUMMARY
 from proxylake.session import cached, for_each
-from proxylake.sources.archive import Archive, Day, among, distinct_days
+from proxylake.sources.archive import Archive, Day, among, distinct_days, summary_archive
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import open_source

@@ -6,25 +6,19 @@ defined once and serves full rebuilds, incremental updates, expired days and str
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import hour_of, partition_date
 from proxylake.functions.http import is_error
 from proxylake.plans.staging import stage
-from proxylake.schemas import BIGINT, TEXT, TIME, struct
-from proxylake.sources.archive import Archive
+from proxylake.schemas import MEASURES
 
 # A summary counts every request twice: once by hour and duration, and once by upstream.
 BY_TIME = "time"
 BY_UPSTREAM = "upstream"
 GRAINS = {BY_TIME: ("requested_at", "duration_ms"), BY_UPSTREAM: ("upstream",)}
 
-MEASURES = ("requests", "errors", "response_bytes", "timed_requests", "total_duration_ms")
-SUMMARY = struct(
-    grain=TEXT, requested_at=TIME, duration_ms=BIGINT, upstream=TEXT, **dict.fromkeys(MEASURES, BIGINT)
-)
-
 
 def measured(staged: DataFrame) -> DataFrame:
     """Staged requests with what each adds to the measures."""
@@ -58,8 +52,3 @@ def summarise(staged: DataFrame, keys: Sequence[str] = (), grains: Collection[st
 def summarise_partitions(archived: DataFrame, grains: Collection[str] = GRAINS) -> DataFrame:
     """The summary of each ``partition_day`` of archived rows."""
     return summarise(stage(archived.withColumn("partition_day", partition_date())), ["partition_day"], grains)
-
-
-def summary_archive(spark: SparkSession, root: str) -> Archive:
-    """Stored summaries, each filed under the same day as the partition it describes."""
-    return Archive(spark, root, SUMMARY, order=("grain", "requested_at"))

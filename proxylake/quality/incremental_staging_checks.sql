@@ -18,7 +18,13 @@ WITH archive AS (
                ('response_size', 'non_negative', NULL, response_size < 0),
                ('requested_at', 'not_null', NULL, created_at IS NULL)
            ], recursive := true)
-    FROM (SELECT *, count(id) OVER (PARTITION BY id) AS copies FROM archive)
+    FROM (
+        SELECT *, count(id) OVER (PARTITION BY id) AS copies FROM archive
+        -- A sound row adds no failure, and keeps every assertion in the result of an empty archive.
+        UNION ALL BY NAME
+        SELECT 0 AS id, 'GET' AS method, 200 AS status_code, 0 AS duration_ms, 0 AS response_size,
+               TIMESTAMP 'epoch' AS created_at
+    )
 )
 SELECT column_name, check_type,
        count(*) FILTER (broken) AS violating_rows,

@@ -18,11 +18,11 @@ from proxylake.sources.archive import Archive, Day, among
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import open_source
-from proxylake.workspace import Workspace
 
 LEDGER_TABLE = "staging_findings"
 CHECK_KEY = struct(column_name=TEXT, check_type=TEXT)
-FINDING = struct(CHECK_KEY, bad_value=TEXT, partition_day=DATE, rows=BIGINT)
+FINDING_KEY = struct(CHECK_KEY, bad_value=TEXT, partition_day=DATE)
+FINDING = struct(FINDING_KEY, rows=BIGINT)
 
 
 def _row_findings(archived: DataFrame) -> DataFrame:
@@ -44,6 +44,10 @@ def _id_findings(archived: DataFrame) -> DataFrame:
     )
 
 
+def _findings(tested: DataFrame, sharing_ids: DataFrame) -> DataFrame:
+    return _row_findings(tested).union(_id_findings(sharing_ids)).toDF(*FINDING.names)
+
+
 @dataclass(frozen=True)
 class FindingsLedger:
     """A table in ``store`` that counts, per partition of ``archive``, the rows that break each assertion."""
@@ -54,7 +58,7 @@ class FindingsLedger:
     def rebuild(self) -> None:
         """Test the whole archive."""
         archived = self.archive.read()
-        self.store.replace(LEDGER_TABLE, _row_findings(archived).union(_id_findings(archived)).toDF(*FINDING.names))
+        self.store.replace(LEDGER_TABLE, _findings(archived, archived))
 
     def refresh(self, replaced: Collection[Day]) -> None:
         """Test the ``replaced`` partitions again. A ledger that is missing or half written is rebuilt.
@@ -65,10 +69,8 @@ class FindingsLedger:
             self.rebuild()
             return
         new = self.archive.read(replaced)
-        kept = self.store.read(LEDGER_TABLE, FINDING).where(~among(F.col("partition_day"), replaced))
-        findings = kept.union(_row_findings(new)).union(_id_findings(self.archive.read_id_range(new)))
-        with Workspace(self.archive.spark, "findings") as scratch:
-            self.store.replace(LEDGER_TABLE, scratch.materialize(findings.distinct()))
+        outdated = self.store.read(LEDGER_TABLE, FINDING).where(among(F.col("partition_day"), replaced))
+        self.store.merge(LEDGER_TABLE, _findings(new, self.archive.read_id_range(new)), FINDING_KEY.names, outdated)
 
     def results(self) -> DataFrame:
         """The ``violating_rows`` and ``failures`` that testing the whole archive would give for each check."""

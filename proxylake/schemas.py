@@ -35,17 +35,17 @@ REQUEST_COLUMNS = tuple(REQUEST.names)
 PARTITION = struct(year=INT, month=INT, day=INT)
 PARTITION_COLUMNS = tuple(PARTITION.names)
 
+# What stands in for requests once they are summarised: a few keys, and measures that can be added up.
+MEASURES = ("requests", "errors", "response_bytes", "timed_requests", "total_duration_ms")
+SUMMARY = struct(grain=TEXT, requested_at=TIME, duration_ms=BIGINT, upstream=TEXT, **dict.fromkeys(MEASURES, BIGINT))
+
 TABLES = {
     "requests": REQUEST,
     "raw_requests": struct(REQUEST, PARTITION),
-    "extract_runs": struct(
-        run_seq=BIGINT, run_id=TEXT, data_interval_start=TIME, data_interval_end=TIME, state=TEXT
-    ),
+    "extract_runs": struct(run_seq=BIGINT, run_id=TEXT, data_interval_start=TIME, data_interval_end=TIME, state=TEXT),
     "extract_rows": struct(struct(run_seq=BIGINT), REQUEST),
     "request_feed": struct(struct(feed_seq=BIGINT, received_at=TIME), REQUEST),
     "request_history": struct(line_no=BIGINT, **dict.fromkeys(REQUEST_COLUMNS, TEXT)),
     "alert_log": struct(line_no=BIGINT, line=TEXT),
-    "check_rules": struct(
-        rule_id=BIGINT, column_name=TEXT, check_type=TEXT, accepted_values=T.ArrayType(TEXT)
-    ),
+    "check_rules": struct(rule_id=BIGINT, column_name=TEXT, check_type=TEXT, accepted_values=T.ArrayType(TEXT)),
 }

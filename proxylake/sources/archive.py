@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
-from proxylake.schemas import BIGINT, DATE, PARTITION, PARTITION_COLUMNS, REQUEST, TEXT, struct
+from proxylake.schemas import BIGINT, DATE, PARTITION, PARTITION_COLUMNS, REQUEST, SUMMARY, TEXT, struct
 from proxylake.session import for_each, literal_rows
 from proxylake.sources import files
 from proxylake.workspace import Workspace
@@ -18,10 +18,14 @@ from proxylake.workspace import Workspace
 # A partition is named by its date; None is the place for undated rows.
 type Day = date | None
 
+# One writing task gathers a day's rows from at most this many neighbouring input tasks.
+INPUTS_PER_WRITER = 16
+
 _UNDATED_FOLDER = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in PARTITION_COLUMNS)
 _DATED_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)$")
 _FILED = "_filed_under"
-_LISTED_FILE = struct(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
+_SHARE = "_share"
+_DATA_FILE = struct(PARTITION, path=TEXT, modificationTime=TimestampType(), length=BIGINT)
 
 
 def folder_name(day: Day) -> str:
@@ -65,7 +69,12 @@ class Archive:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows with their partition, or those of ``days``, in which case no other day is listed."""
-        return self._scan("parquet", self.schema, days)
+        wanted = [self.root] if days is None else [self.folder(day) for day in set(days)]
+        present = [folder for folder in wanted if files.exists(self.spark, folder)]
+        schema = struct(self.schema, PARTITION)
+        if not present:
+            return literal_rows(self.spark, schema)
+        return self.spark.read.load(present, "parquet", schema, basePath=self.root)
 
     def read_id_range(self, rows: DataFrame) -> DataFrame:
         """The archived rows whose id lies between the lowest and the highest id of ``rows``.
@@ -78,13 +87,15 @@ class Archive:
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``modificationTime``, ``length`` and partition of each data file. None is opened."""
-        return self._scan("binaryFile", _LISTED_FILE, None).drop("content")
+        if not files.exists(self.spark, self.root):
+            return literal_rows(self.spark, _DATA_FILE)
+        return self.spark.read.load(self.root, "binaryFile").to(_DATA_FILE)
 
     def load(self, rows: DataFrame, filed_under: Column) -> None:
         """Replace each day that ``rows`` are filed under, and no other.
 
-        Rebalancing lets Spark cut a large day into many writing tasks and pack small days into
-        one, so files come out near ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+        A large day is shared among many writing tasks. Spark then splits or packs those shares, so
+        that files come out near ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
         """
         self.finish_pending()
         self._write(rows, filed_under)
@@ -156,9 +167,10 @@ class Archive:
         }
         (
             rows.select(*self._typed_columns(), filed_under.alias(_FILED))
-            .hint("rebalance", _FILED)
+            .withColumn(_SHARE, F.floor(F.spark_partition_id() / INPUTS_PER_WRITER))
+            .hint("rebalance", _FILED, _SHARE)
             .withColumns(padded)
-            .drop(_FILED)
+            .drop(_FILED, _SHARE)
             .sortWithinPartitions(*PARTITION_COLUMNS, *self.order)
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.max_rows_per_file)
             .parquet(self.root, mode="overwrite", partitionBy=list(PARTITION_COLUMNS))
@@ -167,10 +179,7 @@ class Archive:
     def _typed_columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in self.schema]
 
-    def _scan(self, file_format: str, schema: StructType, days: Iterable[Day] | None) -> DataFrame:
-        wanted = [self.root] if days is None else [self.folder(day) for day in set(days)]
-        present = [folder for folder in wanted if files.exists(self.spark, folder)]
-        schema = struct(schema, PARTITION)
-        if not present:
-            return literal_rows(self.spark, schema)
-        return self.spark.read.load(present, file_format, schema, basePath=self.root)
+
+def summary_archive(spark: SparkSession, root: str) -> Archive:
+    """Stored summaries, each filed under the same day as the partition it describes."""
+    return Archive(spark, root, SUMMARY, order=("grain", "requested_at"))

@@ -44,6 +44,8 @@ def stored_types(archive: Archive) -> DataFrame:
 
     def type_in(schema: pa.Schema, name: str) -> str:
         stored = schema.field(name).type if name in schema.names else pa.null()
+        if pa.types.is_dictionary(stored):
+            return str(stored.value_type)
         return str(pa.timestamp(stored.unit) if pa.types.is_timestamp(stored) else stored)
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from proxylake.sources.archive import Archive
+from proxylake.sources.archive import Archive, summary_archive
 from proxylake.sources.failure_log import FailureLog
 from proxylake.sources.stores import FolderStore, TableStore
 from proxylake.sources.tables import copy_archive
@@ -13,9 +13,10 @@ from proxylake.workspace import Workspace
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The raw archive, the marts as built, the marts as published, rejected rows and failures."""
+    """The raw archive, what is left of its expired days, built and published marts, rejects and failures."""
 
     archive: Archive
+    expired: Archive
     marts: TableStore
     serving: TableStore
     quarantine: TableStore
@@ -26,6 +27,7 @@ class Lakehouse:
         """The standard layout, with everything in folders under ``root``."""
         return cls(
             archive=Archive(spark, f"{root}/archive"),
+            expired=summary_archive(spark, f"{root}/expired"),
             marts=FolderStore(spark, f"{root}/marts"),
             serving=FolderStore(spark, f"{root}/serving"),
             quarantine=FolderStore(spark, f"{root}/quarantine"),

@@ -6,9 +6,10 @@ from typing import Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from proxylake.operators.joins import join_groups
+from proxylake.schemas import TEXT
 from proxylake.session import literal_rows
 from proxylake.sources import files
 
@@ -21,15 +22,12 @@ class TableStore(Protocol):
         """The table, with its declared schema."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make the table hold exactly ``rows``."""
+        """Make the table hold exactly ``rows``, which may be read from the table itself."""
 
-    def merge(
-        self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-    ) -> None:
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         """Upsert ``rows`` by ``keys``, null matching null, and delete the other ``withdrawn`` keys.
 
-        Merging the same change twice leaves the table as merging it once does. Neither argument
-        may be read from the table itself.
+        Merging the same change twice leaves the table as merging it once does.
         """
 
 
@@ -40,36 +38,52 @@ def stale_keys(rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One Parquet folder per table."""
+    """One Parquet folder per table.
+
+    New content is written to a standby folder, which trades places with the table once it is
+    complete. A failed write thus leaves the table as it was. There must be one writer per table.
+    """
 
     spark: SparkSession
     root: str
 
     def exists(self, name: str) -> bool:
-        return files.is_complete(self.spark, self._folder(name))
+        return files.is_complete(self.spark, self._readable(name))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._folder(name))
+        return self.spark.read.schema(schema).parquet(self._readable(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(self._folder(name), mode="overwrite")
-
-    def merge(
-        self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-    ) -> None:
-        """Merge into a standby copy, then copy that back: one of the two is whole at any moment."""
-        standby = f"{name}.standby"
-        if not self.exists(name):
-            if not self.exists(standby):
-                self.replace(name, rows)
-                return
-            self.replace(name, self.read(standby, rows.schema))
-        kept = join_groups(self.read(name, rows.schema), stale_keys(rows, keys, withdrawn), keys, "anti")
-        self.replace(standby, kept.unionByName(rows).hint("rebalance"))
-        self.replace(name, self.read(standby, rows.schema))
-
-    def _folder(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self._finish_swap(name)
+        table, standby, outgoing = self._folders(name)
+        if not files.is_complete(self.spark, table):
+            rows.write.parquet(table, mode="overwrite")
+            return
+        rows.write.parquet(standby, mode="overwrite")
+        files.move(self.spark, table, outgoing)
+        self._finish_swap(name)
+
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
+        self._finish_swap(name)
+        if self.exists(name):
+            kept = join_groups(self.read(name, rows.schema), stale_keys(rows, keys, withdrawn), keys, "anti")
+            rows = kept.unionByName(rows)
+        self.replace(name, rows.hint("rebalance"))
+
+    def _folders(self, name: str) -> tuple[str, str, str]:
+        return f"{self.root}/{name}", f"{self.root}/_standby/{name}", f"{self.root}/_outgoing/{name}"
+
+    def _readable(self, name: str) -> str:
+        """Halfway through a swap, the table is still its outgoing content."""
+        table, _, outgoing = self._folders(name)
+        return outgoing if not files.exists(self.spark, table) and files.exists(self.spark, outgoing) else table
+
+    def _finish_swap(self, name: str) -> None:
+        table, standby, outgoing = self._folders(name)
+        if files.exists(self.spark, outgoing):
+            if not files.exists(self.spark, table):
+                files.move(self.spark, standby, table)
+            files.move(self.spark, outgoing, standby)
 
 
 @dataclass(frozen=True)
@@ -79,6 +93,9 @@ class JdbcStore:
     Executors load a change into a side table in parallel. One transaction then applies it, so that
     readers never see half a table. ``SELECT DISTINCT`` drops what a retried task inserted twice,
     which is sound because every stored table has a key.
+
+    ``text_type``, such as ``VARCHAR(200)``, is for databases in which Spark would store text as large
+    objects, which cannot be compared.
     """
 
     spark: SparkSession
@@ -101,12 +118,10 @@ class JdbcStore:
     def replace(self, name: str, rows: DataFrame) -> None:
         self._swap_in(name, rows, f"DELETE FROM {_quoted(name)}")
 
-    def merge(
-        self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-    ) -> None:
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         table, stale = _quoted(name), _quoted(f"{name}_stale")
         self._write(stale, stale_keys(rows, keys, withdrawn))
-        pairs = [(f"{table}.{_quoted(key)}", f"{stale}.{_quoted(key)}") for key in keys]
+        pairs = [(f"{table}.{_quoted(key)}", self._comparable(stale, rows.schema[key])) for key in keys]
         same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in pairs)
         delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stale} WHERE {same_key})"
         self._swap_in(name, rows, delete, f"DROP TABLE {stale}")
@@ -115,9 +130,10 @@ class JdbcStore:
         table, incoming = _quoted(name), _quoted(f"{name}_incoming")
         self._write(incoming, rows)
         if not self.exists(name):
-            self._write(table, literal_rows(self.spark, rows.schema))
+            self._create(table, rows.schema)
         columns = ", ".join(map(_quoted, rows.columns))
-        insert = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {incoming}"
+        values = ", ".join(self._comparable(incoming, column) for column in rows.schema)
+        insert = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming}"
         connection = self._connect()
         try:
             connection.setAutoCommit(False)
@@ -128,11 +144,17 @@ class JdbcStore:
             connection.rollback()
             connection.close()
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        properties = {"numPartitions": str(self.max_connections), **self.properties}
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        if self.text_type and texts:
-            properties["createTableColumnTypes"] = ", ".join(f"{name} {self.text_type}" for name in texts)
+    def _comparable(self, table: str, column: StructField) -> str:
+        value = f"{table}.{_quoted(column.name)}"
+        return f"CAST({value} AS {self.text_type})" if self.text_type and column.dataType == TEXT else value
+
+    def _create(self, table: str, schema: StructType) -> None:
+        texts = ", ".join(f"{column.name} {self.text_type}" for column in schema if column.dataType == TEXT)
+        options = {"createTableColumnTypes": texts} if self.text_type and texts else {}
+        self._write(table, literal_rows(self.spark, schema), **options)
+
+    def _write(self, table: str, rows: DataFrame, **options: str) -> None:
+        properties = {"numPartitions": str(self.max_connections), **self.properties, **options}
         rows.write.jdbc(self.url, table, "overwrite", properties)
 
     def _connect(self) -> JavaObject:
