@@ -31,6 +31,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def answer(sql: str, data_dir: str, **results: DataFrame) -> list[tuple]:
+    """The rows of ``sql`` over a data folder's tables and the named Spark ``results``."""
+    with connect(data_dir) as connection:
+        for name, rows in results.items():
+            connection.register(name, rows.toArrow())
+        return connection.sql(sql).fetchall()
+
+
 def sql_beside(query: Callable, name: str | None = None) -> str:
     return Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql").read_text(encoding="utf-8")
 
