@@ -18,21 +18,26 @@ CUBE_DIMENSIONS = ("day", "upstream", "method", "status_class")
 def cube(requests: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients for every subset of the four dimensions.
 
-    ``rolled_up`` has a bit for each dimension left out, the day's being the highest. Requests are
-    reduced to one row per client and combination before they are repeated for the 16 subsets.
+    ``rolled_up`` has a bit for each dimension left out, the day's being the highest.
+
+    Requests are first reduced to one row per client and combination, which leaves even the busiest
+    client fewer rows than the result has. Each client's rows then meet in one task, where they are
+    repeated for the 16 subsets and made distinct. Spark's own cube would shuffle all those repeats.
     """
-    per_client = (
+    left_out = {name: F.bit_get("rolled_up", F.lit(bit)) == 1 for bit, name in enumerate(reversed(CUBE_DIMENSIONS))}
+    sums = [F.sum(name).alias(name) for name in ("total_requests", "total_response_bytes")]
+    return (
         requests.withColumns({"day": date_of("created_at"), "status_class": status_class()})
         .groupBy(*CUBE_DIMENSIONS, "client_ip")
-        .agg(F.count("*").alias("requests"), F.sum("response_size").alias("response_bytes"))
-    )
-    totals = per_client.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("requests").alias("total_requests"),
-        F.sum("response_bytes").alias("total_response_bytes"),
-        F.count_distinct("client_ip").alias("clients"),
+        .agg(F.count("*").alias("total_requests"), F.sum("response_size").alias("total_response_bytes"))
+        .repartition("client_ip")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in CUBE_DIMENSIONS})
+        .groupBy("rolled_up", *CUBE_DIMENSIONS, "client_ip")
+        .agg(*sums)
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*sums, F.count("client_ip").alias("clients"))
     )
-    return totals.select("rolled_up", *CUBE_DIMENSIONS, "total_requests", "total_response_bytes", "clients")
 
 
 def by_route(requests: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Merging late and corrected requests into the archive by id."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
+from proxylake.operators.joins import HOT_KEY_ROWS, look_up
 from proxylake.operators.versions import newest
-from proxylake.sources.archive import Archive, distinct_days
+from proxylake.schemas import PARTITION_COLUMNS
+from proxylake.sources.archive import Archive, Day, distinct_days
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace
@@ -13,37 +17,46 @@ from proxylake.workspace import Workspace
 UNDATED_TABLE = "undated_feed_rows"
 
 
-def stored_rows_of(archive: Archive, changes: DataFrame) -> DataFrame:
-    """The archived rows that have the id of one of ``changes``, which is read twice."""
-    return archive.read_id_range(changes).join(changes.select("id"), "id", "semi")
+def touched_days(changes: DataFrame, outdated: DataFrame) -> list[Day]:
+    """The days that gain one of ``changes`` or lose one of the ``outdated`` archived rows."""
+    touched = changes.select(date_of("created_at").alias("day")).union(outdated.select(partition_date()))
+    return distinct_days(touched, F.col("day"))
+
+
+def file_changes(archive: Archive, days: Collection[Day], kept: DataFrame, changes: DataFrame) -> None:
+    """Rewrite ``days`` with the ``kept`` rows where they are, and each of ``changes`` under its own day."""
+    incoming = changes.select(*archive.schema.names, date_of("created_at").alias("filed_under"))
+    rows = incoming.union(kept.select(*archive.schema.names, partition_date()))
+    archive.rewrite_days(days, rows, F.col("filed_under"))
 
 
-def replace_ids(archive: Archive, changes: DataFrame, losing: DataFrame) -> None:
-    """File each of ``changes`` under its own day, in place of all stored rows of its id.
+def _unchanged(stored: DataFrame, changes: DataFrame, scratch: Workspace) -> DataFrame:
+    """The ``stored`` rows whose id is not among ``changes``, however many rows one id has.
 
-    ``losing`` has the partitions of those stored rows. Only days that gain or lose a row are
-    rewritten.
+    A pass over the id column finds the hot ids and those that are really replaced. Most changes are
+    new requests, so that list is often short enough to spare the stored rows a shuffle.
     """
-    incoming = changes.select(*archive.schema.names, date_of("created_at").alias("filed_under"))
-    touched = incoming.select("filed_under").union(losing.select(partition_date()))
-    days = distinct_days(touched, F.col("filed_under"))
-    kept = (
-        archive.read(days)
-        .join(changes.select("id"), "id", "anti")
-        .select(*archive.schema.names, partition_date().alias("filed_under"))
-    )
-    archive.rewrite_days(days, kept.union(incoming), F.col("filed_under"))
+    holdings = stored.groupBy("id").count().join(changes.select("id", F.lit(True).alias("replaced")), "id", "left")
+    notable = scratch.materialize(holdings.where(F.col("replaced") | (F.col("count") >= HOT_KEY_ROWS)))
+    return look_up(stored, notable, "id").where(F.col("replaced").isNull())
 
 
 def merge_feed(lake: Lakehouse, feed: DataFrame) -> None:
-    """Merge the newest message of each id. Those without a time cannot be filed and are set aside."""
-    lake.archive.finish_pending()
+    """Put the newest message of each id in place of all its archived rows, rewriting only the days affected.
+
+    A newest message without a time cannot be filed. It is set aside and changes nothing.
+    """
+    archive = lake.archive
+    archive.finish_pending()
     with Workspace(feed.sparkSession, "upsert") as scratch:
         winners = scratch.materialize(newest(feed, "id", "feed_seq"))
         undated = F.col("created_at").isNull()
         lake.quarantine.merge(UNDATED_TABLE, winners.where(undated), ["id"])
+
         changes = winners.where(~undated)
-        replace_ids(lake.archive, changes, stored_rows_of(lake.archive, changes))
+        places = archive.read_id_range(changes).select("id", *PARTITION_COLUMNS).distinct()
+        days = touched_days(changes, places.join(changes.select("id"), "id"))
+        file_changes(archive, days, _unchanged(archive.read(days), changes, scratch), changes)
 
 
 def upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

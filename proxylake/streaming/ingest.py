@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.jobs.upsert import replace_ids
+from proxylake.jobs.upsert import file_changes, touched_days
 from proxylake.operators.versions import newest
 from proxylake.schemas import BIGINT, PARTITION_COLUMNS, REQUEST, struct
 from proxylake.sources.archive import Archive
@@ -42,7 +42,9 @@ class ArchiveIngest(StreamJob):
                 held.join(offered, "id").select("id", *PARTITION_COLUMNS, up_to_date.alias("up_to_date"))
             )
             changes = offered.join(known.where("up_to_date"), "id", "anti")
-            replace_ids(self.archive, changes, losing=known.where("NOT up_to_date"))
+            outdated = known.where("NOT up_to_date")
+            days = touched_days(changes, outdated)
+            file_changes(self.archive, days, self.archive.read(days).join(outdated, "id", "anti"), changes)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
