@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import MICROSECOND, date_of, floor_micros, from_micros, slot_of, to_micros
-from proxylake.functions.http import TOO_MANY_REQUESTS, is_server_error
-from proxylake.operators.timeline import chain, overlapping_slices
+from proxylake.functions.http import TOO_MANY_REQUESTS, is_error, is_server_error
+from proxylake.operators.joins import is_hot, look_up
+from proxylake.operators.timeline import chain, with_next
 from proxylake.sources.tables import read_table
 from proxylake.workspace import materialize
 
+# What a request and its retry have in common.
+CALL = ("client_ip", "method", "path")
+
 # One task sweeps this much of one upstream's timeline. It divides a day, so no sweep spans two.
 SWEEP_LENGTH = timedelta(minutes=1)
 
@@ -54,28 +58,35 @@ def incidents(
     return totals.join(victims, ["upstream", "started_at"])
 
 
+def _soon_after_failures(attempts: DataFrame, within: timedelta) -> DataFrame:
+    """The attempts in the same slot as a failure of their call, or in the next. They are few as a rule."""
+    own, following = (
+        F.xxhash64(*CALL, floor_micros(F.col("at") + ahead, within)) for ahead in (0, within // MICROSECOND)
+    )
+    reached = F.when(F.col("failed"), F.array(own, following)).otherwise(F.array(own))
+    slots = materialize(
+        attempts.select(F.explode(reached).alias("slot"), "failed")
+        .groupBy("slot")
+        .agg(F.count("*").alias("count"), F.bool_or("failed").alias("watched"))
+        .where(F.col("watched") | is_hot())
+    )
+    return look_up(attempts.withColumn("slot", own), slots, "slot").where("watched").select(attempts.columns)
+
+
 def retries(requests: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Per day and upstream, the failures, those that the client repeated, and those that then passed.
 
-    A retry is the same client's next request for the same method and path. The timeline is cut into
-    slices that each see ``within`` ahead, so one busy client and path is spread over many tasks.
+    A retry is the same client's next request for the same method and path, if it comes ``within`` time.
     """
-    call = ["client_ip", "method", "path"]
-    attempts = requests.dropna(subset=["created_at", *call]).select(
-        *call, "id", "status_code", "upstream", to_micros("created_at").alias("at")
+    failed = is_server_error() | (F.col("status_code") == TOO_MANY_REQUESTS)
+    attempts = requests.dropna(subset=["created_at", *CALL]).select(
+        *CALL, "id", "upstream", to_micros("created_at").alias("at"), failed.alias("failed"), (~is_error()).alias("ok")
     )
-    in_order = Window.partitionBy(*call, "slice").orderBy("at", "id")
-    retried = F.col("next_at") - F.col("at") <= within // MICROSECOND
     return (
-        overlapping_slices(attempts, "at", -within)
-        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("at", "status_code")})
-        .where(F.col("own") & (is_server_error() | (F.col("status_code") == TOO_MANY_REQUESTS)))
+        with_next(_soon_after_failures(attempts, within), CALL, "at", within, "ok")
+        .where("failed")
         .groupBy(from_micros(F.col("at")).cast("date").alias("day"), "upstream")
-        .agg(
-            F.count("*").alias("failures"),
-            F.count_if(retried).alias("retried"),
-            F.count_if(retried & (F.col("next_status_code") < 400)).alias("recovered"),
-        )
+        .agg(F.count("*").alias("failures"), F.count("next").alias("retried"), F.count_if("next.ok").alias("recovered"))
     )
 
 

@@ -13,7 +13,7 @@ from proxylake.schemas import REQUEST
 from proxylake.sources.lakehouse import Lakehouse
 from proxylake.streaming.digest import AlertDigest
 from proxylake.streaming.feed import MESSAGE, ClosedHours, LiveErrorRate
-from proxylake.streaming.ingest import ArchiveIngest, versioned_archive
+from proxylake.streaming.ingest import ArchiveIngest
 from proxylake.streaming.marts import LiveLatency, LiveMart
 from proxylake.streaming.monitors import QUARANTINED_REQUEST, ErrorAlerts, QualityMonitor
 from proxylake.streaming.replay import follow, follow_lines
@@ -75,10 +75,10 @@ def stream_job(name: str, lake: Lakehouse, state: str) -> StreamJob:
             quarantine=BatchLog(spark, f"{state}/quarantine", QUARANTINED_REQUEST),
             folder=totals,
         ),
-        "ingest": ArchiveIngest(versioned_archive(spark, lake.archive.root)),
+        "ingest": ArchiveIngest(lake.archive),
         "error-rate": LiveErrorRate(store, totals),
         "closed-hours": ClosedHours(store, BatchLog(spark, f"{state}/late", MESSAGE), totals),
-        "alert-digest": AlertDigest(store, state),
+        "alert-digest": AlertDigest(store, f"{state}/alerts"),
     }
     return jobs[name]
 

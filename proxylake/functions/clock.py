@@ -59,6 +59,11 @@ def from_micros(micros: Column) -> Column:
     return instant(EPOCH) + micros * F.lit(MICROSECOND)
 
 
+def utc_reading(zoned: Column) -> Column:
+    """What a clock in UTC shows at a time that has a zone."""
+    return from_micros(F.unix_micros(zoned))
+
+
 def floor_micros(micros: Column, width: timedelta) -> Column:
     """The start of the clock-aligned slot that holds a time given in microseconds."""
     return micros - F.pmod(micros, width // MICROSECOND)

@@ -8,17 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from proxylake.functions.clock import utc_reading
 from proxylake.schemas import BIGINT, struct
 
-# The parts of a timestamp pattern. A full pattern captures, in this order: the clock reading, the
-# offset's sign, its hours and its minutes.
-_CLOCK = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-TIME_WITH_OPTIONAL_OFFSET = (
-    rf"\A({_CLOCK}(?:\.[0-9]{{1,9}})?)(?:Z|([+-])([0-9]{{2}})(?::([0-5][0-9]))?)?\z"
-)
-TIME_WITH_OFFSET = rf"\A({_CLOCK}(?:\.[0-9]+)?)(?:Z|([+-])([0-9]{{2}})(?::?([0-5][0-9]))?)\z"
-MAX_OFFSET_MINUTES = 18 * 60
-
+# The accepted forms of text. Whether a date exists and an offset is within 18 hours is left to the cast.
+_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DUMPED_CLOCK = _CLOCK + r"(?:\.[0-9]{1,9})?"
+_DUMPED_TIME = _DUMPED_CLOCK + r"\z"
+_DUMPED_ZONED_TIME = _DUMPED_CLOCK + r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)\z"
+_ISO_ZONED_TIME = _CLOCK + r"(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
 
 
@@ -27,12 +25,19 @@ def parse_integer(text: Column, kind: DataType) -> Column:
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast(kind)
 
 
-def parse_utc_time(text: Column, pattern: str) -> Column:
-    """A real date and time in the form of ``pattern``, moved to UTC and cut to microseconds."""
-    clock, sign, hours, minutes = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3, 4))
-    offset = F.lpad(hours, 2, "0").cast("int") * 60 + F.lpad(minutes, 2, "0").cast("int")
-    ahead = F.when(offset <= MAX_OFFSET_MINUTES, offset) * F.when(sign == "-", -1).otherwise(1)
-    return clock.try_cast("timestamp_ntz") - F.make_dt_interval(mins=ahead)
+def _in_utc(zoned: Column) -> Column:
+    return utc_reading(zoned.try_cast("timestamp_ltz"))
+
+
+def parse_zoned_time(text: Column) -> Column:
+    """An ISO 8601 time that states its offset, moved to UTC and cut to microseconds."""
+    return F.when(text.rlike(_ISO_ZONED_TIME), _in_utc(text))
+
+
+def parse_dumped_time(text: Column) -> Column:
+    """A time as databases dump it, moved to UTC and cut to microseconds. No offset means UTC."""
+    plain = F.when(text.rlike(_DUMPED_TIME), text.try_cast("timestamp_ntz"))
+    return plain.when(text.rlike(_DUMPED_ZONED_TIME), _in_utc(text))
 
 
 def parse_json_object(text: Column, schema: StructType) -> Column:

@@ -1,14 +1,13 @@
 """Loading a dump in which every column is text into the typed archive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.functions.clock import date_of, partition_date
-from proxylake.functions.parsing import TIME_WITH_OPTIONAL_OFFSET, parse_integer, parse_utc_time
-from proxylake.schemas import BIGINT, REQUEST, REQUEST_COLUMNS, TABLES, TEXT, TIME, struct
-from proxylake.sources.archive import Archive, distinct_days
+from proxylake.functions.clock import date_of
+from proxylake.functions.parsing import parse_dumped_time, parse_integer
+from proxylake.jobs.upsert import file_changes
+from proxylake.schemas import REQUEST, REQUEST_COLUMNS, TABLES, TEXT, TIME, struct
+from proxylake.sources.archive import distinct_days
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace
@@ -21,11 +20,6 @@ NULL_SPELLINGS = ("", "NaN")
 REQUIRED_COLUMNS = ("id", "created_at")
 
 
-def with_line_numbers(archive: Archive) -> Archive:
-    """The archive seen with ``line_no``, which only rows from a dump have. Other readers skip it."""
-    return replace(archive, schema=struct(REQUEST, line_no=BIGINT))
-
-
 def type_lines(dump: DataFrame) -> DataFrame:
     """Each line as a typed ``request``, or as its ``original`` text with ``rejected_for``.
 
@@ -38,7 +32,7 @@ def type_lines(dump: DataFrame) -> DataFrame:
             values.append(F.col(name))
             continue
         if column.dataType == TIME:
-            values.append(parse_utc_time(text, TIME_WITH_OPTIONAL_OFFSET).alias(name))
+            values.append(parse_dumped_time(text).alias(name))
         else:
             values.append(parse_integer(text, column.dataType).alias(name))
         expected = F.lit(True) if name in REQUIRED_COLUMNS else ~text.isin(*NULL_SPELLINGS)
@@ -59,17 +53,16 @@ def load_dump(lake: Lakehouse, dump: DataFrame) -> None:
     On the days it reaches, a dump takes the place of what dumps put there before. Extracted rows
     stay, so a few lines that spill over midnight cannot wipe out an extracted day.
     """
-    archive = with_line_numbers(lake.archive)
+    archive = lake.archive.with_origins()
     archive.finish_pending()
     with Workspace(dump.sparkSession, "history") as scratch:
         lines = scratch.materialize(type_lines(dump))
         fits = F.col("rejected_for").isNull()
         lake.quarantine.replace(REJECTED_TABLE, lines.where(~fits).select("line_no", "original.*", "rejected_for"))
 
-        accepted = lines.where(fits).select("request.*", "line_no", date_of("request.created_at").alias("home"))
-        days = distinct_days(accepted, F.col("home"))
-        extracted = archive.read(days).where("line_no IS NULL").select(*archive.schema.names, partition_date())
-        archive.rewrite_days(days, accepted.union(extracted), F.col("home"))
+        accepted = lines.where(fits).select("request.*", "line_no")
+        days = distinct_days(accepted, date_of("created_at"))
+        file_changes(archive, days, archive.read(days).where(F.col("line_no").isNull()), accepted)
 
 
 def load_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +70,5 @@ def load_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lakehouse(spark)
     load_dump(lake, read_table(spark, data_dir, "request_history"))
     rejected = lake.quarantine.read(REJECTED_TABLE, REJECTED_LINE).select("line_no", "rejected_for")
-    accepted = with_line_numbers(lake.archive).read().select("line_no", *REQUEST_COLUMNS)
+    accepted = lake.archive.with_origins().read().select("line_no", *REQUEST_COLUMNS)
     return rejected.unionByName(accepted, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from proxylake.functions.clock import date_of, partition_date
 from proxylake.functions.numbers import total
 from proxylake.jobs.inventory import with_stored_totals
-from proxylake.schemas import REQUEST_COLUMNS
+from proxylake.schemas import ORIGIN, REQUEST_COLUMNS
 from proxylake.sources.archive import Archive, among, distinct_days
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace, materialize
@@ -17,9 +17,9 @@ from proxylake.workspace import Workspace, materialize
 
 def _movements(filed: DataFrame) -> DataFrame:
     """Per ``day``, the rows that lie there and the rows that will leave or arrive."""
-    routes = filed.groupBy("origin", "home").count()
-    ends = routes.withColumn("day", F.explode(F.array_distinct(F.array("origin", "home"))))
-    lies_here, belongs_here = F.col("origin") == F.col("day"), F.col("home") == F.col("day")
+    routes = filed.groupBy("found_in", "home").count()
+    ends = routes.withColumn("day", F.explode(F.array_distinct(F.array("found_in", "home"))))
+    lies_here, belongs_here = F.col("found_in") == F.col("day"), F.col("home") == F.col("day")
     return ends.groupBy("day").agg(
         total(F.when(lies_here, F.col("count"))).alias("rows_before"),
         total(F.when(~belongs_here, F.col("count"))).alias("moved_out"),
@@ -33,15 +33,17 @@ def compact(archive: Archive, days: Collection[date] | None = None) -> DataFrame
     Rows without a time stay where they are. Days that receive rows are rewritten too. If the job
     stops midway no row is lost, and running it again finishes the work.
     """
+    archive = archive.with_origins()
     archive.finish_pending()
     movable = F.lit(True) if days is None else among(partition_date(), days)
     home = F.coalesce(F.when(movable, date_of("created_at")), partition_date()).alias("home")
 
     scope = None if days is None else {*days, *distinct_days(archive.read(days), home)}
-    filed = archive.read(scope).select(*REQUEST_COLUMNS, partition_date().alias("origin"), home)
+    filed = archive.read(scope).select(*archive.schema.names, partition_date().alias("found_in"), home)
     movements = materialize(_movements(filed))
     rewritten = distinct_days(movements, F.col("day"))
-    archive.rewrite_days(rewritten, filed.drop("origin").distinct(), F.col("home"))
+    distinct = filed.groupBy(*REQUEST_COLUMNS, "home").agg(*(F.max(name).alias(name) for name in ORIGIN.names))
+    archive.rewrite_days(rewritten, distinct, F.col("home"))
 
     files = archive.data_files().groupBy(partition_date().alias("day")).agg(F.count("*").alias("files_after"))
     dropped = F.col("rows_before") - F.col("moved_out") + F.col("moved_in") - F.col("rows_after")

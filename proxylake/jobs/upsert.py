@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
-from proxylake.operators.joins import HOT_KEY_ROWS, look_up
+from proxylake.operators.joins import is_hot, look_up
 from proxylake.operators.versions import newest
 from proxylake.schemas import PARTITION_COLUMNS
 from proxylake.sources.archive import Archive, Day, distinct_days
@@ -25,7 +25,7 @@ def touched_days(changes: DataFrame, outdated: DataFrame) -> list[Day]:
 
 def file_changes(archive: Archive, days: Collection[Day], kept: DataFrame, changes: DataFrame) -> None:
     """Rewrite ``days`` with the ``kept`` rows where they are, and each of ``changes`` under its own day."""
-    incoming = changes.select(*archive.schema.names, date_of("created_at").alias("filed_under"))
+    incoming = changes.to(archive.schema).withColumn("filed_under", date_of("created_at"))
     rows = incoming.union(kept.select(*archive.schema.names, partition_date()))
     archive.rewrite_days(days, rows, F.col("filed_under"))
 
@@ -37,7 +37,7 @@ def _unchanged(stored: DataFrame, changes: DataFrame, scratch: Workspace) -> Dat
     new requests, so that list is often short enough to spare the stored rows a shuffle.
     """
     holdings = stored.groupBy("id").count().join(changes.select("id", F.lit(True).alias("replaced")), "id", "left")
-    notable = scratch.materialize(holdings.where(F.col("replaced") | (F.col("count") >= HOT_KEY_ROWS)))
+    notable = scratch.materialize(holdings.where(F.col("replaced") | is_hot()))
     return look_up(stored, notable, "id").where(F.col("replaced").isNull())
 
 
@@ -46,7 +46,7 @@ def merge_feed(lake: Lakehouse, feed: DataFrame) -> None:
 
     A newest message without a time cannot be filed. It is set aside and changes nothing.
     """
-    archive = lake.archive
+    archive = lake.archive.with_origins()
     archive.finish_pending()
     with Workspace(feed.sparkSession, "upsert") as scratch:
         winners = scratch.materialize(newest(feed, "id", "feed_seq"))

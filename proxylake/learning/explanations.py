@@ -73,7 +73,8 @@ def _hourly_verdicts(observations: DataFrame) -> DataFrame:
 
 def _compared_hours(hours: DataFrame) -> DataFrame:
     """Link adjacent jumping hours into jumps; list each jump's own hours and the calm ones around it."""
-    jumping = hours.where("jumping").withColumns({"first_at": F.col("hour"), "last_at": F.col("hour") + F.lit(ONE_HOUR)})
+    as_span = {"first_at": F.col("hour"), "last_at": F.col("hour") + F.lit(ONE_HOUR)}
+    jumping = hours.where("jumping").withColumns(as_span)
     jumps = (
         chain(jumping, ["metric"], timedelta(0))
         .groupBy("metric", F.col("chain_start").alias("started_at"))
@@ -131,7 +132,7 @@ def _cells(observations: DataFrame, compared: DataFrame, scratch: Workspace) ->
     )
 
 
-def _best_slices(cells: DataFrame, jumps: DataFrame) -> DataFrame:
+def _best_slices(cells: DataFrame, jumps: DataFrame, min_excess: int) -> DataFrame:
     """For each jump, the slice that best fits its excess of affected requests. Null stands for any value.
 
     The score is the share of the excess that lies in the slice, times the share of the slice that is
@@ -148,7 +149,7 @@ def _best_slices(cells: DataFrame, jumps: DataFrame) -> DataFrame:
         .where(conditions + F.col("left_open") == len(DIMENSIONS))
         .join(jumps, JUMP)
         .withColumn("explained_share", own_excess / F.col("excess"))
-        .where(F.col("explained_share") >= MIN_EXPLAINED_SHARE)
+        .where((F.col("explained_share") >= MIN_EXPLAINED_SHARE) & (own_excess >= min_excess))
         .withColumn("score", fit * F.pow(CONDITION_DISCOUNT, conditions))
     )
     return top_per_group(slices, JUMP, [F.desc("score"), *DIMENSIONS], 1)
@@ -174,7 +175,8 @@ def explain_jumps(requests: DataFrame, slow_ms: int = 1000, explanations: int =
     cells = scratch.materialize(_cells(observations, compared, scratch))
     found = []
     for position in range(1, explanations + 1):
-        best = scratch.materialize(_best_slices(cells, jumps))
+        # Every jump gets its best slice. A further one must hold more than a few stray requests.
+        best = scratch.materialize(_best_slices(cells, jumps, MIN_AFFECTED if found else 0))
         found.append(best.withColumn("position", F.lit(position)))
         cells = _without(cells, best)
     return reduce(DataFrame.union, found).select(

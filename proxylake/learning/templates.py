@@ -121,11 +121,14 @@ def _fold(templates: DataFrame, segments: DataFrame, variable: DataFrame) -> Dat
 
 
 def mine_templates(requests: DataFrame, evidence: Evidence | None = None) -> DataFrame:
-    """The learned templates with their traffic. Every request with a path falls under exactly one."""
+    """The learned templates with their traffic. Every request with a path falls under exactly one.
+
+    Paths that differ only in their query string, in case or in a trailing slash count as one.
+    """
     scratch = Workspace(requests.sparkSession, "templates")
     templates = scratch.materialize(
         requests.dropna(subset="path")
-        .groupBy(bare_path().alias("template"))
+        .groupBy(F.lower(F.regexp_replace(bare_path(), r"(?<=[^/])/\z", "")).alias("template"))
         .agg(
             F.bool_or(~F.col("status_code").eqNullSafe(NOT_FOUND)).alias("served"),
             F.count("*").alias("requests"),

@@ -21,20 +21,25 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*twins.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per ``key``, whose ``count`` says how many rows have it.
+def is_hot() -> Column:
+    """Whether a key's ``count`` makes it hot. Such a key must stay in a lookup table to be spread."""
+    return F.col("count") >= HOT_KEY_ROWS
+
+
+def look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per key, whose ``count`` says how many rows have it.
 
     The heaviest keys are answered from a broadcast of fixed size. Their rows are then salted, so that
     they match nothing and pile up nowhere in the ordinary join that answers all other keys. Spark's
     own skew handling does not reach a join with an aggregate, nor one whose partitioning is reused.
     """
-    answer = F.struct(*(name for name in table.columns if name != key))
-    heaviest = table.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    marked = join_groups(rows, F.broadcast(heaviest.select(key, answer.alias("_hot"))), [key], "left")
+    answer = F.struct(*(name for name in table.columns if name not in keys))
+    heaviest = table.where(is_hot()).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    marked = join_groups(rows, F.broadcast(heaviest.select(*keys, answer.alias("_hot"))), keys, "left")
 
     def salted(salt: Column) -> Column:
         # Key and salt are one value, or the optimizer would take the table's constant salt out of the key.
-        return F.struct(key, salt.alias("salt")).alias("_salted")
+        return F.struct(*keys, salt.alias("salt")).alias("_salted")
 
     # Unlike a random salt, the partition's number is the same when a lost task runs again.
     scattered = marked.select("*", salted(F.when(F.col("_hot").isNull(), -1).otherwise(F.spark_partition_id())))

@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from proxylake.workspace import materialize
+
 # Bands are a thousandth of their value wide, so 64-bit integers fall in fewer than 90,000 of them.
 _BANDS_PER_E_FOLD = 1024
 
@@ -57,7 +59,7 @@ class Distribution:
         totals = banded.groupBy(*keys, "_band").agg(F.sum(self.weight).alias(self.weight))
         through, before = F.col(self._through), F.col("_before")
         ranks = [self._position(percent)[0] for percent in percents]
-        wanted = (
+        wanted = materialize(
             Distribution("_band", self.weight)
             .ranked(totals, keys)
             .withColumn("_before", through - F.col(self.weight))

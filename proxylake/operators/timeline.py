@@ -11,6 +11,9 @@ from proxylake.functions.clock import MICROSECOND, floor_micros, slot_of
 # Wider slices lend fewer rows (here one in five); narrower ones spread a hot key over more tasks.
 REACHES_PER_SLICE = 5
 
+# Rows of one key and instant are put in order in blocks of 2**14 consecutive ids.
+TIE_BLOCK_BITS = 14
+
 
 def spans(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *measures: Column) -> DataFrame:
     """Reduce rows to one span (``first_at`` to ``last_at``) per key and ``slot`` of width ``gap``.
@@ -47,6 +50,28 @@ def overlapping_slices(rows: DataFrame, micros: str, reach: timedelta) -> DataFr
     return rows.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == home)
 
 
+def with_next(rows: DataFrame, keys: Sequence[str], micros: str, reach: timedelta, *shown: str) -> DataFrame:
+    """Add ``next``: the ``shown`` columns of the key's following row by time and ``id``, if it is in ``reach``.
+
+    Slices cannot split an instant, so ties are settled first, block by block. Only the last row of
+    each block goes on to look for its successor, and brings along its own block's first row.
+    """
+    view = F.struct(micros, *shown)
+    in_block = Window.partitionBy(*keys, micros, "_block").orderBy("id")
+    tied = rows.withColumn("_block", F.shiftright("id", TIE_BLOCK_BITS)).withColumns(
+        {"next": F.lead(view).over(in_block), "_first": F.first(view).over(in_block)}
+    )
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(micros, "id")
+    in_reach = F.col("next")[micros] - F.col(micros) <= reach // MICROSECOND
+    last_of_blocks = (
+        overlapping_slices(tied.where(F.col("next").isNull()), micros, -reach)
+        .withColumn("next", F.lead("_first").over(in_slice))
+        .where("own")
+        .select(*rows.columns, F.when(in_reach, F.col("next")).alias("next"))
+    )
+    return last_of_blocks.union(tied.where(F.col("next").isNotNull()).select(*rows.columns, "next"))
+
+
 def carry_forward(daily: DataFrame, day: str, ages: Iterable[int]) -> DataFrame:
     """Repeat each row of a daily aggregate on the days that lie each ``age`` after its own.
 

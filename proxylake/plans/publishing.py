@@ -18,7 +18,7 @@ from proxylake.plans.marts import (
 )
 from proxylake.plans.staging import stage
 from proxylake.schemas import BIGINT, DOUBLE, TEXT, TIME, struct
-from proxylake.session import for_each, literal_rows
+from proxylake.session import literal_rows
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import read_table
@@ -27,8 +27,8 @@ WIDGET_POINT = struct(widget=TEXT, day=TIME, upstream=TEXT, value=DOUBLE)
 
 
 def publish(lake: Lakehouse) -> None:
-    """Replace the four serving tables by the built marts. No assertion is run here."""
-    for_each(lake.archive.spark, MARTS, lambda mart: lake.serving.replace(mart.name, mart.read(lake.marts)))
+    """Replace the four serving tables together by the built marts. No assertion is run here."""
+    lake.serving.replace_together({mart.name: mart.read(lake.marts) for mart in MARTS})
 
 
 def widgets(serving: TableStore) -> DataFrame:

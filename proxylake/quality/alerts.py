@@ -1,10 +1,13 @@
 """Reading the JSON-lines failure log, and weighing its alerts against the archive."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of
-from proxylake.functions.parsing import TIME_WITH_OFFSET, parse_json_object, parse_utc_time
+from proxylake.functions.parsing import parse_json_object, parse_zoned_time
 from proxylake.schemas import BIGINT, INT, TABLES, TEXT, TIME, struct
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.tables import read_table
@@ -36,12 +39,12 @@ def parse_alerts(log: DataFrame) -> DataFrame:
     """
     as_written = struct(**{field.name: TEXT if field.dataType == TIME else field.dataType for field in ALERT})
     typed = [
-        parse_utc_time(F.col(f"written.{field.name}"), TIME_WITH_OFFSET).alias(field.name)
+        parse_zoned_time(F.col(f"written.{field.name}")).alias(field.name)
         if field.dataType == TIME
         else F.col(f"written.{field.name}")
         for field in ALERT
     ]
-    valid = F.concat(*(F.col(name).cast(TEXT) for name in REQUIRED_FIELDS)).isNotNull()
+    valid = reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_FIELDS))
     return (
         # Spark does not inline a generator into later filters, so each line is parsed only once.
         log.withColumn("written", F.explode(F.array(parse_json_object(F.col("line"), as_written))))

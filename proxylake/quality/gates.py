@@ -1,19 +1,18 @@
 """Two ways to keep publishing when the archive is not clean: leave out bad rows, or bad days."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from proxylake.functions.clock import date_of, midnight_of, partition_date
-from proxylake.functions.numbers import total
-from proxylake.operators.joins import join_groups, look_up
+from proxylake.operators.joins import look_up
 from proxylake.operators.versions import repeated
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, build_marts
 from proxylake.plans.publishing import publish
 from proxylake.plans.staging import stage
 from proxylake.quality.checks import UNIQUE, Check, breaks_any, broken_names
 from proxylake.quality.suite import ROW_CHECKS, run_suite
-from proxylake.schemas import BIGINT, REQUEST, REQUEST_COLUMNS, TEXT, struct
+from proxylake.schemas import BIGINT, PARTITION_COLUMNS, REQUEST, REQUEST_COLUMNS, TEXT, struct
 from proxylake.sources.archive import among, distinct_days
 from proxylake.sources.failure_log import Run, with_day_interval
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
@@ -73,20 +72,18 @@ def publish_clean_rows(archived: DataFrame, lake: Lakehouse) -> DataFrame:
 
 def judge_days(archived: DataFrame) -> DataFrame:
     """Per partition, its faulty rows and its rows whose id repeats anywhere in the archive."""
-    holdings = archived.groupBy("id", partition_date().alias("partition_day")).agg(
-        F.count("*").alias("rows"), F.count_if(breaks_any(ROW_CHECKS)).alias("faulty")
-    )
-    # However often an id is copied, it has at most one row per partition by now.
-    repeats = F.col("id").isNotNull() & (F.sum("rows").over(Window.partitionBy("id")) > 1)
+    rows = archived.select("id", *PARTITION_COLUMNS, breaks_any(ROW_CHECKS).alias("faulty"))
+    counts = {
+        "row_count": F.count("*"),
+        "faulty_rows": F.count_if("faulty"),
+        "repeated_id_rows": F.count_if(F.col("id").isNotNull() & F.col("count").isNotNull()),
+    }
+    passes = (F.col("faulty_rows") == 0) & (F.col("repeated_id_rows") == 0)
     return (
-        holdings.withColumn("repeated", F.when(repeats, F.col("rows")))
-        .groupBy("partition_day")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("faulty").alias("faulty_rows"),
-            total("repeated").alias("repeated_id_rows"),
-        )
-        .withColumn("published", (F.col("faulty_rows") == 0) & (F.col("repeated_id_rows") == 0))
+        look_up(rows, materialize(repeated(archived, "id")), "id")
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .select(partition_date().alias("partition_day"), *counts, passes.alias("published"))
     )
 
 

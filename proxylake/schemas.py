@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs. Every timestamp is zone-less and means UTC."""
+"""Declared schemas of the inputs and of the archive. Every timestamp is zone-less and means UTC."""
 
 from pyspark.sql import types as T
 
@@ -32,6 +32,9 @@ REQUEST = struct(
 )
 REQUEST_COLUMNS = tuple(REQUEST.names)
 
+# Where an archived row came from, if not from an extract: a line of a dump, or a message of the feed.
+ORIGIN = struct(line_no=BIGINT, feed_seq=BIGINT)
+
 PARTITION = struct(year=INT, month=INT, day=INT)
 PARTITION_COLUMNS = tuple(PARTITION.names)
 

@@ -1,6 +1,6 @@
 """Starting a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -56,8 +56,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def for_each[Item](spark: SparkSession, items: Iterable[Item], action: Callable[[Item], object]) -> None:
+def for_each[Item](spark: SparkSession, items: Collection[Item], action: Callable[[Item], object]) -> None:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
+    if len(items) == 1:
+        action(*items)
+        return
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     for future in futures:

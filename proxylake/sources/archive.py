@@ -3,14 +3,14 @@
 import json
 import re
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from proxylake.schemas import BIGINT, DATE, PARTITION, PARTITION_COLUMNS, REQUEST, SUMMARY, TEXT, struct
+from proxylake.schemas import BIGINT, DATE, ORIGIN, PARTITION, PARTITION_COLUMNS, REQUEST, SUMMARY, TEXT, struct
 from proxylake.session import for_each, literal_rows
 from proxylake.sources import files
 from proxylake.workspace import Workspace
@@ -58,6 +58,10 @@ class Archive:
     order: tuple[str, ...] = ("created_at",)
     max_rows_per_file: int = 5_000_000
 
+    def with_origins(self) -> "Archive":
+        """The raw archive with its ``ORIGIN`` columns. Readers skip them, but a rewrite must keep them."""
+        return replace(self, schema=struct(REQUEST, ORIGIN))
+
     def folder(self, day: Day) -> str:
         return f"{self.root}/{folder_name(day)}"
 
@@ -159,11 +163,10 @@ class Archive:
         for_each(self.spark, [day for day in days if not received_rows(day)], write_empty)
 
     def _write(self, rows: DataFrame, filed_under: Column) -> None:
-        iso_date = F.col(_FILED).cast("string")
         padded = {
-            "year": F.substring_index(iso_date, "-", 1),
-            "month": F.substring(iso_date, -5, 2),
-            "day": F.substring(iso_date, -2, 2),
+            "year": F.lpad(F.year(_FILED).cast(TEXT), 4, "0"),
+            "month": F.lpad(F.month(_FILED).cast(TEXT), 2, "0"),
+            "day": F.lpad(F.day(_FILED).cast(TEXT), 2, "0"),
         }
         (
             rows.select(*self._typed_columns(), filed_under.alias(_FILED))

@@ -28,4 +28,4 @@ def changed_days(archive: Archive, store: TableStore, bookmark: str) -> Iterator
     changed = {day for day in now.keys() | seen.keys() if now.get(day) != seen.get(day)}
     yield changed
     if changed:
-        store.replace(bookmark, literal_rows(archive.spark, DAY_VERSION, now.items()).coalesce(1))
+        store.replace(bookmark, literal_rows(archive.spark, DAY_VERSION, now.items()))

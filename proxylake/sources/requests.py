@@ -9,10 +9,11 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from proxylake.functions.clock import date_of
+from proxylake.functions.clock import date_of, utc_reading
 from proxylake.intervals import Interval
-from proxylake.schemas import REQUEST, REQUEST_COLUMNS
+from proxylake.schemas import REQUEST
 from proxylake.session import literal_rows
 from proxylake.sources.archive import distinct_days
 
@@ -44,24 +45,24 @@ class TableSource:
 
     def read(self, *intervals: Interval) -> DataFrame:
         wanted = reduce(or_, (interval.contains("created_at") for interval in intervals), F.lit(False))
-        return self.rows.where(wanted).select(*REQUEST_COLUMNS)
+        return _typed(self.rows).where(wanted)
 
     def latest(self, count: int) -> DataFrame:
-        return self.rows.select(*REQUEST_COLUMNS).orderBy(*latest_first()).limit(count)
+        return _typed(self.rows).orderBy(*latest_first()).limit(count)
 
     def count(self) -> int:
         return self.rows.count()
 
     def days(self) -> list[date]:
-        return sorted(day for day in distinct_days(self.rows, date_of("created_at")) if day)
+        return sorted(day for day in distinct_days(_typed(self.rows), date_of("created_at")) if day)
 
 
 @dataclass(frozen=True)
 class JdbcSource:
     """A relational table. The database does the filtering, counting and ordering.
 
-    An interval is fetched by one task and one connection per ``slice_length``. ``properties`` holds
-    the credentials and any other option of Spark's JDBC reader.
+    An interval is fetched in one query per ``slice_length``, at most ``max_connections`` at a time.
+    ``properties`` holds the credentials and any other option of Spark's JDBC reader.
     """
 
     spark: SparkSession
@@ -69,13 +70,16 @@ class JdbcSource:
     table: str = "requests"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     slice_length: timedelta = timedelta(minutes=30)
+    max_connections: int = 48
 
     def read(self, *intervals: Interval) -> DataFrame:
         slices = [piece for interval in intervals for piece in interval.split(self.slice_length)]
         if not slices:
             return literal_rows(self.spark, REQUEST)
-        ranges = [f"created_at >= '{piece.start}' AND created_at < '{piece.end}'" for piece in slices]
-        return _typed(self._relation(self.table, ranges))
+        # Against a column with a zone, a bound without one would be read in the connection's zone.
+        zone = "+00:00" if _has_zone(self._relation(self.table)) else ""
+        ranges = [f"created_at >= '{piece.start}{zone}' AND created_at < '{piece.end}{zone}'" for piece in slices]
+        return _typed(self._relation(self.table, ranges)).coalesce(self.max_connections)
 
     def latest(self, count: int) -> DataFrame:
         ordered = f"ORDER BY created_at DESC NULLS FIRST, id FETCH FIRST {count:d} ROWS ONLY"
@@ -97,5 +101,12 @@ class JdbcSource:
         return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
 
+def _has_zone(rows: DataFrame) -> bool:
+    return isinstance(rows.select("created_at").schema[0].dataType, TimestampType)
+
+
 def _typed(rows: DataFrame) -> DataFrame:
+    """The ten request columns with their declared types. A time with a zone becomes its reading in UTC."""
+    if _has_zone(rows):
+        rows = rows.withColumn("created_at", utc_reading(F.col("created_at")))
     return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in REQUEST])

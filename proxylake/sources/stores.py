@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from proxylake.operators.joins import join_groups
 from proxylake.schemas import TEXT
-from proxylake.session import literal_rows
+from proxylake.session import for_each, literal_rows
 from proxylake.sources import files
 
 
@@ -22,7 +22,10 @@ class TableStore(Protocol):
         """The table, with its declared schema."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make the table hold exactly ``rows``, which may be read from the table itself."""
+        """Make the table hold exactly ``rows``."""
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, but none of them until the new content of all is written."""
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         """Upsert ``rows`` by ``keys``, null matching null, and delete the other ``withdrawn`` keys.
@@ -54,14 +57,20 @@ class FolderStore:
         return self.spark.read.schema(schema).parquet(self._readable(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._finish_swap(name)
-        table, standby, outgoing = self._folders(name)
-        if not files.is_complete(self.spark, table):
-            rows.write.parquet(table, mode="overwrite")
-            return
-        rows.write.parquet(standby, mode="overwrite")
-        files.move(self.spark, table, outgoing)
-        self._finish_swap(name)
+        self.replace_together({name: rows})
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        for name in tables:
+            self._finish_swap(name)
+        in_use = [name for name in tables if self.exists(name)]
+
+        def write(name: str) -> None:
+            tables[name].write.parquet(self._standby(name) if name in in_use else self._table(name), mode="overwrite")
+
+        for_each(self.spark, tables, write)
+        for name in in_use:
+            files.move(self.spark, self._table(name), self._outgoing(name))
+            self._finish_swap(name)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         self._finish_swap(name)
@@ -70,20 +79,25 @@ class FolderStore:
             rows = kept.unionByName(rows)
         self.replace(name, rows.hint("rebalance"))
 
-    def _folders(self, name: str) -> tuple[str, str, str]:
-        return f"{self.root}/{name}", f"{self.root}/_standby/{name}", f"{self.root}/_outgoing/{name}"
+    def _table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _standby(self, name: str) -> str:
+        return f"{self.root}/_standby/{name}"
+
+    def _outgoing(self, name: str) -> str:
+        return f"{self.root}/_outgoing/{name}"
 
     def _readable(self, name: str) -> str:
         """Halfway through a swap, the table is still its outgoing content."""
-        table, _, outgoing = self._folders(name)
+        table, outgoing = self._table(name), self._outgoing(name)
         return outgoing if not files.exists(self.spark, table) and files.exists(self.spark, outgoing) else table
 
     def _finish_swap(self, name: str) -> None:
-        table, standby, outgoing = self._folders(name)
-        if files.exists(self.spark, outgoing):
-            if not files.exists(self.spark, table):
-                files.move(self.spark, standby, table)
-            files.move(self.spark, outgoing, standby)
+        if files.exists(self.spark, self._outgoing(name)):
+            if not files.exists(self.spark, self._table(name)):
+                files.move(self.spark, self._standby(name), self._table(name))
+            files.move(self.spark, self._outgoing(name), self._standby(name))
 
 
 @dataclass(frozen=True)
@@ -116,7 +130,13 @@ class JdbcStore:
         return self.spark.read.jdbc(self.url, _quoted(name), properties=properties).to(schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._swap_in(name, rows, f"DELETE FROM {_quoted(name)}")
+        self.replace_together({name: rows})
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        statements = []
+        for name, rows in tables.items():
+            statements += [f"DELETE FROM {_quoted(name)}", *self._load_aside(name, rows)]
+        self._in_one_transaction(statements)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         table, stale = _quoted(name), _quoted(f"{name}_stale")
@@ -124,20 +144,23 @@ class JdbcStore:
         pairs = [(f"{table}.{_quoted(key)}", self._comparable(stale, rows.schema[key])) for key in keys]
         same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in pairs)
         delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stale} WHERE {same_key})"
-        self._swap_in(name, rows, delete, f"DROP TABLE {stale}")
+        self._in_one_transaction([delete, f"DROP TABLE {stale}", *self._load_aside(name, rows)])
 
-    def _swap_in(self, name: str, rows: DataFrame, *making_room: str) -> None:
+    def _load_aside(self, name: str, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to a side table, and return the statements that move them into the table."""
         table, incoming = _quoted(name), _quoted(f"{name}_incoming")
         self._write(incoming, rows)
         if not self.exists(name):
             self._create(table, rows.schema)
         columns = ", ".join(map(_quoted, rows.columns))
         values = ", ".join(self._comparable(incoming, column) for column in rows.schema)
-        insert = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming}"
+        return [f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming}", f"DROP TABLE {incoming}"]
+
+    def _in_one_transaction(self, statements: Sequence[str]) -> None:
         connection = self._connect()
         try:
             connection.setAutoCommit(False)
-            for statement in (*making_room, insert, f"DROP TABLE {incoming}"):
+            for statement in statements:
                 connection.createStatement().executeUpdate(statement)
             connection.commit()
         finally:

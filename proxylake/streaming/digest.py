@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, slot_of
+from proxylake.operators.joins import look_up
 from proxylake.operators.timeline import chain, spans
 from proxylake.quality.alerts import parse_alerts
 from proxylake.schemas import BIGINT, DATE, TEXT, TIME, struct
 from proxylake.sources.stores import FolderStore, TableStore
 from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
-from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, CarriedTable, StreamJob, first_sightings
+from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, StreamJob, first_sightings
 from proxylake.workspace import Workspace
 
 TASK = ["dag_id", "task_id"]
@@ -26,10 +27,9 @@ NOTIFICATION = struct(
 
 def notifications(alerts: DataFrame, quiet: timedelta) -> DataFrame:
     """One row per series of a task's alerts that no pause longer than ``quiet`` interrupts."""
-    series = chain(spans(alerts, TASK, "alerted_at", quiet), TASK, quiet).select(*TASK, "slot", "chain_start")
+    series = chain(spans(alerts, TASK, "alerted_at", quiet, F.count("*").alias("count")), TASK, quiet)
     return (
-        alerts.withColumn("slot", slot_of("alerted_at", quiet))
-        .join(series, [*TASK, "slot"])
+        look_up(alerts.withColumn("slot", slot_of("alerted_at", quiet)), series, *TASK, "slot")
         .groupBy(*TASK, F.col("chain_start").alias("first_alerted_at"))
         .agg(
             F.max("alerted_at").alias("last_alerted_at"),
@@ -59,20 +59,19 @@ class AlertDigest(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = BatchLog(spark, f"{self.folder}/alerts", KEPT_ALERT)
-        outbox = CarriedTable(spark, f"{self.folder}/notifications", NOTIFICATION)
+        kept = BatchLog(spark, self.folder, KEPT_ALERT)
         fresh = kept.append(batch, batch_id)
-        earlier = outbox.before(batch_id)
+        if not self.store.exists(OUTBOX_TABLE):
+            self.store.replace(OUTBOX_TABLE, notifications(kept.read(), self.quiet))
+            return
+        earlier = self.store.read(OUTBOX_TABLE, NOTIFICATION)
         with Workspace(spark, "digest") as scratch:
             reopened = scratch.materialize(self._reopened(fresh, earlier))
             earliest_day = reopened.agg(F.min(date_of("reopened_from"))).first()[0]
             recent = kept.read().where(F.col("alerted_on") >= earliest_day).join(reopened, TASK)
-            redone = notifications(recent.where("alerted_at >= reopened_from"), self.quiet)
-            settled = earlier.join(reopened, TASK, "left").where(
-                "reopened_from IS NULL OR first_alerted_at < reopened_from"
-            )
-            current = outbox.commit(settled.select(NOTIFICATION.names).union(redone), batch_id)
-        self.store.replace(OUTBOX_TABLE, current)
+            redone = scratch.materialize(notifications(recent.where("alerted_at >= reopened_from"), self.quiet))
+            outdated = earlier.join(reopened, TASK).where("first_alerted_at >= reopened_from")
+            self.store.merge(OUTBOX_TABLE, redone, [*TASK, "first_alerted_at"], withdrawn=outdated)
 
     def _reopened(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         """For each task with ``fresh`` alerts, the time from which its notifications can change."""

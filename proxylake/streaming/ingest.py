@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from proxylake.jobs.upsert import file_changes, touched_days
 from proxylake.operators.versions import newest
-from proxylake.schemas import BIGINT, PARTITION_COLUMNS, REQUEST, struct
+from proxylake.schemas import PARTITION_COLUMNS
 from proxylake.sources.archive import Archive
 from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
@@ -15,40 +15,33 @@ from proxylake.streaming.runtime import StreamJob
 from proxylake.workspace import Workspace
 
 
-def versioned_archive(spark: SparkSession, root: str) -> Archive:
-    """An archive whose rows keep the number of the feed message that they came from."""
-    return Archive(spark, root, struct(REQUEST, feed_seq=BIGINT))
-
-
 @dataclass(frozen=True)
 class ArchiveIngest(StreamJob):
-    """Keeps the newest version of every request in a versioned archive.
+    """Keeps the newest version of every request in the archive.
 
-    The archive is the only state. A message counts if it is newer than the stored row, so
-    redeliveries, overtaken messages and replayed batches rewrite nothing.
+    The archive is the only state: each row keeps the number of its message. A message counts if it
+    is newer than that, so redeliveries, overtaken messages and replayed batches rewrite nothing.
     """
 
     archive: Archive
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.finish_pending()
-        with Workspace(self.archive.spark, "ingest") as scratch:
-            offered = scratch.materialize(newest(batch.select(self.archive.schema.names), "id", "feed_seq"))
-            held = self.archive.read_id_range(offered).select(
-                "id", F.col("feed_seq").alias("held_seq"), *PARTITION_COLUMNS
-            )
+        archive = self.archive.with_origins()
+        archive.finish_pending()
+        with Workspace(archive.spark, "ingest") as scratch:
+            offered = scratch.materialize(newest(batch.drop("received_at"), "id", "feed_seq"))
+            held = archive.read_id_range(offered).select("id", F.col("feed_seq").alias("held_seq"), *PARTITION_COLUMNS)
             up_to_date = F.coalesce(F.col("held_seq") >= F.col("feed_seq"), F.lit(False))
             known = scratch.materialize(
                 held.join(offered, "id").select("id", *PARTITION_COLUMNS, up_to_date.alias("up_to_date"))
             )
-            changes = offered.join(known.where("up_to_date"), "id", "anti")
-            outdated = known.where("NOT up_to_date")
+            changes, outdated = offered.join(known.where("up_to_date"), "id", "anti"), known.where("NOT up_to_date")
             days = touched_days(changes, outdated)
-            file_changes(self.archive, days, self.archive.read(days).join(outdated, "id", "anti"), changes)
+            file_changes(archive, days, archive.read(days).join(outdated, "id", "anti"), changes)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's feed into an empty archive, and return the archive."""
-    archive = versioned_archive(spark, Workspace(spark, "archive").path())
+    archive = Archive(spark, Workspace(spark, "archive").path())
     replay(read_table(spark, data_dir, "request_feed"), ArchiveIngest(archive))
-    return archive.read()
+    return archive.with_origins().read().drop("line_no")

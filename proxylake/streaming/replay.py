@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from proxylake.session import defaulting
 from proxylake.sources import files
 from proxylake.streaming.runtime import StreamJob
 from proxylake.workspace import Workspace
@@ -32,7 +33,9 @@ def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     each delivery and resumes from its checkpoint for the next.
     """
     spark = rows.sparkSession
-    with Workspace(spark, "replay") as scratch:
+    # Spark does not resize the shuffles of a stream, so its default number of partitions would stay.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaulting(spark, one_per_core), Workspace(spark, "replay") as scratch:
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
         dealt.write.parquet(scratch.path("outgoing"), partitionBy="delivery")
         waiting = files.matching(spark, scratch.path("outgoing", "delivery=*"))

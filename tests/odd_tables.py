@@ -26,7 +26,10 @@ BUSY_DAYS = [date(2026, 8, number) for number in (4, 6, 18, 22, 25, 26, 27, 31)]
     date(2026, 9, number) for number in (1, 2, 7, 8)
 ]
 # Seconds after midnight that lie exactly one minute, quarter hour, half hour or hour apart, or just miss it.
-OFFSETS = [0, 0, 0.000001, 1, 59.999999, 60, 60.000001, 120, 900, 1800, 3600, 5400.000001, 9000.000001, 43200, 86399.999999]
+OFFSETS = [
+    *(0, 0, 0.000001, 1, 59.999999, 60, 60.000001, 120),
+    *(900, 1800, 3600, 5400.000001, 9000.000001, 43200, 86399.999999),
+]
 
 NUMBER_TEXTS = [
     *("7", " 7 ", "-0", "007", "200.0", "200.000", "200.", "200.5", "+7", "1e3", "\t7", "7\n", "７", "", " ", "NaN"),
@@ -165,7 +168,8 @@ def _rules() -> list[dict]:
         *(("id", "unique", None), ("id", "unique", ["1"]), ("created_at", "unique", None), ("path", "not_null", None)),
         *(("day", "not_null", None), ("month", "non_negative", None), ("status_code", "non_negative", None)),
         *(("method", "accepted_values", values) for values in (["GET", None, "GET"], [None], [], None)),
-        *(("status_code", "accepted_values", ["200", "0404", "-1"]), ("year", "accepted_values", ["2026", "1970", "1969"])),
+        ("status_code", "accepted_values", ["200", "0404", "-1"]),
+        ("year", "accepted_values", ["2026", "1970", "1969"]),
         *(("created_at", "accepted_values", ["x"]), ("path", "non_negative", None), ("ID", "not_null", None)),
         *((None, "not_null", None), ("id", None, None), ("id", "UNIQUE", None), ("id`; --", "not_null", None)),
     ]

@@ -100,7 +100,8 @@ def test_an_incremental_build_reads_only_the_days_that_changed(spark, lake, tmp_
 
 
 def test_expired_days_stay_in_the_marts_once_whether_or_not_they_are_deleted(lake, refresh):
-    fill(lake.archive, request(1, august(3), duration_ms=5), filed(request(2, august(4)), day(3)), request(3, august(4)))
+    across_the_cutoff = filed(request(2, august(4), duration_ms=5), day(3))
+    fill(lake.archive, request(1, august(3)), across_the_cutoff, request(3, august(4)))
     refresh.build(lake)
     before = stacked(lake.marts).collect()
     assert expire(lake, day(4)) == [day(3)]

@@ -9,13 +9,7 @@ from pyspark.sql.types import DataType
 
 from proxylake.functions import clock, http
 from proxylake.functions.numbers import rounded_ratio
-from proxylake.functions.parsing import (
-    TIME_WITH_OFFSET,
-    TIME_WITH_OPTIONAL_OFFSET,
-    parse_integer,
-    parse_json_object,
-    parse_utc_time,
-)
+from proxylake.functions.parsing import parse_dumped_time, parse_integer, parse_json_object, parse_zoned_time
 from proxylake.schemas import BIGINT, INT, TEXT, TIME, struct
 from proxylake.session import literal_rows
 
@@ -95,12 +89,12 @@ def test_times_are_parsed_strictly_and_moved_to_utc(spark):
         "2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30),
         **dict.fromkeys(["2026", "2026-07-15", "2026-02-29 10:00:00", "2026-07-15 10:00:00+18:01"]),
     }
-    assert_maps(spark, parse_utc_time(F.col("text"), TIME_WITH_OPTIONAL_OFFSET), cases, text=TEXT)
+    assert_maps(spark, parse_dumped_time(F.col("text")), cases, text=TEXT)
 
 
 def test_an_offset_can_be_required(spark):
     cases = {"2026-07-15 10:00:00": None, "2026-07-15 10:00:00+0200": datetime(2026, 7, 15, 8)}
-    assert_maps(spark, parse_utc_time(F.col("text"), TIME_WITH_OFFSET), cases, text=TEXT)
+    assert_maps(spark, parse_zoned_time(F.col("text")), cases, text=TEXT)
 
 
 def test_only_one_whole_json_object_is_accepted(spark):

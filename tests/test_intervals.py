@@ -3,9 +3,11 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from proxylake.intervals import Interval, covering
-from tests.rows import august, day, request, source_of
+from proxylake.sources.requests import TableSource
+from tests.rows import august, day, request, source_of, table
 
 
 def test_bounds_with_an_offset_are_moved_to_utc():
@@ -55,3 +57,11 @@ def test_the_start_is_included_and_neither_the_end_nor_a_null_time(spark):
     times = [august(2, "23:59:59.999999"), august(3, "00:00"), august(3, "23:59:59.999999"), august(4, "00:00"), None]
     source = source_of(spark, *(request(number, time) for number, time in enumerate(times)))
     assert [row.id for row in source.read(Interval.of_days(day(3))).collect()] == [1, 2]
+
+
+def test_a_source_whose_times_have_a_zone_is_cut_at_midnight_in_utc(spark):
+    rows = table(spark, "requests", [request(1, august(3, "01:59")), request(2, august(3, "02:00"))])
+    zoned = rows.withColumn("created_at", F.concat("created_at", F.lit("+02:00")).cast("timestamp_ltz"))
+    assert TableSource(zoned).read(Interval.of_days(day(3))).select("id", "created_at").collect() == [
+        (2, august(3, "00:00"))
+    ]

@@ -133,6 +133,7 @@ def test_templates_fold_ids_hashes_slugs_and_probes_but_not_names(spark):
         *(f"/api/users/{random.randrange(10**6)}/orders/{number}?page=2" for number in range(30)),
         *(f"/static/app.{random.getrandbits(64):016x}.js" for _ in range(20)),
         *(f"/blog/{slug}" for slug in slugs),
+        *("/", "/about", "/ABOUT/"),
     ]
     rows = [request(1, august(3), path=path) for path in served]
     rows += [request(2, august(3), path=f"/api/{slug}.php", status_code=404) for slug in slugs]
@@ -143,6 +144,8 @@ def test_templates_fold_ids_hashes_slugs_and_probes_but_not_names(spark):
             ("/api/users/{*}/orders/{*}", 30, 0),
             ("/static/app.{*}.js", 20, 0),
             ("/blog/{*}", 9, 0),
+            ("/", 1, 0),
+            ("/about", 2, 0),
             ("/api/{*}.php", 9, 9),
         ],
     )
@@ -152,14 +155,15 @@ def test_templates_fold_ids_hashes_slugs_and_probes_but_not_names(spark):
 def test_every_path_falls_under_exactly_one_template(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     totals = path_template_mining(spark, data_dir).agg(F.sum("requests"), F.sum("distinct_paths"))
-    exact = answer("SELECT count(path), count(DISTINCT string_split(path, '?')[1]) FROM raw_requests", data_dir)
-    assert_same_rows(totals, exact)
+    spelling = r"lower(regexp_replace(string_split(path, '?')[1], '([^/])/$', '\1'))"
+    assert_same_rows(totals, answer(f"SELECT count(path), count(DISTINCT {spelling}) FROM raw_requests", data_dir))
 
 
 def test_planted_incidents_are_found_and_explained(spark):
+    hours = [august(3, "00:00") + timedelta(hours=number) for number in range(72)]
     calm = [
-        request(1, august(3, "00:00") + timedelta(hours=hour), upstream=upstream, path=path, method=method, client_ip=ip)
-        for hour, upstream, path, method, ip in product(range(72), "abc", ("/x/1", "/y"), ("GET", "PUT"), "1234")
+        request(1, hour, upstream=upstream, path=path, method=method, client_ip=client)
+        for hour, upstream, path, method, client in product(hours, "abc", ("/x/1", "/y"), ("GET", "PUT"), "1234")
     ]
     for number, record in enumerate(calm):
         moment = record["created_at"]

@@ -12,6 +12,7 @@ from proxylake.jobs.upkeep import compact
 from proxylake.jobs.upsert import UNDATED_TABLE, merge_feed
 from proxylake.schemas import TABLES
 from proxylake.sources.archive import Archive
+from proxylake.streaming.ingest import ArchiveIngest
 from tests.comparing import assert_same_rows
 from tests.rows import august, data_files, day, filed, fill, ids_by_day, message, request, source_of, table
 
@@ -126,6 +127,17 @@ def test_loading_a_dump_again_replaces_its_own_rows_and_keeps_extracted_ones(spa
     assert rejected.collect() == [(3, "yesterday", "status_code")]
 
 
+def test_rewritten_rows_remember_where_they_came_from(spark, lake):
+    dump = table(spark, "request_history", [{"line_no": 1, "id": "7", "created_at": "2026-08-03 10:00:00"}])
+    load_dump(lake, dump)
+    merge_feed(lake, table(spark, "request_feed", [message(5, request(1, august(3)))]))
+    compact(lake.archive)
+
+    load_dump(lake, dump)
+    ArchiveIngest(lake.archive).write(table(spark, "request_feed", [message(4, request(1, august(9)))]), 0)
+    assert ids_by_day(lake.archive) == {3: [1, 7]}
+
+
 def test_what_is_kept_of_an_expired_day_holds_no_client_details(spark, lake):
     fill(lake.archive, request(1, august(3)))
     expire(lake, day(4))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from proxylake.operators.components import lowest_reachable
 from proxylake.operators.joins import join_groups, look_up
 from proxylake.operators.percentiles import Distribution
 from proxylake.operators.sketches import bucket_of, value_of
-from proxylake.operators.timeline import chain, overlapping_slices, spans
+from proxylake.operators.timeline import chain, overlapping_slices, spans, with_next
 from proxylake.operators.versions import content_digest, newest
 from proxylake.schemas import BIGINT, TEXT, TIME, struct
 from proxylake.session import literal_rows
@@ -107,7 +108,7 @@ def test_components_of_a_long_chain_hubs_and_random_links(spark):
     path = random.sample(range(200), 200)
     hubs = [(hub, leaf) for hub in (300, 2500) for leaf in range(400 + hub // 3, 1500 + hub // 3)]
     scattered = [(random.randrange(3000, 3300), random.randrange(3000, 3300)) for _ in range(200)]
-    links = [*zip(path, path[1:], strict=False), *hubs, *scattered, *scattered[:20], (9000, 9000)]
+    links = [*pairwise(path), *hubs, *scattered, *scattered[:20], (9000, 9000)]
     found = lowest_reachable(literal_rows(spark, struct(one=BIGINT, other=BIGINT), links))
     assert_same_rows(found, lowest_by_search(links).items())
 
@@ -132,6 +133,20 @@ def test_a_slice_holds_everything_within_reach_of_its_own_rows(spark, reach):
         assert all((row.slice, time) in held for time in times if earliest <= time <= latest)
 
 
+def test_the_next_row_is_found_across_ties_blocks_and_slices(spark):
+    random = Random(6)
+    times = [0] * 100 + list(range(-300, 300))
+    ids = random.sample(range(-50_000, 50_000), 400)
+    rows = sorted((random.choice("ab"), random.choice(times), number) for number in ids)
+    expected = [
+        (number, next_number if next_key == key and next_at - at <= 7 else None)
+        for (key, at, number), (next_key, next_at, next_number) in pairwise([*rows, (None, None, None)])
+    ]
+    timeline = literal_rows(spark, struct(key=TEXT, at=BIGINT, id=BIGINT), rows)
+    found = with_next(timeline, ["key"], "at", timedelta(microseconds=7), "id")
+    assert_same_rows(found.select("id", "next.id"), expected)
+
+
 def test_the_newest_version_wins_whole_even_with_nulls(spark):
     rows = literal_rows(spark, struct(note=TEXT, id=BIGINT, seq=BIGINT), [("old", 1, 1), (None, 1, 9), ("only", 2, 3)])
     assert_same_rows(newest(rows, "id", "seq"), [(None, 1, 9), ("only", 2, 3)])

@@ -12,7 +12,7 @@ from proxylake.intervals import Interval
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM
 from proxylake.plans.staging import one_row_per_id, stage
 from proxylake.plans.summary import summarise
-from proxylake.quality import gates, profile, suite
+from proxylake.quality import profile, suite
 from proxylake.sources.tables import open_source, read_table
 from tests.rows import august, day, fill, request, table
 
@@ -81,10 +81,8 @@ def test_a_range_of_ids_reaches_the_scan(spark, lake):
         (clients.sessions, 2),
         (profile.profile_days, 2),
         (reliability.budget_burn, 2),
-        (reliability.retries, 2),
         (traffic.leading_paths, 2),
         (clients.peak_rates, 3),
-        (gates.judge_days, 3),
         (latency.distribution_shifts, 3),
         (latency.hourly_health, 3),
         (latency.trailing_percentiles, 3),
@@ -102,3 +100,9 @@ def test_a_report_scans_once_and_stays_in_the_jvm(archived, report, shuffles):
 @pytest.mark.parametrize("report", [latency.slowest, traffic.leading_paths])
 def test_leading_rows_are_picked_before_the_shuffle_too(archived, report):
     assert steps(plan_of(report(archived)), "WindowGroupLimit") == 2
+
+
+def test_only_requests_near_a_failure_are_put_in_order_to_find_retries(archived):
+    plan = plan_of(reliability.retries(archived))
+    order = re.findall(r"^\(\d+\) (Exchange|\w+Join)\b", plan, re.MULTILINE)
+    assert order[:3] == ["BroadcastHashJoin", "BroadcastHashJoin", "Exchange"]

@@ -64,13 +64,14 @@ def test_a_table_is_replaced_whole_and_keeps_its_types(spark, store):
         assert_same_rows(store.read("figures", FIGURES), rows)
 
 
-def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, store):
+def test_one_failed_write_leaves_every_table_of_a_publication_as_it_was(spark, store):
     rows = literal_rows(spark, FIGURES, FIRST)
-    store.replace("figures", rows)
+    store.replace_together({"first": rows, "second": rows})
     failing = F.when(F.col("rows") == 3, F.raise_error("executor lost")).otherwise(0.0)
     with pytest.raises((PySparkException, Py4JJavaError), match="executor lost"):
-        store.replace("figures", rows.repartition(3).withColumn("share", failing))
-    assert_same_rows(store.read("figures", FIGURES), FIRST)
+        store.replace_together({"first": rows.limit(1), "second": rows.repartition(3).withColumn("share", failing)})
+    for name in ("first", "second"):
+        assert_same_rows(store.read(name, FIGURES), FIRST)
 
 
 def test_merging_twice_counts_once(spark, store):

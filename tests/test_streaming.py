@@ -13,7 +13,7 @@ from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, TRAFFIC_BY_HO
 from proxylake.schemas import REQUEST, TABLES
 from proxylake.streaming.digest import NOTIFICATION, OUTBOX_TABLE, AlertDigest
 from proxylake.streaming.feed import CLOSED_HOUR, CLOSED_HOURS_TABLE, MESSAGE, ClosedHours, LiveErrorRate
-from proxylake.streaming.ingest import ArchiveIngest, versioned_archive
+from proxylake.streaming.ingest import ArchiveIngest
 from proxylake.streaming.marts import LIVE_LATENCY_TABLE, LiveLatency, LiveMart
 from proxylake.streaming.monitors import (
     ERROR_ALERT,
@@ -93,8 +93,8 @@ def test_a_correction_takes_back_what_the_older_version_counted(spark, lake, tmp
     assert_same_rows(ERROR_RATE.read(lake.marts), [(august(4, "00:00"), 1, 0, 0.0), (None, 1, 1, 1.0)])
 
 
-def test_the_archive_keeps_the_newest_version_wherever_it_moves(spark, tmp_path):
-    archive = versioned_archive(spark, f"{tmp_path}/archive")
+def test_the_archive_keeps_the_newest_version_wherever_it_moves(spark, lake, tmp_path):
+    archive = lake.archive
     feeder = Feeder(spark, tmp_path, "request_feed", ArchiveIngest(archive))
     feeder.deliver(message(1, request(1, august(3))), message(2, request(2, None)), message(9, request(3, august(9))))
     settled = data_files(archive.folder(day(9)))
