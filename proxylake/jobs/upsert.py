@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
-from proxylake.operators.joins import is_hot, look_up
+from proxylake.operators.idsets import overlap, packed, without_ids
 from proxylake.operators.versions import newest
 from proxylake.schemas import PARTITION_COLUMNS
 from proxylake.sources.archive import Archive, Day, distinct_days
@@ -18,7 +18,7 @@ UNDATED_TABLE = "undated_feed_rows"
 
 
 def touched_days(changes: DataFrame, outdated: DataFrame) -> list[Day]:
-    """The days that gain one of ``changes`` or lose one of the ``outdated`` archived rows."""
+    """The days that gain one of ``changes`` or are the partition of something ``outdated``."""
     touched = changes.select(date_of("created_at").alias("day")).union(outdated.select(partition_date()))
     return distinct_days(touched, F.col("day"))
 
@@ -30,17 +30,6 @@ def file_changes(archive: Archive, days: Collection[Day], kept: DataFrame, chang
     archive.rewrite_days(days, rows, F.col("filed_under"))
 
 
-def _unchanged(stored: DataFrame, changes: DataFrame, scratch: Workspace) -> DataFrame:
-    """The ``stored`` rows whose id is not among ``changes``, however many rows one id has.
-
-    A pass over the id column finds the hot ids and those that are really replaced. Most changes are
-    new requests, so that list is often short enough to spare the stored rows a shuffle.
-    """
-    holdings = stored.groupBy("id").count().join(changes.select("id", F.lit(True).alias("replaced")), "id", "left")
-    notable = scratch.materialize(holdings.where(F.col("replaced") | is_hot()))
-    return look_up(stored, notable, "id").where(F.col("replaced").isNull())
-
-
 def merge_feed(lake: Lakehouse, feed: DataFrame) -> None:
     """Put the newest message of each id in place of all its archived rows, rewriting only the days affected.
 
@@ -54,9 +43,9 @@ def merge_feed(lake: Lakehouse, feed: DataFrame) -> None:
         lake.quarantine.merge(UNDATED_TABLE, winners.where(undated), ["id"])
 
         changes = winners.where(~undated)
-        places = archive.read_id_range(changes).select("id", *PARTITION_COLUMNS).distinct()
-        days = touched_days(changes, places.join(changes.select("id"), "id"))
-        file_changes(archive, days, _unchanged(archive.read(days), changes, scratch), changes)
+        held = packed(archive.read_id_range(changes), *PARTITION_COLUMNS)
+        days = touched_days(changes, overlap(held, packed(changes)).where("shared != 0"))
+        file_changes(archive, days, without_ids(archive.read(days), changes, scratch), changes)
 
 
 def upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,6 @@ def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
     return winners.select(key, "_row.*").select(*rows.columns)
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur more than once, with their ``count``. Only that column is shuffled."""
-    return rows.groupBy(key).count().where("count > 1")
-
-
 def content_digest(columns: Sequence[str]) -> Column:
     """Aggregate: a digest of a group's rows that ignores their order but not their repeats.
 

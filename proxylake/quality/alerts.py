@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of
 from proxylake.functions.parsing import parse_json_object, parse_zoned_time
+from proxylake.operators.idsets import overlap, packed, unshared_ids
 from proxylake.schemas import BIGINT, INT, TABLES, TEXT, TIME, struct
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.tables import read_table
@@ -75,13 +76,11 @@ def impact_by_day(log: DataFrame, source: DataFrame, archived: DataFrame) -> Dat
             F.max("alerted_at").alias("last_alerted_at"),
         )
     )
-    archived_ids = archived.select("id").distinct().withColumn("archived", F.lit(True))
+    at_risk = source.withColumn("day", date_of("created_at")).join(alerted, "day", "semi")
     coverage = (
-        source.select("id", date_of("created_at").alias("day"))
-        .join(alerted.select("day"), "day", "semi")
-        .join(archived_ids, "id", "left")
+        overlap(packed(at_risk, "day"), packed(archived))
         .groupBy("day")
-        .agg(F.count("*").alias("source_rows"), F.count_if(F.col("archived").isNull()).alias("unarchived_rows"))
+        .agg(F.sum("count").alias("source_rows"), unshared_ids().alias("unarchived_rows"))
     )
     return alerted.join(coverage, "day", "left").fillna(0, ["source_rows", "unarchived_rows"])
 

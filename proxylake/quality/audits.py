@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import MICROSECOND, date_of, is_whole_day, partition_date
+from proxylake.operators.idsets import overlap, packed, repeated, unshared_ids
 from proxylake.operators.joins import join_groups, look_up
-from proxylake.operators.versions import repeated
 from proxylake.plans.marts import TRAFFIC_BY_HOUR
 from proxylake.plans.staging import stage
 from proxylake.schemas import REQUEST_COLUMNS
@@ -82,21 +82,23 @@ def audit_runs(runs: DataFrame, fetched: DataFrame, source: DataFrame) -> DataFr
         source.withColumn("day", date_of("created_at"))
         .join(run_days, "day")
         .where((F.col("created_at") >= start) & (F.col("created_at") < end))
-        .select("run_seq", "id", F.lit(False).alias("fetched"))
     )
-    per_id = (
-        due.union(fetched.select("run_seq", "id", F.lit(True)))
-        .groupBy("run_seq", "id")
-        .agg(F.count_if(~F.col("fetched")).alias("due"), F.count_if("fetched").alias("got"))
+    got = packed(fetched, "run_seq")
+    sizes = got.groupBy("run_seq").agg(
+        F.sum("count").alias("fetched_rows"), F.sum(F.bit_count("ids")).alias("fetched_ids")
     )
-    per_run = per_id.groupBy("run_seq").agg(
-        F.sum("due").alias("source_rows"),
-        F.sum("got").alias("fetched_rows"),
-        F.count_if(F.col("got") > 0).alias("fetched_ids"),
-        F.count_if(F.col("got") == 0).alias("missing_rows"),
+    gaps = (
+        overlap(packed(due, "run_seq"), got, "run_seq")
+        .groupBy("run_seq")
+        .agg(F.sum("count").alias("source_rows"), unshared_ids().alias("missing_rows"))
     )
     whole_day = is_whole_day("data_interval_start", "data_interval_end")
-    return runs.select("run_seq", whole_day.alias("whole_day")).join(per_run, "run_seq", "left").fillna(0)
+    return (
+        runs.join(sizes, "run_seq", "left")
+        .join(gaps, "run_seq", "left")
+        .select("run_seq", whole_day.alias("whole_day"), "source_rows", "fetched_rows", "fetched_ids", "missing_rows")
+        .fillna(0)
+    )
 
 
 def restated_hours(source: DataFrame, archived: DataFrame) -> DataFrame:

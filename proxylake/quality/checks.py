@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from proxylake.functions.numbers import total
+from proxylake.operators.idsets import repeated
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -106,6 +107,5 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -
 
 def _offending_values(rows: DataFrame, check: Check, by: Sequence[str]) -> DataFrame:
     if check.kind == UNIQUE:
-        present = rows.where(F.col(check.column).isNotNull())
-        return present.groupBy(*by, check.column).count().where("count > 1")
+        return repeated(rows.where(F.col(check.column).isNotNull()), check.column, by)
     return rows.where(check.broken()).groupBy(*by, check.column).count()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from proxylake.functions.clock import date_of, midnight_of, partition_date
+from proxylake.operators.idsets import repeated
 from proxylake.operators.joins import look_up
-from proxylake.operators.versions import repeated
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, build_marts
 from proxylake.plans.publishing import publish
 from proxylake.plans.staging import stage

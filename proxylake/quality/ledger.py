@@ -4,11 +4,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
 from proxylake.intervals import covering
+from proxylake.operators.idsets import repeated
+from proxylake.operators.joins import look_up
 from proxylake.plans.staging import STAGED_NAMES, stage
 from proxylake.quality.checks import COUNTED_BY_VALUE, UNIQUE, Check, violations
 from proxylake.quality.suite import STAGING_CHECKS
@@ -18,6 +20,7 @@ from proxylake.sources.archive import Archive, Day, among
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import open_source
+from proxylake.workspace import materialize
 
 LEDGER_TABLE = "staging_findings"
 CHECK_KEY = struct(column_name=TEXT, check_type=TEXT)
@@ -35,12 +38,13 @@ def _row_findings(archived: DataFrame) -> DataFrame:
 
 def _id_findings(archived: DataFrame) -> DataFrame:
     """The rows that each partition holds of each repeated id."""
-    holdings = archived.dropna(subset="id").groupBy("id", partition_date().alias("partition_day")).count()
+    identified = archived.dropna(subset="id")
     labels = Check("id", UNIQUE).renamed(STAGED_NAMES).labels()
     return (
-        holdings.withColumn("copies", F.sum("count").over(Window.partitionBy("id")))
-        .where("copies > 1")
-        .select(*labels, F.col("id").cast(TEXT), "partition_day", "count")
+        look_up(identified, materialize(repeated(identified, "id")), "id")
+        .dropna(subset="count")
+        .groupBy(*labels, F.col("id").cast(TEXT), partition_date())
+        .count()
     )
 
 

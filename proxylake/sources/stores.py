@@ -65,7 +65,8 @@ class FolderStore:
         in_use = [name for name in tables if self.exists(name)]
 
         def write(name: str) -> None:
-            tables[name].write.parquet(self._standby(name) if name in in_use else self._table(name), mode="overwrite")
+            folder = self._standby(name) if name in in_use else self._table(name)
+            tables[name].write.options(**files.MARK_COMPLETION).parquet(folder, mode="overwrite")
 
         for_each(self.spark, tables, write)
         for name in in_use:

@@ -7,10 +7,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.operators import joins
 from proxylake.operators.components import lowest_reachable
+from proxylake.operators.idsets import overlap, packed, repeated, unshared_ids, without_ids
 from proxylake.operators.joins import join_groups, look_up
 from proxylake.operators.percentiles import Distribution
 from proxylake.operators.sketches import bucket_of, value_of
@@ -18,6 +20,7 @@ from proxylake.operators.timeline import chain, overlapping_slices, spans, with_
 from proxylake.operators.versions import content_digest, newest
 from proxylake.schemas import BIGINT, TEXT, TIME, struct
 from proxylake.session import literal_rows
+from proxylake.workspace import Workspace
 from tests.comparing import assert_same_rows
 from tests.rows import august
 
@@ -88,6 +91,28 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key):
     assert max(per_task) < 30_000 / 8
 
 
+EDGE_IDS = [-(2**63), -65, -64, -17, -16, -1, 0, 15, 16, 31, 32, 63, 64, 2**63 - 1, None]
+
+
+def with_ids(spark: SparkSession, ids: list[int | None]) -> DataFrame:
+    return literal_rows(spark, struct(id=BIGINT), zip(ids))
+
+
+def test_repeated_ids_are_counted_exactly_at_every_boundary(spark):
+    ids = [*EDGE_IDS * 2, *range(-40, 40), *[7] * 500]
+    expected = [(number, count) for number, count in Counter(ids).items() if count > 1]
+    assert_same_rows(repeated(with_ids(spark, ids), "id"), expected)
+
+
+@pytest.mark.parametrize("others", [EDGE_IDS[::2], EDGE_IDS[1::2], []])
+def test_packed_ids_are_subtracted_exactly_at_every_boundary(spark, others):
+    rows, unwanted = with_ids(spark, EDGE_IDS * 2), with_ids(spark, [*others, 1000])
+    left = [number for number in EDGE_IDS if number is None or number not in others]
+    assert overlap(packed(rows), packed(unwanted)).agg(unshared_ids()).first()[0] == len(left) - 1
+    with Workspace(spark, "ids") as scratch:
+        assert_same_rows(without_ids(rows, unwanted, scratch), zip(left * 2))
+
+
 def lowest_by_search(links: list[tuple[int, int]]) -> dict[int, int]:
     neighbours, roots = defaultdict(set), {}
     for one, other in links:

@@ -96,6 +96,15 @@ def test_a_table_is_whole_wherever_a_swap_stops(spark, tmp_path, monkeypatch, mo
     assert_same_rows(store.read("figures", FIGURES), FIRST)
 
 
+def test_a_merge_keeps_earlier_rows_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    store = FolderStore(session, str(tmp_path))
+    for row in FIRST:
+        store.merge("figures", literal_rows(session, FIGURES, [row]), ["key"])
+    assert_same_rows(store.read("figures", FIGURES), FIRST)
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_served_once(spark, database):
     database.replace("figures", literal_rows(spark, FIGURES, FIRST * 2))
     assert_same_rows(database.read("figures", FIGURES), FIRST)
