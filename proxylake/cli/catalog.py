@@ -1,17 +1,17 @@
-"""The reports and streaming jobs that the command line offers by name."""
+"""The reports, models and streaming jobs that the command line offers by name."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from proxylake.analytics import approximate, clients, latency, reliability, traffic
-from proxylake.learning import explanations, segments, slowness, templates
+from proxylake.learning import explanations, request_models, segments, slowness, templates
 from proxylake.plans.marts import TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM
 from proxylake.plans.staging import one_row_per_id
 from proxylake.quality import audits, freshness, profile, suite
 from proxylake.schemas import REQUEST
 from proxylake.sources.lakehouse import Lakehouse
-from proxylake.streaming.digest import AlertDigest
+from proxylake.streaming.digest import KEPT_ALERT, AlertDigest
 from proxylake.streaming.feed import MESSAGE, ClosedHours, LiveErrorRate
 from proxylake.streaming.ingest import ArchiveIngest
 from proxylake.streaming.marts import LiveLatency, LiveMart
@@ -48,12 +48,19 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "silences": freshness.silences,
     "slowest": latency.slowest,
     "slowness": slowness.slowness_factors,
+    "spellings": profile.variant_upstreams,
     "templates": templates.mine_templates,
     "top-paths": traffic.leading_paths,
     "violations": suite.violating_requests,
     "week-over-week": traffic.week_over_week,
 }
 
+# How each model is trained and how it scores requests.
+MODELS = {
+    "error-risk": (request_models.train_error_risk, request_models.score_error_risk),
+    "latency": (request_models.train_latency, request_models.score_latency),
+}
+
 # The streaming jobs, by what they follow: new requests, the change feed or a failure log.
 REQUEST_STREAMS = ("traffic-by-hour", "upstream-mart", "latency", "error-alerts", "quality-monitor")
 FEED_STREAMS = ("ingest", "error-rate", "closed-hours")
@@ -78,7 +85,7 @@ def stream_job(name: str, lake: Lakehouse, state: str) -> StreamJob:
         "ingest": ArchiveIngest(lake.archive),
         "error-rate": LiveErrorRate(store, totals),
         "closed-hours": ClosedHours(store, BatchLog(spark, f"{state}/late", MESSAGE), totals),
-        "alert-digest": AlertDigest(store, f"{state}/alerts"),
+        "alert-digest": AlertDigest(store, BatchLog(spark, f"{state}/alerts", KEPT_ALERT)),
     }
     return jobs[name]
 

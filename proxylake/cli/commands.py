@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from proxylake.cli.catalog import REPORTS, STREAMS, stream_input, stream_job
+from proxylake.cli.catalog import MODELS, REPORTS, STREAMS, stream_input, stream_job
 from proxylake.cli.options import (
+    BEFORE,
     DAYS,
     INCREMENTAL,
     INTERVAL,
@@ -21,9 +21,10 @@ from proxylake.cli.options import (
     option,
 )
 from proxylake.functions.clock import partition_date
-from proxylake.jobs import backfill, daily, extract, history, inventory, reruns, retention, upkeep, upsert
+from proxylake.jobs import backfill, daily, extract, history, inventory, masking, reruns, retention, upkeep, upsert
+from proxylake.learning.forecast import forecast
 from proxylake.plans import publishing, staging
-from proxylake.quality import alerts, audits, declared, gates
+from proxylake.quality import alerts, audits, declared, freshness, gates
 from proxylake.quality.suite import Verdict, log_failed_days
 from proxylake.sources.archive import Archive
 from proxylake.sources.inherited import read_inherited
@@ -52,6 +53,14 @@ def _input(description: str) -> Option:
     return option("--input", description, required=True)
 
 
+_RERUNS = (
+    option("--runs", "Parquet files that describe the extraction runs", required=True),
+    _input("Parquet files of the rows that the runs fetched"),
+)
+_FEED = _input("Parquet files of the change feed")
+_MODEL = (option("name", "the model", choices=MODELS), option("--model", "the folder of the model", required=True))
+
+
 @command("daily", *SOURCE, *LAKE, *INTERVAL, INCREMENTAL, RUN_ID)
 def _daily(call: Invocation) -> Verdict:
     """Extract one day, build the marts, test, and publish if every assertion passes."""
@@ -94,6 +103,12 @@ def _publish_clean_days(call: Invocation) -> DataFrame:
     return gates.publish_passing_days(call.lake.archive.read(), call.lake, call.run)
 
 
+@command("pending", *LAKE, OUTPUT)
+def _pending(call: Invocation) -> DataFrame:
+    """List the mart rows that publishing would add, remove or change."""
+    return publishing.pending_changes(call.lake)
+
+
 @command("dashboard", *LAKE, OUTPUT)
 def _dashboard(call: Invocation) -> DataFrame:
     """Read the points of the dashboard's widgets from the serving store."""
@@ -124,20 +139,14 @@ def _catch_up(call: Invocation) -> DataFrame:
     return backfill.catch_up(call.source, call.lake.archive)
 
 
-@command(
-    "apply-reruns",
-    *LAKE,
-    _input("Parquet files of the rows that the runs fetched"),
-    option("--runs", "Parquet files that describe the runs", required=True),
-    OUTPUT,
-)
+@command("apply-reruns", *LAKE, *_RERUNS, OUTPUT)
 def _apply_reruns(call: Invocation) -> DataFrame:
     """Give each re-run day the rows of its last successful extract."""
     runs, fetched = call.table("extract_runs", call.options.runs), call.table("extract_rows", call.options.input)
     return reruns.apply_runs(call.lake.archive, runs, fetched)
 
 
-@command("merge-feed", *LAKE, _input("Parquet files of the change feed"))
+@command("merge-feed", *LAKE, _FEED)
 def _merge_feed(call: Invocation) -> None:
     """Merge late and corrected requests into the archive by id."""
     upsert.merge_feed(call.lake, call.table("request_feed", call.options.input))
@@ -161,7 +170,13 @@ def _compact(call: Invocation) -> DataFrame:
     return upkeep.compact(call.lake.archive, call.archived_days)
 
 
-@command("expire", *LAKE, option("--before", "the first day to keep", required=True, type=date.fromisoformat))
+@command("mask", *LAKE, BEFORE)
+def _mask(call: Invocation) -> None:
+    """Cut addresses, query strings and agents short in old days. This cannot be undone."""
+    masking.mask_clients(call.lake.archive, call.options.before)
+
+
+@command("expire", *LAKE, BEFORE)
 def _expire(call: Invocation) -> None:
     """Summarise old days so that the marts keep them, and print the folders that may then be deleted."""
     for day in retention.expire(call.lake, call.options.before):
@@ -186,16 +201,34 @@ def _reconcile(call: Invocation) -> DataFrame:
     return audits.reconcile(call.source.read(call.days), call.lake.archive.read(call.days.days()))
 
 
+@command("restatement", *SOURCE, *LAKE, *DAYS, OUTPUT)
+def _restatement(call: Invocation) -> DataFrame:
+    """Show the hours of traffic that a backfill of a range of days would change."""
+    return audits.restated_hours(call.source.read(call.days), call.lake.archive.read(call.days.days()))
+
+
+@command("arrivals", _FEED, OUTPUT)
+def _arrivals(call: Invocation) -> DataFrame:
+    """Measure how late requests arrive, to choose how far back re-runs must reach."""
+    return freshness.arrival_lags(call.table("request_feed", call.options.input))
+
+
+@command("anomalies", *LAKE, *DAYS, OUTPUT)
+def _anomalies(call: Invocation) -> DataFrame:
+    """Score the volume of each hour in a range of days against that of like hours."""
+    return freshness.volume_scores(call.lake.archive.read(), call.days)
+
+
 @command("test-days", *LAKE, *OPTIONAL_DAYS, RUN_ID)
 def _test_days(call: Invocation) -> None:
     """Test each archived day on its own, and log every assertion that it fails."""
-    log_failed_days(call.lake.archive.read(call.archived_days), call.lake.failures, call.run)
+    log_failed_days(call.archived, call.lake.failures, call.run)
 
 
 @command("test-rules", *LAKE, *OPTIONAL_DAYS, _input("Parquet files of the declared rules"), OUTPUT)
 def _test_rules(call: Invocation) -> DataFrame:
     """Run assertions that are declared as data on the archive."""
-    return declared.run_rules(call.lake.archive.read(call.archived_days), call.table("check_rules", call.options.input))
+    return declared.run_rules(call.archived, call.table("check_rules", call.options.input))
 
 
 @command("load-alerts", *LAKE, _input("text files with one JSON alert per line"))
@@ -207,7 +240,27 @@ def _load_alerts(call: Invocation) -> None:
 @command("report", option("name", "the report", choices=REPORTS), *LAKE, *OPTIONAL_DAYS, OUTPUT)
 def _report(call: Invocation) -> DataFrame:
     """Run a report on the archive."""
-    return REPORTS[call.options.name](call.lake.archive.read(call.archived_days))
+    return REPORTS[call.options.name](call.archived)
+
+
+@command("forecast", *LAKE, *DAYS, OUTPUT)
+def _forecast(call: Invocation) -> DataFrame:
+    """Learn from a range of days, and forecast each upstream's hourly requests for the week after it."""
+    return forecast(call.lake.archive.read(), call.days)
+
+
+@command("train", *_MODEL, *LAKE, *OPTIONAL_DAYS)
+def _train(call: Invocation) -> None:
+    """Learn a model from archived requests, and store it in a new folder."""
+    train, _ = MODELS[call.options.name]
+    train(call.archived, call.options.model)
+
+
+@command("score", *_MODEL, *LAKE, *OPTIONAL_DAYS, OUTPUT)
+def _score(call: Invocation) -> DataFrame:
+    """Score archived requests with a stored model."""
+    _, score = MODELS[call.options.name]
+    return score(call.archived, call.options.model)
 
 
 @command(

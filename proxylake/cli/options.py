@@ -55,6 +55,7 @@ OPTIONAL_DAYS = (
     option("--first", "the first archived day to work on (default: the earliest)", type=date.fromisoformat),
     option("--last", "the last archived day to work on (default: the latest)", type=date.fromisoformat),
 )
+BEFORE = option("--before", "the first day to leave as it is", required=True, type=date.fromisoformat)
 INCREMENTAL = option("--incremental", "read only the archived days that have changed", action="store_true")
 RUN_ID = option("--run-id", "the name of this run in the failure log (default: from the clock)")
 OUTPUT = option("--output", "write the whole result to this new Parquet folder instead of showing its first rows")
@@ -99,6 +100,10 @@ class Invocation:
             return None
         return [day for day in self.lake.archive.days() if (first or date.min) <= day <= (last or date.max)]
 
+    @property
+    def archived(self) -> DataFrame:
+        return self.lake.archive.read(self.archived_days)
+
     @property
     def refresh(self) -> Refresh:
         return IncrementalRefresh(self.state("daily")) if self.options.incremental else FullRefresh()

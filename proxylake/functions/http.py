@@ -14,6 +14,10 @@ TOO_MANY_REQUESTS = 429
 # A whole path segment that is a number, or a long run of hexadecimal digits and hyphens.
 _ID_SEGMENT = r"(?<![^/])(?:[0-9]++|[0-9A-Fa-f-]{16,}+)(?![^/])"
 
+# The shapes of client addresses.
+_IPV4 = r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"
+_IPV6 = r"\A(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}\z"
+
 
 def is_error() -> Column:
     """Client and server errors. Redirects are not errors, and a null status gives null."""
@@ -46,6 +50,14 @@ def route() -> Column:
     return F.regexp_replace(bare_path(), _ID_SEGMENT, ":id")
 
 
+def client_network() -> Column:
+    """The first 24 bits of an IPv4 address or at most 48 of an IPv6 one; null for any other text."""
+    address = F.col("client_ip")
+    leading_groups = F.substring_index(F.substring_index(address, "::", 1), ":", 3)
+    four = F.when(address.rlike(_IPV4), F.concat(F.substring_index(address, ".", 3), F.lit(".0")))
+    return four.when(address.rlike(_IPV6), F.concat(leading_groups, F.lit("::")))
+
+
 def agent_product() -> Column:
     """The first word of the user agent with ASCII letters in lower case; null if there is none."""
     word = F.substring_index(F.substring_index(F.ltrim("user_agent"), "/", 1), " ", 1)

@@ -10,7 +10,7 @@ from proxylake.intervals import Interval
 from proxylake.jobs.extract import extract
 from proxylake.jobs.refresh import FullRefresh, IncrementalRefresh, Refresh
 from proxylake.plans.marts import TRAFFIC_BY_HOUR, figures_by_day
-from proxylake.plans.publishing import publish
+from proxylake.plans.publishing import pending_changes, publish
 from proxylake.quality.suite import Verdict
 from proxylake.schemas import BIGINT, BOOLEAN, DATE, struct
 from proxylake.session import literal_rows
@@ -83,3 +83,13 @@ def gated_publish(
         extracted = lake.archive.read([day]).count()
         reports.append((day, extracted, _requests_in(lake.marts), verdict.passed, _requests_in(lake.serving)))
     return literal_rows(spark, RUN_REPORT, reports)
+
+
+def unpublished_changes(spark: SparkSession, data_dir: str, day: date = date(2026, 8, 25)) -> DataFrame:
+    """Extract ``day`` again into a copy of a published archive, and list the mart rows that await publication."""
+    lake, refresh = scratch_lakehouse(spark, archive_from=data_dir), FullRefresh()
+    refresh.build(lake)
+    publish(lake)
+    extract(open_source(spark, data_dir), lake.archive, Interval.of_days(day))
+    refresh.build(lake)
+    return pending_changes(lake)

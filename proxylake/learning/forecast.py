@@ -22,6 +22,14 @@ def _seasons(spark: SparkSession, period: Interval) -> DataFrame:
     return period.hours(spark).withColumns({"weekend": is_weekend("hour"), "hour_of_day": F.hour("hour")})
 
 
+def _rhythm_of(period: Interval, fleet: DataFrame) -> DataFrame:
+    """The fleet's rhythm in each hour of ``period``. A kind of day that was never seen borrows the other's."""
+    learned = fleet.select("hour_of_day", F.col("weekend").alias("learned_on_weekend"), "rhythm").distinct()
+    closest = F.max_by("rhythm", F.col("weekend") == F.col("learned_on_weekend"))
+    hours = _seasons(fleet.sparkSession, period)
+    return hours.join(learned, "hour_of_day").groupBy("hour").agg(closest.alias("rhythm"))
+
+
 def forecast(
     requests: DataFrame,
     training: Interval,
@@ -55,8 +63,7 @@ def forecast(
     levels = counts.join(fleet, "hour").groupBy("upstream").agg(seen.alias("seen"))
 
     ahead = Interval(training.end, training.end + horizon)
-    rhythm = _seasons(spark, ahead).join(fleet.groupBy(*SEASON).agg(F.max("rhythm").alias("rhythm")), SEASON)
-    coming_hours = rhythm.agg(F.collect_list(F.struct("hour", "rhythm"))).scalar()
+    coming_hours = _rhythm_of(ahead, fleet).agg(F.collect_list(F.struct("hour", "rhythm"))).scalar()
     return (
         levels.select("upstream", (F.col("seen") / expected).alias("level"), coming_hours.alias("hours"))
         .select("upstream", "level", F.inline("hours"))

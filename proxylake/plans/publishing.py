@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.numbers import rounded_ratio, total
+from proxylake.operators.joins import join_groups
 from proxylake.plans.marts import (
     ERROR_RATE,
     LATENCY_PERCENTILES,
@@ -31,6 +32,19 @@ def publish(lake: Lakehouse) -> None:
     lake.serving.replace_together({mart.name: mart.read(lake.marts) for mart in MARTS})
 
 
+def pending_changes(lake: Lakehouse) -> DataFrame:
+    """Each mart row that publishing would add, remove or change: what a closed gate keeps from the dashboard."""
+    keys = ["mart", "bucket", "upstream"]
+    served, built = (
+        stacked(store).select(*keys, F.struct("*").alias(name))
+        for store, name in ((lake.serving, "served"), (lake.marts, "built"))
+    )
+    change = F.when(F.col("served").isNull(), "added").when(F.col("built").isNull(), "removed").otherwise("changed")
+    sizes = [F.col(name)["total_requests"].alias(f"{name}_requests") for name in ("served", "built")]
+    differing = join_groups(served, built, keys, "full").where(~F.col("served").eqNullSafe(F.col("built")))
+    return differing.select(*keys, change.alias("change"), *sizes)
+
+
 def widgets(serving: TableStore) -> DataFrame:
     """Every point of the dashboard, read from the published marts alone.
 

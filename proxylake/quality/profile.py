@@ -1,6 +1,6 @@
-"""A daily profile of every column, to spot drift that the fixed assertions do not cover."""
+"""Profiles of the archive's columns, to spot drift that the fixed assertions do not cover."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -49,6 +49,32 @@ def profile_days(archived: DataFrame) -> DataFrame:
     return profile.drop("place")
 
 
+def variant_upstreams(requests: DataFrame) -> DataFrame:
+    """Upstream texts that differ from a busier one only in case, outer spaces or trailing slashes.
+
+    Marts compare text exactly, so each such variant splits a server's figures and breaks no assertion.
+    """
+    server = F.rtrim(F.lower(F.trim("upstream")), F.lit("/"))
+    busiest_first = Window.partitionBy("server").orderBy(F.desc("requests"), "upstream")
+    return (
+        requests.where(F.col("upstream").isNotNull())
+        .groupBy("upstream")
+        .agg(F.count("*").alias("requests"), server.alias("server"))
+        .select(
+            "upstream",
+            "requests",
+            F.first("upstream").over(busiest_first).alias("usual_spelling"),
+            F.first("requests").over(busiest_first).alias("usual_requests"),
+        )
+        .where(F.col("upstream") != F.col("usual_spelling"))
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every day of a data folder's archive."""
     return profile_days(read_table(spark, data_dir, "raw_requests"))
+
+
+def upstream_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled upstreams of a data folder's archive, each with the spelling that it should have."""
+    return variant_upstreams(read_table(spark, data_dir, "raw_requests"))

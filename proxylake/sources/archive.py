@@ -126,8 +126,8 @@ class Archive:
             return
         journal = Workspace(self.spark, "_rewrite", parent=self.root)
         rows.select(*self._typed_columns(), filed_under.alias(_FILED)).write.parquet(journal.path("rows"))
-        listed = json.dumps([day and day.isoformat() for day in days])
-        files.write_marker(self.spark, journal.path("pending.json"), listed)
+        intent = {"days": [day and day.isoformat() for day in days], "schema": self.schema.jsonValue()}
+        files.write_marker(self.spark, journal.path("pending.json"), json.dumps(intent))
         self._apply(journal.path())
         journal.remove()
 
@@ -141,9 +141,11 @@ class Archive:
         return [marker.removesuffix("/pending.json") for marker in ready]
 
     def _apply(self, journal: str) -> None:
-        listed = json.loads(files.read_marker(self.spark, f"{journal}/pending.json"))
-        rows = self.spark.read.schema(struct(self.schema, **{_FILED: DATE})).parquet(f"{journal}/rows")
-        self._replace([day and date.fromisoformat(day) for day in listed], rows, F.col(_FILED))
+        intent = json.loads(files.read_marker(self.spark, f"{journal}/pending.json"))
+        days = [day and date.fromisoformat(day) for day in intent["days"]]
+        as_journaled = replace(self, schema=StructType.fromJson(intent["schema"]))
+        rows = self.spark.read.schema(struct(as_journaled.schema, **{_FILED: DATE})).parquet(f"{journal}/rows")
+        as_journaled._replace(days, rows, F.col(_FILED))
         files.move(self.spark, f"{journal}/pending.json", f"{journal}/applied.json")
 
     def _replace(self, days: Collection[Day], rows: DataFrame, filed_under: Column) -> None:

@@ -1,6 +1,7 @@
 """Named tables in folders or in a relational database: the homes of built and published marts."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -120,11 +121,8 @@ class JdbcStore:
     max_connections: int = 8
 
     def exists(self, name: str) -> bool:
-        connection = self._connect()
-        try:
+        with closing(self._connect()) as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
-        finally:
-            connection.close()
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", **self.properties}
@@ -158,15 +156,15 @@ class JdbcStore:
         return [f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming}", f"DROP TABLE {incoming}"]
 
     def _in_one_transaction(self, statements: Sequence[str]) -> None:
-        connection = self._connect()
-        try:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Exception:
+                connection.rollback()
+                raise
             connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
 
     def _comparable(self, table: str, column: StructField) -> str:
         value = f"{table}.{_quoted(column.name)}"

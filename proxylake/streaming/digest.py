@@ -43,12 +43,12 @@ def notifications(alerts: DataFrame, quiet: timedelta) -> DataFrame:
 class AlertDigest(StreamJob):
     """Follows the lines of a failure log and keeps an outbox of notifications. Nothing is sent.
 
-    A late line can join two notifications, so alerts are kept in ``folder``. A batch reopens only
+    A late line can join two notifications, so every distinct alert is ``kept``. A batch reopens only
     those notifications of its own tasks that are recent enough for it to reach.
     """
 
     store: TableStore
-    folder: str
+    kept: BatchLog
     quiet: timedelta = timedelta(hours=6)
     settings = STATE_ON_DISK
 
@@ -58,17 +58,15 @@ class AlertDigest(StreamJob):
         return distinct.withColumn("alerted_on", date_of("alerted_at"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept = BatchLog(spark, self.folder, KEPT_ALERT)
-        fresh = kept.append(batch, batch_id)
+        fresh = self.kept.append(batch, batch_id)
         if not self.store.exists(OUTBOX_TABLE):
-            self.store.replace(OUTBOX_TABLE, notifications(kept.read(), self.quiet))
+            self.store.replace(OUTBOX_TABLE, notifications(self.kept.read(), self.quiet))
             return
         earlier = self.store.read(OUTBOX_TABLE, NOTIFICATION)
-        with Workspace(spark, "digest") as scratch:
+        with Workspace(self.kept.spark, "digest") as scratch:
             reopened = scratch.materialize(self._reopened(fresh, earlier))
             earliest_day = reopened.agg(F.min(date_of("reopened_from"))).first()[0]
-            recent = kept.read().where(F.col("alerted_on") >= earliest_day).join(reopened, TASK)
+            recent = self.kept.read().where(F.col("alerted_on") >= earliest_day).join(reopened, TASK)
             redone = scratch.materialize(notifications(recent.where("alerted_at >= reopened_from"), self.quiet))
             outdated = earlier.join(reopened, TASK).where("first_alerted_at >= reopened_from")
             self.store.merge(OUTBOX_TABLE, redone, [*TASK, "first_alerted_at"], withdrawn=outdated)
@@ -85,5 +83,6 @@ def stream_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a data folder's failure log, and return the outbox."""
     workspace = Workspace(spark, "alert-digest")
     store = FolderStore(spark, workspace.path("marts"))
-    replay(read_table(spark, data_dir, "alert_log"), AlertDigest(store, workspace.path("digest")))
+    job = AlertDigest(store, BatchLog(spark, workspace.path("alerts"), KEPT_ALERT))
+    replay(read_table(spark, data_dir, "alert_log"), job)
     return store.read(OUTBOX_TABLE, NOTIFICATION)

@@ -44,6 +44,8 @@ def test_the_exit_status_tells_whether_the_day_was_published(run, lake, capsys):
     assert "non_negative(stg_requests.duration_ms): 1" in capsys.readouterr().out
     assert lake.failures.read().select("dag_id", "run_id").collect() == [("daily", "nightly")]
     assert served_days(lake) == [3]
+    run("pending {lake}")
+    assert capsys.readouterr().out.count("added") == 3
 
 
 def test_the_stages_can_be_run_one_by_one(run, lake, capsys):
@@ -68,6 +70,9 @@ def test_every_way_into_the_archive(spark, run, lake, tmp_path, capsys):
     assert ids_by_day(lake.archive) == {1: [9], 2: [8], 3: [1], 4: [2], 5: [3], 6: [6]}
     assert lake.archive.read([day(4)]).first().duration_ms == 10
 
+    run("mask {lake} --before 2026-08-03")
+    assert lake.archive.read([day(2)]).first().client_ip == "192.0.2.0"
+
     capsys.readouterr()
     run("expire {lake} --before 2026-08-02")
     assert capsys.readouterr().out.split() == [lake.archive.folder(day(1))]
@@ -83,6 +88,10 @@ def test_every_way_into_the_archive(spark, run, lake, tmp_path, capsys):
         ("reconcile {source} {lake} --first 2026-08-04 --last 2026-08-05", "finding", ["not_archived"]),
         ("test-rules {lake} --input {data}/check_rules.parquet", "status", ["fail"]),
         ("report slowest {lake} --last 2026-08-03", "id", [1]),
+        ("restatement {source} {lake} --first 2026-08-03 --last 2026-08-05", "change", ["added"]),
+        ("arrivals --input {data}/request_feed.parquet", "lookback_days", [0]),
+        ("anomalies {lake} --first 2026-08-03", "requests", [0] * 23 + [1]),
+        ("forecast {lake} --first 2026-08-03 --last 2026-08-04", "upstream", ["api"] * 168),
         ("publish-clean-rows {lake}", "quarantined_rows", [0, 1]),
         ("publish-clean-days {lake}", "published", [False, True]),
     ],
@@ -93,6 +102,14 @@ def test_a_result_can_be_written_whole(spark, run, lake, tmp_path, line, column,
     assert sorted(row[column] for row in spark.read.parquet(f"{tmp_path}/result").collect()) == expected
 
 
+def test_a_model_is_trained_and_used_by_separate_commands(spark, run, lake, tmp_path):
+    fill(lake.archive, *[request(1, august(3), duration_ms=99)] * 20, request(2, august(4)))
+    run("train latency {lake} --model {data}/model --last 2026-08-03")
+    run("score latency {lake} --model {data}/model --first 2026-08-04 --output {data}/result")
+    scored = spark.read.parquet(f"{tmp_path}/result").select("id", "expected_ms")
+    assert scored.collect() == [(2, pytest.approx(99, rel=0.01))]
+
+
 def test_logged_failures_reach_the_alert_table_and_the_outbox(run, lake):
     fill(lake.archive, request(2, august(4), duration_ms=-1, method=None))
     run("test-days {lake}")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from proxylake.jobs.backfill import ArchiveMismatchError, backfill, catch_up
 from proxylake.jobs.history import REJECTED_LINE, REJECTED_TABLE, load_dump
+from proxylake.jobs.masking import mask_clients
 from proxylake.jobs.reruns import apply_runs
 from proxylake.jobs.retention import expire
 from proxylake.jobs.upkeep import compact
@@ -131,13 +132,27 @@ def test_rewritten_rows_remember_where_they_came_from(spark, lake):
     dump = table(spark, "request_history", [{"line_no": 1, "id": "7", "created_at": "2026-08-03 10:00:00"}])
     load_dump(lake, dump)
     merge_feed(lake, table(spark, "request_feed", [message(5, request(1, august(3)))]))
-    compact(lake.archive)
+    with pytest.raises(InterruptedError):
+        compact(ArchiveThatStops(spark, lake.archive.root))
+    lake.archive.finish_pending()
 
     load_dump(lake, dump)
     ArchiveIngest(lake.archive).write(table(spark, "request_feed", [message(4, request(1, august(9)))]), 0)
     assert ids_by_day(lake.archive) == {3: [1, 7]}
 
 
+def test_masking_leaves_recent_days_alone_and_has_nothing_to_do_the_second_time(lake):
+    addresses = {"192.0.2.77": "192.0.2.0", "2001:db8:1:2::9": "2001:db8:1::", "::1": "::", "192.0.2.1:80": None}
+    old = [request(1, august(3), client_ip=address, path="/find?name=me") for address in addresses]
+    fill(lake.archive, *old, request(2, august(4)))
+    assert mask_clients(lake.archive, day(4)) == [day(3)]
+    assert mask_clients(lake.archive, day(4)) == []
+    assert_same_rows(
+        lake.archive.read().select("client_ip", "path", "user_agent"),
+        [*((network, "/find", "tester") for network in addresses.values()), ("192.0.2.1", "/", "tester/1.0")],
+    )
+
+
 def test_what_is_kept_of_an_expired_day_holds_no_client_details(spark, lake):
     fill(lake.archive, request(1, august(3)))
     expire(lake, day(4))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM
 from proxylake.schemas import REQUEST, TABLES
-from proxylake.streaming.digest import NOTIFICATION, OUTBOX_TABLE, AlertDigest
+from proxylake.streaming.digest import KEPT_ALERT, NOTIFICATION, OUTBOX_TABLE, AlertDigest
 from proxylake.streaming.feed import CLOSED_HOUR, CLOSED_HOURS_TABLE, MESSAGE, ClosedHours, LiveErrorRate
 from proxylake.streaming.ingest import ArchiveIngest
 from proxylake.streaming.marts import LIVE_LATENCY_TABLE, LiveLatency, LiveMart
@@ -154,7 +154,8 @@ def test_a_late_alert_joins_two_notifications(spark, lake, tmp_path):
     def outbox() -> DataFrame:
         return lake.marts.read(OUTBOX_TABLE, NOTIFICATION).select("first_alerted_at", "alerts", "runs")
 
-    feeder = Feeder(spark, tmp_path, "alert_log", AlertDigest(lake.marts, f"{tmp_path}/digest"))
+    job = AlertDigest(lake.marts, BatchLog(spark, f"{tmp_path}/alerts", KEPT_ALERT))
+    feeder = Feeder(spark, tmp_path, "alert_log", job)
     first = [alert(august(1), "a"), alert(august(3, "20:00"), "a"), alert(august(4, "08:00"), "b")]
     feeder.deliver(*first)
     assert_same_rows(outbox(), [(august(1), 1, 1), (august(3, "20:00"), 1, 1), (august(4, "08:00"), 1, 1)])
