@@ -29,7 +29,7 @@ from proxylake.quality.suite import Verdict, log_failed_days
 from proxylake.sources.archive import Archive
 from proxylake.sources.inherited import read_inherited
 
-type Action = Callable[[Invocation], DataFrame | Verdict | None]
+Action = Callable[[Invocation], DataFrame | Verdict | None]
 
 
 @dataclass(frozen=True)

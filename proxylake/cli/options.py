@@ -18,7 +18,7 @@ from proxylake.sources.lakehouse import Lakehouse
 from proxylake.sources.requests import JdbcSource, RequestSource, TableSource
 from proxylake.sources.stores import FolderStore, JdbcStore
 
-type Option = Callable[[ArgumentParser], object]
+Option = Callable[[ArgumentParser], object]
 
 JDBC_SCHEME = "jdbc:"
 

@@ -30,9 +30,7 @@ def probe(source: RequestSource, count: int = 5) -> DataFrame:
     """The source's latest ``count`` requests, each with the size of the whole table."""
     position = F.row_number().over(Window.orderBy(*latest_first()))
     total_rows = F.lit(source.count()).cast("bigint")
-    return source.latest(count).select(
-        position.alias("position"), *PREVIEW_COLUMNS, total_rows.alias("total_rows")
-    )
+    return source.latest(count).select(position.alias("position"), *PREVIEW_COLUMNS, total_rows.alias("total_rows"))
 
 
 def extract_day(spark: SparkSession, data_dir: str, day: date = date(2026, 8, 18)) -> DataFrame:

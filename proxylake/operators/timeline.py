@@ -31,9 +31,7 @@ def chain(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("first_at")
     pause = F.col("first_at") - F.lag("last_at").over(in_order)
     opening = F.when(pause.isNull() | (pause > F.lit(gap)), F.col("first_at"))
-    return spans.withColumn("chain_start", opening).withColumn(
-        "chain_start", F.max("chain_start").over(in_order)
-    )
+    return spans.withColumn("chain_start", opening).withColumn("chain_start", F.max("chain_start").over(in_order))
 
 
 def overlapping_slices(rows: DataFrame, micros: str, reach: timedelta) -> DataFrame:

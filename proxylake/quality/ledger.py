@@ -26,6 +26,8 @@ LEDGER_TABLE = "staging_findings"
 CHECK_KEY = struct(column_name=TEXT, check_type=TEXT)
 FINDING_KEY = struct(CHECK_KEY, bad_value=TEXT, partition_day=DATE)
 FINDING = struct(FINDING_KEY, rows=BIGINT)
+ID_RANGES_TABLE = "id_ranges"
+ID_RANGE = struct(partition_day=DATE, lowest=BIGINT, highest=BIGINT)
 
 
 def _row_findings(archived: DataFrame) -> DataFrame:
@@ -52,9 +54,13 @@ def _findings(tested: DataFrame, sharing_ids: DataFrame) -> DataFrame:
     return _row_findings(tested).union(_id_findings(sharing_ids)).toDF(*FINDING.names)
 
 
+def _id_ranges(archived: DataFrame) -> DataFrame:
+    return archived.dropna(subset="id").groupBy(partition_date()).agg(F.min("id"), F.max("id")).toDF(*ID_RANGE.names)
+
+
 @dataclass(frozen=True)
 class FindingsLedger:
-    """A table in ``store`` that counts, per partition of ``archive``, the rows that break each assertion."""
+    """Tables in ``store`` that count, per partition of ``archive``, the rows that break each assertion."""
 
     archive: Archive
     store: TableStore
@@ -62,19 +68,26 @@ class FindingsLedger:
     def rebuild(self) -> None:
         """Test the whole archive."""
         archived = self.archive.read()
+        self.store.replace(ID_RANGES_TABLE, _id_ranges(archived))
         self.store.replace(LEDGER_TABLE, _findings(archived, archived))
 
     def refresh(self, replaced: Collection[Day]) -> None:
         """Test the ``replaced`` partitions again. A ledger that is missing or half written is rebuilt.
 
-        Of the other days only the id column is read, and only within the range of the new ids.
+        Another day is opened only if its range of ids meets a new one, and then only for its id column.
         """
         if not self.store.exists(LEDGER_TABLE):
             self.rebuild()
             return
-        new = self.archive.read(replaced)
-        outdated = self.store.read(LEDGER_TABLE, FINDING).where(among(F.col("partition_day"), replaced))
-        self.store.merge(LEDGER_TABLE, _findings(new, self.archive.read_id_range(new)), FINDING_KEY.names, outdated)
+        new, is_replaced = self.archive.read(replaced), among(F.col("partition_day"), replaced)
+        ranges = _id_ranges(new).collect()
+        others = self.store.read(ID_RANGES_TABLE, ID_RANGE).where(~is_replaced).collect()
+        neighbours = [day for day, low, high in others if any(low <= top and base <= high for _, base, top in ranges)]
+
+        findings = _findings(new, self.archive.read([*replaced, *neighbours]))
+        outdated = self.store.read(LEDGER_TABLE, FINDING).where(is_replaced)
+        self.store.merge(LEDGER_TABLE, findings, FINDING_KEY.names, outdated)
+        self.store.replace(ID_RANGES_TABLE, literal_rows(self.archive.spark, ID_RANGE, ranges + others))
 
     def results(self) -> DataFrame:
         """The ``violating_rows`` and ``failures`` that testing the whole archive would give for each check."""

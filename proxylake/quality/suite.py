@@ -26,7 +26,6 @@ from proxylake.quality.checks import (
     violations,
 )
 from proxylake.schemas import BIGINT, BOOLEAN, TEXT, struct
-from proxylake.session import literal_rows
 from proxylake.sources.failure_log import FailureLog, Run, with_day_interval
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
@@ -77,9 +76,6 @@ class Verdict:
     def passed(self) -> bool:
         return all(result.passed for result in self.results)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        return literal_rows(spark, RESULT, self.results)
-
     def __str__(self) -> str:
         failed = [
             f"{result.check_type}({result.relation}.{result.column_name}): {result.failures}"

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Sizing is left to ``spark-submit``."""
@@ -56,7 +59,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def for_each[Item](spark: SparkSession, items: Collection[Item], action: Callable[[Item], object]) -> None:
+def for_each(spark: SparkSession, items: Collection[Item], action: Callable[[Item], object]) -> None:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     if len(items) == 1:
         action(*items)

@@ -16,7 +16,7 @@ from proxylake.sources import files
 from proxylake.workspace import Workspace
 
 # A partition is named by its date; None is the place for undated rows.
-type Day = date | None
+Day = date | None
 
 # One writing task gathers a day's rows from at most this many neighbouring input tasks.
 INPUTS_PER_WRITER = 16
@@ -93,7 +93,9 @@ class Archive:
         """The ``path``, ``modificationTime``, ``length`` and partition of each data file. None is opened."""
         if not files.exists(self.spark, self.root):
             return literal_rows(self.spark, _DATA_FILE)
-        return self.spark.read.load(self.root, "binaryFile").to(_DATA_FILE)
+        # Spark sizes tasks by the bytes of their files, which would give each file a task of its own.
+        listing = self.spark.read.load(self.root, "binaryFile").to(_DATA_FILE)
+        return listing.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def load(self, rows: DataFrame, filed_under: Column) -> None:
         """Replace each day that ``rows`` are filed under, and no other.

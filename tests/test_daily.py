@@ -89,14 +89,14 @@ def test_the_incremental_verdict_follows_an_id_that_repeats_across_days(spark, l
         assert_same_rows(incremental.test(lake).results, FullRefresh().test(lake).results)
 
 
-def test_an_incremental_build_reads_only_the_days_that_changed(spark, lake, tmp_path):
+def test_an_incremental_run_opens_no_day_that_cannot_matter(spark, lake, tmp_path):
     incremental = IncrementalRefresh(f"{tmp_path}/state")
     fill(lake.archive, request(1, august(3)), request(2, august(4)))
-    incremental.build(lake)
+    incremental.take_in(lake)
     spoil(lake.archive, day(3))
-    fill(lake.archive, request(3, august(4)), request(4, august(4)), request(5, august(5)))
-    incremental.build(lake)
-    assert requests_per_mart(lake.marts) == [4] * 4
+    fill(lake.archive, request(3, august(4)), request(4, august(4)))
+    assert run_day(source_of(spark, request(5, august(5))), lake, Interval.of_days(day(5)), refresh=incremental).passed
+    assert requests_per_mart(lake.serving) == [4] * 4
 
 
 def test_expired_days_stay_in_the_marts_once_whether_or_not_they_are_deleted(lake, refresh):
