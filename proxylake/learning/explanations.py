@@ -41,16 +41,15 @@ CONDITION_DISCOUNT = 0.9
 
 def _observations(requests: DataFrame, slow_ms: int) -> DataFrame:
     """Each dated request once per ``metric``, with whether it is ``affected``."""
-    values = {name: route() if name == "route" else F.col(name) for name in DIMENSIONS}
     outcomes = {"error_rate": is_error(), "latency": F.col("duration_ms") >= slow_ms}
     return (
         requests.dropna(subset="created_at")
-        .select(
-            hour_of("created_at").alias("hour"),
-            *(F.coalesce(value, F.lit(MISSING_VALUE)).alias(name) for name, value in values.items()),
-            *(F.coalesce(outcome, F.lit(False)).alias(name) for name, outcome in outcomes.items()),
-        )
-        .unpivot(["hour", *DIMENSIONS], list(outcomes), "metric", "affected")
+        .withColumn("hour", hour_of("created_at"))
+        .withColumns({name: F.coalesce(outcome, F.lit(False)) for name, outcome in outcomes.items()})
+        .unpivot(["hour", *requests.columns], list(outcomes), "metric", "affected")
+        # Routes come last, so that Spark works them out only for the rows that later filters leave.
+        .withColumn("route", route())
+        .fillna(MISSING_VALUE, list(DIMENSIONS))
     )
 
 

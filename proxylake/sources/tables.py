@@ -9,13 +9,13 @@ from proxylake.sources.requests import TableSource
 from proxylake.workspace import Workspace
 
 
-def _location(data_dir: str, name: str) -> str:
+def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(_location(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
 
 
 def open_source(spark: SparkSession, data_dir: str) -> TableSource:
@@ -32,7 +32,7 @@ def copy_archive(spark: SparkSession, data_dir: str, root: str) -> Archive:
 
 def open_archive(spark: SparkSession, data_dir: str) -> Archive:
     """The folder's ``raw_requests`` as an archive to read: in place if it has day folders."""
-    in_place = Archive(spark, _location(data_dir, "raw_requests"))
+    in_place = Archive(spark, table_location(data_dir, "raw_requests"))
     if in_place.days():
         return in_place
     return copy_archive(spark, data_dir, Workspace(spark, "archive").path())

@@ -12,7 +12,6 @@ from proxylake.operators.timeline import chain, spans
 from proxylake.quality.alerts import parse_alerts
 from proxylake.schemas import BIGINT, DATE, TEXT, TIME, struct
 from proxylake.sources.stores import FolderStore, TableStore
-from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
 from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, StreamJob, first_sightings
 from proxylake.workspace import Workspace
@@ -84,5 +83,5 @@ def stream_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "alert-digest")
     store = FolderStore(spark, workspace.path("marts"))
     job = AlertDigest(store, BatchLog(spark, workspace.path("alerts"), KEPT_ALERT))
-    replay(read_table(spark, data_dir, "alert_log"), job)
+    replay(spark, data_dir, "alert_log", job)
     return store.read(OUTBOX_TABLE, NOTIFICATION)

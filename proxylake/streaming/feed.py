@@ -13,7 +13,6 @@ from proxylake.plans.marts import ERROR_RATE
 from proxylake.schemas import BIGINT, TABLES, TIME, struct
 from proxylake.session import cached
 from proxylake.sources.stores import FolderStore, TableStore
-from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
 from proxylake.streaming.retractions import label_changes
 from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, CarriedTable, StreamJob, first_sightings
@@ -71,26 +70,25 @@ class ClosedHours(StreamJob):
     settings = STATE_ON_DISK
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Each new fact about an hour: an id was ``seen``, an id was ``on_time``, a message was ``late``.
+        """What is news about an hour: an id in it, that id being ``on_time``, or a late ``message``.
 
-        Facts are never taken back, so they can simply be added up. The missed requests are those
-        seen less those on time.
+        Such facts are never taken back, so they can simply be added up. The missed requests are
+        those seen less those on time.
         """
         late = F.col("received_at") >= F.col("hour") + F.lit(ONE_HOUR + self.grace)
-        facts = F.array(F.lit("seen"), F.when(late, "late").otherwise("on_time"))
-        about_message = F.col("fact") == "late"
+        the_id, the_message = F.lit(None).cast(MESSAGE), F.struct(*MESSAGE.names)
         stated = (
             stream.dropna(subset="created_at")
             .withColumn("hour", hour_of("created_at"))
-            .withColumn("fact", F.explode(facts))
-            .withColumn("message", F.when(about_message, F.struct(*MESSAGE.names)))
+            .withColumn("message", F.explode(F.when(late, F.array(the_id, the_message)).otherwise(F.array(the_id))))
         )
-        return first_sightings(stated, ["hour", "fact", "id", "message"])
+        return first_sightings(stated, ["hour", "id", "message"], on_time=~late)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        seen, on_time, late = ((F.col("fact") == fact).cast(BIGINT) for fact in ("seen", "on_time", "late"))
+        is_late = F.col("message").isNotNull()
+        seen, on_time, late = (fact.cast(BIGINT) for fact in (F.col("is_new") & ~is_late, F.col("on_time"), is_late))
         with cached(batch):
-            self.late_messages.append(batch.where("fact = 'late'").select("message.*"), batch_id)
+            self.late_messages.append(batch.where(is_late).select("message.*"), batch_id)
             changes = batch.select("hour", on_time, late, seen - on_time).toDF(*CLOSED_HOUR.names)
             totals = CarriedTable(batch.sparkSession, self.folder, CLOSED_HOUR).add(changes, batch_id)
         self.store.replace(CLOSED_HOURS_TABLE, totals)
@@ -100,7 +98,7 @@ def stream_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily error mart current from a data folder's feed, and return it."""
     workspace = Workspace(spark, "error-rate")
     store = FolderStore(spark, workspace.path("marts"))
-    replay(read_table(spark, data_dir, "request_feed"), LiveErrorRate(store, workspace.path("totals")))
+    replay(spark, data_dir, "request_feed", LiveErrorRate(store, workspace.path("totals")))
     return ERROR_RATE.read(store)
 
 
@@ -109,5 +107,5 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "closed-hours")
     store = FolderStore(spark, workspace.path("marts"))
     job = ClosedHours(store, BatchLog(spark, workspace.path("late"), MESSAGE), workspace.path("totals"))
-    replay(read_table(spark, data_dir, "request_feed"), job)
+    replay(spark, data_dir, "request_feed", job)
     return store.read(CLOSED_HOURS_TABLE, CLOSED_HOUR)

@@ -9,7 +9,6 @@ from proxylake.jobs.upsert import file_changes, touched_days
 from proxylake.operators.versions import newest
 from proxylake.schemas import PARTITION_COLUMNS
 from proxylake.sources.archive import Archive
-from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
 from proxylake.streaming.runtime import StreamJob
 from proxylake.workspace import Workspace
@@ -43,5 +42,5 @@ class ArchiveIngest(StreamJob):
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's feed into an empty archive, and return the archive."""
     archive = Archive(spark, Workspace(spark, "archive").path())
-    replay(read_table(spark, data_dir, "request_feed"), ArchiveIngest(archive))
+    replay(spark, data_dir, "request_feed", ArchiveIngest(archive))
     return archive.with_origins().read().drop("line_no")

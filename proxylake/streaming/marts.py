@@ -12,7 +12,6 @@ from proxylake.plans.staging import stage
 from proxylake.session import cached
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
-from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
 from proxylake.streaming.runtime import StreamJob
 
@@ -56,19 +55,19 @@ class LiveLatency(StreamJob):
 def stream_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly traffic mart current as a data folder's archive lands, and return it."""
     store = scratch_lakehouse(spark).marts
-    replay(read_table(spark, data_dir, "raw_requests"), LiveMart(TRAFFIC_BY_HOUR, store))
+    replay(spark, data_dir, "raw_requests", LiveMart(TRAFFIC_BY_HOUR, store))
     return TRAFFIC_BY_HOUR.read(store)
 
 
 def stream_upstream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the published upstream mart current as a data folder's requests arrive, and return it."""
     serving = scratch_lakehouse(spark).serving
-    replay(read_table(spark, data_dir, "requests"), LiveMart(TRAFFIC_BY_UPSTREAM, serving))
+    replay(spark, data_dir, "requests", LiveMart(TRAFFIC_BY_UPSTREAM, serving))
     return TRAFFIC_BY_UPSTREAM.read(serving)
 
 
 def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily latency percentiles current as a data folder's requests arrive, and return them."""
     store = scratch_lakehouse(spark).marts
-    replay(read_table(spark, data_dir, "requests"), LiveLatency(store))
+    replay(spark, data_dir, "requests", LiveLatency(store))
     return store.read(LIVE_LATENCY_TABLE, LATENCY_PERCENTILES.schema)

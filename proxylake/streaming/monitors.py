@@ -14,7 +14,6 @@ from proxylake.schemas import BIGINT, DOUBLE, REQUEST, TEXT, TIME, struct
 from proxylake.session import cached
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import FolderStore, TableStore
-from proxylake.sources.tables import read_table
 from proxylake.streaming.replay import replay
 from proxylake.streaming.runtime import BatchLog, CarriedTable, StreamJob
 from proxylake.workspace import Workspace
@@ -95,7 +94,7 @@ class QualityMonitor(StreamJob):
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and withdraw error alerts as a data folder's requests arrive, and return those that stand."""
     store = scratch_lakehouse(spark).marts
-    replay(read_table(spark, data_dir, "requests"), ErrorAlerts(store))
+    replay(spark, data_dir, "requests", ErrorAlerts(store))
     return store.read(ERROR_ALERTS_TABLE, ERROR_ALERT)
 
 
@@ -108,5 +107,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine=BatchLog(spark, workspace.path("quarantine"), QUARANTINED_REQUEST),
         folder=workspace.path("totals"),
     )
-    replay(read_table(spark, data_dir, "requests"), job)
+    replay(spark, data_dir, "requests", job)
     return job.store.read(HOURLY_QUALITY_TABLE, HOURLY_QUALITY)

@@ -1,11 +1,15 @@
 """The inputs of streaming jobs: folders in which files land, and stored tables played back."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from proxylake.schemas import TABLES
 from proxylake.session import defaulting
 from proxylake.sources import files
+from proxylake.sources.tables import read_table, table_location
 from proxylake.streaming.runtime import StreamJob
 from proxylake.workspace import Workspace
 
@@ -26,23 +30,34 @@ def follow_lines(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BA
     return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes).text(folder).toDF("line")
 
 
-def replay(rows: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
-    """Land all of ``rows`` in several deliveries, and run ``job`` after each as a schedule would.
-
-    Rows are dealt out by a hash, so they arrive in no order of time or version. The job stops after
-    each delivery and resumes from its checkpoint for the next.
-    """
+def _deliveries(rows: DataFrame, count: int, scratch: Workspace) -> Iterator[DataFrame]:
+    """Deal ``rows`` out by a hash, so in no order of time or version, and yield the stream as each part lands."""
     spark = rows.sparkSession
+    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), count))
+    dealt.write.parquet(scratch.path("outgoing"), partitionBy="delivery")
+    waiting = files.matching(spark, scratch.path("outgoing", "delivery=*"))
+    if not waiting:
+        waiting = [scratch.path("empty")]
+        rows.write.parquet(waiting[0])
+    for number, folder in enumerate(waiting):
+        files.move(spark, folder, scratch.path("landed", str(number)))
+        yield follow(spark, scratch.path("landed"), rows.schema)
+
+
+def replay(spark: SparkSession, data_dir: str, name: str, job: StreamJob, batches: int = 3) -> None:
+    """Run ``job`` on a whole table of a data folder, in about ``batches`` micro-batches or more if it is large.
+
+    A table of many files is followed where it lies. One of too few is split into deliveries, and
+    the job then stops after each and resumes from its checkpoint for the next, as on a schedule.
+    """
+    location = table_location(data_dir, name)
+    file_count, size = spark.read.load(location, "binaryFile").agg(F.count("*"), F.sum("length")).first()
     # Spark does not resize the shuffles of a stream, so its default number of partitions would stay.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with defaulting(spark, one_per_core), Workspace(spark, "replay") as scratch:
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-        dealt.write.parquet(scratch.path("outgoing"), partitionBy="delivery")
-        waiting = files.matching(spark, scratch.path("outgoing", "delivery=*"))
-        if not waiting:
-            waiting = [scratch.path("empty")]
-            rows.write.parquet(waiting[0])
-        for number, folder in enumerate(waiting):
-            files.move(spark, folder, scratch.path("landed", str(number)))
-            stream = follow(spark, scratch.path("landed"), rows.schema)
+        if file_count >= batches:
+            streams = [follow(spark, location, TABLES[name], min(size // batches, MAX_BATCH_BYTES))]
+        else:
+            streams = _deliveries(read_table(spark, data_dir, name), batches, scratch)
+        for stream in streams:
             job.start(stream, scratch.path("checkpoint")).awaitTermination()

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -52,15 +52,18 @@ class StreamJob(ABC):
             return writer.start()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In update mode, each value of ``keys`` once: in the micro-batch in which it first appears.
+def first_sightings(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+    """In update mode, each value of ``keys`` in the micro-batch in which it ``is_new``.
+
+    It is also given, with a flag of that name, in the batch in which it first meets one of ``conditions``.
 
     ``dropDuplicates`` would send every copy of a key to one task. An aggregate combines them before
     the shuffle. The current timestamp is that of the micro-batch, and stays the same on a replay.
     """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return seen.agg(is_new).where("_is_new").drop("_is_new")
+    now, conditions = F.col("_batch_time"), {"is_new": F.lit(True), **conditions}
+    firsts = [F.min(F.when(holds, now)).eqNullSafe(F.max(now)).alias(name) for name, holds in conditions.items()]
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*firsts).where(" OR ".join(conditions))
 
 
 @dataclass(frozen=True)

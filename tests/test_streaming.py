@@ -24,7 +24,7 @@ from proxylake.streaming.monitors import (
     ErrorAlerts,
     QualityMonitor,
 )
-from proxylake.streaming.replay import follow
+from proxylake.streaming.replay import follow, replay
 from proxylake.streaming.runtime import BatchLog, StreamJob
 from tests.comparing import assert_same_rows
 from tests.rows import august, data_files, day, ids_by_day, message, request, table
@@ -58,6 +58,29 @@ class Feeder:
         job.start(stream, f"{self.folder}/checkpoint").awaitTermination()
 
 
+class BatchRecorder(StreamJob):
+    def __init__(self) -> None:
+        self.batches = []
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("id", "_metadata.file_path")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.batches.append(batch.collect())
+
+
+@pytest.mark.parametrize(("files", "in_place"), [(1, False), (7, True)])
+def test_a_table_is_played_back_whole_in_several_batches(spark, tmp_path, files, in_place):
+    rows = table(spark, "requests", [request(number, august(3)) for number in range(70)])
+    rows.repartition(files).write.parquet(f"{tmp_path}/requests.parquet")
+    recorder = BatchRecorder()
+    replay(spark, str(tmp_path), "requests", recorder)
+    played = [row for batch in recorder.batches for row in batch]
+    assert len(recorder.batches) >= 3
+    assert sorted(row.id for row in played) == list(range(70))
+    assert {"/requests.parquet/" in row.file_path for row in played} == {in_place}
+
+
 def test_a_late_row_updates_its_own_hour(spark, lake, tmp_path):
     feeder = Feeder(spark, tmp_path, "requests", LiveMart(TRAFFIC_BY_HOUR, lake.marts))
     feeder.deliver(request(1, august(3)), request(2, august(30), response_size=None))
