@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from proxylake.functions.clock import hour_of
 from proxylake.functions.http import is_error, route
 from proxylake.intervals import ONE_HOUR
+from proxylake.operators.joins import look_up
 from proxylake.operators.ranking import top_per_group
 from proxylake.operators.timeline import chain
 from proxylake.sources.tables import read_table
@@ -30,6 +31,9 @@ MIN_RATIO = 1.5
 MIN_STANDARD_ERRORS = 4.0
 MIN_AFFECTED = 5
 
+# However fast its route is, a request is slow only if it takes at least this much longer than usual.
+MIN_DELAY_MS = 20
+
 # A jump is compared with the calm hours within this distance of it.
 SURROUNDINGS = timedelta(hours=12)
 
@@ -39,18 +43,20 @@ MIN_EXPLAINED_SHARE = 0.1
 CONDITION_DISCOUNT = 0.9
 
 
-def _observations(requests: DataFrame, slow_ms: int) -> DataFrame:
+def _observations(requests: DataFrame, slow_factor: float, scratch: Workspace) -> DataFrame:
     """Each dated request once per ``metric``, with whether it is ``affected``."""
-    outcomes = {"error_rate": is_error(), "latency": F.col("duration_ms") >= slow_ms}
-    return (
-        requests.dropna(subset="created_at")
-        .withColumn("hour", hour_of("created_at"))
-        .withColumns({name: F.coalesce(outcome, F.lit(False)) for name, outcome in outcomes.items()})
-        .unpivot(["hour", *requests.columns], list(outcomes), "metric", "affected")
-        # Routes come last, so that Spark works them out only for the rows that later filters leave.
-        .withColumn("route", route())
-        .fillna(MISSING_VALUE, list(DIMENSIONS))
+    duration = F.when(F.col("duration_ms") >= 0, F.col("duration_ms"))
+    routed = requests.dropna(subset="created_at").withColumn("route", route()).fillna(MISSING_VALUE, list(DIMENSIONS))
+    geometric_mean = F.round(F.expm1(F.avg(F.log1p(duration))), 3)
+    routes = routed.groupBy("route").agg(F.count("*").alias("count"), geometric_mean.alias("usual_ms"))
+    slow_from = F.greatest(F.col("usual_ms") * slow_factor, F.col("usual_ms") + MIN_DELAY_MS)
+    outcomes = {"error_rate": is_error(), "latency": duration >= slow_from}
+    judged = look_up(routed, scratch.materialize(routes), "route").select(
+        hour_of("created_at").alias("hour"),
+        *DIMENSIONS,
+        *(F.coalesce(outcome, F.lit(False)).alias(name) for name, outcome in outcomes.items()),
     )
+    return scratch.materialize(judged).unpivot(["hour", *DIMENSIONS], list(outcomes), "metric", "affected")
 
 
 def _hourly_verdicts(observations: DataFrame) -> DataFrame:
@@ -161,14 +167,15 @@ def _without(cells: DataFrame, slices: DataFrame) -> DataFrame:
     return cells.join(chosen, JUMP).where(~reduce(and_, fits)).drop("slice")
 
 
-def explain_jumps(requests: DataFrame, slow_ms: int = 1000, explanations: int = 3) -> DataFrame:
+def explain_jumps(requests: DataFrame, slow_factor: float = 4.0, explanations: int = 3) -> DataFrame:
     """Up to ``explanations`` slices for each jump, each chosen from what the earlier ones leave.
 
-    The ``latency`` metric is the share of requests that take ``slow_ms`` or longer. A null dimension
-    stands for any value, so a row with four nulls says that the jump is spread over all traffic.
+    The ``latency`` metric is the share of requests that take ``slow_factor`` times as long as is usual for
+    their route. A null dimension stands for any value, so a row with four nulls says that the jump is
+    spread over all traffic.
     """
     scratch = Workspace(requests.sparkSession, "explanations")
-    observations = _observations(requests, slow_ms)
+    observations = _observations(requests, slow_factor, scratch)
     compared = scratch.materialize(_compared_hours(scratch.materialize(_hourly_verdicts(observations))))
     jumps = compared.where("hour = started_at")
     cells = scratch.materialize(_cells(observations, compared, scratch))

@@ -1,9 +1,9 @@
 """Learning route templates from raw paths.
 
-No rule says what an id looks like. A segment is variable if the data shows many different values in
-the same *place*: after the same template prefix, in paths of the same depth. Paths that were never
-served are kept apart meanwhile, so that the inventions of scanners cannot make real routes look
-variable.
+No rule says what an id looks like. A segment is variable if much of the traffic of its *place* goes
+to values that are each rare. A place is what follows the same template prefix, in paths of the same
+depth. Paths that were never served are kept apart meanwhile, so that the inventions of scanners cannot
+make real routes look variable.
 
 Each pass folds the leftmost variable segment of every path, and merges the paths that thereby
 become equal. So there are as many passes as a route has variables, whatever the length of the
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.http import NOT_FOUND, bare_path, is_error
+from proxylake.operators.joins import is_hot, look_up
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace
 
@@ -29,12 +30,16 @@ _STEMMED, _NUMBERED, _WORDS = range(3)
 
 @dataclass(frozen=True)
 class Evidence:
-    """What it takes to call a place variable."""
-
-    # Distinct values that hold digits, or distinct words if most of them were seen only once.
-    min_values: int = 4
-    # Distinct words however often each was seen; an API seldom has this many names in one place.
-    min_words: int = 25
+    """What it takes to call a place variable. All of it is shares, so more traffic alone folds nothing."""
+
+    # A place is variable if rare values draw this share of its requests.
+    min_rare_traffic: float = 0.25
+    # A value is rare if it was seen only once, or has less than this share of its place. Numbers and
+    # probes are seldom the names of endpoints, so they count as rare much sooner than served words.
+    rare_word_share: float = 0.005
+    rare_number_share: float = 0.05
+    # Requests for fixed names that every place is credited with, so that a few stray paths prove nothing.
+    prior_requests: float = 10.0
     # The share of a place's values that must have a stem in common for it to stay in the template.
     min_stem_share: float = 0.25
 
@@ -78,34 +83,50 @@ def _literal_segments(templates: DataFrame) -> DataFrame:
     )
 
 
-def _variable_places(segments: DataFrame, evidence: Evidence) -> DataFrame:
-    """The readings that the values of each place bear out."""
-    values = segments.groupBy("place", "segment").agg(F.sum("requests").alias("requests"))
+def _places(segments: DataFrame, evidence: Evidence, scratch: Workspace) -> DataFrame:
+    """The places that are variable or hot, with their ``count`` of segments and the readings that they ``bear_out``."""
+    usage = [F.sum("requests").alias("requests"), F.count("*").alias("uses")]
+    values = scratch.materialize(segments.groupBy("place", "served", "segment").agg(*usage))
+    totals = values.groupBy("place").agg(
+        F.count("*").alias("count"), F.sum("requests").alias("traffic"), F.sum("uses").alias("segments")
+    )
+    kind, requests, traffic = F.col("kind"), F.col("requests"), F.col("traffic")
+    rare_share = F.when((kind == _WORDS) & F.col("served"), evidence.rare_word_share)
+    is_rare = (requests == 1) | (requests < traffic * rare_share.otherwise(evidence.rare_number_share))
     support = (
-        values.select("place", "requests", F.inline(_readings()))
+        look_up(values, totals, "place")
+        .select("*", F.inline(_readings()))
         .where(F.col("witness") & F.col("pattern").isNotNull())
-        .groupBy("place", "kind", "pattern")
-        .agg(F.count("*").alias("witnesses"), F.count_if(F.col("requests") == 1).alias("seen_once"))
+        .groupBy(*totals.columns, "kind", "pattern")
+        .agg(
+            F.count("*").alias("witnesses"),
+            F.sum(requests).alias("requests"),
+            F.sum(F.when(is_rare, requests)).alias("rare_requests"),
+            F.max(F.when(is_rare, requests)).alias("largest_rare"),
+        )
     )
-    kind, witnesses = F.col("kind"), F.col("witnesses")
+    # Beside a far busier neighbour even a few fixed names are rare, so they must be diverse among themselves too.
+    diverse = F.col("largest_rare") < F.greatest(F.col("rare_requests") * evidence.min_rare_traffic, F.lit(2))
     convincing = (
-        F.when(kind == _STEMMED, witnesses >= F.col("count") * evidence.min_stem_share)
-        .when(kind == _WORDS, (witnesses >= evidence.min_words) | (F.col("seen_once") * 2 > witnesses))
-        .otherwise(True)
-    )
-    return (
-        support.where(witnesses >= evidence.min_values)
-        .join(values.groupBy("place").agg(F.count("requests").alias("count")), "place")
-        .where(convincing)
-        .select("place", "kind", "pattern")
+        diverse
+        & (F.col("rare_requests") >= (requests + evidence.prior_requests) * evidence.min_rare_traffic)
+        & ((kind != _STEMMED) | (F.col("witnesses") >= F.col("count") * evidence.min_stem_share))
     )
+    borne_out = F.collect_list(F.when(convincing, F.struct("kind", "pattern"))).alias("bear_out")
+    places = support.groupBy("place", F.col("segments").alias("count")).agg(borne_out)
+    return scratch.materialize(places.where(_is_variable() | is_hot()))
+
+
+def _is_variable() -> Column:
+    return F.size("bear_out") > 0
 
 
-def _fold(templates: DataFrame, segments: DataFrame, variable: DataFrame) -> DataFrame:
+def _fold(templates: DataFrame, segments: DataFrame, places: DataFrame) -> DataFrame:
     leftmost = (
-        segments.join(variable, "place", "semi")
-        .select(*_KEYS, "index", "place", F.inline(_readings()))
-        .join(variable, ["place", "kind", "pattern"])
+        look_up(segments, places, "place")
+        .where(_is_variable())
+        .select(*_KEYS, "index", "bear_out", F.inline(_readings()))
+        .where(F.array_contains("bear_out", F.struct("kind", "pattern")))
         .groupBy(*_KEYS)
         .agg(F.min(F.struct("index", "kind", "pattern")).alias("fold"))
     )
@@ -138,10 +159,10 @@ def mine_templates(requests: DataFrame, evidence: Evidence | None = None) -> Dat
     )
     while True:
         segments = _literal_segments(templates)
-        variable = scratch.materialize(_variable_places(segments, evidence or Evidence()))
-        if variable.isEmpty():
+        places = _places(segments, evidence or Evidence(), scratch)
+        if places.where(_is_variable()).isEmpty():
             break
-        templates = scratch.materialize(_fold(templates, segments, variable))
+        templates = scratch.materialize(_fold(templates, segments, places))
     readable = F.replace("template", F.lit(_MARK), F.lit(WILDCARD))
     return templates.groupBy(readable.alias("template")).agg(*_totals())
 

@@ -151,6 +151,24 @@ def test_templates_fold_ids_hashes_slugs_and_probes_but_not_names(spark):
     )
 
 
+@pytest.mark.parametrize("traffic", [2, 200])
+def test_more_traffic_folds_no_named_endpoint_and_unfolds_no_slug(spark, traffic):
+    names = ["".join(letters) for letters in product("bcdfghjk", "aeiou", "lmnprstv")]
+    fixed = [*(f"/api/{name}" for name in names[:30]), *(f"/api/v{number}" for number in range(1, 5))]
+    paths = [*fixed, *(f"/blog/{name}" for name in names), *(f"/shop/{number}" for number in range(40))]
+    rows = table(spark, "requests", [request(1, august(3), path=path) for path in paths])
+    mined = mine_templates(rows.withColumn("copy", F.explode(F.lit(list(range(traffic))))))
+    assert {row.template for row in mined.collect()} == {*fixed, "/blog/{*}", "/shop/{*}"}
+
+
+def test_a_latency_jump_is_judged_against_what_is_usual_for_its_route(spark):
+    hours = [august(3, "00:00") + timedelta(hours=number) for number in range(48)]
+    rows = [request(1, hour, path="/report", duration_ms=5000) for hour in hours]
+    rows += [request(2, hour, path="/fast", duration_ms=900 if hour == august(4, "09:00") else 20) for hour in hours]
+    explained = explain_jumps(table(spark, "requests", rows * 20)).select("metric", "started_at", "route")
+    assert explained.collect() == [("latency", august(4, "09:00"), "/fast")]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_every_path_falls_under_exactly_one_template(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
