@@ -16,7 +16,11 @@ _CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-
 _DUMPED_CLOCK = _CLOCK + r"(?:\.[0-9]{1,9})?"
 _DUMPED_TIME = _DUMPED_CLOCK + r"\z"
 _DUMPED_ZONED_TIME = _DUMPED_CLOCK + r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)\z"
-_ISO_ZONED_TIME = _CLOCK + r"(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
+# ISO 8601 with or without separators, to the hour, minute, second or a fraction after a point or a comma.
+_ISO_ZONED_TIME = (
+    r"\A(?!0000)([0-9]{4})-?([0-9]{2})-?([0-9]{2})[ T]([01][0-9]|2[0-3])"
+    r"(?::?([0-5][0-9])(?::?([0-5][0-9])(?:[.,]([0-9]+))?)?)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
+)
 _WHOLE_NUMBER = r"\A(-?[0-9]+)(?:\.0+)?\z"
 
 
@@ -31,7 +35,8 @@ def _in_utc(zoned: Column) -> Column:
 
 def parse_zoned_time(text: Column) -> Column:
     """An ISO 8601 time that states its offset, moved to UTC and cut to microseconds."""
-    return F.when(text.rlike(_ISO_ZONED_TIME), _in_utc(text))
+    in_full = F.regexp_replace(text, _ISO_ZONED_TIME, r"$1-$2-$3 $4:$5:$6.$7\0$8")
+    return F.when(text.rlike(_ISO_ZONED_TIME), _in_utc(F.regexp_replace(in_full, ":(?=[:.])", ":00")))
 
 
 def parse_dumped_time(text: Column) -> Column:
@@ -48,7 +53,8 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, ArrayType(struct(schema, _seal=BIGINT)), {"allowSingleQuotes": "false"})
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(sealed, ArrayType(struct(schema, _seal=BIGINT)), strictly)
     checked = F.transform(
         F.array(parsed), lambda objects: F.when(F.get(objects, 1)["_seal"] == seal, F.get(objects, 0))
     )
