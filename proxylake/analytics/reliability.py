@@ -14,6 +14,8 @@ from proxylake.workspace import materialize
 
 # What a request and its retry have in common.
 CALL = ("client_ip", "method", "path")
+# One attempt in so many is enough to tell which slots of a call are hot.
+ATTEMPTS_PER_DRAW = 100
 
 # One task sweeps this much of one upstream's timeline. It divides a day, so no sweep spans two.
 SWEEP_LENGTH = timedelta(minutes=1)
@@ -59,15 +61,21 @@ def incidents(
 
 
 def _soon_after_failures(attempts: DataFrame, within: timedelta) -> DataFrame:
-    """The attempts in the same slot as a failure of their call, or in the next. They are few as a rule."""
+    """The attempts in the same slot as a failure of their call, or in the next. They are few as a rule.
+
+    Every failure marks its slots as watched. Of the other attempts, a thin draw is counted beside them
+    so that hot slots are spread in the join. The draw changes the plan, never the result.
+    """
     own, following = (
         F.xxhash64(*CALL, floor_micros(F.col("at") + ahead, within)) for ahead in (0, within // MICROSECOND)
     )
     reached = F.when(F.col("failed"), F.array(own, following)).otherwise(F.array(own))
+    stands_for = F.when(F.col("failed"), 1).otherwise(ATTEMPTS_PER_DRAW)
     slots = materialize(
-        attempts.select(F.explode(reached).alias("slot"), "failed")
+        attempts.where(F.col("failed") | (F.rand(seed=0) * ATTEMPTS_PER_DRAW < 1))
+        .select(F.explode(reached).alias("slot"), "failed")
         .groupBy("slot")
-        .agg(F.count("*").alias("count"), F.bool_or("failed").alias("watched"))
+        .agg(F.sum(stands_for).alias("count"), F.bool_or("failed").alias("watched"))
         .where(F.col("watched") | is_hot())
     )
     return look_up(attempts.withColumn("slot", own), slots, "slot").where("watched").select(attempts.columns)

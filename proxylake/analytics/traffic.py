@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from proxylake.functions.clock import date_of
 from proxylake.functions.http import agent_product, bare_path, is_error, route, status_class
 from proxylake.functions.numbers import total
-from proxylake.operators.joins import join_groups
+from proxylake.operators.joins import join_groups, look_up
 from proxylake.operators.percentiles import DURATIONS
 from proxylake.operators.ranking import top_per_group
 from proxylake.operators.timeline import carry_forward
 from proxylake.sources.tables import read_table
+from proxylake.workspace import materialize
 
 CUBE_DIMENSIONS = ("day", "upstream", "method", "status_class")
 
@@ -20,19 +21,22 @@ def cube(requests: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension left out, the day's being the highest.
 
-    Requests are first reduced to one row per client and combination, which leaves even the busiest
-    client fewer rows than the result has. Each client's rows then meet in one task, where they are
-    repeated for the 16 subsets and made distinct. Spark's own cube would shuffle all those repeats.
+    Requests are first reduced to one row per client and combination, once with the day and once without.
+    A client's rows of one day, or of none, then meet in one task, so even the busiest client's do not
+    grow with the history. There they are repeated for the eight subsets of the other dimensions and made
+    distinct. Spark's own cube would shuffle all those repeats.
     """
+    day_bit = 2 ** (len(CUBE_DIMENSIONS) - 1)
     left_out = {name: F.bit_get("rolled_up", F.lit(bit)) == 1 for bit, name in enumerate(reversed(CUBE_DIMENSIONS))}
     sums = [F.sum(name).alias(name) for name in ("total_requests", "total_response_bytes")]
     return (
-        requests.withColumns({"day": date_of("created_at"), "status_class": status_class()})
-        .groupBy(*CUBE_DIMENSIONS, "client_ip")
+        requests.withColumn("dayless", F.explode(F.lit([0, day_bit])))
+        .withColumns({"day": F.when(F.col("dayless") == 0, date_of("created_at")), "status_class": status_class()})
+        .groupBy("dayless", *CUBE_DIMENSIONS, "client_ip")
         .agg(F.count("*").alias("total_requests"), F.sum("response_size").alias("total_response_bytes"))
-        .repartition("client_ip")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
-        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in CUBE_DIMENSIONS})
+        .repartition("client_ip", "day")
+        .withColumn("rolled_up", F.explode(F.sequence("dayless", F.col("dayless") + (day_bit - 1))))
+        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in CUBE_DIMENSIONS[1:]})
         .groupBy("rolled_up", *CUBE_DIMENSIONS, "client_ip")
         .agg(*sums)
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
@@ -82,24 +86,25 @@ def leading_paths(requests: DataFrame, count: int = 10) -> DataFrame:
 
 def by_agent_product(requests: DataFrame) -> DataFrame:
     """Requests, share of the day, distinct clients and errors per day and kind of client software."""
-    dated = requests.withColumn("day", date_of("created_at"))
-    products = dated.groupBy("day", agent_product().alias("product")).agg(
-        F.count("*").alias("total_requests"),
-        F.count_distinct("client_ip").alias("clients"),
-        F.count_if(is_error()).alias("error_requests"),
+    products = materialize(
+        requests.groupBy(date_of("created_at").alias("day"), agent_product().alias("product")).agg(
+            F.count("*").alias("total_requests"),
+            F.count_distinct("client_ip").alias("clients"),
+            F.count_if(is_error()).alias("error_requests"),
+        )
     )
     # Agents are free text, so a day can have too many products to total them in one window.
-    share = (F.col("total_requests") / F.col("count")).alias("traffic_share")
-    return join_groups(products, dated.groupBy("day").count(), ["day"]).select(
-        "day", "product", "total_requests", share, "clients", "error_requests"
-    )
+    days = products.groupBy("day").agg(F.count("*").alias("count"), F.sum("total_requests").alias("of_day"))
+    share = (F.col("total_requests") / F.col("of_day")).alias("traffic_share")
+    return look_up(products, days, "day").select("day", "product", "total_requests", share, "clients", "error_requests")
 
 
 def week_over_week(requests: DataFrame) -> DataFrame:
     """Each upstream's traffic and error rate beside those of a week earlier, even if it has vanished."""
     dated = requests.dropna(subset="created_at").withColumn("day", date_of("created_at"))
-    daily = dated.groupBy("upstream", "day").agg(F.count("*").alias("rows"), F.count_if(is_error()).alias("errors"))
-    latest_day = dated.agg(F.max("created_at").cast("date")).scalar()
+    counts = [F.count("*").alias("rows"), F.count_if(is_error()).alias("errors")]
+    daily = materialize(dated.groupBy("upstream", "day").agg(*counts))
+    latest_day = daily.agg(F.max("day")).scalar()
     now, prior = (total(F.when(F.col("age") == age, F.col("rows"))) for age in (0, 7))
     errors, prior_errors = (total(F.when(F.col("age") == age, F.col("errors"))) for age in (0, 7))
     return (
