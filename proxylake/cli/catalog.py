@@ -10,6 +10,7 @@ from proxylake.plans.marts import TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM
 from proxylake.plans.staging import one_row_per_id
 from proxylake.quality import audits, freshness, profile, suite
 from proxylake.schemas import REQUEST
+from proxylake.sources.archive import Archive
 from proxylake.sources.lakehouse import Lakehouse
 from proxylake.streaming.digest import KEPT_ALERT, AlertDigest
 from proxylake.streaming.feed import MESSAGE, ClosedHours, LiveErrorRate
@@ -61,19 +62,20 @@ MODELS = {
     "latency": (request_models.train_latency, request_models.score_latency),
 }
 
-# The streaming jobs, by what they follow: new requests, the change feed or a failure log.
-REQUEST_STREAMS = ("traffic-by-hour", "upstream-mart", "latency", "error-alerts", "quality-monitor")
+# The streaming jobs, by what they follow: new requests or an archive, new requests only, the feed or a failure log.
+ARCHIVE_STREAMS = ("traffic-by-hour", "upstream-mart")
+REQUEST_STREAMS = ("latency", "error-alerts", "quality-monitor")
 FEED_STREAMS = ("ingest", "error-rate", "closed-hours")
 LOG_STREAMS = ("alert-digest",)
-STREAMS = (*REQUEST_STREAMS, *FEED_STREAMS, *LOG_STREAMS)
+STREAMS = (*ARCHIVE_STREAMS, *REQUEST_STREAMS, *FEED_STREAMS, *LOG_STREAMS)
 
 
 def stream_job(name: str, lake: Lakehouse, state: str) -> StreamJob:
     """The streaming job ``name``. Its result goes to the serving store, and its side tables under ``state``."""
     spark, store, totals = lake.archive.spark, lake.serving, f"{state}/totals"
     jobs = {
-        "traffic-by-hour": LiveMart(TRAFFIC_BY_HOUR, store),
-        "upstream-mart": LiveMart(TRAFFIC_BY_UPSTREAM, store),
+        "traffic-by-hour": LiveMart(TRAFFIC_BY_HOUR, store, totals),
+        "upstream-mart": LiveMart(TRAFFIC_BY_UPSTREAM, store, totals),
         "latency": LiveLatency(store),
         "error-alerts": ErrorAlerts(store),
         "quality-monitor": QualityMonitor(
@@ -82,7 +84,7 @@ def stream_job(name: str, lake: Lakehouse, state: str) -> StreamJob:
             quarantine=BatchLog(spark, f"{state}/quarantine", QUARANTINED_REQUEST),
             folder=totals,
         ),
-        "ingest": ArchiveIngest(lake.archive),
+        "ingest": ArchiveIngest(lake.archive, lake.quarantine),
         "error-rate": LiveErrorRate(store, totals),
         "closed-hours": ClosedHours(store, BatchLog(spark, f"{state}/late", MESSAGE), totals),
         "alert-digest": AlertDigest(store, BatchLog(spark, f"{state}/alerts", KEPT_ALERT)),
@@ -92,6 +94,8 @@ def stream_job(name: str, lake: Lakehouse, state: str) -> StreamJob:
 
 def stream_input(name: str, lake: Lakehouse, folder: str) -> DataFrame:
     """What lands in ``folder``, as the streaming job ``name`` expects it."""
+    if name in REQUEST_STREAMS and Archive(lake.archive.spark, folder).days():
+        raise ValueError(f"{name} cannot follow an archive, whose rewritten days it would count twice")
     if name in LOG_STREAMS:
         return follow_lines(lake.archive.spark, folder)
     return follow(lake.archive.spark, folder, MESSAGE if name in FEED_STREAMS else REQUEST)

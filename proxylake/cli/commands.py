@@ -23,13 +23,14 @@ from proxylake.cli.options import (
 from proxylake.functions.clock import partition_date
 from proxylake.jobs import backfill, daily, extract, history, inventory, masking, reruns, retention, upkeep, upsert
 from proxylake.learning.forecast import forecast
+from proxylake.outcomes import Outcome
 from proxylake.plans import publishing, staging
 from proxylake.quality import alerts, audits, declared, freshness, gates
 from proxylake.quality.suite import Verdict, log_failed_days
 from proxylake.sources.archive import Archive
 from proxylake.sources.inherited import read_inherited
 
-Action = Callable[[Invocation], DataFrame | Verdict | None]
+Action = Callable[[Invocation], DataFrame | Verdict | daily.RunReport | list[Outcome] | None]
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,15 @@ _MODEL = (option("name", "the model", choices=MODELS), option("--model", "the fo
 
 
 @command("daily", *SOURCE, *LAKE, *INTERVAL, INCREMENTAL, RUN_ID)
-def _daily(call: Invocation) -> Verdict:
+def _daily(call: Invocation) -> daily.RunReport:
     """Extract one day, build the marts, test, and publish if every assertion passes."""
     return daily.run_day(call.source, call.lake, call.interval, call.run, call.refresh)
 
 
 @command("extract", *SOURCE, *LAKE, *INTERVAL)
-def _extract(call: Invocation) -> None:
+def _extract(call: Invocation) -> list[Outcome]:
     """Replace one day of the archive by the source's rows of that day."""
-    extract.extract(call.source, call.lake.archive, call.interval)
+    return [extract.extract(call.source, call.lake.archive, call.interval)]
 
 
 @command("build", *LAKE, INCREMENTAL)
@@ -86,9 +87,15 @@ def _test(call: Invocation) -> Verdict:
 
 
 @command("publish", *LAKE)
-def _publish(call: Invocation) -> None:
+def _publish(call: Invocation) -> list[Outcome]:
     """Copy the built marts to the serving store, without testing them."""
-    publishing.publish(call.lake)
+    return publishing.publish(call.lake)
+
+
+@command("served-columns", *LAKE, OUTPUT)
+def _served_columns(call: Invocation) -> DataFrame:
+    """List the columns and types of the serving tables, as the dashboard finds them."""
+    return publishing.served_columns(call.lake.serving)
 
 
 @command("publish-clean-rows", *LAKE, OUTPUT)
@@ -152,10 +159,15 @@ def _merge_feed(call: Invocation) -> None:
     upsert.merge_feed(call.lake, call.table("request_feed", call.options.input))
 
 
-@command("load-dump", *LAKE, _input("Parquet files of numbered lines in which every request column is text"))
+@command(
+    "load-dump",
+    *LAKE,
+    _input("Parquet files of numbered lines in which every request column is text"),
+    option("--name", "replace what an earlier dump of this name loaded (default: a digest of the content)"),
+)
 def _load_dump(call: Invocation) -> None:
     """Load a text dump into the archive, and quarantine the lines that do not fit."""
-    history.load_dump(call.lake, call.table("request_history", call.options.input))
+    history.load_dump(call.lake, call.table("request_history", call.options.input), call.options.name)
 
 
 @command("import-archive", *LAKE, _input("the root of a year/month/day archive that another tool wrote"))
@@ -170,6 +182,12 @@ def _compact(call: Invocation) -> DataFrame:
     return upkeep.compact(call.lake.archive, call.archived_days)
 
 
+@command("repair", *LAKE)
+def _repair(call: Invocation) -> None:
+    """Complete a rewrite of the archive that stopped midway, so that it can be read again."""
+    call.lake.archive.finish_pending()
+
+
 @command("mask", *LAKE, BEFORE)
 def _mask(call: Invocation) -> None:
     """Cut addresses, query strings and agents short in old days. This cannot be undone."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proxylake.cli.commands import COMMANDS
 from proxylake.cli.options import Invocation
+from proxylake.jobs.daily import RunReport
 from proxylake.quality.suite import Verdict
 from proxylake.session import build_session
 
@@ -32,7 +33,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     result = COMMANDS[options.command].action(Invocation(spark or build_session(), options))
     match result:
-        case Verdict():
+        case list():
+            print(*result, sep="\n")
+        case Verdict() | RunReport():
             print(result)
             return 0 if result.passed else ASSERTIONS_FAILED
         case DataFrame() if options.output:

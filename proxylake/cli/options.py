@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from proxylake.intervals import ONE_DAY, Interval
 from proxylake.jobs.refresh import FullRefresh, IncrementalRefresh, Refresh
 from proxylake.schemas import TABLES
-from proxylake.sources.archive import Archive
 from proxylake.sources.failure_log import Run
 from proxylake.sources.lakehouse import Lakehouse
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.requests import JdbcSource, RequestSource, TableSource
 from proxylake.sources.stores import FolderStore, JdbcStore
 
@@ -40,6 +40,7 @@ SOURCE = (
 LAKE = (
     option("--lake", "the folder that holds the archive, marts, quarantine and failure log", required=True),
     option("--archive", "the raw archive, if it lies elsewhere"),
+    option("--bucket", "the URI of an object store bucket that holds the raw archive, under raw/requests"),
     option("--serving", "the store that the dashboard reads, if it lies elsewhere: a JDBC URL or a folder"),
     option("--serving-options", "a JSON file of JDBC options for the serving store", type=_jdbc_options, default={}),
 )
@@ -78,8 +79,11 @@ class Invocation:
     @property
     def lake(self) -> Lakehouse:
         lake, serving = Lakehouse.under(self.spark, self.options.lake), self.options.serving
-        if self.options.archive:
-            lake = replace(lake, archive=Archive(self.spark, self.options.archive))
+        if self.options.bucket:
+            in_bucket = RawArchive.in_bucket(self.spark, self.options.bucket, lake.archive.expired_root)
+            lake = replace(lake, archive=in_bucket)
+        elif self.options.archive:
+            lake = replace(lake, archive=replace(lake.archive, root=self.options.archive))
         if serving and serving.startswith(JDBC_SCHEME):
             return replace(lake, serving=JdbcStore(self.spark, serving, self.options.serving_options))
         return replace(lake, serving=FolderStore(self.spark, serving)) if serving else lake

@@ -3,15 +3,23 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import instant
+from proxylake.schemas import TIME
 
 ONE_DAY = timedelta(days=1)
 ONE_HOUR = timedelta(hours=1)
 
+# A scan is given at most this many ranges of time, which keeps its filter small.
+MAX_SPANS = 32
+
 
 def _as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -69,6 +77,31 @@ class Interval:
         return (F.col(column) >= instant(self.start)) & (F.col(column) < instant(self.end))
 
 
+@dataclass(frozen=True)
+class DaySpans:
+    """A few ranges of day numbers that cover some days, to narrow a scan. Only the widest gaps are left out."""
+
+    spans: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Column) -> "DaySpans":
+        days = sorted(number for (number,) in rows.select(F.unix_date(day)).distinct().collect() if number is not None)
+        gaps = [(last, first) for last, first in pairwise(days) if first - last > 1]
+        widest = sorted(nlargest(MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        edges = [*days[:1], *(edge for gap in widest for edge in gap), *days[-1:]]
+        return cls(tuple(zip(edges[::2], edges[1::2], strict=True)))
+
+    def contain(self, column: str) -> Column:
+        """Whether a time column lies in a span, in a form that Spark pushes into the scan."""
+
+        def midnight(number: int) -> Column:
+            return F.date_from_unix_date(F.lit(number)).cast(TIME)
+
+        moment = F.col(column)
+        ranges = ((moment >= midnight(first)) & (moment < midnight(last + 1)) for first, last in self.spans)
+        return reduce(or_, ranges, F.lit(False))
+
+
 def covering(days: Iterable[date]) -> list[Interval]:
     """The fewest intervals that cover exactly the given days."""
     wanted = set(days)

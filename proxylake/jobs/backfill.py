@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
 from proxylake.intervals import Interval, covering
-from proxylake.jobs.inventory import row_counts, with_stored_totals
+from proxylake.jobs.inventory import day_totals, row_counts, with_stored_totals
 from proxylake.operators.versions import content_digest
 from proxylake.schemas import BIGINT, DATE, REQUEST_COLUMNS, TEXT, struct
 from proxylake.session import literal_rows
-from proxylake.sources.archive import Archive, distinct_days
+from proxylake.sources.archive import among, distinct_days
 from proxylake.sources.lakehouse import scratch_lakehouse
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.requests import RequestSource
 from proxylake.sources.tables import open_source
 from proxylake.workspace import materialize
@@ -22,14 +23,19 @@ class ArchiveMismatchError(RuntimeError):
     """Days that were just written do not hold the source's rows."""
 
 
-def compare_days(source: RequestSource, archive: Archive, first: date, last: date | None = None) -> DataFrame:
-    """One row per day, ``verified`` if its partition holds exactly the source's rows of that day."""
-    interval = Interval.of_days(first, last)
+def compare_days(source: RequestSource, archive: RawArchive, first: date, last: date | None = None) -> DataFrame:
+    """One row per day, ``verified`` if its partition holds exactly the source's rows of that day.
+
+    Of an expired day only the number of rows and their bytes can be compared.
+    """
+    interval, cutoff = Interval.of_days(first, last), archive.cutoff()
     digest = content_digest(REQUEST_COLUMNS)
     expected = (
         source.read(interval)
         .groupBy(date_of("created_at").alias("day"))
-        .agg(F.count("*").alias("source_rows"), digest.alias("source_digest"))
+        .agg(
+            F.count("*").alias("source_rows"), F.sum("response_size").alias("due_bytes"), digest.alias("source_digest")
+        )
     )
     stored = (
         archive.read(interval.days())
@@ -43,18 +49,23 @@ def compare_days(source: RequestSource, archive: Archive, first: date, last: dat
             digest.alias("archived_digest"),
         )
     )
+    expired = [day for day in interval.days() if day < cutoff]
+    summarised = day_totals(archive, expired).withColumnRenamed("rows", "archived_rows")
+    stored = stored.unionByName(summarised, allowMissingColumns=True)
     same_size = F.col("source_rows") == F.col("archived_rows")
+    same_bytes = F.when(among(F.col("day"), expired), F.col("due_bytes").eqNullSafe(F.col("response_bytes")))
+    same_content = same_bytes.otherwise(F.col("source_digest").eqNullSafe(F.col("archived_digest")))
     return (
         literal_rows(archive.spark, struct(day=DATE), [(day,) for day in interval.days()])
         .join(expected, "day", "left")
         .join(stored, "day", "left")
         .fillna(0, ["source_rows", "archived_rows"])
-        .withColumn("verified", same_size & F.col("source_digest").eqNullSafe(F.col("archived_digest")))
-        .drop("source_digest", "archived_digest")
+        .withColumn("verified", same_size & same_content)
+        .drop("source_digest", "archived_digest", "due_bytes")
     )
 
 
-def backfill(source: RequestSource, archive: Archive, first: date, last: date | None = None) -> DataFrame:
+def backfill(source: RequestSource, archive: RawArchive, first: date, last: date | None = None) -> DataFrame:
     """Extract ``first`` through ``last``, read them back, and return the comparison or fail on it."""
     interval = Interval.of_days(first, last)
     archive.replace_days(interval.days(), source.read(interval), date_of("created_at"))
@@ -65,16 +76,18 @@ def backfill(source: RequestSource, archive: Archive, first: date, last: date |
     return comparison
 
 
-def catch_up(source: RequestSource, archive: Archive, refresh_latest: int = 3) -> DataFrame:
+def catch_up(source: RequestSource, archive: RawArchive, refresh_latest: int = 3) -> DataFrame:
     """Fill the days that the archive lacks, and extract its latest days again for their late rows.
 
-    Returns each day with the ``action`` taken and its size before and after.
+    Returns each day with the ``action`` taken and its size before and after. No expired day is fetched again.
     """
+    archive.finish_pending()
     before = row_counts(archive)
     held = sorted(filter(None, before), reverse=True)
     actions = dict.fromkeys(source.days(), "filled")
     actions |= dict.fromkeys(held, "kept") | dict.fromkeys(held[:refresh_latest], "refreshed")
-    stale = [day for day, action in actions.items() if action != "kept"]
+    actions |= dict.fromkeys(archive.expired_days(), "expired")
+    stale = [day for day, action in actions.items() if action in ("filled", "refreshed")]
     archive.replace_days(stale, source.read(*covering(stale)), date_of("created_at"))
 
     taken = [(day, action, before.get(day, 0)) for day, action in sorted(actions.items())]

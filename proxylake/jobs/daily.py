@@ -1,5 +1,7 @@
 """The daily job: extract, build, test and, if every assertion passes, publish."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +11,45 @@ from proxylake.functions.numbers import total
 from proxylake.intervals import Interval
 from proxylake.jobs.extract import extract
 from proxylake.jobs.refresh import FullRefresh, IncrementalRefresh, Refresh
+from proxylake.outcomes import Outcome
 from proxylake.plans.marts import TRAFFIC_BY_HOUR, figures_by_day
-from proxylake.plans.publishing import pending_changes, publish
+from proxylake.plans.publishing import pending_changes, publish, withhold
 from proxylake.quality.suite import Verdict
-from proxylake.schemas import BIGINT, BOOLEAN, DATE, struct
+from proxylake.schemas import BIGINT, BOOLEAN, DATE, TEXT, struct
 from proxylake.session import literal_rows
 from proxylake.sources.failure_log import Run
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.requests import RequestSource
 from proxylake.sources.stores import TableStore
-from proxylake.sources.tables import open_source
+from proxylake.sources.tables import copy_archive, open_source
 from proxylake.workspace import Workspace
 
-RUN_REPORT = struct(
+GATED_RUN = struct(
     run_day=DATE, extracted_rows=BIGINT, built_requests=BIGINT, passed=BOOLEAN, published_requests=BIGINT
 )
+RUN_OUTCOME = struct(run_day=DATE, target=TEXT, state=TEXT, rows_before=BIGINT, rows_after=BIGINT, emptied=BOOLEAN)
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """What a daily run ``extracted``, its ``verdict``, and what it ``exported`` or left as it was."""
+
+    extracted: Outcome
+    verdict: Verdict
+    exported: Sequence[Outcome]
+
+    @property
+    def passed(self) -> bool:
+        return self.verdict.passed
+
+    def __str__(self) -> str:
+        return "\n".join(map(str, [self.extracted, self.verdict, *self.exported]))
 
 
 def run_day(
     source: RequestSource, lake: Lakehouse, interval: Interval, run: Run | None = None, refresh: Refresh | None = None
-) -> Verdict:
-    """Run the job for one whole UTC day. The marts were published if the verdict says passed.
+) -> RunReport:
+    """Run the job for one whole UTC day. The marts were published if the report says passed.
 
     A stage that raises, or a failed assertion, leaves a record in the failure log and ends the run,
     and the dashboard keeps its last good publication. Every stage replaces its output, so a run
@@ -37,17 +57,15 @@ def run_day(
     """
     run, refresh = run or Run("daily"), refresh or FullRefresh()
     with lake.failures.watching(run, "extract", interval):
-        extract(source, lake.archive, interval)
+        extracted = extract(source, lake.archive, interval)
     with lake.failures.watching(run, "build", interval):
         refresh.build(lake)
     with lake.failures.watching(run, "test", interval):
         verdict = refresh.test(lake)
-    if verdict.passed:
-        with lake.failures.watching(run, "publish", interval):
-            publish(lake)
-    else:
+    if not verdict.passed:
         lake.failures.record(run, "test", interval, str(verdict))
-    return verdict
+    with lake.failures.watching(run, "publish", interval):
+        return RunReport(extracted, verdict, publish(lake) if verdict.passed else withhold(lake))
 
 
 def _requests_in(store: TableStore) -> int | None:
@@ -59,8 +77,8 @@ def _requests_in(store: TableStore) -> int | None:
 def daily_run(spark: SparkSession, data_dir: str, day: date = date(2026, 9, 7)) -> DataFrame:
     """Run the daily job on a copy of a data folder's archive, and return the rebuilt marts by day."""
     lake = scratch_lakehouse(spark, archive_from=data_dir)
-    verdict = run_day(open_source(spark, data_dir), lake, Interval.of_days(day))
-    return figures_by_day(lake.marts).withColumn("published", F.lit(verdict.passed))
+    report = run_day(open_source(spark, data_dir), lake, Interval.of_days(day))
+    return figures_by_day(lake.marts).withColumn("published", F.lit(report.passed))
 
 
 def incremental_daily_run(spark: SparkSession, data_dir: str, day: date = date(2026, 9, 7)) -> DataFrame:
@@ -68,8 +86,8 @@ def incremental_daily_run(spark: SparkSession, data_dir: str, day: date = date(2
     lake = scratch_lakehouse(spark, archive_from=data_dir)
     refresh = IncrementalRefresh(Workspace(spark, "state").path())
     refresh.take_in(lake)
-    verdict = run_day(open_source(spark, data_dir), lake, Interval.of_days(day), refresh=refresh)
-    return figures_by_day(lake.marts).withColumn("published", F.lit(verdict.passed))
+    report = run_day(open_source(spark, data_dir), lake, Interval.of_days(day), refresh=refresh)
+    return figures_by_day(lake.marts).withColumn("published", F.lit(report.passed))
 
 
 def gated_publish(
@@ -77,12 +95,28 @@ def gated_publish(
 ) -> DataFrame:
     """Run consecutive days into an empty archive, and report what each built and what was served."""
     source, lake = open_source(spark, data_dir), scratch_lakehouse(spark)
-    reports = []
+    runs = []
     for day in Interval.of_days(first, last).days():
-        verdict = run_day(source, lake, Interval.of_days(day))
-        extracted = lake.archive.read([day]).count()
-        reports.append((day, extracted, _requests_in(lake.marts), verdict.passed, _requests_in(lake.serving)))
-    return literal_rows(spark, RUN_REPORT, reports)
+        report = run_day(source, lake, Interval.of_days(day))
+        built, served = _requests_in(lake.marts), _requests_in(lake.serving)
+        runs.append((day, report.extracted.rows_after, built, report.passed, served))
+    return literal_rows(spark, GATED_RUN, runs)
+
+
+def run_report(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[date] = (date(2026, 9, 8), date(2026, 7, 14), date(2026, 9, 7)),
+) -> DataFrame:
+    """Run ``days`` in turn on a copy of a data folder's ``clean_archive``, and list what each run reported."""
+    source, lake = open_source(spark, data_dir), scratch_lakehouse(spark)
+    copy_archive(spark, data_dir, lake.archive.root, "clean_archive")
+    rows = []
+    for day in days:
+        report = run_day(source, lake, Interval.of_days(day))
+        for outcome in (report.extracted, *report.exported):
+            rows.append((day, outcome.target, outcome.state, outcome.rows_before, outcome.rows_after, outcome.emptied))
+    return literal_rows(spark, RUN_OUTCOME, rows)
 
 
 def unpublished_changes(spark: SparkSession, data_dir: str, day: date = date(2026, 8, 25)) -> DataFrame:

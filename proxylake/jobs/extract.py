@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxylake.intervals import Interval
-from proxylake.sources.archive import Archive
+from proxylake.outcomes import Outcome
 from proxylake.sources.lakehouse import scratch_lakehouse
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.requests import RequestSource, latest_first
 from proxylake.sources.tables import open_source
 
@@ -15,9 +16,13 @@ from proxylake.sources.tables import open_source
 PREVIEW_COLUMNS = ("id", "method", "path", "status_code", "duration_ms", "upstream", "created_at")
 
 
-def extract(source: RequestSource, archive: Archive, interval: Interval) -> None:
-    """Replace one day of the archive by the source's rows of that day, exactly as they are."""
-    archive.replace_day(interval.whole_day(), source.read(interval))
+def extract(source: RequestSource, archive: RawArchive, interval: Interval) -> Outcome:
+    """Replace one day of the archive by the source's rows of that day, exactly as they are, and report its size."""
+    day = interval.whole_day()
+    archive.finish_pending()
+    before = archive.size_of(day)
+    archive.replace_day(day, source.read(interval))
+    return Outcome("archive", True, before, archive.size_of(day))
 
 
 def preview(source: RequestSource, interval: Interval) -> DataFrame:

@@ -1,29 +1,35 @@
 """Loading a dump in which every column is text into the typed archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of
 from proxylake.functions.parsing import parse_dumped_time, parse_integer
-from proxylake.jobs.upsert import file_changes
+from proxylake.jobs.upsert import under_own_day
+from proxylake.operators.versions import content_digest
 from proxylake.schemas import REQUEST, REQUEST_COLUMNS, TABLES, TEXT, TIME, struct
-from proxylake.sources.archive import distinct_days
+from proxylake.session import literal_rows
+from proxylake.sources.archive import files_holding
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace
 
 REJECTED_TABLE = "rejected_history_lines"
-REJECTED_LINE = struct(TABLES["request_history"], rejected_for=TEXT)
+REJECTED_LINE = struct(TABLES["request_history"], rejected_for=TEXT, dump=TEXT)
+EXPIRED_DAY = "expired day"
 
 # How a dump spells null, and the columns that may not be null.
 NULL_SPELLINGS = ("", "NaN")
 REQUIRED_COLUMNS = ("id", "created_at")
 
 
-def type_lines(dump: DataFrame) -> DataFrame:
+def type_lines(dump: DataFrame, cutoff: date = date.min) -> DataFrame:
     """Each line as a typed ``request``, or as its ``original`` text with ``rejected_for``.
 
-    ``rejected_for`` names the first column, in table order, that does not fit its type.
+    ``rejected_for`` names the first column, in table order, that does not fit its type. A line from
+    before ``cutoff`` is rejected too: in a summary it could not be told from one that is loaded again.
     """
     values, faults = [], []
     for column in REQUEST:
@@ -37,6 +43,8 @@ def type_lines(dump: DataFrame) -> DataFrame:
             values.append(parse_integer(text, column.dataType).alias(name))
         expected = F.lit(True) if name in REQUIRED_COLUMNS else ~text.isin(*NULL_SPELLINGS)
         faults.append(F.when(expected & F.col(f"request.{name}").isNull(), name))
+    if cutoff > date.min:
+        faults.append(F.when(date_of("request.created_at") < cutoff, EXPIRED_DAY))
     typed = dump.withColumn("request", F.struct(*values)).withColumn("rejected_for", F.coalesce(*faults))
     accepted = F.col("rejected_for").isNull()
     return typed.select(
@@ -47,22 +55,28 @@ def type_lines(dump: DataFrame) -> DataFrame:
     )
 
 
-def load_dump(lake: Lakehouse, dump: DataFrame) -> None:
+def _name_by_content(dump: DataFrame) -> str:
+    return dump.agg(F.sha1(content_digest(dump.columns).cast("string"))).first()[0]
+
+
+def load_dump(lake: Lakehouse, dump: DataFrame, name: str | None = None) -> None:
     """File the lines that fit under their UTC day, and quarantine the others with their reason.
 
-    On the days it reaches, a dump takes the place of what dumps put there before. Extracted rows
-    stay, so a few lines that spill over midnight cannot wipe out an extracted day.
+    A dump takes the place of the rows and rejects of any earlier one of the same ``name``, and of no
+    others. Without a name it is known by its content, so loading it again adds nothing.
     """
-    archive = lake.archive.with_origins()
+    spark, archive, name = dump.sparkSession, lake.archive.with_origins(), name or _name_by_content(dump)
     archive.finish_pending()
-    with Workspace(dump.sparkSession, "history") as scratch:
-        lines = scratch.materialize(type_lines(dump))
+    with Workspace(spark, "history") as scratch:
+        lines = scratch.materialize(type_lines(dump, archive.cutoff())).withColumn("dump", F.lit(name))
         fits = F.col("rejected_for").isNull()
-        lake.quarantine.replace(REJECTED_TABLE, lines.where(~fits).select("line_no", "original.*", "rejected_for"))
+        rejects = lines.where(~fits).select("line_no", "original.*", "rejected_for", "dump")
+        lake.quarantine.merge(REJECTED_TABLE, rejects, ["dump"], literal_rows(spark, struct(dump=TEXT), [(name,)]))
 
-        accepted = lines.where(fits).select("request.*", "line_no")
-        days = distinct_days(accepted, date_of("created_at"))
-        file_changes(archive, days, archive.read(days).where(F.col("line_no").isNull()), accepted)
+        is_own = F.col("dump").eqNullSafe(name)
+        loaded_before = files_holding(archive.locate().where(is_own))
+        accepted = lines.where(fits).select("request.*", "dump", "line_no")
+        archive.patch(loaded_before, archive.read_files(loaded_before).where(~is_own), under_own_day(accepted, archive))
 
 
 def load_text_history(spark: SparkSession, data_dir: str) -> DataFrame:

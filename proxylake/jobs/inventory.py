@@ -1,29 +1,40 @@
 """What the archive holds, day by day."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
+from proxylake.operators.joins import join_groups
+from proxylake.plans.summary import counted_once
 from proxylake.schemas import PARTITION_COLUMNS
 from proxylake.sources.archive import Archive, Day
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.tables import open_archive
 
 
-def row_counts(archive: Archive) -> dict[Day, int]:
-    """The present size of every partition that holds rows. No data column is read."""
-    counts = archive.read().groupBy(*PARTITION_COLUMNS).count()
-    return dict(counts.select(partition_date(), "count").collect())
+def day_totals(archive: RawArchive, days: Collection[Day] | None = None) -> DataFrame:
+    """The ``rows`` and ``response_bytes`` of each partition that holds rows, expired or not, as ``day``."""
+    raw = archive.read(days).select(*PARTITION_COLUMNS, F.lit(1), "response_size")
+    expired = counted_once(archive.read_expired(days)).select(*PARTITION_COLUMNS, "requests", "response_bytes")
+    return (
+        expired.union(raw)
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(F.sum("requests").alias("rows"), F.sum("response_bytes").alias("response_bytes"))
+        .select(partition_date().alias("day"), "rows", "response_bytes")
+    )
+
+
+def row_counts(archive: RawArchive, days: Collection[Day] | None = None) -> dict[Day, int]:
+    """The present size of every partition that holds rows, or of those among ``days``. No raw column is read."""
+    return dict(day_totals(archive, days).select("day", "rows").collect())
 
 
-def with_stored_totals(days: DataFrame, archive: Archive) -> DataFrame:
+def with_stored_totals(days: DataFrame, archive: RawArchive) -> DataFrame:
     """Add ``rows_after`` and ``response_bytes``, measured in the archive, to each ``day``."""
-    stored = (
-        archive.read()
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(F.count("*").alias("rows_after"), F.sum("response_size").alias("response_bytes"))
-        .select(partition_date().alias("day"), "rows_after", "response_bytes")
-    )
-    return days.join(stored, "day", "left").fillna(0, "rows_after")
+    stored = day_totals(archive).withColumnRenamed("rows", "rows_after")
+    return join_groups(days, stored, ["day"], "left").fillna(0, "rows_after")
 
 
 def inventory(archive: Archive) -> DataFrame:

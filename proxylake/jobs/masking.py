@@ -12,26 +12,28 @@ from pyspark.sql import functions as F
 
 from proxylake.functions.clock import partition_date
 from proxylake.functions.http import agent_product, bare_path, client_network
-from proxylake.sources.archive import Archive, Day, distinct_days
+from proxylake.sources.archive import Day
 from proxylake.sources.lakehouse import scratch_lakehouse
+from proxylake.sources.raw import RawArchive
 
 
 def _masks() -> dict[str, Column]:
     return {"client_ip": client_network(), "path": bare_path(), "user_agent": agent_product()}
 
 
-def mask_clients(archive: Archive, cutoff: date) -> list[Day]:
+def mask_clients(raw: RawArchive, cutoff: date) -> list[Day]:
     """Before ``cutoff``, keep only the network of each address, the bare path and the agent's product.
 
-    Only partitions with something left to mask are rewritten, and those are returned.
+    Only files with something left to mask are rewritten, and their days are returned. That includes the
+    folders of expired days which have not been deleted yet.
     """
-    archive = archive.with_origins()
+    archive = raw.with_origins().with_lingering_days()
     archive.finish_pending()
     exposed = reduce(or_, (~F.col(name).eqNullSafe(mask) for name, mask in _masks().items()))
-    old = archive.read(day for day in archive.days() if day < cutoff)
-    days = distinct_days(old.where(exposed), partition_date())
-    archive.rewrite_days(days, archive.read(days).withColumns(_masks()), partition_date())
-    return sorted(days)
+    old = archive.locate(day for day in archive.days() if day < cutoff)
+    day_of_file = dict(old.where(exposed).select("file", partition_date()).distinct().collect())
+    archive.patch(day_of_file.keys(), archive.read_files(day_of_file).withColumns(_masks()))
+    return sorted(set(day_of_file.values()))
 
 
 def mask_old_clients(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 8, 10)) -> DataFrame:

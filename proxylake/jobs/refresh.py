@@ -1,14 +1,14 @@
 """Two ways to bring the marts and their verdict up to date with the archive. Both give the same result."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import functions as F
 
-from proxylake.jobs.retention import unexpired, whole_history, with_expired
+from proxylake.jobs.retention import whole_history
 from proxylake.plans.marts import store_marts
 from proxylake.plans.staging import staging_view
-from proxylake.plans.summary import summarise_partitions
+from proxylake.plans.summary import combined, summarise_partitions
 from proxylake.quality.ledger import FindingsLedger
 from proxylake.quality.suite import Verdict, run_suite, with_mart_results
 from proxylake.sources.archive import Archive, summary_archive
@@ -51,13 +51,14 @@ class IncrementalRefresh:
         self._ledger(lake.archive)
 
     def build(self, lake: Lakehouse) -> None:
-        store_marts(with_expired(lake, unexpired(lake, self._summaries(lake.archive).read())), lake.marts)
+        store_marts(combined(self._summaries(lake.archive).read(), lake.archive.read_expired()), lake.marts)
 
     def test(self, lake: Lakehouse) -> Verdict:
         return Verdict.of(with_mart_results(self._ledger(lake.archive).results(), lake.marts))
 
     def _summaries(self, archive: Archive) -> Archive:
         summaries = summary_archive(archive.spark, f"{self.folder}/summaries")
+        summaries = replace(summaries, renames_folders=archive.renames_folders)
         with changed_days(archive, FolderStore(archive.spark, self.folder), "summarised_days") as days:
             summaries.replace_days(days, summarise_partitions(archive.read(days)), F.col("partition_day"))
         return summaries

@@ -7,8 +7,8 @@ from proxylake.functions.clock import date_of, is_whole_day
 from proxylake.jobs.inventory import row_counts, with_stored_totals
 from proxylake.schemas import BIGINT, DATE, struct
 from proxylake.session import literal_rows
-from proxylake.sources.archive import Archive
 from proxylake.sources.lakehouse import scratch_lakehouse
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.tables import read_table
 
 
@@ -22,12 +22,13 @@ def winning_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def apply_runs(archive: Archive, runs: DataFrame, fetched: DataFrame) -> DataFrame:
+def apply_runs(archive: RawArchive, runs: DataFrame, fetched: DataFrame) -> DataFrame:
     """Replace each re-run day by what its winning run ``fetched``, and report on every day.
 
     A later run overwrites an earlier one whole, so only the winners are written, all in one job.
     """
     spark = archive.spark
+    archive.finish_pending()
     before = row_counts(archive)
     applied = dict(winning_runs(runs).collect())
     winners = literal_rows(spark, struct(run_day=DATE, run_seq=BIGINT), applied.items())

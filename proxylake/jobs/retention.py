@@ -5,65 +5,52 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.functions.clock import partition_date
 from proxylake.operators.joins import join_groups
 from proxylake.operators.percentiles import REPORTED_PERCENTS
 from proxylake.plans.marts import ERROR_RATE, figures_by_day, store_marts
 from proxylake.plans.staging import stage
-from proxylake.plans.summary import summarise, summarise_partitions
-from proxylake.schemas import SUMMARY
-from proxylake.sources.archive import among, folder_name
+from proxylake.plans.summary import combined, summarise
+from proxylake.sources.archive import folder_name
 from proxylake.sources.lakehouse import Lakehouse
 from proxylake.sources.tables import copy_archive
 from proxylake.workspace import Workspace
 
 
 def expire(lake: Lakehouse, cutoff: date) -> list[date]:
-    """Summarise the archive's partitions before ``cutoff``, and return the days that may go.
+    """Summarise the archive's partitions before ``cutoff``, and return the days whose folders may go.
 
     Nothing is deleted here: that is left to the archive's owner, such as a lifecycle rule of the
-    object store. A day is summarised only once, so one that is half deleted spoils nothing.
+    object store. An expired folder is never read again, so one that is half deleted spoils nothing.
     """
-    old = [day for day in lake.archive.days() if day < cutoff]
-    due = set(old) - set(lake.expired.days())
-    lake.expired.replace_days(due, summarise_partitions(lake.archive.read(due)), F.col("partition_day"))
-    return old
-
-
-def unexpired(lake: Lakehouse, filed: DataFrame) -> DataFrame:
-    """The rows that are not ``filed`` under an expired day, so that such a day counts once while it lingers."""
-    return filed.where(~among(partition_date(), lake.expired.days()))
-
-
-def with_expired(lake: Lakehouse, summary: DataFrame) -> DataFrame:
-    """A summary of the unexpired days, completed with that of the others."""
-    return summary.select(SUMMARY.names).union(lake.expired.read().select(SUMMARY.names))
+    lake.archive.expire(cutoff)
+    return [day for day in lake.archive.with_lingering_days().days() if day < cutoff]
 
 
 def whole_history(lake: Lakehouse) -> DataFrame:
     """The summary of every day, expired or not."""
-    return with_expired(lake, summarise(stage(unexpired(lake, lake.archive.read()))))
+    return combined(summarise(stage(lake.archive.read())), lake.archive.read_expired())
 
 
-def retention_rollup(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 8, 27)) -> DataFrame:
-    """Remove the days before ``cutoff`` from a copy of an archive, and rebuild the marts without them."""
+def rebuilt_figures(lake: Lakehouse) -> DataFrame:
+    """Rebuild the marts, and return their figures by day with the number of ``expired_requests`` among them."""
+    store_marts(whole_history(lake), lake.marts)
+    expired = ERROR_RATE.inputs(lake.archive.read_expired())
+    gone = expired.groupBy("day").agg(F.sum("requests").alias("expired_requests"))
+    return join_groups(figures_by_day(lake.marts), gone, ["day"], "left").fillna(0, "expired_requests")
+
+
+def expired_copy(spark: SparkSession, data_dir: str, cutoff: date) -> Lakehouse:
+    """A scratch lakehouse with a data folder's archive, whose days before ``cutoff`` are expired and removed."""
     workspace = Workspace(spark, "retention")
     lake = Lakehouse.under(spark, workspace.path())
     copy_archive(spark, data_dir, lake.archive.root)
     for day in expire(lake, cutoff):
         workspace.remove("archive", folder_name(day))
+    return lake
 
-    store_marts(whole_history(lake), lake.marts)
-    gone = ERROR_RATE.inputs(lake.expired.read()).groupBy("day").agg(F.sum("requests").alias("expired_requests"))
-    return (
-        join_groups(figures_by_day(lake.marts), gone, ["day"], "left")
-        .fillna(0, "expired_requests")
-        .select(
-            "day",
-            "total_requests",
-            "expired_requests",
-            "error_requests",
-            "total_response_bytes",
-            *REPORTED_PERCENTS,
-        )
+
+def retention_rollup(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 8, 27)) -> DataFrame:
+    """Remove the days before ``cutoff`` from a copy of an archive, and rebuild the marts without them."""
+    return rebuilt_figures(expired_copy(spark, data_dir, cutoff)).select(
+        "day", "total_requests", "expired_requests", "error_requests", "total_response_bytes", *REPORTED_PERCENTS
     )

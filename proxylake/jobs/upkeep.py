@@ -2,56 +2,94 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, partition_date
 from proxylake.functions.numbers import total
 from proxylake.jobs.inventory import with_stored_totals
+from proxylake.operators.idsets import repeated
+from proxylake.operators.joins import join_groups, look_up
+from proxylake.plans.summary import counted_once
 from proxylake.schemas import ORIGIN, REQUEST_COLUMNS
 from proxylake.sources.archive import Archive, among, distinct_days
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace, materialize
 
+# A day whose files hold fewer rows than this on average is merged, if that leaves it fewer files.
+SMALL_FILE_ROWS = 100_000
 
-def _movements(filed: DataFrame) -> DataFrame:
-    """Per ``day``, the rows that lie there and the rows that will leave or arrive."""
+
+def _movements(filed: DataFrame, expired: DataFrame) -> DataFrame:
+    """Per ``day`` that holds or receives ``filed`` rows: all its rows, and those that will leave or arrive."""
     routes = filed.groupBy("found_in", "home").count()
     ends = routes.withColumn("day", F.explode(F.array_distinct(F.array("found_in", "home"))))
-    lies_here, belongs_here = F.col("found_in") == F.col("day"), F.col("home") == F.col("day")
-    return ends.groupBy("day").agg(
+    lies_here, belongs_here = (F.col(end).eqNullSafe(F.col("day")) for end in ("found_in", "home"))
+    moved = ends.groupBy("day").agg(
         total(F.when(lies_here, F.col("count"))).alias("rows_before"),
         total(F.when(~belongs_here, F.col("count"))).alias("moved_out"),
         total(F.when(~lies_here, F.col("count"))).alias("moved_in"),
     )
+    summarised = counted_once(expired).groupBy(partition_date().alias("day")).agg(F.sum("requests").alias("expired"))
+    before = F.coalesce("expired", "rows_before")
+    return moved.join(summarised, "day", "left").withColumn("rows_before", before).drop("expired")
+
+
+def _scattered_days(movements: DataFrame, archive: Archive) -> DataFrame:
+    fewest = F.ceil(F.col("rows_before") / min(SMALL_FILE_ROWS, archive.max_rows_per_file))
+    return join_groups(_file_counts(archive), movements, ["day"]).where(F.col("files") > fewest).select("day")
+
+
+def _unsorted_days(filed: DataFrame) -> DataFrame:
+    """The days with a file that is out of time order. A task sees the times of one file, and nothing else."""
+    times = filed.select("found_in", F.xxhash64("file").alias("file"), "row_in_file", "created_at")
+    previous = F.lag("created_at").over(Window.partitionBy("file").orderBy("row_in_file"))
+    return times.withColumn("previous", previous).where("created_at < previous").select("found_in")
 
 
-def compact(archive: Archive, days: Collection[date] | None = None) -> DataFrame:
-    """Tidy ``days``, or the whole archive, and report what changed on each day that was rewritten.
+def _file_counts(archive: Archive) -> DataFrame:
+    return archive.data_files().groupBy(partition_date().alias("day")).agg(F.count("*").alias("files"))
 
-    Rows without a time stay where they are. Days that receive rows are rewritten too. If the job
-    stops midway no row is lost, and running it again finishes the work.
+
+def compact(archive: RawArchive, days: Collection[date] | None = None) -> DataFrame:
+    """Tidy ``days``, or the whole archive, and report on each day that holds or receives their rows.
+
+    Only days with a move, a copy, small files or an unsorted file are rewritten, so a second pass
+    changes no file. Only rows whose id repeats in their day are compared in full. Rows without a time
+    stay where they are. If the job stops midway no row is lost, and running it again finishes the work.
     """
     archive = archive.with_origins()
     archive.finish_pending()
     movable = F.lit(True) if days is None else among(partition_date(), days)
-    home = F.coalesce(F.when(movable, date_of("created_at")), partition_date()).alias("home")
-
+    home = F.coalesce(F.when(movable, date_of("created_at")), partition_date())
     scope = None if days is None else {*days, *distinct_days(archive.read(days), home)}
-    filed = archive.read(scope).select(*archive.schema.names, partition_date().alias("found_in"), home)
-    movements = materialize(_movements(filed))
-    rewritten = distinct_days(movements, F.col("day"))
-    distinct = filed.groupBy(*REQUEST_COLUMNS, "home").agg(*(F.max(name).alias(name) for name in ORIGIN.names))
-    archive.rewrite_days(rewritten, distinct, F.col("home"))
+    filed = archive.locate(scope).withColumns({"found_in": partition_date(), "home": home})
+    movements = materialize(_movements(filed, archive.read_expired()))
+
+    with Workspace(archive.spark, "upkeep") as scratch:
+        marked = look_up(filed, scratch.materialize(repeated(filed, "id", ["home"])), "home", "id")
+        alike = marked.dropna(subset="count").groupBy(*REQUEST_COLUMNS, "home")
+        origin = F.max(F.struct(*reversed(ORIGIN.names))).alias("origin")
+        collapsed = scratch.materialize(alike.agg(origin, F.count("*").alias("copies"))).select("*", "origin.*")
+        reasons = [
+            movements.where("moved_out + moved_in > 0").select("day"),
+            collapsed.where("copies > 1").select("home"),
+            _scattered_days(movements, archive),
+        ]
+        untidy = distinct_days(reduce(DataFrame.union, reasons), F.col("day"))
+        untidy += distinct_days(_unsorted_days(filed.where(~among(F.col("found_in"), untidy))), F.col("found_in"))
+        if untidy:
+            columns = [*archive.schema.names, "home"]
+            lone = marked.where(among(F.col("found_in"), untidy) & F.col("count").isNull())
+            archive.refile(untidy, lone.select(columns).union(collapsed.select(columns)), F.col("home"))
 
-    files = archive.data_files().groupBy(partition_date().alias("day")).agg(F.count("*").alias("files_after"))
     dropped = F.col("rows_before") - F.col("moved_out") + F.col("moved_in") - F.col("rows_after")
-    return (
-        with_stored_totals(movements, archive)
-        .join(files, "day")
-        .select(*movements.columns, dropped.alias("dropped_copies"), "rows_after", "files_after")
-    )
+    files_after = F.coalesce("files", F.lit(0)).alias("files_after")
+    report = join_groups(with_stored_totals(movements, archive), _file_counts(archive), ["day"], "left")
+    return report.select(*movements.columns, dropped.alias("dropped_copies"), "rows_after", files_after)
 
 
 def refile_and_compact(spark: SparkSession, data_dir: str, files_per_day: int = 3) -> DataFrame:
@@ -60,4 +98,4 @@ def refile_and_compact(spark: SparkSession, data_dir: str, files_per_day: int =
     size, days = rows.agg(F.count("*"), F.count_distinct(partition_date())).first()
     root = Workspace(spark, "archive").path()
     Archive(spark, root, max_rows_per_file=1 + size // max(days * files_per_day, 1)).load(rows, partition_date())
-    return compact(Archive(spark, root))
+    return compact(RawArchive(spark, root))

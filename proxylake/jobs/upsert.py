@@ -1,51 +1,55 @@
 """Merging late and corrected requests into the archive by id."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.functions.clock import date_of, partition_date
+from proxylake.functions.clock import date_of
 from proxylake.operators.idsets import overlap, packed, without_ids
 from proxylake.operators.versions import newest
-from proxylake.schemas import PARTITION_COLUMNS
-from proxylake.sources.archive import Archive, Day, distinct_days
+from proxylake.schemas import TABLES
+from proxylake.sources.archive import Archive, files_holding
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
+from proxylake.sources.raw import RawArchive
+from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace
 
-UNDATED_TABLE = "undated_feed_rows"
+UNFILED_TABLE = "unfiled_feed_messages"
+
 
+def under_own_day(rows: DataFrame, archive: Archive) -> DataFrame:
+    """``rows`` as additions to ``archive``, each filed under the day on which it was made."""
+    return rows.to(archive.schema).withColumn("filed_under", date_of("created_at"))
 
-def touched_days(changes: DataFrame, outdated: DataFrame) -> list[Day]:
-    """The days that gain one of ``changes`` or are the partition of something ``outdated``."""
-    touched = changes.select(date_of("created_at").alias("day")).union(outdated.select(partition_date()))
-    return distinct_days(touched, F.col("day"))
 
+def is_for_expired_day(archive: RawArchive) -> Column:
+    """Whether a message is for a day of which only a summary is left, in which no id can be found; never null."""
+    return F.coalesce(date_of("created_at") < F.lit(archive.cutoff().isoformat()).cast("date"), F.lit(False))
 
-def file_changes(archive: Archive, days: Collection[Day], kept: DataFrame, changes: DataFrame) -> None:
-    """Rewrite ``days`` with the ``kept`` rows where they are, and each of ``changes`` under its own day."""
-    incoming = changes.to(archive.schema).withColumn("filed_under", date_of("created_at"))
-    rows = incoming.union(kept.select(*archive.schema.names, partition_date()))
-    archive.rewrite_days(days, rows, F.col("filed_under"))
+
+def set_aside(messages: DataFrame, quarantine: TableStore) -> None:
+    """Keep messages that cannot be applied, each once."""
+    quarantine.merge(UNFILED_TABLE, messages.select(TABLES["request_feed"].names), ["feed_seq"])
 
 
 def merge_feed(lake: Lakehouse, feed: DataFrame) -> None:
-    """Put the newest message of each id in place of all its archived rows, rewriting only the days affected.
+    """Put the newest message of each id in place of all its archived rows.
 
-    A newest message without a time cannot be filed. It is set aside and changes nothing.
+    The messages go to new files, and only the files that lose a row are written again. A newest message
+    without a time, or for an expired day, cannot be filed. It is set aside and changes nothing.
     """
     archive = lake.archive.with_origins()
     archive.finish_pending()
     with Workspace(feed.sparkSession, "upsert") as scratch:
         winners = scratch.materialize(newest(feed, "id", "feed_seq"))
-        undated = F.col("created_at").isNull()
-        lake.quarantine.merge(UNDATED_TABLE, winners.where(undated), ["id"])
-
-        changes = winners.where(~undated)
-        held = packed(archive.read_id_range(changes), *PARTITION_COLUMNS)
-        days = touched_days(changes, overlap(held, packed(changes)).where("shared != 0"))
-        file_changes(archive, days, without_ids(archive.read(days), changes, scratch), changes)
+        unfiled = F.col("created_at").isNull() | is_for_expired_day(archive)
+        set_aside(winners.where(unfiled), lake.quarantine)
+
+        changes = winners.where(~unfiled)
+        held = packed(archive.locate_id_range(changes), "file")
+        losing = files_holding(overlap(held, packed(changes)).where("shared != 0"))
+        kept = without_ids(archive.read_files(losing), changes, scratch)
+        archive.patch(losing, kept, under_own_day(changes, archive))
 
 
 def upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,18 @@ def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
     return winners.select(key, "_row.*").select(*rows.columns)
 
 
-def content_digest(columns: Sequence[str]) -> Column:
-    """Aggregate: a digest of a group's rows that ignores their order but not their repeats.
+def row_digests(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row.
 
-    It is two independent sums of 64-bit row hashes, so tables are compared without shuffling a row.
     ``xxhash64`` skips nulls; hashing the null flags too keeps a value from moving between columns.
     """
     content = [*columns, *(F.col(name).isNull() for name in columns)]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28,0)")) for seed in (1, 2)]
-    return F.array(*sums)
+    return [F.xxhash64(F.lit(seed), *content) for seed in (1, 2)]
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of a group's rows that ignores their order but not their repeats.
+
+    It is the sums of their ``row_digests``, so tables are compared without shuffling a row.
+    """
+    return F.array(*(F.sum(digest.cast("decimal(28,0)")) for digest in row_digests(columns)))

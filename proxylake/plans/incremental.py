@@ -18,7 +18,7 @@ from proxylake.plans.marts import (
     Mart,
     store_marts,
 )
-from proxylake.plans.summary import BY_TIME, summarise_partitions
+from proxylake.plans.summary import summarise_partitions
 from proxylake.schemas import SUMMARY
 from proxylake.session import cached, for_each
 from proxylake.sources.archive import Archive, Day, among, distinct_days, summary_archive
@@ -63,7 +63,7 @@ class IncrementalMarts:
                 rows = mart.aggregate(join_groups(mart.inputs(current), stale, [mart.key], "semi"))
                 self.store.merge(mart.name, rows, [mart.key], withdrawn=stale)
 
-            refreshed = distinct_days(changed.where(F.col("grain") == BY_TIME), date_of("requested_at"))
+            refreshed = distinct_days(changed, date_of("requested_at"))
             for_each(self.archive.spark, self.marts, update)
             self.summaries.replace_days(replaced, new, F.col("partition_day"))
         return refreshed

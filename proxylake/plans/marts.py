@@ -13,7 +13,7 @@ from proxylake.functions.numbers import rounded_ratio
 from proxylake.operators.joins import join_groups
 from proxylake.operators.percentiles import DURATIONS, REPORTED_PERCENTS, latency_percentiles
 from proxylake.plans.staging import stage, staging_view
-from proxylake.plans.summary import BY_TIME, BY_UPSTREAM, measured, summarise
+from proxylake.plans.summary import BY_DURATION, BY_UPSTREAM, measured, summarise
 from proxylake.schemas import BIGINT, DOUBLE, TEXT, TIME, struct
 from proxylake.session import cached, for_each
 from proxylake.sources.lakehouse import scratch_lakehouse
@@ -53,9 +53,12 @@ class Mart:
         return store.read(self.name, self.schema)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        """Rows as they are presented: in time order, or busiest upstream first."""
-        busiest = [F.desc("total_requests")] if self.grain == BY_UPSTREAM else []
-        return rows.orderBy(*busiest, F.asc_nulls_last(self.key))
+        """The stored mart as it is presented: in time order, or busiest upstream first.
+
+        It has a row per hour, day or server, so one task orders it, without the shuffle of a global sort.
+        """
+        busiest = [F.desc("total_requests")] if self.key == "upstream" else []
+        return rows.coalesce(1).orderBy(*busiest, F.asc_nulls_last(self.key))
 
 
 def _total_requests() -> Column:
@@ -88,21 +91,21 @@ def _traffic_by_upstream(rows: DataFrame) -> DataFrame:
 TRAFFIC_BY_HOUR = Mart(
     name="mart_traffic_by_hour",
     schema=struct(hour=TIME, total_requests=BIGINT, total_response_bytes=BIGINT),
-    grain=BY_TIME,
+    grain=BY_UPSTREAM,
     key_of=partial(hour_of, "requested_at"),
     aggregate=_traffic_by_hour,
 )
 LATENCY_PERCENTILES = Mart(
     name="mart_latency_percentiles",
     schema=struct(day=TIME, total_requests=BIGINT, **dict.fromkeys(REPORTED_PERCENTS, DOUBLE)),
-    grain=BY_TIME,
+    grain=BY_DURATION,
     key_of=partial(midnight_of, "requested_at"),
     aggregate=_latency_percentiles,
 )
 ERROR_RATE = Mart(
     name="mart_error_rate",
     schema=struct(day=TIME, total_requests=BIGINT, error_requests=BIGINT, error_rate=DOUBLE),
-    grain=BY_TIME,
+    grain=BY_DURATION,
     key_of=partial(midnight_of, "requested_at"),
     aggregate=_error_rate,
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from proxylake.functions.numbers import rounded_ratio, total
 from proxylake.operators.joins import join_groups
+from proxylake.outcomes import Outcome
 from proxylake.plans.marts import (
     ERROR_RATE,
     LATENCY_PERCENTILES,
@@ -26,10 +27,46 @@ from proxylake.sources.tables import read_table
 
 WIDGET_POINT = struct(widget=TEXT, day=TIME, upstream=TEXT, value=DOUBLE)
 
+# The kinds of type that a dashboard tells apart.
+TYPE_KINDS = {"timestamp_ntz": "timestamp", "string": "text", "double": "float", "bigint": "integer", "int": "integer"}
 
-def publish(lake: Lakehouse) -> None:
-    """Replace the four serving tables together by the built marts. No assertion is run here."""
+
+def table_sizes(store: TableStore) -> dict[str, int]:
+    """The rows of each mart in ``store``, whatever its columns are there; 0 for one that is absent."""
+    sizes = dict.fromkeys((mart.name for mart in MARTS), 0)
+    if labels := [store.read(name, struct()).select(F.lit(name).alias("mart")) for name in sizes if store.exists(name)]:
+        sizes.update(map(tuple, reduce(DataFrame.union, labels).groupBy("mart").count().collect()))
+    return sizes
+
+
+def publish(lake: Lakehouse) -> list[Outcome]:
+    """Replace the four serving tables together by the built marts, columns and types included. Nothing is tested."""
+    before = table_sizes(lake.serving)
     lake.serving.replace_together({mart.name: mart.read(lake.marts) for mart in MARTS})
+    return [Outcome(name, True, before[name], after) for name, after in table_sizes(lake.serving).items()]
+
+
+def withhold(lake: Lakehouse) -> list[Outcome]:
+    """Report on the four serving tables as a closed gate leaves them."""
+    return [Outcome(name, False, size, size) for name, size in table_sizes(lake.serving).items()]
+
+
+def served_columns(serving: TableStore) -> DataFrame:
+    """Each ``mart`` and ``column_name`` as the dashboard finds it, with its kind of ``type`` and ``filled_rows``."""
+
+    def described(name: str) -> DataFrame:
+        rows = serving.read(name)
+        columns = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(TYPE_KINDS.get(stored, stored)).alias("type"),
+                F.count(column).alias("filled_rows"),
+            )
+            for column, stored in rows.dtypes
+        ]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("mart"), F.inline("columns"))
+
+    return reduce(DataFrame.union, (described(mart.name) for mart in MARTS))
 
 
 def pending_changes(lake: Lakehouse) -> DataFrame:
@@ -72,11 +109,8 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lakehouse(spark)
     build_marts(stage(read_table(spark, data_dir, "requests")), lake.marts)
     publish(lake)
-    sizes = dict(stacked(lake.serving).groupBy("mart").count().collect())
-    before = [(mart.name, sizes.get(mart.name, 0)) for mart in MARTS]
-
     build_marts(stage(read_table(spark, data_dir, "raw_requests")), lake.marts)
-    publish(lake)
+    before = [(outcome.target, outcome.rows_before) for outcome in publish(lake)]
     sums = [F.sum(name).alias(name) for name in ("total_requests", "error_requests", "total_response_bytes")]
     after = stacked(lake.serving).groupBy("mart").agg(F.count("*").alias("rows_after"), *sums)
     return (

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.intervals import Interval
+from proxylake.operators.idsets import repeated
+from proxylake.operators.joins import look_up
 from proxylake.schemas import PARTITION_COLUMNS, REQUEST_COLUMNS
 from proxylake.sources.archive import Archive
 from proxylake.sources.tables import open_archive, read_table
+from proxylake.workspace import materialize
 
 STAGING_VIEW = "stg_requests"
 
@@ -42,15 +45,19 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Staging with the latest row of each id and its number of ``copies``; null ids are left out.
 
     Ties go to the greatest remaining columns in table order, so the choice never depends on where
-    or in what order the rows are stored.
+    or in what order the rows are stored. Repeated ids are found from their column alone, and only
+    their rows are sorted.
     """
     precedence = ["created_at", *(name for name in REQUEST_COLUMNS if name not in ("id", "created_at"))]
+    identified = rows.dropna(subset="id").select(*REQUEST_COLUMNS)
+    marked = look_up(identified, materialize(repeated(identified, "id")), "id")
+    lone = marked.where(F.col("count").isNull()).select(*REQUEST_COLUMNS, F.lit(1))
     latest = (
-        rows.where(F.col("id").isNotNull())
+        marked.dropna(subset="count")
         .groupBy("id")
         .agg(F.max(F.struct(*precedence)).alias("kept"), F.count("*").alias("copies"))
     )
-    return stage(latest.select("id", "kept.*", "copies").select(*REQUEST_COLUMNS, "copies"))
+    return stage(latest.select("id", "kept.*", "copies").select(*REQUEST_COLUMNS, "copies").union(lone))
 
 
 def stg_requests(spark: SparkSession, data_dir: str) -> DataFrame:

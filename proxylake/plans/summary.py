@@ -6,49 +6,63 @@ defined once and serves full rebuilds, incremental updates, expired days and str
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proxylake.functions.clock import hour_of, partition_date
+from proxylake.functions.clock import hour_of, midnight_of, partition_date
 from proxylake.functions.http import is_error
 from proxylake.plans.staging import stage
-from proxylake.schemas import MEASURES
+from proxylake.schemas import MEASURES, SUMMARY
 
-# A summary counts every request twice: once by hour and duration, and once by upstream.
-BY_TIME = "time"
+# A summary counts every request twice: once by day and duration, and once by hour and upstream.
+BY_DURATION = "duration"
 BY_UPSTREAM = "upstream"
-GRAINS = {BY_TIME: ("requested_at", "duration_ms"), BY_UPSTREAM: ("upstream",)}
-
-
-def measured(staged: DataFrame) -> DataFrame:
-    """Staged requests with what each adds to the measures."""
-    return staged.withColumns(
-        {
-            "requests": F.lit(1),
-            "errors": F.when(is_error(), 1).otherwise(0),
-            "response_bytes": F.col("response_size"),
-            "timed_requests": F.col("duration_ms").isNotNull().cast("int"),
-            "total_duration_ms": F.col("duration_ms"),
-        }
-    )
+GRAINS = {BY_DURATION: ("midnight", "duration_ms"), BY_UPSTREAM: ("hour", "upstream")}
+
 
+def measured(staged: DataFrame, times: Column | None = None) -> DataFrame:
+    """Staged requests with what each adds to the measures, if it counts once or so many ``times``."""
+    once = {
+        "requests": F.lit(1),
+        "errors": F.when(is_error(), 1).otherwise(0),
+        "response_bytes": F.col("response_size"),
+        "timed_requests": F.col("duration_ms").isNotNull().cast("int"),
+        "total_duration_ms": F.col("duration_ms"),
+    }
+    return staged.withColumns(once if times is None else {name: part * times for name, part in once.items()})
 
-def summarise(staged: DataFrame, keys: Sequence[str] = (), grains: Collection[str] = GRAINS) -> DataFrame:
+
+def summarise(
+    staged: DataFrame, keys: Sequence[str] = (), grains: Collection[str] = GRAINS, times: Column | None = None
+) -> DataFrame:
     """The ``grains`` of the summary in one scan, separately for each value of ``keys``.
 
-    Its size follows the hours, distinct durations and upstreams, not the number of requests, and it
+    Its size follows the days, distinct durations and upstreams, not the number of requests, and it
     holds no id, path, client or agent.
     """
     groupings = [[*keys, *GRAINS[grain]] for grain in sorted(grains)]
-    grain = F.when(F.grouping("upstream") == 0, BY_UPSTREAM).otherwise(BY_TIME)
+    grain = F.when(F.grouping("upstream") == 0, BY_UPSTREAM).otherwise(BY_DURATION)
     return (
-        measured(staged)
-        .withColumn("requested_at", hour_of("requested_at"))
-        .groupingSets(groupings, *keys, *GRAINS[BY_TIME], *GRAINS[BY_UPSTREAM])
+        measured(staged, times)
+        .withColumn("hour", hour_of("requested_at"))
+        .withColumn("midnight", midnight_of("requested_at"))
+        .groupingSets(groupings, *keys, *GRAINS[BY_DURATION], *GRAINS[BY_UPSTREAM])
         .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in MEASURES))
+        .withColumn("requested_at", F.coalesce("hour", "midnight"))
+        .select(*keys, *SUMMARY.names)
     )
 
 
 def summarise_partitions(archived: DataFrame, grains: Collection[str] = GRAINS) -> DataFrame:
     """The summary of each ``partition_day`` of archived rows."""
     return summarise(stage(archived.withColumn("partition_day", partition_date())), ["partition_day"], grains)
+
+
+def counted_once(summary: DataFrame) -> DataFrame:
+    """The rows of one grain of a summary, which together count each request once."""
+    return summary.where(F.col("grain") == BY_UPSTREAM)
+
+
+def combined(summary: DataFrame, other: DataFrame) -> DataFrame:
+    """One summary of the requests of two."""
+    return summary.select(SUMMARY.names).union(other.select(SUMMARY.names))

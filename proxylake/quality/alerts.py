@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of
 from proxylake.functions.parsing import parse_json_object, parse_zoned_time
+from proxylake.intervals import DaySpans
 from proxylake.operators.idsets import overlap, packed, unshared_ids
 from proxylake.schemas import BIGINT, INT, TABLES, TEXT, TIME, struct
 from proxylake.sources.lakehouse import Lakehouse, scratch_lakehouse
@@ -76,7 +77,8 @@ def impact_by_day(log: DataFrame, source: DataFrame, archived: DataFrame) -> Dat
             F.max("alerted_at").alias("last_alerted_at"),
         )
     )
-    at_risk = source.withColumn("day", date_of("created_at")).join(alerted, "day", "semi")
+    on_alerted_days = source.where(DaySpans.of(alerted, F.col("day")).contain("created_at"))
+    at_risk = on_alerted_days.withColumn("day", date_of("created_at")).join(alerted, "day", "semi")
     coverage = (
         overlap(packed(at_risk, "day"), packed(archived))
         .groupBy("day")

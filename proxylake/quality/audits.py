@@ -1,11 +1,16 @@
 """Audits that compare the archive with its source, with its extraction runs and with itself."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import MICROSECOND, date_of, is_whole_day, partition_date
+from proxylake.intervals import DaySpans
 from proxylake.operators.idsets import overlap, packed, repeated, unshared_ids
 from proxylake.operators.joins import join_groups, look_up
+from proxylake.operators.versions import row_digests
 from proxylake.plans.marts import TRAFFIC_BY_HOUR
 from proxylake.plans.staging import stage
 from proxylake.schemas import REQUEST_COLUMNS
@@ -41,45 +46,47 @@ def repeated_ids(archived: DataFrame) -> DataFrame:
 def reconcile(source: DataFrame, archived: DataFrame) -> DataFrame:
     """Each id that is missing, left over, repeated, changed or misfiled, with the first that applies.
 
-    The archive is reduced to one row per id before the join, so an id with very many copies weighs
-    no more than any other. Which row stands for it matters only where there is exactly one.
+    The tables meet as ids, days and digests. The archive is reduced to one row per id before that, so
+    an id with very many copies weighs no more than any other. Only changed rows are then fetched whole.
     """
-    stored = archived.where(F.col("id").isNotNull()).select(
-        "id", F.struct(*CONTENT_COLUMNS, partition_date().alias("filed_under")).alias("stored")
+    digests = row_digests(CONTENT_COLUMNS)
+    names = ["day", *(f"digest_{number}" for number in range(len(digests)))]
+    stored = archived.dropna(subset="id").select("id", partition_date(), *digests).toDF("id", *names)
+    held = stored.groupBy("id").agg(
+        F.count("*").alias("archive_rows"), F.struct(*(F.max(name).alias(name) for name in names)).alias("stored")
     )
-    held = stored.groupBy("id").agg(F.count("*").alias("archive_rows"), F.any_value("stored").alias("stored"))
-    pairs = source.withColumn("in_source", F.lit(True)).join(held, "id", "full")
-
-    differs = [F.when(~F.col(name).eqNullSafe(F.col(f"stored.{name}")), name) for name in CONTENT_COLUMNS]
+    due = source.select("id", date_of("created_at"), *digests).toDF("id", *names)
+    day_differs, *digest_differs = (~F.col(name).eqNullSafe(F.col("stored")[name]) for name in names)
     finding = (
         F.when(F.col("archive_rows").isNull(), "not_archived")
-        .when(F.col("in_source").isNull(), "not_in_source")
+        .when(F.col("digest_0").isNull(), "not_in_source")
         .when(F.col("archive_rows") > 1, "repeated")
-        .when(F.coalesce(*differs).isNotNull(), "changed")
-        .when(~date_of("created_at").eqNullSafe(F.col("stored.filed_under")), "misfiled")
-    )
-    return (
-        pairs.withColumn("finding", finding)
-        .where(F.col("finding").isNotNull())
-        .select(
-            "id",
-            "finding",
-            F.coalesce("archive_rows", F.lit(0)).alias("archive_rows"),
-            F.when(F.col("finding") == "changed", F.concat_ws(",", *differs)).alias("changed_columns"),
-        )
+        .when(reduce(or_, digest_differs), "changed")
+        .when(day_differs, "misfiled")
     )
+    pairs = due.join(held, "id", "full").select("id", finding.alias("finding"), "archive_rows")
+    findings = materialize(pairs.dropna(subset="finding").fillna(0, "archive_rows"))
+
+    is_changed = F.col("finding") == "changed"
+    differs = [F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in CONTENT_COLUMNS]
+    whole = archived.select("id", F.struct(*CONTENT_COLUMNS).alias("stored"))
+    old, new = (rows.join(findings.where(is_changed), "id") for rows in (whole, source))
+    changed = old.join(new, findings.columns).select(*findings.columns, F.concat_ws(",", *differs))
+    return findings.where(~is_changed).withColumn("changed_columns", F.lit(None).cast("string")).union(changed)
 
 
 def audit_runs(runs: DataFrame, fetched: DataFrame, source: DataFrame) -> DataFrame:
     """For each extraction run, what its interval holds in the source and what the run fetched.
 
     Intervals are spread over the days they touch, which turns the range join into a join on the day.
+    Only those days of the source are read.
     """
     start, end = F.col("data_interval_start"), F.col("data_interval_end")
     days = F.sequence(start.cast("date"), (end - F.lit(MICROSECOND)).cast("date"))
     run_days = materialize(runs.where(start < end).select("run_seq", start, end, F.explode(days).alias("day")))
     due = (
-        source.withColumn("day", date_of("created_at"))
+        source.where(DaySpans.of(run_days, F.col("day")).contain("created_at"))
+        .withColumn("day", date_of("created_at"))
         .join(run_days, "day")
         .where((F.col("created_at") >= start) & (F.col("created_at") < end))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from proxylake.functions.http import ACCEPTED_METHODS
 from proxylake.functions.numbers import total
 from proxylake.operators.idsets import repeated
 
@@ -62,6 +63,25 @@ class Check:
         raise ValueError(f"{self.name} is not a check of single rows")
 
 
+# What is asserted of requests, by their archive names.
+REQUEST_CHECKS = (
+    Check("id", UNIQUE),
+    Check("id", NOT_NULL),
+    Check("method", NOT_NULL),
+    Check("method", ACCEPTED_VALUES, ACCEPTED_METHODS),
+    Check("status_code", NOT_NULL),
+    Check("duration_ms", NOT_NULL),
+    Check("duration_ms", NON_NEGATIVE),
+    Check("response_size", NOT_NULL),
+    Check("response_size", NON_NEGATIVE),
+    Check("created_at", NOT_NULL),
+)
+# Every way in which one request alone can close the gate. A null upstream does so through its mart.
+ROW_CHECKS = (*(check for check in REQUEST_CHECKS if check.kind != UNIQUE), Check("upstream", NOT_NULL))
+# The columns that marts and assertions read. The long texts of a request need not be carried along.
+JUDGED_COLUMNS = tuple(dict.fromkeys(check.column for check in ROW_CHECKS))
+
+
 def breaks_any(checks: Sequence[Check]) -> Column:
     return reduce(or_, (check.broken() for check in checks))
 
@@ -88,24 +108,27 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -
     is the same, except that ``unique`` and ``accepted_values`` count distinct offending values.
     Without ``by`` there is exactly one row per check; with it, a passed check may have none.
 
-    All checks that count rows share one aggregate. Each of the others reads only its own column.
+    Each ``unique`` check reads only its own column. All others share one scan, which is grouped by the
+    offending values, so that every sound row falls in one group before the shuffle.
     """
-    counted, results = [], []
-    for index, check in enumerate(checks):
-        labels = [F.lit(index).alias("check_index"), *check.labels()]
-        if check.kind in COUNTED_BY_VALUE:
-            counts = [total("count").alias("violating_rows"), F.count("*").alias("failures")]
-            results.append(_offending_values(rows, check, by).groupBy(*by).agg(*labels, *counts))
-        else:
-            count = F.count_if(check.broken())
-            counted.append(F.struct(*labels, count.alias("violating_rows"), count.alias("failures")))
-    if counted:
-        fused = rows.groupBy(*by).agg(F.array(*counted).alias("results"))
-        results.append(fused.select(*by, F.inline("results")))
-    return reduce(DataFrame.unionByName, results)
 
+    def result(index: int, violating_rows: Column, failures: Column) -> list[Column]:
+        counts = [violating_rows.alias("violating_rows"), failures.alias("failures")]
+        return [F.lit(index).alias("check_index"), *checks[index].labels(), *counts]
 
-def _offending_values(rows: DataFrame, check: Check, by: Sequence[str]) -> DataFrame:
-    if check.kind == UNIQUE:
-        return repeated(rows.where(F.col(check.column).isNotNull()), check.column, by)
-    return rows.where(check.broken()).groupBy(*by, check.column).count()
+    values, counts, fused, results = [], [], [], []
+    for index, check in enumerate(checks):
+        if check.kind == UNIQUE:
+            repeats = repeated(rows.where(F.col(check.column).isNotNull()), check.column, by)
+            results.append(repeats.groupBy(*by).agg(*result(index, total("count"), F.count("*"))))
+            continue
+        counts.append(F.count_if(check.broken()).alias(f"rows_{index}"))
+        violating_rows = failures = total(f"rows_{index}")
+        if check.kind == ACCEPTED_VALUES:
+            values.append(F.when(check.broken(), F.col(check.column)).alias(f"value_{index}"))
+            failures = F.count_distinct(f"value_{index}")
+        fused.append(F.struct(*result(index, violating_rows, failures)))
+    if fused:
+        cells = rows.groupBy(*by, *values).agg(*counts)
+        results.append(cells.groupBy(*by).agg(F.array(*fused).alias("results")).select(*by, F.inline("results")))
+    return reduce(DataFrame.unionByName, results)

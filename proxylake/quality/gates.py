@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from proxylake.functions.clock import date_of, midnight_of, partition_date
+from proxylake.functions.numbers import total
 from proxylake.operators.idsets import repeated
 from proxylake.operators.joins import look_up
-from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, build_marts
+from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, store_marts
 from proxylake.plans.publishing import publish
 from proxylake.plans.staging import stage
-from proxylake.quality.checks import UNIQUE, Check, breaks_any, broken_names
-from proxylake.quality.suite import ROW_CHECKS, run_suite
+from proxylake.plans.summary import combined, counted_once, summarise
+from proxylake.quality import grading
+from proxylake.quality.checks import JUDGED_COLUMNS, ROW_CHECKS, UNIQUE, Check, breaks_any, broken_names
+from proxylake.quality.suite import run_suite
 from proxylake.schemas import BIGINT, PARTITION_COLUMNS, REQUEST, REQUEST_COLUMNS, TEXT, struct
 from proxylake.sources.archive import among, distinct_days
 from proxylake.sources.failure_log import Run, with_day_interval
@@ -22,9 +25,6 @@ from proxylake.workspace import Workspace, materialize
 QUARANTINED_TABLE = "quarantined_requests"
 QUARANTINED = struct(REQUEST, copies=BIGINT, reasons=ArrayType(TEXT))
 
-# The columns that marts and assertions read. The long texts of clean rows need not be carried along.
-JUDGED_COLUMNS = tuple(dict.fromkeys(check.column for check in ROW_CHECKS))
-
 
 def triage(archived: DataFrame, scratch: Workspace) -> tuple[DataFrame, DataFrame]:
     """The distinct requests with their ``copies``: the clean ones, and the others whole with ``reasons``.
@@ -50,37 +50,48 @@ def triage(archived: DataFrame, scratch: Workspace) -> tuple[DataFrame, DataFram
 
 
 def publish_clean_rows(archived: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Quarantine the bad rows, publish the marts of the rest, and count by ``day`` what was left out."""
+    """Quarantine the bad rows, publish the marts of the rest, and count by ``day`` what was left out.
+
+    The lake's expired rows count as they were graded when they expired.
+    """
+    expired, fate = lake.archive.read_expired(), F.col("fate")
     with Workspace(archived.sparkSession, "triage") as scratch:
         clean, rejected = triage(archived, scratch)
         lake.quarantine.replace(QUARANTINED_TABLE, rejected)
-        build_marts(stage(clean), lake.marts)
+        store_marts(combined(summarise(stage(clean)), expired.where(fate == grading.CLEAN)), lake.marts)
         verdict = run_suite(stage(clean), lake.marts)
         if not verdict.passed:
             raise RuntimeError(f"the cleaned rows were not published: {verdict}")
         publish(lake)
-        return materialize(
-            clean.unionByName(lake.quarantine.read(QUARANTINED_TABLE, QUARANTINED), allowMissingColumns=True)
-            .groupBy(midnight_of("created_at").alias("day"))
-            .agg(
-                F.sum("copies").alias("archive_rows"),
-                F.sum(F.col("copies") - 1).alias("dropped_copies"),
-                F.count("reasons").alias("quarantined_rows"),
-            )
-        )
-
-
-def judge_days(archived: DataFrame) -> DataFrame:
-    """Per partition, its faulty rows and its rows whose id repeats anywhere in the archive."""
+
+        distinct = clean.unionByName(lake.quarantine.read(QUARANTINED_TABLE, QUARANTINED), allowMissingColumns=True)
+        now = distinct.select("created_at", "copies", F.col("copies") - 1, F.col("reasons").isNotNull().cast(BIGINT))
+        left_out = (F.when(fate == kind, F.col("requests")) for kind in (grading.SURPLUS_COPY, grading.QUARANTINED))
+        counts = ("archive_rows", "dropped_copies", "quarantined_rows")
+        both = now.union(counted_once(expired).select("requested_at", "requests", *left_out)).toDF("at", *counts)
+        return materialize(both.groupBy(midnight_of("at").alias("day")).agg(*(total(n).alias(n) for n in counts)))
+
+
+def judge_days(archived: DataFrame, expired: DataFrame) -> DataFrame:
+    """Per partition, its faulty rows and its rows whose id repeats anywhere in the archive.
+
+    An ``expired`` partition keeps the verdict that it had when it expired. Its ids are gone, so they no
+    longer count against the partitions that remain.
+    """
     rows = archived.select("id", *PARTITION_COLUMNS, breaks_any(ROW_CHECKS).alias("faulty"))
+    raw = look_up(rows, materialize(repeated(archived, "id")), "id").select(
+        *PARTITION_COLUMNS, F.lit(1), "faulty", F.col("id").isNotNull() & F.col("count").isNotNull()
+    )
     counts = {
-        "row_count": F.count("*"),
-        "faulty_rows": F.count_if("faulty"),
-        "repeated_id_rows": F.count_if(F.col("id").isNotNull() & F.col("count").isNotNull()),
+        "row_count": total("requests"),
+        "faulty_rows": total(F.when(F.col("faulty"), F.col("requests"))),
+        "repeated_id_rows": total(F.when(F.col("repeated_id"), F.col("requests"))),
     }
     passes = (F.col("faulty_rows") == 0) & (F.col("repeated_id_rows") == 0)
     return (
-        look_up(rows, materialize(repeated(archived, "id")), "id")
+        counted_once(expired)
+        .select(*PARTITION_COLUMNS, "requests", "faulty", "repeated_id")
+        .union(raw)
         .groupBy(*PARTITION_COLUMNS)
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(partition_date().alias("partition_day"), *counts, passes.alias("published"))
@@ -88,10 +99,11 @@ def judge_days(archived: DataFrame) -> DataFrame:
 
 
 def publish_passing_days(archived: DataFrame, lake: Lakehouse, run: Run) -> DataFrame:
-    """Publish the marts of the partitions that pass, log the others, and return the verdicts."""
-    verdicts = materialize(judge_days(archived))
-    passing = distinct_days(verdicts.where("published"), F.col("partition_day"))
-    build_marts(stage(archived.where(among(partition_date(), passing))), lake.marts)
+    """Publish the marts of the partitions that pass, expired or not, log the others, and return the verdicts."""
+    expired = lake.archive.read_expired()
+    verdicts = materialize(judge_days(archived, expired))
+    passes = among(partition_date(), distinct_days(verdicts.where("published"), F.col("partition_day")))
+    store_marts(combined(summarise(stage(archived.where(passes))), expired.where(passes)), lake.marts)
     publish(lake)
     message = F.format_string(
         "withheld for %d faulty rows and %d rows with a repeated id", "faulty_rows", "repeated_id_rows"

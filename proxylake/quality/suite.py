@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import partition_date
-from proxylake.functions.http import ACCEPTED_METHODS
 from proxylake.plans.marts import (
     ERROR_RATE,
     LATENCY_PERCENTILES,
@@ -16,34 +15,13 @@ from proxylake.plans.marts import (
     build_marts,
 )
 from proxylake.plans.staging import STAGED_NAMES, STAGING_VIEW, stage
-from proxylake.quality.checks import (
-    ACCEPTED_VALUES,
-    NON_NEGATIVE,
-    NOT_NULL,
-    UNIQUE,
-    Check,
-    evaluate,
-    violations,
-)
+from proxylake.quality.checks import NOT_NULL, REQUEST_CHECKS, UNIQUE, Check, evaluate, violations
 from proxylake.schemas import BIGINT, BOOLEAN, TEXT, struct
 from proxylake.sources.failure_log import FailureLog, Run, with_day_interval
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import read_table
 
-# What is asserted of requests, by their archive names.
-REQUEST_CHECKS = (
-    Check("id", UNIQUE),
-    Check("id", NOT_NULL),
-    Check("method", NOT_NULL),
-    Check("method", ACCEPTED_VALUES, ACCEPTED_METHODS),
-    Check("status_code", NOT_NULL),
-    Check("duration_ms", NOT_NULL),
-    Check("duration_ms", NON_NEGATIVE),
-    Check("response_size", NOT_NULL),
-    Check("response_size", NON_NEGATIVE),
-    Check("created_at", NOT_NULL),
-)
 STAGING_CHECKS = tuple(check.renamed(STAGED_NAMES) for check in REQUEST_CHECKS)
 
 # The columns of each mart that must not be null.
@@ -54,9 +32,6 @@ REQUIRED_MART_COLUMNS = (
     (TRAFFIC_BY_UPSTREAM, ("upstream",)),
 )
 
-# Every way in which one request alone can fail the suite. A null upstream does so through its mart.
-ROW_CHECKS = (*(check for check in REQUEST_CHECKS if check.kind != UNIQUE), Check("upstream", NOT_NULL))
-
 RESULT = struct(
     relation=TEXT, column_name=TEXT, check_type=TEXT, violating_rows=BIGINT, failures=BIGINT, passed=BOOLEAN
 )

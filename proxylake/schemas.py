@@ -33,7 +33,7 @@ REQUEST = struct(
 REQUEST_COLUMNS = tuple(REQUEST.names)
 
 # Where an archived row came from, if not from an extract: a line of a dump, or a message of the feed.
-ORIGIN = struct(line_no=BIGINT, feed_seq=BIGINT)
+ORIGIN = struct(dump=TEXT, line_no=BIGINT, feed_seq=BIGINT)
 
 PARTITION = struct(year=INT, month=INT, day=INT)
 PARTITION_COLUMNS = tuple(PARTITION.names)
@@ -41,10 +41,13 @@ PARTITION_COLUMNS = tuple(PARTITION.names)
 # What stands in for requests once they are summarised: a few keys, and measures that can be added up.
 MEASURES = ("requests", "errors", "response_bytes", "timed_requests", "total_duration_ms")
 SUMMARY = struct(grain=TEXT, requested_at=TIME, duration_ms=BIGINT, upstream=TEXT, **dict.fromkeys(MEASURES, BIGINT))
+# What the publishing gates need to know of the requests that a row of an expired summary stands for.
+GRADE = struct(faulty=BOOLEAN, repeated_id=BOOLEAN, fate=TEXT)
 
 TABLES = {
     "requests": REQUEST,
     "raw_requests": struct(REQUEST, PARTITION),
+    "clean_archive": struct(REQUEST, PARTITION),
     "extract_runs": struct(run_seq=BIGINT, run_id=TEXT, data_interval_start=TIME, data_interval_end=TIME, state=TEXT),
     "extract_rows": struct(struct(run_seq=BIGINT), REQUEST),
     "request_feed": struct(struct(feed_seq=BIGINT, received_at=TIME), REQUEST),

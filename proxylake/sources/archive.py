@@ -2,15 +2,19 @@
 
 import json
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
+from hashlib import sha1
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from proxylake.schemas import BIGINT, DATE, ORIGIN, PARTITION, PARTITION_COLUMNS, REQUEST, SUMMARY, TEXT, struct
+from proxylake.functions.clock import partition_date
+from proxylake.schemas import BIGINT, PARTITION, PARTITION_COLUMNS, REQUEST, SUMMARY, TEXT, struct
 from proxylake.session import for_each, literal_rows
 from proxylake.sources import files
 from proxylake.workspace import Workspace
@@ -21,6 +25,9 @@ Day = date | None
 # One writing task gathers a day's rows from at most this many neighbouring input tasks.
 INPUTS_PER_WRITER = 16
 
+# Where a row lies: the URI of its data file, and its number in that file.
+PLACE = struct(file=TEXT, row_in_file=BIGINT)
+
 _UNDATED_FOLDER = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in PARTITION_COLUMNS)
 _DATED_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)$")
 _FILED = "_filed_under"
@@ -28,6 +35,10 @@ _SHARE = "_share"
 _DATA_FILE = struct(PARTITION, path=TEXT, modificationTime=TimestampType(), length=BIGINT)
 
 
+class UnfinishedRewrite(RuntimeError):
+    """A job stopped while it changed several files, so some rows are missing or there twice."""
+
+
 def folder_name(day: Day) -> str:
     """A partition's folder, relative to the root of its archive."""
     return f"year={day.year:04}/month={day.month:02}/day={day.day:02}" if day else _UNDATED_FOLDER
@@ -38,18 +49,36 @@ def distinct_days(rows: DataFrame, day: Column) -> list[Day]:
     return [row[0] for row in rows.select(day).distinct().collect()]
 
 
+def files_holding(located: DataFrame) -> list[str]:
+    """The data files in which some ``located`` rows lie."""
+    return sorted(file for (file,) in located.select("file").distinct().collect())
+
+
 def among(day: Column, days: Collection[Day]) -> Column:
     """Whether a date is one of ``days``, null matching None."""
     listed = F.coalesce(day.isin([known for known in days if known]), F.lit(False))
     return listed | day.isNull() if None in days else listed
 
 
+@dataclass
+class Journal:
+    """A change that is written down whole before any of it is made.
+
+    Its ``folder`` holds the new rows of ``days``, and the files that ``moves`` put in their places.
+    """
+
+    folder: Workspace
+    days: list[Day] = field(default_factory=list)
+    moves: dict[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Archive:
-    """A table whose unit of change is the day: by default, the raw archive of requests.
+    """A table whose days can be replaced, and whose single files can be patched. It takes one writer at a time.
 
-    Spark stages each write in a hidden folder and swaps the finished days in when the job commits,
-    so a failed task or source leaves a day as it was. There must be one writer at a time.
+    A failed task or source leaves every day as it was: Spark stages the new days in a hidden folder and
+    swaps them in when the job commits. An object store cannot do that, so without ``renames_folders``
+    they are staged in a journal, and each is then written straight to its own folder.
     """
 
     spark: SparkSession
@@ -57,44 +86,35 @@ class Archive:
     schema: StructType = field(default_factory=lambda: REQUEST)
     order: tuple[str, ...] = ("created_at",)
     max_rows_per_file: int = 5_000_000
-
-    def with_origins(self) -> "Archive":
-        """The raw archive with its ``ORIGIN`` columns. Readers skip them, but a rewrite must keep them."""
-        return replace(self, schema=struct(REQUEST, ORIGIN))
+    renames_folders: bool = True
 
     def folder(self, day: Day) -> str:
         return f"{self.root}/{folder_name(day)}"
 
     def days(self) -> list[date]:
-        """The dates that have a folder, with or without rows."""
+        """The dates that have a folder, with or without rows. In an object store, a folder is a prefix of keys."""
         folders = files.matching(self.spark, f"{self.root}/year=*/month=*/day=*")
         named = (_DATED_FOLDER.search(folder) for folder in folders)
         return sorted(date(*map(int, name.groups())) for name in named if name)
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows with their partition, or those of ``days``, in which case no other day is listed."""
-        wanted = [self.root] if days is None else [self.folder(day) for day in set(days)]
-        present = [folder for folder in wanted if files.exists(self.spark, folder)]
-        schema = struct(self.schema, PARTITION)
-        if not present:
-            return literal_rows(self.spark, schema)
-        return self.spark.read.load(present, "parquet", schema, basePath=self.root)
+        return self._scan(self._folders(days), located=False)
 
-    def read_id_range(self, rows: DataFrame) -> DataFrame:
-        """The archived rows whose id lies between the lowest and the highest id of ``rows``.
+    def locate(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``PLACE``."""
+        return self._scan(self._folders(days), located=True)
 
-        The range is pushed into the scan, so Parquet statistics skip the files outside it. Ids from a
-        sequence thus cost a look at nearby days only.
-        """
-        lowest, highest = rows.agg(F.min("id"), F.max("id")).first()
-        return self.read().where(F.col("id").between(lowest, highest))
+    def read_files(self, uris: Iterable[str]) -> DataFrame:
+        """The located rows of some data files."""
+        return self._scan([unquote(uri) for uri in uris], located=True)
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``modificationTime``, ``length`` and partition of each data file. None is opened."""
-        if not files.exists(self.spark, self.root):
+        if not (folders := self._folders(None)):
             return literal_rows(self.spark, _DATA_FILE)
         # Spark sizes tasks by the bytes of their files, which would give each file a task of its own.
-        listing = self.spark.read.load(self.root, "binaryFile").to(_DATA_FILE)
+        listing = self.spark.read.load(folders, "binaryFile", basePath=self.root).to(_DATA_FILE)
         return listing.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def load(self, rows: DataFrame, filed_under: Column) -> None:
@@ -104,7 +124,10 @@ class Archive:
         that files come out near ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
         """
         self.finish_pending()
-        self._write(rows, filed_under)
+        if self.renames_folders:
+            self._write(rows, filed_under)
+        else:
+            self.replace_days(distinct_days(rows, filed_under), rows, filed_under)
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         self.replace_days([day], rows, F.lit(day))
@@ -112,76 +135,168 @@ class Archive:
     def replace_days(self, days: Collection[Day], rows: DataFrame, filed_under: Column) -> None:
         """Make each of ``days`` hold exactly the rows filed under it, be that none."""
         self.finish_pending()
-        self._replace(days, rows, filed_under)
-
-    def rewrite_days(self, days: Collection[Day], rows: DataFrame, filed_under: Column) -> None:
-        """Like ``replace_days``, for ``rows`` that were read from those very days.
-
-        Days are swapped in one after another, so a stop midway could lose rows that exist nowhere
-        else. The new rows therefore go to a journal first, from which ``finish_pending`` can
-        complete the work. Call that before reading the rows to rewrite.
-        """
-        if self._pending():
-            raise RuntimeError(f"{self.root} has an unfinished rewrite; call finish_pending first")
-        if not any(files.exists(self.spark, self.folder(day)) for day in days):
-            self._replace(days, rows, filed_under)
+        if not days:
             return
-        journal = Workspace(self.spark, "_rewrite", parent=self.root)
-        rows.select(*self._typed_columns(), filed_under.alias(_FILED)).write.parquet(journal.path("rows"))
-        intent = {"days": [day and day.isoformat() for day in days], "schema": self.schema.jsonValue()}
-        files.write_marker(self.spark, journal.path("pending.json"), json.dumps(intent))
-        self._apply(journal.path())
-        journal.remove()
+        old_files = self._a_file_of_each(days)
+        if self.renames_folders or not any(old_files.values()):
+            self._write(rows.where(among(filed_under, days)), filed_under)
+            self._empty_the_unwritten(old_files)
+        else:
+            with self.journal() as journal:
+                self.stage_days(journal, days, rows, filed_under)
+
+    def patch(self, uris: Collection[str], kept: DataFrame, added: DataFrame | None = None) -> None:
+        """Make each of the data files ``uris`` hold the ``kept`` rows located in it, and file ``added`` rows anew.
+
+        Added rows go under their ``filed_under``. Each row is written once, and no other file is touched.
+        """
+        with self.journal() as journal:
+            if uris:
+                self._stage_versions(journal, uris, kept)
+            if added is not None:
+                self.stage_additions(journal, added, F.col("filed_under"))
+
+    @contextmanager
+    def journal(self) -> Iterator[Journal]:
+        """Collect a change within the block, and then make it.
+
+        Files and days change one after another, so a stop midway could lose rows that exist nowhere
+        else. The journal lets ``finish_pending`` complete the work, and until then nothing can be read.
+        """
+        self._refuse_pending()
+        journal = Journal(Workspace(self.spark, "_rewrite", parent=self.root))
+        try:
+            yield journal
+        except Exception:
+            journal.folder.remove()
+            raise
+        days = [day and day.isoformat() for day in journal.days]
+        intent = {"days": days, "moves": journal.moves, "schema": self.schema.jsonValue()}
+        files.write_marker(self.spark, journal.folder.path("pending.json"), json.dumps(intent))
+        self._apply(journal.folder.path())
+        journal.folder.remove()
+
+    def stage_days(self, journal: Journal, days: Collection[Day], rows: DataFrame, filed_under: Column) -> None:
+        """Journal that each of ``days`` is to hold exactly the rows filed under it. They may come from those days."""
+        if days:
+            arranged = self._arranged(rows.where(among(filed_under, days)), filed_under, share=F.lit(0))
+            self._writer(arranged).parquet(journal.folder.path("rows"))
+            journal.days.extend(days)
+
+    def stage_additions(self, journal: Journal, rows: DataFrame, filed_under: Column) -> None:
+        """Journal new files with ``rows``. The journal may be that of another archive on the same file system."""
+        staged = journal.folder.path("added")
+        self._writer(self._arranged(rows, filed_under)).parquet(staged)
+        for file in files.matching(self.spark, f"{staged}/year=*/month=*/day=*/*.parquet"):
+            journal.moves[file] = f"{self.root}/{file.rpartition('/added/')[2]}"
 
     def finish_pending(self) -> None:
-        """Complete a rewrite that an earlier run journaled but did not finish."""
-        for journal in self._pending():
-            self._apply(journal)
+        """Complete a change that an earlier run journaled but did not finish.
 
-    def _pending(self) -> list[str]:
-        ready = files.matching(self.spark, f"{self.root}/_rewrite-*/pending.json")
-        return [marker.removesuffix("/pending.json") for marker in ready]
+        The tables of every earlier journal are then emptied, so that no copy of a row outlives its masking.
+        """
+        for journal in files.matching(self.spark, f"{self.root}/_rewrite-*"):
+            if files.exists(self.spark, f"{journal}/closed"):
+                continue
+            if files.exists(self.spark, f"{journal}/pending.json"):
+                self._apply(journal)
+            for table in files.matching(self.spark, f"{journal}/{{rows,added,kept}}"):
+                self._write_empty(table)
+            files.put(self.spark, f"{journal}/closed")
+
+    def _refuse_pending(self) -> None:
+        if files.matching(self.spark, f"{self.root}/_rewrite-*/pending.json"):
+            raise UnfinishedRewrite(f"{self.root} has an unfinished rewrite; any job that writes to it completes that")
+
+    def _folders(self, days: Iterable[Day] | None) -> list[str]:
+        self._refuse_pending()
+        wanted = [self.root] if days is None else [self.folder(day) for day in set(days)]
+        return [folder for folder in wanted if files.exists(self.spark, folder)]
+
+    def _scan(self, locations: list[str], located: bool) -> DataFrame:
+        schema = struct(self.schema, PARTITION)
+        if not locations:
+            return literal_rows(self.spark, struct(schema, PLACE) if located else schema)
+        rows = self.spark.read.load(locations, "parquet", schema, basePath=self.root)
+        place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_in_file")
+        return rows.select("*", *place) if located else rows
+
+    def _stage_versions(self, journal: Journal, uris: Collection[str], kept: DataFrame) -> None:
+        """Journal the next version of each file. A file bounds its own rows, so one task writes them."""
+        staged = journal.folder.path("kept")
+        by_file = kept.select(*self._typed_columns(), F.sha1("file").alias("of")).repartition("of")
+        by_file.sortWithinPartitions("of", *self.order).write.options(maxRecordsPerFile=0).parquet(staged, None, "of")
+
+        def note(uri: str) -> None:
+            folder = f"{staged}/of={sha1(uri.encode()).hexdigest()}"
+            if not files.exists(self.spark, folder):
+                self._write_empty(folder)
+            journal.moves[files.any_data_file(self.spark, folder)] = unquote(uri)
+
+        for_each(self.spark, uris, note)
 
     def _apply(self, journal: str) -> None:
         intent = json.loads(files.read_marker(self.spark, f"{journal}/pending.json"))
-        days = [day and date.fromisoformat(day) for day in intent["days"]]
-        as_journaled = replace(self, schema=StructType.fromJson(intent["schema"]))
-        rows = self.spark.read.schema(struct(as_journaled.schema, **{_FILED: DATE})).parquet(f"{journal}/rows")
-        as_journaled._replace(days, rows, F.col(_FILED))
+        if days := [day and date.fromisoformat(day) for day in intent["days"]]:
+            schema = StructType.fromJson(intent["schema"])
+            replace(self, schema=schema)._take_days(days, Archive(self.spark, f"{journal}/rows", schema))
+        waiting = [move for move in intent["moves"].items() if files.exists(self.spark, move[0])]
+        for_each(self.spark, waiting, lambda move: files.install(self.spark, *move))
         files.move(self.spark, f"{journal}/pending.json", f"{journal}/applied.json")
 
-    def _replace(self, days: Collection[Day], rows: DataFrame, filed_under: Column) -> None:
-        if not days:
-            return
-        old_files = {day: files.any_data_file(self.spark, self.folder(day)) for day in days}
-        self._write(rows.where(among(filed_under, days)), filed_under)
+    def _take_days(self, days: Collection[Day], staged: "Archive") -> None:
+        """Overwrite ``days`` with those that are ``staged``. They are laid out already, so nothing is shuffled."""
+
+        def write_straight(day: Day) -> None:
+            rows = staged.read([day]).select(self.schema.names).sortWithinPartitions(*self.order)
+            rows.write.options(maxRecordsPerFile=self.max_rows_per_file).parquet(self.folder(day), "overwrite")
+
+        if self.renames_folders:
+            old_files = self._a_file_of_each(days)
+            self._commit(self._in_order(staged.read().withColumn(_FILED, partition_date())))
+            self._empty_the_unwritten(old_files)
+        else:
+            for_each(self.spark, days, write_straight)
+
+    def _a_file_of_each(self, days: Iterable[Day]) -> dict[Day, str | None]:
+        return {day: files.any_data_file(self.spark, self.folder(day)) for day in days}
+
+    def _empty_the_unwritten(self, old_files: dict[Day, str | None]) -> None:
+        """A write leaves alone the days for which it has no rows, so they are overwritten with none."""
 
         def received_rows(day: Day) -> bool:
             if old_files[day]:
                 return not files.exists(self.spark, old_files[day])
             return files.any_data_file(self.spark, self.folder(day)) is not None
 
-        def write_empty(day: Day) -> None:
-            literal_rows(self.spark, self.schema).write.parquet(self.folder(day), mode="overwrite")
+        for_each(self.spark, [self.folder(day) for day in old_files if not received_rows(day)], self._write_empty)
 
-        for_each(self.spark, [day for day in days if not received_rows(day)], write_empty)
+    def _write_empty(self, folder: str) -> None:
+        literal_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
 
     def _write(self, rows: DataFrame, filed_under: Column) -> None:
-        padded = {
-            "year": F.lpad(F.year(_FILED).cast(TEXT), 4, "0"),
-            "month": F.lpad(F.month(_FILED).cast(TEXT), 2, "0"),
-            "day": F.lpad(F.day(_FILED).cast(TEXT), 2, "0"),
-        }
-        (
-            rows.select(*self._typed_columns(), filed_under.alias(_FILED))
-            .withColumn(_SHARE, F.floor(F.spark_partition_id() / INPUTS_PER_WRITER))
-            .hint("rebalance", _FILED, _SHARE)
-            .withColumns(padded)
-            .drop(_FILED, _SHARE)
-            .sortWithinPartitions(*PARTITION_COLUMNS, *self.order)
-            .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.max_rows_per_file)
-            .parquet(self.root, mode="overwrite", partitionBy=list(PARTITION_COLUMNS))
-        )
+        self._commit(self._arranged(rows, filed_under))
+
+    def _commit(self, arranged: DataFrame) -> None:
+        """Write whole days. Without ``renames_folders`` they must be new."""
+        writer = self._writer(arranged).options(partitionOverwriteMode="dynamic")
+        writer.parquet(self.root, mode="overwrite" if self.renames_folders else "append")
+
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        return arranged.write.partitionBy(*PARTITION_COLUMNS).options(maxRecordsPerFile=self.max_rows_per_file)
+
+    def _arranged(self, rows: DataFrame, filed_under: Column, share: Column | None = None) -> DataFrame:
+        """``rows`` as their writers need them: gathered by day and ``share`` of a day, and in order."""
+        share = F.floor(F.spark_partition_id() / INPUTS_PER_WRITER) if share is None else share
+        filed = rows.select(*self._typed_columns(), filed_under.alias(_FILED), share.alias(_SHARE))
+        return self._in_order(filed.hint("rebalance", _FILED, _SHARE))
+
+    def _in_order(self, filed: DataFrame) -> DataFrame:
+        padded = [
+            F.lpad(part(_FILED).cast(TEXT), digits, "0").alias(name)
+            for name, part, digits in (("year", F.year, 4), ("month", F.month, 2), ("day", F.day, 2))
+        ]
+        return filed.select(*self.schema.names, *padded).sortWithinPartitions(*PARTITION_COLUMNS, *self.order)
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in self.schema]

@@ -3,13 +3,14 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# The write option on which ``is_complete`` relies. Some clusters turn it off by default.
-MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+def _hadoop(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -19,14 +20,15 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
+    """Whether ``folder`` bears the mark of a write that ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, in order."""
     filesystem, path = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
+    statuses = filesystem.globStatus(path) or ()
+    return sorted(statuses[index].getPath().toString() for index in range(len(statuses)))
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
@@ -49,16 +51,33 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create a small file that appears whole or not at all."""
-    draft = f"{location}.draft"
-    filesystem, path = resolve(spark, draft)
+def install(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target``, as its first or as its next version."""
+    filesystem, path = resolve(spark, target)
+    if not filesystem.exists(path):
+        move(spark, source, target)
+        return
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(resolve(spark, source)[1], path, options)
+
+
+def put(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file."""
+    filesystem, path = resolve(spark, location)
     stream = filesystem.create(path)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, location)
+
+
+def write_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file that appears whole or not at all."""
+    put(spark, f"{location}.draft", text)
+    move(spark, f"{location}.draft", location)
 
 
 def read_marker(spark: SparkSession, location: str) -> str:

@@ -16,6 +16,7 @@ from proxylake.functions.clock import from_micros
 from proxylake.schemas import PARTITION, PARTITION_COLUMNS, struct
 from proxylake.session import literal_rows
 from proxylake.sources.archive import Archive
+from proxylake.workspace import Workspace
 
 # For each Arrow type that a file may store, the Spark type to read it as. Times are read as the
 # integers they are stored as, since Spark has no timestamp type of nanoseconds.
@@ -36,7 +37,7 @@ UNTYPED = "null"
 
 
 def stored_types(archive: Archive) -> DataFrame:
-    """Each file that holds rows, with the Arrow ``types`` of the archive's columns in it.
+    """Each file with the Arrow ``types`` of the archive's columns in it. A file without rows has none.
 
     Executors read the footers, and nothing else, of the files.
     """
@@ -55,8 +56,8 @@ def stored_types(archive: Archive) -> DataFrame:
             for path in batch["path"].to_pylist():
                 filesystem, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:"))
                 with pq.ParquetFile(location, filesystem=filesystem) as file:
-                    if file.metadata.num_rows:
-                        found.append({"path": path, "types": [type_in(file.schema_arrow, name) for name in names]})
+                    types = [type_in(file.schema_arrow, name) for name in names]
+                    found.append({"path": path, "types": types if file.metadata.num_rows else []})
             yield pa.RecordBatch.from_pylist(found, described)
 
     return archive.data_files().select("path").mapInArrow(read_footers, "path string, types array<string>")
@@ -85,15 +86,26 @@ def _read_alike(archive: Archive, paths: list[str], types: Sequence[str]) -> Dat
     return rows.replace(float("nan"), None).select(*columns, *PARTITION_COLUMNS)
 
 
+def _locations_by_layout(archive: Archive) -> dict[tuple[str, ...], list[str]]:
+    """For each layout of types, the folders of the days that have only it, and its files in the other days."""
+    locations = defaultdict(list)
+    with Workspace(archive.spark, "layouts") as scratch:
+        folder = F.regexp_replace("path", "/[^/]*$", "")
+        described = scratch.materialize(stored_types(archive)).withColumn("folder", folder)
+        days = described.groupBy("folder").agg(F.count_distinct("types").alias("layouts"))
+        location = F.when(F.col("layouts") == 1, F.col("folder")).otherwise(F.col("path"))
+        filled = described.where(F.size("types") > 0).join(days, "folder")
+        for types, where in filled.select("types", location).distinct().collect():
+            locations[tuple(types)].append(where)
+    return locations
+
+
 def read_inherited(archive: Archive) -> DataFrame:
     """The rows of such an archive in its declared schema.
 
     Integers that became floats because a day held a null, times in any unit, columns that are
-    missing or untyped and empty files are all handled. Files that are alike share one scan, so
+    missing or untyped and empty files are all handled. Days that are alike share one scan, so
     the plan grows with the number of layouts rather than with the number of days.
     """
-    alike = defaultdict(list)
-    for path, types in stored_types(archive).collect():
-        alike[tuple(types)].append(path)
-    empty = literal_rows(archive.spark, struct(archive.schema, PARTITION))
-    return reduce(DataFrame.union, (_read_alike(archive, paths, types) for types, paths in alike.items()), empty)
+    scans = (_read_alike(archive, where, types) for types, where in _locations_by_layout(archive).items())
+    return reduce(DataFrame.union, scans, literal_rows(archive.spark, struct(archive.schema, PARTITION)))

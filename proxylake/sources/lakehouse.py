@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from proxylake.sources.archive import Archive, summary_archive
 from proxylake.sources.failure_log import FailureLog
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.stores import FolderStore, TableStore
 from proxylake.sources.tables import copy_archive
 from proxylake.workspace import Workspace
@@ -13,10 +13,9 @@ from proxylake.workspace import Workspace
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The raw archive, what is left of its expired days, built and published marts, rejects and failures."""
+    """The raw archive with what is left of its expired days, built and published marts, rejects and failures."""
 
-    archive: Archive
-    expired: Archive
+    archive: RawArchive
     marts: TableStore
     serving: TableStore
     quarantine: TableStore
@@ -26,8 +25,7 @@ class Lakehouse:
     def under(cls, spark: SparkSession, root: str) -> "Lakehouse":
         """The standard layout, with everything in folders under ``root``."""
         return cls(
-            archive=Archive(spark, f"{root}/archive"),
-            expired=summary_archive(spark, f"{root}/expired"),
+            archive=RawArchive(spark, f"{root}/archive", expired_root=f"{root}/expired"),
             marts=FolderStore(spark, f"{root}/marts"),
             serving=FolderStore(spark, f"{root}/serving"),
             quarantine=FolderStore(spark, f"{root}/quarantine"),

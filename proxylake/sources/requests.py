@@ -89,7 +89,9 @@ class JdbcSource:
         return self._query(f"SELECT count(*) AS total_rows FROM {self.table}").first()[0]
 
     def days(self) -> list[date]:
-        found = self._query(f"SELECT DISTINCT CAST(created_at AS DATE) AS created_on FROM {self.table}")
+        # A time with a zone would otherwise get its date in the connection's zone.
+        in_utc = "created_at AT TIME ZONE 'UTC'" if _has_zone(self._relation(self.table)) else "created_at"
+        found = self._query(f"SELECT DISTINCT CAST({in_utc} AS DATE) AS created_on FROM {self.table}")
         return sorted(day for (day,) in found.collect() if day)
 
     def _query(self, sql: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named tables in folders or in a relational database: the homes of built and published marts."""
 
+import re
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from proxylake.operators.joins import join_groups
 from proxylake.schemas import TEXT
-from proxylake.session import for_each, literal_rows
+from proxylake.session import for_each
 from proxylake.sources import files
 
 
@@ -19,14 +20,14 @@ class TableStore(Protocol):
     def exists(self, name: str) -> bool:
         """Whether the table is there to be read."""
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The table, with its declared schema."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table, with its declared ``schema`` or else with the columns and types that it is stored with."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``."""
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, but none of them until the new content of all is written."""
+        """Replace several tables at once, so that wherever the job stops, all are old or all are new."""
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
         """Upsert ``rows`` by ``keys``, null matching null, and delete the other ``withdrawn`` keys.
@@ -42,64 +43,61 @@ def stale_keys(rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None
 
 @dataclass(frozen=True)
 class FolderStore:
-    """One Parquet folder per table.
+    """Parquet tables, each with two folders that its versions take in turn. There must be one writer per table.
 
-    New content is written to a standby folder, which trades places with the table once it is
-    complete. A failed write thus leaves the table as it was. There must be one writer per table.
+    Tables that are replaced together share a pointer in ``_current``: an empty file whose name lists
+    their versions, as in ``a=3,b=3``. It is renamed once all of them are written, so a stop at any step
+    leaves either all the old tables or all the new ones. No folder is ever renamed.
     """
 
     spark: SparkSession
     root: str
 
     def exists(self, name: str) -> bool:
-        return files.is_complete(self.spark, self._readable(name))
+        return _latest(self._pointers(), name) > 0
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._readable(name))
+    def location(self, name: str) -> str:
+        """The folder that holds the table at present."""
+        return self._folder(name, _latest(self._pointers(), name))
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(self.location(name), "parquet", schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.replace_together({name: rows})
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
-        for name in tables:
-            self._finish_swap(name)
-        in_use = [name for name in tables if self.exists(name)]
-
-        def write(name: str) -> None:
-            folder = self._standby(name) if name in in_use else self._table(name)
-            tables[name].write.options(**files.MARK_COMPLETION).parquet(folder, mode="overwrite")
-
-        for_each(self.spark, tables, write)
-        for name in in_use:
-            files.move(self.spark, self._table(name), self._outgoing(name))
-            self._finish_swap(name)
+        pointers = self._pointers()
+        versions = {name: _latest(pointers, name) + 1 for name in sorted(tables)}
+        for_each(self.spark, tables, lambda name: self._write(name, versions[name], tables[name]))
+        pointer = f"{self.root}/_current/" + ",".join(f"{name}={version}" for name, version in versions.items())
+        if earlier := [file for file, listed in pointers.items() if listed.keys() == versions.keys()]:
+            files.move(self.spark, earlier[0], pointer)
+        else:
+            files.put(self.spark, pointer)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
-        self._finish_swap(name)
         if self.exists(name):
             kept = join_groups(self.read(name, rows.schema), stale_keys(rows, keys, withdrawn), keys, "anti")
             rows = kept.unionByName(rows)
         self.replace(name, rows.hint("rebalance"))
 
-    def _table(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _folder(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/{'odd' if version % 2 else 'even'}"
 
-    def _standby(self, name: str) -> str:
-        return f"{self.root}/_standby/{name}"
+    def _write(self, name: str, version: int, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder(name, version), mode="overwrite")
 
-    def _outgoing(self, name: str) -> str:
-        return f"{self.root}/_outgoing/{name}"
+    def _pointers(self) -> dict[str, dict[str, int]]:
+        """Each pointer with the version that it gives to each of its tables."""
+        return {
+            file: {name: int(version) for name, version in re.findall(r"([^,]+)=(\d+)", file.rpartition("/")[2])}
+            for file in files.matching(self.spark, f"{self.root}/_current/*")
+        }
 
-    def _readable(self, name: str) -> str:
-        """Halfway through a swap, the table is still its outgoing content."""
-        table, outgoing = self._table(name), self._outgoing(name)
-        return outgoing if not files.exists(self.spark, table) and files.exists(self.spark, outgoing) else table
 
-    def _finish_swap(self, name: str) -> None:
-        if files.exists(self.spark, self._outgoing(name)):
-            if not files.exists(self.spark, self._table(name)):
-                files.move(self.spark, self._standby(name), self._table(name))
-            files.move(self.spark, self._outgoing(name), self._standby(name))
+def _latest(pointers: Mapping[str, Mapping[str, int]], name: str) -> int:
+    return max((versions.get(name, 0) for versions in pointers.values()), default=0)
 
 
 @dataclass(frozen=True)
@@ -124,36 +122,57 @@ class JdbcStore:
         with closing(self._connect()) as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", **self.properties}
-        return self.spark.read.jdbc(self.url, _quoted(name), properties=properties).to(schema)
+        rows = self.spark.read.jdbc(self.url, _quoted(name), properties=properties)
+        return rows if schema is None else rows.to(schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.replace_together({name: rows})
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """A table keeps its grants and views, unless its columns or types are outdated and it is made anew."""
         statements = []
         for name, rows in tables.items():
-            statements += [f"DELETE FROM {_quoted(name)}", *self._load_aside(name, rows)]
+            table, (incoming, fill) = _quoted(name), self._load_aside(name, rows)
+            create = f"CREATE TABLE {table} AS SELECT {incoming} WITH NO DATA"
+            if not self.exists(name):
+                statements += [create, *fill]
+            elif self._layout(f"* FROM {table}") != self._layout(incoming):
+                statements += [f"DROP TABLE {table}", create, *fill]
+            else:
+                statements += [f"DELETE FROM {table}", *fill]
         self._in_one_transaction(statements)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None) -> None:
+        if not self.exists(name):
+            self.replace(name, rows)
+            return
         table, stale = _quoted(name), _quoted(f"{name}_stale")
         self._write(stale, stale_keys(rows, keys, withdrawn))
         pairs = [(f"{table}.{_quoted(key)}", self._comparable(stale, rows.schema[key])) for key in keys]
         same_key = " AND ".join(f"({old} = {new} OR {old} IS NULL AND {new} IS NULL)" for old, new in pairs)
         delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stale} WHERE {same_key})"
-        self._in_one_transaction([delete, f"DROP TABLE {stale}", *self._load_aside(name, rows)])
+        _, fill = self._load_aside(name, rows)
+        self._in_one_transaction([delete, f"DROP TABLE {stale}", *fill])
 
-    def _load_aside(self, name: str, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to a side table, and return the statements that move them into the table."""
-        table, incoming = _quoted(name), _quoted(f"{name}_incoming")
-        self._write(incoming, rows)
-        if not self.exists(name):
-            self._create(table, rows.schema)
+    def _load_aside(self, name: str, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write ``rows`` to a side table. Return what selects them, and the statements that move them to the table."""
+        table, side = _quoted(name), _quoted(f"{name}_incoming")
+        self._write(side, rows)
         columns = ", ".join(map(_quoted, rows.columns))
-        values = ", ".join(self._comparable(incoming, column) for column in rows.schema)
-        return [f"INSERT INTO {table} ({columns}) SELECT DISTINCT {values} FROM {incoming}", f"DROP TABLE {incoming}"]
+        values = ", ".join(f"{self._comparable(side, column)} AS {_quoted(column.name)}" for column in rows.schema)
+        incoming = f"{values} FROM {side}"
+        return incoming, [f"INSERT INTO {table} ({columns}) SELECT DISTINCT {incoming}", f"DROP TABLE {side}"]
+
+    def _layout(self, selection: str) -> list[tuple[str, str, int]]:
+        """The name, type and precision of each column of ``SELECT selection``."""
+        with closing(self._connect()) as connection:
+            described = connection.prepareStatement(f"SELECT {selection}").getMetaData()
+            return [
+                (described.getColumnLabel(at), described.getColumnTypeName(at), described.getPrecision(at))
+                for at in range(1, described.getColumnCount() + 1)
+            ]
 
     def _in_one_transaction(self, statements: Sequence[str]) -> None:
         with closing(self._connect()) as connection:
@@ -170,13 +189,8 @@ class JdbcStore:
         value = f"{table}.{_quoted(column.name)}"
         return f"CAST({value} AS {self.text_type})" if self.text_type and column.dataType == TEXT else value
 
-    def _create(self, table: str, schema: StructType) -> None:
-        texts = ", ".join(f"{column.name} {self.text_type}" for column in schema if column.dataType == TEXT)
-        options = {"createTableColumnTypes": texts} if self.text_type and texts else {}
-        self._write(table, literal_rows(self.spark, schema), **options)
-
-    def _write(self, table: str, rows: DataFrame, **options: str) -> None:
-        properties = {"numPartitions": str(self.max_connections), **self.properties, **options}
+    def _write(self, table: str, rows: DataFrame) -> None:
+        properties = {"numPartitions": str(self.max_connections), **self.properties}
         rows.write.jdbc(self.url, table, "overwrite", properties)
 
     def _connect(self) -> JavaObject:

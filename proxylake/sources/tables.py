@@ -23,11 +23,10 @@ def open_source(spark: SparkSession, data_dir: str) -> TableSource:
     return TableSource(read_table(spark, data_dir, "requests"))
 
 
-def copy_archive(spark: SparkSession, data_dir: str, root: str) -> Archive:
-    """Lay the folder's ``raw_requests`` table out at ``root``, as an archive that jobs may change."""
-    archive = Archive(spark, root)
-    archive.load(read_table(spark, data_dir, "raw_requests"), partition_date())
-    return archive
+def copy_archive(spark: SparkSession, data_dir: str, root: str, name: str = "raw_requests") -> Archive:
+    """Lay one of the folder's tables out at ``root``, as an archive that jobs may change. Its rows are not sorted."""
+    Archive(spark, root, order=()).load(read_table(spark, data_dir, name), partition_date())
+    return Archive(spark, root)
 
 
 def open_archive(spark: SparkSession, data_dir: str) -> Archive:

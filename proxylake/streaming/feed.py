@@ -3,25 +3,27 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of, hour_of
 from proxylake.functions.http import is_error
-from proxylake.intervals import ONE_HOUR
+from proxylake.intervals import ONE_HOUR, DaySpans
+from proxylake.operators.idsets import packed
 from proxylake.plans.marts import ERROR_RATE
 from proxylake.schemas import BIGINT, TABLES, TIME, struct
-from proxylake.session import cached
 from proxylake.sources.stores import FolderStore, TableStore
 from proxylake.streaming.replay import replay
 from proxylake.streaming.retractions import label_changes
-from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, CarriedTable, StreamJob, first_sightings
+from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, CarriedTable, StreamJob
 from proxylake.workspace import Workspace
 
 MESSAGE = TABLES["request_feed"]
 DAILY_TOTALS = struct(day=TIME, requests=BIGINT, errors=BIGINT)
 CLOSED_HOURS_TABLE = "closed_hours"
 CLOSED_HOUR = struct(hour=TIME, on_time_requests=BIGINT, late_messages=BIGINT, missed_requests=BIGINT)
+# Of 64 neighbouring ids, the sets of those that an hour has seen at all, and on time.
+HOUR_IDS = struct(hour=TIME, word=BIGINT, seen=BIGINT, on_time=BIGINT)
 
 # The day number of a request without a time. It lies beyond every real date.
 UNDATED = 2**32
@@ -60,39 +62,47 @@ class ClosedHours(StreamJob):
     """Counts the requests that each hour had when it closed, and sets later messages aside.
 
     An hour closes ``grace`` after its end by the feed's own ``received_at``, never by when a message
-    is read, so a replay gives the same figures. ``folder`` holds the running totals.
+    is read, so a replay gives the same figures. ``folder`` holds the running totals, and each hour's
+    ids as bit sets. Late messages are known again by their number in the side table. A batch reads
+    only what is remembered of its own days.
     """
 
     store: TableStore
     late_messages: BatchLog
     folder: str
     grace: timedelta = timedelta(hours=2)
-    settings = STATE_ON_DISK
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """What is news about an hour: an id in it, that id being ``on_time``, or a late ``message``.
-
-        Such facts are never taken back, so they can simply be added up. The missed requests are
-        those seen less those on time.
-        """
-        late = F.col("received_at") >= F.col("hour") + F.lit(ONE_HOUR + self.grace)
-        the_id, the_message = F.lit(None).cast(MESSAGE), F.struct(*MESSAGE.names)
-        stated = (
-            stream.dropna(subset="created_at")
-            .withColumn("hour", hour_of("created_at"))
-            .withColumn("message", F.explode(F.when(late, F.array(the_id, the_message)).otherwise(F.array(the_id))))
-        )
-        return first_sightings(stated, ["hour", "id", "message"], on_time=~late)
+        return stream.dropna(subset="created_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("message").isNotNull()
-        seen, on_time, late = (fact.cast(BIGINT) for fact in (F.col("is_new") & ~is_late, F.col("on_time"), is_late))
-        with cached(batch):
-            self.late_messages.append(batch.where(is_late).select("message.*"), batch_id)
-            changes = batch.select("hour", on_time, late, seen - on_time).toDF(*CLOSED_HOUR.names)
-            totals = CarriedTable(batch.sparkSession, self.folder, CLOSED_HOUR).add(changes, batch_id)
+        is_late = F.col("received_at") >= F.col("hour") + F.lit(ONE_HOUR + self.grace)
+        messages, days = batch.withColumn("hour", hour_of("created_at")), DaySpans.of(batch, date_of("created_at"))
+        known = self.late_messages.read(before=batch_id).where(days.contain("created_at"))
+        unknown = messages.where(is_late).distinct().join(known, "feed_seq", "anti")
+        late = self.late_messages.append(unknown, batch_id).select(hour_of("created_at"), F.lit(0), F.lit(1), F.lit(0))
+
+        # Nothing that is known of an id is ever taken back, so the missed ones are those seen less those on time.
+        seen, on_time = (F.bit_count(name).cast(BIGINT) for name in ("seen", "on_time"))
+        news = self._note_new_ids(messages.withColumn("is_late", is_late), days, batch_id)
+        changes = news.select("hour", on_time, F.lit(0), seen - on_time).union(late).toDF(*CLOSED_HOUR.names)
+        totals = CarriedTable(batch.sparkSession, self.folder, CLOSED_HOUR).add(changes, batch_id)
         self.store.replace(CLOSED_HOURS_TABLE, totals)
 
+    def _note_new_ids(self, messages: DataFrame, days: DaySpans, batch_id: int) -> DataFrame:
+        """Store and return the ids that this batch is the first to see in an hour, or to see on time."""
+        log = BatchLog(messages.sparkSession, f"{self.folder}/ids", HOUR_IDS)
+        on_time = F.when(~F.col("is_late"), F.col("ids"))
+        now = packed(messages, "hour", "is_late").select("hour", "word", "ids", on_time, F.lit(True))
+        earlier = log.read(before=batch_id).where(days.contain("hour")).withColumn("is_now", F.lit(False))
+
+        def added(name: str) -> Column:
+            every, old = F.bit_or(name), F.bit_or(F.when(~F.col("is_now"), F.col(name)))
+            return F.coalesce(every.bitwiseXOR(old), every, F.lit(0)).alias(name)
+
+        news = earlier.union(now).groupBy("hour", "word").agg(added("seen"), added("on_time"))
+        return log.append(news.where("seen != 0 OR on_time != 0"), batch_id)
+
 
 def stream_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily error mart current from a data folder's feed, and return it."""

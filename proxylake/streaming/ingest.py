@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.jobs.upsert import file_changes, touched_days
+from proxylake.jobs.upsert import is_for_expired_day, set_aside, under_own_day
 from proxylake.operators.versions import newest
-from proxylake.schemas import PARTITION_COLUMNS
-from proxylake.sources.archive import Archive
+from proxylake.schemas import PARTITION_COLUMNS, REQUEST_COLUMNS
+from proxylake.sources.archive import files_holding
+from proxylake.sources.lakehouse import scratch_lakehouse
+from proxylake.sources.raw import RawArchive
+from proxylake.sources.stores import TableStore
 from proxylake.streaming.replay import replay
 from proxylake.streaming.runtime import StreamJob
 from proxylake.workspace import Workspace
@@ -16,31 +19,35 @@ from proxylake.workspace import Workspace
 
 @dataclass(frozen=True)
 class ArchiveIngest(StreamJob):
-    """Keeps the newest version of every request in the archive.
+    """Keeps the newest version of every request in the archive. Messages for expired days go to ``quarantine``.
 
     The archive is the only state: each row keeps the number of its message. A message counts if it
-    is newer than that, so redeliveries, overtaken messages and replayed batches rewrite nothing.
+    is newer than that, so redeliveries, overtaken messages and replayed batches rewrite nothing. A new
+    request only adds to a new file, and a correction also rewrites the file of the version before it.
     """
 
-    archive: Archive
+    archive: RawArchive
+    quarantine: TableStore
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         archive = self.archive.with_origins()
         archive.finish_pending()
         with Workspace(archive.spark, "ingest") as scratch:
-            offered = scratch.materialize(newest(batch.drop("received_at"), "id", "feed_seq"))
-            held = archive.read_id_range(offered).select("id", F.col("feed_seq").alias("held_seq"), *PARTITION_COLUMNS)
+            winners, too_old = scratch.materialize(newest(batch, "id", "feed_seq")), is_for_expired_day(archive)
+            if not winners.where(too_old).isEmpty():
+                set_aside(winners.where(too_old), self.quarantine)
+            offered = winners.where(~too_old)
+            held = archive.locate_id_range(offered).select("id", F.col("feed_seq").alias("held_seq"), "file")
             up_to_date = F.coalesce(F.col("held_seq") >= F.col("feed_seq"), F.lit(False))
-            known = scratch.materialize(
-                held.join(offered, "id").select("id", *PARTITION_COLUMNS, up_to_date.alias("up_to_date"))
-            )
+            known = scratch.materialize(held.join(offered, "id").select("id", "file", up_to_date.alias("up_to_date")))
             changes, outdated = offered.join(known.where("up_to_date"), "id", "anti"), known.where("NOT up_to_date")
-            days = touched_days(changes, outdated)
-            file_changes(archive, days, archive.read(days).join(outdated, "id", "anti"), changes)
+            losing = files_holding(outdated)
+            kept = archive.read_files(losing).join(outdated, "id", "anti")
+            archive.patch(losing, kept, under_own_day(changes, archive))
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a data folder's feed into an empty archive, and return the archive."""
-    archive = Archive(spark, Workspace(spark, "archive").path())
-    replay(spark, data_dir, "request_feed", ArchiveIngest(archive))
-    return archive.with_origins().read().drop("line_no")
+    lake = scratch_lakehouse(spark)
+    replay(spark, data_dir, "request_feed", ArchiveIngest(lake.archive, lake.quarantine))
+    return lake.archive.with_origins().read().select(*REQUEST_COLUMNS, "feed_seq", *PARTITION_COLUMNS)

@@ -1,39 +1,101 @@
 """Marts that follow a stream of new requests."""
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import midnight_of
+from proxylake.operators.joins import join_groups
 from proxylake.operators.sketches import BUCKETS, bucket_of, estimated_latency_percentiles
 from proxylake.plans.marts import LATENCY_PERCENTILES, TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM, Mart
 from proxylake.plans.staging import stage
-from proxylake.session import cached
+from proxylake.plans.summary import measured
+from proxylake.schemas import MEASURES, REQUEST
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import TableStore
 from proxylake.streaming.replay import replay
-from proxylake.streaming.runtime import StreamJob
+from proxylake.streaming.runtime import CarriedTable, StreamJob
+from proxylake.workspace import Workspace
 
 LIVE_LATENCY_TABLE = "live_latency_percentiles"
 
+# The URI of an archive's data file: its day's folder, which starts with the root of the archive, and its name.
+ARCHIVED_FILE = r"\A((.*)/year=[^/]+/month=[^/]+/day=[^/]+)/[^/]+\z"
+FILE_VERSION = ["file", "version"]
+
+
+def _file_version() -> list[Column]:
+    version = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time")
+    return [F.col("_metadata.file_path").alias("file"), version.alias("version")]
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in MEASURES]
+
 
 @dataclass(frozen=True)
 class LiveMart(StreamJob):
-    """Runs the batch definition of a mart of sums on a stream, and upserts the rows that changed.
+    """Keeps a mart of sums current as files of requests land, and upserts the rows that changed.
 
-    The rows carry totals rather than increments, so writing a batch twice counts it once.
+    Re-runs, merges and compaction replace the files of an archive, so ``folder`` holds the share of each
+    file that lies in a day's folder. When such a file goes or changes, its share is taken back. A day that
+    is deleted whole has expired, and stays counted. Other files only ever add, and have one share together.
     """
 
     mart: Mart
     store: TableStore
+    folder: str
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.mart.build(stage(stream))
+        return stream.select("created_at", "status_code", "duration_ms", "response_size", "upstream", *_file_version())
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.store.merge(self.mart.name, batch, [self.mart.key])
+        spark, key = batch.sparkSession, self.mart.key
+        with Workspace(spark, "live-mart") as scratch:
+            changed = scratch.materialize(self._shares(batch))
+            carried = CarriedTable(spark, self.folder, changed.schema)
+            shares = carried.before(batch_id).union(changed)
+            if (listed := _list_archives(shares)) is not None:
+                listed = scratch.materialize(listed)
+                outdated = scratch.materialize(_outdated(shares, listed))
+                renewed = scratch.materialize(self._read_again(listed.join(outdated, "file", "semi"), changed))
+                shares = shares.join(outdated, "file", "anti").unionByName(renewed)
+                changed = reduce(DataFrame.unionByName, [changed, outdated, renewed])
+            current = carried.commit(shares.groupBy(*FILE_VERSION, key).agg(*_sums()), batch_id)
+            stale = changed.select(key).distinct()
+            rows = self.mart.aggregate(join_groups(current, stale, [key], "semi"))
+            self.store.merge(self.mart.name, rows, [key], withdrawn=stale)
+
+    def _shares(self, requests: DataFrame) -> DataFrame:
+        keyed = measured(stage(requests)).withColumn(self.mart.key, self.mart.key_of())
+        shares = keyed.groupBy(*FILE_VERSION, self.mart.key).agg(*_sums())
+        is_archived = F.col("file").rlike(ARCHIVED_FILE)
+        return shares.withColumns({name: F.when(is_archived, F.col(name)) for name in FILE_VERSION})
+
+    def _read_again(self, patched: DataFrame, like: DataFrame) -> DataFrame:
+        """The shares of files that changed under their old name, which a stream does not deliver twice."""
+        if not (paths := [unquote(row.file) for row in patched.collect()]):
+            return like.limit(0)
+        return self._shares(self.transform(patched.sparkSession.read.schema(REQUEST).parquet(*paths)))
+
+
+def _list_archives(shares: DataFrame) -> DataFrame | None:
+    """The present version of every file of the archives that ``shares`` come from, if they come from any."""
+    roots = shares.dropna(subset="file").select(F.regexp_extract("file", ARCHIVED_FILE, 2)).distinct().collect()
+    if not roots:
+        return None
+    reader = shares.sparkSession.read.option("recursiveFileLookup", True)
+    return reader.load([unquote(root) for (root,) in roots], "binaryFile").select(*_file_version())
+
+
+def _outdated(shares: DataFrame, listed: DataFrame) -> DataFrame:
+    """The shares of file versions that have gone from a day that still has files."""
+    day_folder = F.regexp_extract("file", ARCHIVED_FILE, 1).alias("day_folder")
+    in_living_days = shares.select("*", day_folder).join(listed.select(day_folder).distinct(), "day_folder")
+    return in_living_days.join(listed, FILE_VERSION, "anti").select(shares.columns)
 
 
 @dataclass(frozen=True)
@@ -55,14 +117,14 @@ class LiveLatency(StreamJob):
 def stream_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly traffic mart current as a data folder's archive lands, and return it."""
     store = scratch_lakehouse(spark).marts
-    replay(spark, data_dir, "raw_requests", LiveMart(TRAFFIC_BY_HOUR, store))
+    replay(spark, data_dir, "raw_requests", LiveMart(TRAFFIC_BY_HOUR, store, Workspace(spark, "shares").path()))
     return TRAFFIC_BY_HOUR.read(store)
 
 
 def stream_upstream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the published upstream mart current as a data folder's requests arrive, and return it."""
     serving = scratch_lakehouse(spark).serving
-    replay(spark, data_dir, "requests", LiveMart(TRAFFIC_BY_UPSTREAM, serving))
+    replay(spark, data_dir, "requests", LiveMart(TRAFFIC_BY_UPSTREAM, serving, Workspace(spark, "shares").path()))
     return TRAFFIC_BY_UPSTREAM.read(serving)
 
 

@@ -8,14 +8,13 @@ from pyspark.sql.types import ArrayType
 
 from proxylake.functions.clock import hour_of
 from proxylake.functions.http import is_server_error
-from proxylake.quality.checks import ACCEPTED_VALUES, NON_NEGATIVE, NOT_NULL, breaks_any, broken_names
-from proxylake.quality.suite import ROW_CHECKS
+from proxylake.quality.checks import ACCEPTED_VALUES, NON_NEGATIVE, NOT_NULL, ROW_CHECKS, breaks_any, broken_names
 from proxylake.schemas import BIGINT, DOUBLE, REQUEST, TEXT, TIME, struct
 from proxylake.session import cached
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.stores import FolderStore, TableStore
 from proxylake.streaming.replay import replay
-from proxylake.streaming.runtime import BatchLog, CarriedTable, StreamJob
+from proxylake.streaming.runtime import STATE_ON_DISK, BatchLog, CarriedTable, StreamJob
 from proxylake.workspace import Workspace
 
 ERROR_ALERTS_TABLE = "error_alerts"
@@ -44,6 +43,7 @@ class ErrorAlerts(StreamJob):
     slide: str = "5 minutes"
     min_failures: int = 3
     min_percent: int = 20
+    settings = STATE_ON_DISK
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (

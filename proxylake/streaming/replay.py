@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from proxylake.schemas import TABLES
 from proxylake.session import defaulting
 from proxylake.sources import files
-from proxylake.sources.tables import read_table, table_location
+from proxylake.sources.tables import read_table
 from proxylake.streaming.runtime import StreamJob
 from proxylake.workspace import Workspace
 
@@ -44,20 +43,14 @@ def _deliveries(rows: DataFrame, count: int, scratch: Workspace) -> Iterator[Dat
         yield follow(spark, scratch.path("landed"), rows.schema)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, job: StreamJob, batches: int = 3) -> None:
-    """Run ``job`` on a whole table of a data folder, in about ``batches`` micro-batches or more if it is large.
+def replay(spark: SparkSession, data_dir: str, name: str, job: StreamJob, deliveries: int = 3) -> None:
+    """Run ``job`` on a whole table of a data folder, dealt out into ``deliveries`` whatever its size or layout.
 
-    A table of many files is followed where it lies. One of too few is split into deliveries, and
-    the job then stops after each and resumes from its checkpoint for the next, as on a schedule.
+    The job stops after each delivery and resumes from its checkpoint for the next, as on a schedule.
+    To read files where they land, without a copy, start the job on ``follow`` instead.
     """
-    location = table_location(data_dir, name)
-    file_count, size = spark.read.load(location, "binaryFile").agg(F.count("*"), F.sum("length")).first()
     # Spark does not resize the shuffles of a stream, so its default number of partitions would stay.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with defaulting(spark, one_per_core), Workspace(spark, "replay") as scratch:
-        if file_count >= batches:
-            streams = [follow(spark, location, TABLES[name], min(size // batches, MAX_BATCH_BYTES))]
-        else:
-            streams = _deliveries(read_table(spark, data_dir, name), batches, scratch)
-        for stream in streams:
+        for stream in _deliveries(read_table(spark, data_dir, name), deliveries, scratch):
             job.start(stream, scratch.path("checkpoint")).awaitTermination()

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from proxylake.schemas import BIGINT, struct
 from proxylake.session import defaulting, literal_rows
 from proxylake.sources import files
 
-# State with an entry per request belongs on disk. Only its changes are checkpointed.
+# State that grows with the history belongs on disk. Only its changes are checkpointed.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,18 +53,14 @@ class StreamJob(ABC):
             return writer.start()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
-    """In update mode, each value of ``keys`` in the micro-batch in which it ``is_new``.
-
-    It is also given, with a flag of that name, in the batch in which it first meets one of ``conditions``.
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In update mode, each value of ``keys`` in the micro-batch in which it is new.
 
     ``dropDuplicates`` would send every copy of a key to one task. An aggregate combines them before
     the shuffle. The current timestamp is that of the micro-batch, and stays the same on a replay.
     """
-    now, conditions = F.col("_batch_time"), {"is_new": F.lit(True), **conditions}
-    firsts = [F.min(F.when(holds, now)).eqNullSafe(F.max(now)).alias(name) for name, holds in conditions.items()]
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(*firsts).where(" OR ".join(conditions))
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new).where("is_new")
 
 
 @dataclass(frozen=True)
@@ -80,10 +77,12 @@ class BatchLog:
         rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches ``before`` a given one."""
         if not files.exists(self.spark, self.root):
             return literal_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.root).select(self.schema.names)
+        rows = self.spark.read.schema(struct(self.schema, batch=BIGINT)).parquet(self.root)
+        return (rows if before is None else rows.where(F.col("batch") < before)).select(self.schema.names)
 
 
 @dataclass(frozen=True)

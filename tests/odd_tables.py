@@ -155,6 +155,8 @@ def _alert_log(random: Random) -> list[dict]:
         *(alert(try_number=value) for value in ("2", "two", 1.5, 2**31, None, [1], True)),
         *(alert(alerted_at=value) for value in ("2026-08-04T01:00:00", "2026-08-04 01:00:00-05:30", "soon", None)),
         *(alert(data_interval_start=value) for value in ("None", "2026-08-04", "2026-08-30T00:00:00.5+00:00", None)),
+        *(alert(alerted_at=form) for form in ("2026-08-10T01:02+00:00", "20260810T010203Z", "2026-08-10T01:02:03,5Z")),
+        *(alert(extra=float("nan")), alert(exception="took: NaN, or Infinity")),
         *(alert(dag_id=None), alert(task_id=None), alert(extra={"nested": [1]}), f"  {alert()} "),
     ]
     whole = sound[0]
@@ -193,4 +195,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "request_history": _history(),
         "alert_log": _alert_log(random),
         "check_rules": _rules(),
+        "clean_archive": [
+            filed(request(30_000, datetime(2026, 7, 14))),
+            filed(request(30_001, august(18), upstream=""), date(2026, 7, 14)),
+            filed(request(30_001, august(18))),
+            filed(request(30_002, datetime(2026, 9, 7))),
+        ],
     }

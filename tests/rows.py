@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from proxylake.functions.clock import partition_date
+from proxylake.plans.marts import stacked
 from proxylake.schemas import TABLES
 from proxylake.session import literal_rows
 from proxylake.sources.archive import Archive
 from proxylake.sources.requests import TableSource
+from proxylake.sources.stores import TableStore
 
 SOUND_FIELDS = {
     "method": "GET",
@@ -78,6 +80,15 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def file_versions(folder: str) -> dict[Path, int]:
+    """Each data file with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in data_files(folder)}
+
+
+def requests_per_mart(store: TableStore) -> list[int]:
+    return [total for _, total in stacked(store).groupBy("mart").sum("total_requests").collect()]
+
+
 def spoil(archive: Archive, *days: date) -> None:
     """Make any read of ``days`` fail, while their files keep their names, sizes and times."""
     for file in (file for spoiled in days for file in data_files(archive.folder(spoiled))):

@@ -1,5 +1,6 @@
 """The day-partitioned archive as it lies in storage."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -8,11 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from proxylake.functions.clock import date_of
 from proxylake.intervals import Interval
+from proxylake.jobs.daily import run_day
 from proxylake.jobs.extract import extract
 from proxylake.jobs.inventory import inventory
 from proxylake.plans.staging import STAGING_VIEW, read_range, staging_view
@@ -20,15 +23,33 @@ from proxylake.schemas import REQUEST, TABLES
 from proxylake.sources.archive import INPUTS_PER_WRITER, Archive
 from proxylake.sources.changes import changed_days
 from proxylake.sources.inherited import read_inherited
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.tables import open_archive
 from tests.comparing import assert_same_rows
 from tests.rows import august, data_files, day, filed, fill, ids_by_day, request, source_of, table
 
+STORED = (request(1, august(3)), request(2, august(4)), request(3, august(4)))
 
-@pytest.fixture
-def archive(lake) -> Archive:
-    fill(lake.archive, request(1, august(3)), request(2, august(4)), request(3, august(4)))
-    return lake.archive
+
+@pytest.fixture(params=["folders", "objects"])
+def archive(request, lake) -> RawArchive:
+    archive = replace(lake.archive, renames_folders=request.param == "folders")
+    fill(archive, *STORED)
+    return archive
+
+
+def test_the_daily_job_runs_on_a_bucket_without_a_partitioned_overwrite(spark, lake, tmp_path, monkeypatch):
+    def noting_overwrites(writer, path, mode=None, partitionBy=None, write=DataFrameWriter.parquet):
+        if mode == "overwrite" and path.startswith(bucket.root):
+            overwritten.append(path)
+        write(writer, path, mode, partitionBy)
+
+    bucket, overwritten = RawArchive.in_bucket(spark, f"file://{tmp_path}/bucket/"), []
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_overwrites)
+    fill(bucket, *STORED)
+    report = run_day(source_of(spark, request(8, august(4))), replace(lake, archive=bucket), Interval.of_days(day(4)))
+    assert report.passed and ids_by_day(bucket) == {3: [1], 4: [8]}
+    assert overwritten == [f"file://{tmp_path}/bucket/raw/requests/year=2026/month=08/day=04"]
 
 
 def test_an_extract_replaces_its_day_and_touches_no_other(spark, archive):

@@ -55,7 +55,15 @@ def test_the_stages_can_be_run_one_by_one(run, lake, capsys):
     run("publish {lake}")
     run("dashboard {lake}")
     assert served_days(lake) == [5]
-    assert "overall_error_rate" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "overall_error_rate" in printed
+    assert all(f"{target}: written, 0 rows before, 1 after\n" in printed for target in ("archive", ERROR_RATE.name))
+
+
+def test_an_extract_that_empties_a_day_says_so(spark, run, tmp_path, capsys):
+    fill(Archive(spark, f"{tmp_path}/bucket/raw/requests"), request(8, august(9)))
+    assert run("extract {source} {lake} --bucket file://{data}/bucket --start 2026-08-09") == 0
+    assert capsys.readouterr().out == "archive: written, 1 rows before, 0 after (EMPTIED)\n"
 
 
 def test_every_way_into_the_archive(spark, run, lake, tmp_path, capsys):
@@ -124,6 +132,12 @@ def test_every_stream_fits_its_input(lake, tmp_path, name):
     assert stream_job(name, lake, f"{tmp_path}/state").transform(stream_input(name, lake, str(tmp_path))).isStreaming
 
 
+def test_a_stream_that_only_adds_refuses_to_follow_an_archive(lake):
+    fill(lake.archive, request(1, august(3)))
+    with pytest.raises(ValueError, match="count twice"):
+        stream_input("latency", lake, lake.archive.root)
+
+
 def test_every_report_needs_nothing_but_archived_rows():
     for report in REPORTS.values():
         signature(report).bind("archived rows")

@@ -15,9 +15,9 @@ from proxylake.jobs.retention import expire
 from proxylake.plans.marts import ERROR_RATE, MARTS, stacked
 from proxylake.quality.alerts import parse_alerts
 from proxylake.sources.failure_log import Run
-from proxylake.sources.stores import FolderStore, TableStore
+from proxylake.sources.stores import FolderStore
 from tests.comparing import assert_same_rows
-from tests.rows import august, data_files, day, filed, fill, request, source_of, spoil
+from tests.rows import august, data_files, day, filed, fill, request, requests_per_mart, source_of, spoil
 
 
 class StoreThatStops(FolderStore):
@@ -32,16 +32,15 @@ def refresh(request, tmp_path) -> Refresh:
     return FullRefresh() if request.param == "full" else IncrementalRefresh(f"{tmp_path}/state")
 
 
-def requests_per_mart(store: TableStore) -> list[int]:
-    return [total for _, total in stacked(store).groupBy("mart").sum("total_requests").collect()]
-
-
 def test_the_last_good_publication_stays_until_the_bad_day_is_mended(spark, lake, refresh):
     good, bad, mended = request(1, august(3)), request(2, august(4), method="TRACE"), request(2, august(4))
     assert run_day(source_of(spark, good, bad), lake, Interval.of_days(day(3)), refresh=refresh).passed
     published = data_files(lake.serving.root)
 
-    verdict = run_day(source_of(spark, good, bad), lake, Interval.of_days(day(4)), Run("daily", "second"), refresh)
+    report = run_day(source_of(spark, good, bad), lake, Interval.of_days(day(4)), Run("daily", "second"), refresh)
+    assert report.extracted == ("archive", True, 0, 1)
+    assert report.exported == [(mart.name, False, 1, 1) for mart in MARTS]
+    verdict = report.verdict
     assert str(verdict) == "1 of 17 assertions failed; accepted_values(stg_requests.http_method): 1"
     assert requests_per_mart(lake.marts) == [2] * 4
     assert data_files(lake.serving.root) == published

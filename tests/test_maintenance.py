@@ -1,5 +1,8 @@
 """Jobs that change the archive: what they leave alone, and that they can be stopped and repeated."""
 
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +13,37 @@ from proxylake.jobs.masking import mask_clients
 from proxylake.jobs.reruns import apply_runs
 from proxylake.jobs.retention import expire
 from proxylake.jobs.upkeep import compact
-from proxylake.jobs.upsert import UNDATED_TABLE, merge_feed
+from proxylake.jobs.upsert import UNFILED_TABLE, merge_feed
 from proxylake.schemas import TABLES
-from proxylake.sources.archive import Archive
+from proxylake.sources import files
+from proxylake.sources.archive import UnfinishedRewrite
+from proxylake.sources.raw import RawArchive
 from proxylake.streaming.ingest import ArchiveIngest
 from tests.comparing import assert_same_rows
-from tests.rows import august, data_files, day, filed, fill, ids_by_day, message, request, source_of, table
-
-
-class ArchiveThatStops(Archive):
+from tests.rows import (
+    august,
+    data_files,
+    day,
+    file_versions,
+    filed,
+    fill,
+    ids_by_day,
+    message,
+    request,
+    source_of,
+    table,
+)
+
+
+class ArchiveThatStops(RawArchive):
     """Stops after the third of the month is swapped in, and before any other day is."""
 
-    def _write(self, rows: DataFrame, filed_under: Column) -> None:
-        super()._write(rows.where(filed_under == day(3)), filed_under)
+    def _commit(self, arranged: DataFrame) -> None:
+        super()._commit(arranged.where("day = '03'"))
         raise InterruptedError
 
 
-class ArchiveThatTrims(Archive):
+class ArchiveThatTrims(RawArchive):
     def _write(self, rows: DataFrame, filed_under: Column) -> None:
         super()._write(rows.withColumn("method", F.trim("method")), filed_under)
 
@@ -89,23 +106,71 @@ def test_a_merge_moves_ids_between_days_and_sets_undated_winners_aside(spark, la
     for _ in range(2):
         merge_feed(lake, table(spark, "request_feed", feed * 2))
         assert ids_by_day(lake.archive) == {4: [None], 5: [1], 9: [2]}
-        assert lake.quarantine.read(UNDATED_TABLE, TABLES["request_feed"]).select("feed_seq").collect() == [(7,)]
+        assert lake.quarantine.read(UNFILED_TABLE, TABLES["request_feed"]).select("feed_seq").collect() == [(7,)]
     assert data_files(lake.archive.folder(day(9))) == untouched
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_late_row_rewrites_no_file_and_a_correction_only_its_own(spark, lake, streamed):
+    def files_rewritten_by(*messages: dict) -> int:
+        before, feed = file_versions(lake.archive.root), table(spark, "request_feed", messages)
+        if streamed:
+            ArchiveIngest(lake.archive, lake.quarantine).write(feed, 0)
+        else:
+            merge_feed(lake, feed)
+        return len(before.items() - file_versions(lake.archive.root).items())
+
+    fill(replace(lake.archive, max_rows_per_file=2), *(request(number, august(3)) for number in range(1, 7)))
+    assert files_rewritten_by(message(1, request(7, august(3)))) == 0
+    assert files_rewritten_by(message(2, request(1, august(4)))) == 1
+    assert ids_by_day(lake.archive) == {3: [2, 3, 4, 5, 6, 7], 4: [1]}
+
+
+def test_a_merge_that_stops_between_two_files_is_completed_by_the_next_writer(spark, lake, monkeypatch):
+    fill(lake.archive, request(1, august(3)), request(2, august(3)))
+    allowed = [files.install]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "install", lambda *arguments: allowed.pop()(*arguments))
+        merge_feed(lake, table(spark, "request_feed", [message(1, request(1, august(4)))]))
+    with pytest.raises(UnfinishedRewrite):
+        lake.archive.read()
+    fill(lake.archive, request(3, august(5)))
+    assert ids_by_day(lake.archive) == {3: [2], 4: [1], 5: [3]}
+
+
+def test_compaction_rewrites_only_untidy_days_and_nothing_the_second_time(lake):
+    archive = lake.archive
+    fill(archive, request(1, august(2)), request(1, august(2, "13:00")), *[request(None, august(3))] * 2)
+    fill(replace(archive, max_rows_per_file=1), request(3, august(4)), request(4, august(4)))
+    fill(replace(archive, order=("id",)), request(5, august(5, "20:00")), request(6, august(5, "10:00")))
+    before = file_versions(archive.root)
+    report = compact(archive).select("day", "dropped_copies", "files_after")
+    assert_same_rows(report, [(day(2), 0, 1), (day(3), 1, 1), (day(4), 0, 1), (day(5), 0, 1)])
+    assert [row.id for row in archive.read([day(5)]).collect()] == [6, 5]
+
+    after = file_versions(archive.root)
+    assert before.keys() & after.keys() == data_files(archive.folder(day(2)))
+    compact(archive)
+    assert file_versions(archive.root) == after
+
+
 def test_compaction_that_stops_between_two_days_loses_no_row(spark, lake):
     misfiled = filed(request(2, august(4)), day(3))
     fill(lake.archive, request(1, august(3)), request(1, august(3)), misfiled, request(3, august(4)))
     with pytest.raises(InterruptedError):
         compact(ArchiveThatStops(spark, lake.archive.root))
-    assert ids_by_day(lake.archive) == {3: [1], 4: [3]}
-    with pytest.raises(RuntimeError, match="unfinished rewrite"):
-        lake.archive.rewrite_days([day(4)], lake.archive.read([day(4)]), F.lit(day(4)))
+    assert_same_rows(spark.read.parquet(lake.archive.root).select("day", "id"), [(3, 1), (4, 3)])
+    with pytest.raises(UnfinishedRewrite):
+        lake.archive.read([day(4)])
 
     report = compact(lake.archive).select("day", "moved_out", "dropped_copies", "rows_after", "files_after")
     assert_same_rows(report, [(day(3), 0, 0, 1, 1), (day(4), 0, 0, 2, 1)])
     assert ids_by_day(lake.archive) == {3: [1], 4: [2, 3]}
 
+    mask_clients(lake.archive, day(9))
+    anywhere = (pq.ParquetFile(file).read()["client_ip"] for file in data_files(lake.archive.root))
+    assert {address for addresses in anywhere for address in addresses.to_pylist()} == {"192.0.2.0"}
+
 
 def test_compacting_some_days_rewrites_only_them_and_the_days_that_receive_their_rows(lake):
     strays = [filed(request(1, august(4)), day(3)), filed(request(2, august(5)), day(4))]
@@ -128,6 +193,19 @@ def test_loading_a_dump_again_replaces_its_own_rows_and_keeps_extracted_ones(spa
     assert rejected.collect() == [(3, "yesterday", "status_code")]
 
 
+def test_overlapping_dumps_both_stay_and_a_corrected_one_replaces_only_itself(spark, lake):
+    def load(name: str | None, *lines: tuple[str, str]) -> list[str]:
+        dump = [{"line_no": number, "id": id_, "created_at": time} for number, (id_, time) in enumerate(lines)]
+        load_dump(lake, table(spark, "request_history", dump), name)
+        return sorted(row.created_at for row in lake.quarantine.read(REJECTED_TABLE, REJECTED_LINE).collect())
+
+    load(None, ("1", "2026-08-03 10:00:00"), ("2", "noon"))
+    assert load("next", ("3", "2026-08-04 00:30:00+02:00"), ("4", "dusk")) == ["dusk", "noon"]
+    assert ids_by_day(lake.archive) == {3: [1, 3]}
+    assert load("next", ("3", "2026-08-04 00:30:00"), ("4", "2026-08-04 20:00:00")) == ["noon"]
+    assert ids_by_day(lake.archive) == {3: [1], 4: [3, 4]}
+
+
 def test_rewritten_rows_remember_where_they_came_from(spark, lake):
     dump = table(spark, "request_history", [{"line_no": 1, "id": "7", "created_at": "2026-08-03 10:00:00"}])
     load_dump(lake, dump)
@@ -137,7 +215,8 @@ def test_rewritten_rows_remember_where_they_came_from(spark, lake):
     lake.archive.finish_pending()
 
     load_dump(lake, dump)
-    ArchiveIngest(lake.archive).write(table(spark, "request_feed", [message(4, request(1, august(9)))]), 0)
+    overtaken = table(spark, "request_feed", [message(4, request(1, august(9)))])
+    ArchiveIngest(lake.archive, lake.quarantine).write(overtaken, 0)
     assert ids_by_day(lake.archive) == {3: [1, 7]}
 
 
@@ -156,5 +235,5 @@ def test_masking_leaves_recent_days_alone_and_has_nothing_to_do_the_second_time(
 def test_what_is_kept_of_an_expired_day_holds_no_client_details(spark, lake):
     fill(lake.archive, request(1, august(3)))
     expire(lake, day(4))
-    kept = spark.read.parquet(lake.expired.root).columns
+    kept = spark.read.parquet(lake.archive.summaries.root).columns
     assert not {"id", "request_id", "path", "request_path", "client_ip", "user_agent"} & set(kept)

@@ -6,13 +6,15 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from proxylake.analytics import approximate, clients, latency, reliability, traffic
-from proxylake.intervals import Interval
+from proxylake.intervals import MAX_SPANS, DaySpans, Interval
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM
 from proxylake.plans.staging import one_row_per_id, stage
 from proxylake.plans.summary import summarise
-from proxylake.quality import profile, suite
+from proxylake.quality import alerts, audits, profile, suite
+from proxylake.quality.checks import evaluate
 from proxylake.sources.tables import open_source, read_table
 from tests.rows import august, day, fill, request, table
 
@@ -58,6 +60,42 @@ def test_all_four_marts_share_one_scan_that_skips_the_long_texts(archived):
     assert steps(plan, "Exchange") == 1
 
 
+def test_the_summary_has_no_more_rows_than_the_marts_need(archived):
+    daily, hourly = (F.substring(F.col("created_at").cast("string"), 1, length) for length in (10, 13))
+    needed = archived.select(daily, "duration_ms").distinct().count()
+    assert summarise(stage(archived)).count() == needed + archived.select(hourly, "upstream").distinct().count()
+
+
+def test_all_staging_assertions_take_two_scans_of_which_one_reads_only_ids(archived):
+    scans = columns_read(plan_of(evaluate(stage(archived), suite.STAGING_CHECKS)))
+    assert scans == [{"id"}, {"id", "method", "status_code", "duration_ms", "response_size", "created_at"}]
+
+
+@pytest.mark.parametrize("audit", [audits.audit_extract_runs, alerts.alert_impact])
+def test_an_audit_pushes_its_days_into_the_scan_of_the_source(spark, sample_dir, audit):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at,2026", plan_of(audit(spark, sample_dir)))
+
+
+def test_scattered_days_are_covered_by_few_spans(spark):
+    days = spark.range(100).select(F.date_from_unix_date((F.col("id") * F.col("id")).cast("int")).alias("day"))
+    spans = DaySpans.of(days, F.col("day"))
+    assert len(spans.spans) == MAX_SPANS and spans.spans[-1] == (99 * 99, 99 * 99)
+    assert days.select(F.col("day").cast("timestamp_ntz")).where(spans.contain("day")).count() == 100
+
+
+def test_only_rows_whose_id_repeats_are_shuffled_to_keep_one_per_id(archived):
+    order = re.findall(r"^\(\d+\) (Exchange|\w+Join|Union)\b", plan_of(one_row_per_id(archived)), re.MULTILINE)
+    assert order == [*["BroadcastHashJoin"] * 2, "Exchange", *["BroadcastHashJoin"] * 2, "Union"]
+
+
+def test_reconciling_shuffles_no_long_text_to_find_the_ids_that_differ(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(audits, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    audits.reconcile_source_archive(spark, sample_dir)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", *plans, re.MULTILINE)
+    assert len(shuffled) == 2 and not re.search("path|user_agent", str(shuffled)) and "SortAggregate" not in plans[0]
+
+
 def test_both_bounds_of_an_extract_reach_the_scan(spark, sample_dir):
     plan = plan_of(open_source(spark, sample_dir).read(Interval.of_days(day(18))))
     assert "GreaterThanOrEqual(created_at,2026-08-18T00:00), LessThan(created_at,2026-08-19T00:00)" in plan
@@ -65,7 +103,7 @@ def test_both_bounds_of_an_extract_reach_the_scan(spark, sample_dir):
 
 def test_a_range_of_ids_reaches_the_scan(spark, lake):
     fill(lake.archive, request(1, august(3)))
-    plan = plan_of(lake.archive.read_id_range(table(spark, "requests", [request(5, None), request(9, None)])))
+    plan = plan_of(lake.archive.locate_id_range(table(spark, "requests", [request(5, None), request(9, None)])))
     assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,9)" in plan
 
 
@@ -74,7 +112,6 @@ def test_a_range_of_ids_reaches_the_scan(spark, lake):
     [
         (suite.violating_requests, 0),
         (approximate.weighted_sample, 0),
-        (one_row_per_id, 1),
         (latency.histogram, 1),
         (latency.slowest, 1),
         (approximate.frequent_values, 2),

@@ -83,17 +83,31 @@ def test_merging_twice_counts_once(spark, store):
         assert_same_rows(store.read("figures", FIGURES), [FIRST[0], *changes])
 
 
-@pytest.mark.parametrize(("moves", "readable"), [(0, FIRST[:1]), (1, FIRST[:1]), (2, FIRST[:2])])
-def test_a_table_is_whole_wherever_a_swap_stops(spark, tmp_path, monkeypatch, moves, readable):
-    store = FolderStore(spark, str(tmp_path))
-    store.replace("figures", literal_rows(spark, FIGURES, FIRST[:1]))
-    allowed = [files.move] * moves
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(files, "move", lambda *arguments: allowed.pop()(*arguments))
-        store.merge("figures", literal_rows(spark, FIGURES, FIRST[1:2]), ["key"])
-    assert_same_rows(store.read("figures", FIGURES), readable)
+@pytest.mark.parametrize(("switched", "readable"), [(False, FIRST[:1]), (True, FIRST[:2])])
+def test_tables_are_all_old_or_all_new_wherever_a_publication_stops(spark, tmp_path, monkeypatch, switched, readable):
+    def stop_at_the_first_move(*arguments, move=files.move):
+        if switched:
+            move(*arguments)
+        raise InterruptedError
+
+    store, names = FolderStore(spark, str(tmp_path)), ("figures", "second", "third", "fourth")
+    store.replace_together(dict.fromkeys(names, literal_rows(spark, FIGURES, FIRST[:1])))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop_at_the_first_move)
+        store.replace_together(dict.fromkeys(names, literal_rows(spark, FIGURES, FIRST[:2])))
+    for name in names:
+        assert_same_rows(store.read(name, FIGURES), readable)
     store.merge("figures", literal_rows(spark, FIGURES, FIRST[1:]), ["key"])
     assert_same_rows(store.read("figures", FIGURES), FIRST)
+    assert_same_rows(store.read("second", FIGURES), readable)
+
+
+@pytest.mark.parametrize("outdated", [struct(rows=TEXT, note=TEXT), struct(key=TEXT, at=TIME, rows=TEXT, share=DOUBLE)])
+def test_no_outdated_column_or_type_survives_a_replacement(spark, store, outdated):
+    store.replace("figures", literal_rows(spark, outdated, [[None] * len(outdated)]))
+    store.replace("figures", literal_rows(spark, FIGURES, FIRST))
+    assert store.read("figures").dtypes == literal_rows(spark, FIGURES).dtypes
+    assert_same_rows(store.read("figures"), FIRST)
 
 
 def test_a_merge_keeps_earlier_rows_on_a_cluster_that_writes_no_success_markers(spark, tmp_path):

@@ -9,7 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from proxylake.intervals import Interval
+from proxylake.jobs.extract import extract
+from proxylake.jobs.upkeep import compact
+from proxylake.jobs.upsert import merge_feed
 from proxylake.plans.marts import ERROR_RATE, LATENCY_PERCENTILES, TRAFFIC_BY_HOUR, TRAFFIC_BY_UPSTREAM
+from proxylake.plans.staging import stage
 from proxylake.schemas import REQUEST, TABLES
 from proxylake.streaming.digest import KEPT_ALERT, NOTIFICATION, OUTBOX_TABLE, AlertDigest
 from proxylake.streaming.feed import CLOSED_HOUR, CLOSED_HOURS_TABLE, MESSAGE, ClosedHours, LiveErrorRate
@@ -27,7 +32,7 @@ from proxylake.streaming.monitors import (
 from proxylake.streaming.replay import follow, replay
 from proxylake.streaming.runtime import BatchLog, StreamJob
 from tests.comparing import assert_same_rows
-from tests.rows import august, data_files, day, ids_by_day, message, request, table
+from tests.rows import august, data_files, day, filed, fill, ids_by_day, message, request, source_of, table
 
 
 class StopsAfterWriting(StreamJob):
@@ -60,36 +65,58 @@ class Feeder:
 
 class BatchRecorder(StreamJob):
     def __init__(self) -> None:
-        self.batches = []
+        self.starts, self.batches = 0, {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("id", "_metadata.file_path")
+        self.starts += 1
+        return stream
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.batches.append(batch.collect())
+        self.batches[self.starts, batch_id] = sorted(row.id for row in batch.collect())
 
 
-@pytest.mark.parametrize(("files", "in_place"), [(1, False), (7, True)])
-def test_a_table_is_played_back_whole_in_several_batches(spark, tmp_path, files, in_place):
+def test_one_file_and_seven_are_played_back_alike_with_a_stop_after_each_batch(spark, tmp_path):
     rows = table(spark, "requests", [request(number, august(3)) for number in range(70)])
-    rows.repartition(files).write.parquet(f"{tmp_path}/requests.parquet")
-    recorder = BatchRecorder()
-    replay(spark, str(tmp_path), "requests", recorder)
-    played = [row for batch in recorder.batches for row in batch]
-    assert len(recorder.batches) >= 3
-    assert sorted(row.id for row in played) == list(range(70))
-    assert {"/requests.parquet/" in row.file_path for row in played} == {in_place}
+    recorders = {1: BatchRecorder(), 7: BatchRecorder()}
+    for files, recorder in recorders.items():
+        rows.repartition(files).write.parquet(f"{tmp_path}/{files}/requests.parquet")
+        replay(spark, f"{tmp_path}/{files}", "requests", recorder)
+    played = recorders[1].batches
+    assert played == recorders[7].batches and list(played) == [(1, 0), (2, 1), (3, 2)]
+    assert sorted(number for batch in played.values() for number in batch) == list(range(70))
+
+
+def test_a_mart_that_follows_the_archive_equals_the_batch_mart_after_every_rewrite(spark, lake, tmp_path):
+    archive, job = lake.archive, LiveMart(TRAFFIC_BY_HOUR, lake.marts, f"{tmp_path}/shares")
+
+    def live_mart() -> DataFrame:
+        job.start(follow(spark, archive.root, REQUEST), f"{tmp_path}/checkpoint").awaitTermination()
+        return TRAFFIC_BY_HOUR.read(lake.marts)
+
+    misfiled = filed(request(3, august(5)), day(4))
+    fill(archive, request(1, august(2)), request(2, august(3, "09:00")), misfiled, misfiled)
+    assert_same_rows(live_mart(), TRAFFIC_BY_HOUR.build(stage(archive.read())))
+    for number in (2, 3):
+        extract(source_of(spark, request(7, august(3)), request(8, august(3))), archive, Interval.of_days(day(number)))
+    compact(archive)
+    assert_same_rows(live_mart(), TRAFFIC_BY_HOUR.build(stage(archive.read())))
+
+    merge_feed(lake, table(spark, "request_feed", [message(1, request(8, august(6)))]))
+    with_expired_day = TRAFFIC_BY_HOUR.build(stage(archive.read())).collect()
+    for file in data_files(archive.folder(day(5))):
+        file.unlink()
+    assert_same_rows(live_mart(), with_expired_day)
 
 
 def test_a_late_row_updates_its_own_hour(spark, lake, tmp_path):
-    feeder = Feeder(spark, tmp_path, "requests", LiveMart(TRAFFIC_BY_HOUR, lake.marts))
+    feeder = Feeder(spark, tmp_path, "requests", LiveMart(TRAFFIC_BY_HOUR, lake.marts, f"{tmp_path}/shares"))
     feeder.deliver(request(1, august(3)), request(2, august(30), response_size=None))
     feeder.deliver(request(1, august(3, "12:59")), request(3, None), with_a_stop=True)
     assert_same_rows(TRAFFIC_BY_HOUR.read(lake.marts), [(august(3), 2, 200), (august(30), 1, None), (None, 1, 100)])
 
 
 def test_a_mean_is_carried_across_batches(spark, lake, tmp_path):
-    feeder = Feeder(spark, tmp_path, "requests", LiveMart(TRAFFIC_BY_UPSTREAM, lake.serving))
+    feeder = Feeder(spark, tmp_path, "requests", LiveMart(TRAFFIC_BY_UPSTREAM, lake.serving, f"{tmp_path}/shares"))
     feeder.deliver(*(request(number, august(3), upstream=None, duration_ms=number) for number in (1, 2)))
     assert_same_rows(TRAFFIC_BY_UPSTREAM.read(lake.serving), [(None, 2, 1.5, 0)])
     feeder.deliver(request(3, None, upstream=None, duration_ms=5, status_code=500), with_a_stop=True)
@@ -118,7 +145,7 @@ def test_a_correction_takes_back_what_the_older_version_counted(spark, lake, tmp
 
 def test_the_archive_keeps_the_newest_version_wherever_it_moves(spark, lake, tmp_path):
     archive = lake.archive
-    feeder = Feeder(spark, tmp_path, "request_feed", ArchiveIngest(archive))
+    feeder = Feeder(spark, tmp_path, "request_feed", ArchiveIngest(archive, lake.quarantine))
     feeder.deliver(message(1, request(1, august(3))), message(2, request(2, None)), message(9, request(3, august(9))))
     settled = data_files(archive.folder(day(9)))
     moved = [message(3, request(1, None)), message(4, request(2, august(4)))]
