@@ -1,7 +1,7 @@
 """Learning route templates from raw paths.
 
-No rule says what an id looks like. A segment is variable if much of the traffic of its *place* goes
-to values that are each rare. A place is what follows the same template prefix, in paths of the same
+No rule lists the routes. A segment is variable if much of the traffic of its *place* goes to
+values that are each rare. A place is what follows the same template prefix, in paths of the same
 depth. Paths that were never served are kept apart meanwhile, so that the inventions of scanners cannot
 make real routes look variable.
 
@@ -26,20 +26,22 @@ WILDCARD = "{*}"
 
 _KEYS = ["template", "served"]
 _STEMMED, _NUMBERED, _WORDS = range(3)
+_LONG_NUMBER_DIGITS = 3
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What it takes to call a place variable. All of it is shares, so more traffic alone folds nothing."""
 
-    # A place is variable if rare values draw this share of its requests.
-    min_rare_traffic: float = 0.25
-    # A value is rare if it was seen only once, or has less than this share of its place. Numbers and
-    # probes are seldom the names of endpoints, so they count as rare much sooner than served words.
-    rare_word_share: float = 0.005
+    # Values of one form are variable if the rare ones among them draw this share of their requests.
+    min_rare_traffic: float = 1 / 3
+    # A value is rare if it was seen only once, or draws less than this share. Endpoints are named by words
+    # and by short numbers such as versions, but hardly ever by long numbers or by what was never served.
+    rare_word_share: float = 0.015
     rare_number_share: float = 0.05
+    rare_token_share: float = 0.5
     # Requests for fixed names that every place is credited with, so that a few stray paths prove nothing.
-    prior_requests: float = 10.0
+    prior_requests: float = 7.0
     # The share of a place's values that must have a stem in common for it to stay in the template.
     min_stem_share: float = 0.25
 
@@ -87,31 +89,20 @@ def _places(segments: DataFrame, evidence: Evidence, scratch: Workspace) -> Data
     """The places that are variable or hot, with their ``count`` of segments and the readings that they ``bear_out``."""
     usage = [F.sum("requests").alias("requests"), F.count("*").alias("uses")]
     values = scratch.materialize(segments.groupBy("place", "served", "segment").agg(*usage))
-    totals = values.groupBy("place").agg(
-        F.count("*").alias("count"), F.sum("requests").alias("traffic"), F.sum("uses").alias("segments")
-    )
+    sizes = values.groupBy("place").agg(F.count("*").alias("spellings"), F.sum("uses").alias("segments"))
+    form = ["place", "kind", "pattern"]
+    witnesses = values.select("*", F.inline(_readings())).where(F.col("witness") & F.col("pattern").isNotNull())
+    forms = witnesses.groupBy(*form).agg(F.count("*").alias("count"), F.sum("requests").alias("traffic"))
+
     kind, requests, traffic = F.col("kind"), F.col("requests"), F.col("traffic")
-    rare_share = F.when((kind == _WORDS) & F.col("served"), evidence.rare_word_share)
+    is_token = ~F.col("served") | (F.regexp_count("segment", F.lit("[0-9]")) >= _LONG_NUMBER_DIGITS)
+    rare_share = F.when(is_token, evidence.rare_token_share).when(kind == _WORDS, evidence.rare_word_share)
     is_rare = (requests == 1) | (requests < traffic * rare_share.otherwise(evidence.rare_number_share))
-    support = (
-        look_up(values, totals, "place")
-        .select("*", F.inline(_readings()))
-        .where(F.col("witness") & F.col("pattern").isNotNull())
-        .groupBy(*totals.columns, "kind", "pattern")
-        .agg(
-            F.count("*").alias("witnesses"),
-            F.sum(requests).alias("requests"),
-            F.sum(F.when(is_rare, requests)).alias("rare_requests"),
-            F.max(F.when(is_rare, requests)).alias("largest_rare"),
-        )
-    )
-    # Beside a far busier neighbour even a few fixed names are rare, so they must be diverse among themselves too.
-    diverse = F.col("largest_rare") < F.greatest(F.col("rare_requests") * evidence.min_rare_traffic, F.lit(2))
-    convincing = (
-        diverse
-        & (F.col("rare_requests") >= (requests + evidence.prior_requests) * evidence.min_rare_traffic)
-        & ((kind != _STEMMED) | (F.col("witnesses") >= F.col("count") * evidence.min_stem_share))
-    )
+    rare_traffic = F.sum(F.when(is_rare, requests)).alias("rare_traffic")
+    support = look_up(witnesses, forms, *form).groupBy(forms.columns).agg(rare_traffic).join(sizes, "place")
+    stem_is_common = (kind != _STEMMED) | (F.col("count") >= F.col("spellings") * evidence.min_stem_share)
+    needed = (traffic + evidence.prior_requests) * evidence.min_rare_traffic
+    convincing = stem_is_common & (F.col("rare_traffic") >= needed)
     borne_out = F.collect_list(F.when(convincing, F.struct("kind", "pattern"))).alias("bear_out")
     places = support.groupBy("place", F.col("segments").alias("count")).agg(borne_out)
     return scratch.materialize(places.where(_is_variable() | is_hot()))

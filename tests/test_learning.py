@@ -161,6 +161,12 @@ def test_more_traffic_folds_no_named_endpoint_and_unfolds_no_slug(spark, traffic
     assert {row.template for row in mined.collect()} == {*fixed, "/blog/{*}", "/shop/{*}"}
 
 
+def test_the_slugs_hashes_and_ids_of_the_sample_fold_into_few_templates(spark, sample_dir):
+    mined = {row.template for row in path_template_mining(spark, sample_dir).collect()}
+    assert {"/guides/{*}", "/static/icons/{*}.svg", "/static/app.{*}.js", "/api/v1/trips/{*}", "/api/v1/me"} <= mined
+    assert len(mined) < 100, sorted(mined)
+
+
 def test_a_latency_jump_is_judged_against_what_is_usual_for_its_route(spark):
     hours = [august(3, "00:00") + timedelta(hours=number) for number in range(48)]
     rows = [request(1, hour, path="/report", duration_ms=5000) for hour in hours]
