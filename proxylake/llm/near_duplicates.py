@@ -127,7 +127,7 @@ def _loners(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches):
             sets = shingle_sets(batch["text"], similarity.width)
-            hashes, first, counts = np.unique(sets.hashes, return_index=True, return_counts=True)
+            hashes, first, counts = np.unique(sets.hashes.view(np.int64), return_index=True, return_counts=True)
             owners = sets.owners[first]
             slots = batch["slot"].take(owners)
             yield pa.record_batch({"shingle": hashes, "count": counts, "slot": slots, "size": sets.sizes[owners]})
