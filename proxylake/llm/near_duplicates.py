@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from proxylake.llm import arrays, hyperminhash
 from proxylake.llm.grouping import LINKS, components, with_component
 from proxylake.llm.hyperminhash import BAND_REGISTERS, BANDS, REGISTERS, Shingles, shingle_sets
+from proxylake.llm.joins import fetch
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import look_up
 
@@ -201,7 +202,7 @@ def _sizes_and_components(docs: DataFrame, similarity: Similarity, block_bytes:
         )
         copied = originals.where("count > 1").select("digest", "count", F.col("doc_id").alias("other"))
         copies = look_up(usable.select("doc_id", "digest"), copied, "digest").where("doc_id != other")
-        neighbours = texts.join(scratch.materialize(_neighbourhoods(originals, scratch)), "doc_id")
+        neighbours = fetch(texts, scratch.materialize(_neighbourhoods(originals, scratch)), ["doc_id"])
         near = _near_links(neighbours, similarity, block_bytes, scratch)
         links = scratch.materialize(copies.select("doc_id", "other")).union(near)
         return materialize(sketches.select("doc_id", "n_shingles")), components(links)
