@@ -26,7 +26,7 @@ def fetch(docs: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFram
     A filter of fixed size over the hashes of their ids first drops most other documents. The more
     findings there are, the more it lets through, which costs time but never a row.
     """
-    hashed = F.xxhash64("doc_id")
+    hashed = F.xxhash64(F.col("doc_id").cast("string"))
     word, bit = F.shiftrightunsigned(hashed, 64 - (FILTER_BITS - 6)).alias("word"), F.pmod(hashed, 64).cast("int")
     mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     marked = docs.select("*", word).join(F.broadcast(findings.groupBy(word).agg(F.bit_or(mark).alias("marks"))), "word")

@@ -7,8 +7,9 @@
    similarity is near enough are confirmed on their full sets. Documents that are already connected
    are not compared, and a block returns at most one link per document.
 4. A neighbourhood of several blocks is a *crowd*. Its most central document joins every block, which
-   connects a large family of near copies in linear time. Only the documents that stay outside the
-   crowd's main group then meet the other blocks, so every pair of candidates is settled.
+   connects a large family of near copies in linear time.
+5. Members whose shingles prove that they can link no further are set aside. Of the rest, those outside
+   the crowd's main group meet every other block, so that every pair of candidates is settled.
 """
 
 import math
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from proxylake.llm import arrays, hyperminhash
 from proxylake.llm.grouping import LINKS, components, with_component
 from proxylake.llm.hyperminhash import BAND_REGISTERS, BANDS, REGISTERS, Shingles, shingle_sets
-from proxylake.llm.joins import fetch
+from proxylake.llm.joins import fetch, join_findings
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
-from proxylake.operators.joins import look_up
+from proxylake.operators.idsets import repeated
+from proxylake.operators.joins import is_hot, look_up
 
 BLOCK_BYTES = 4 << 20
 # A document weighs at least this much in a block, which bounds the documents in it as well as their text.
@@ -119,26 +121,22 @@ def _links_within(members: DataFrame, blocks: Column, similarity: Similarity) ->
     return dealt.groupBy("neighbourhood", "block").applyInArrow(lambda block: _connect(block, similarity), LINKS)
 
 
-def _loners(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``slot`` of each member with too many shingles of its own to be linked with any other.
+def _still_open(crowded: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members with enough shingles that occur outside their group to be linked with anything there.
 
-    These are typically pages that share a template and nothing else.
+    The others are typically pages that share a template, and nothing else, with the rest of their crowd.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches):
             sets = shingle_sets(batch["text"], similarity.width)
-            hashes, first, counts = np.unique(sets.hashes.view(np.int64), return_index=True, return_counts=True)
-            owners = sets.owners[first]
-            slots = batch["slot"].take(owners)
-            yield pa.record_batch({"shingle": hashes, "count": counts, "slot": slots, "size": sets.sizes[owners]})
-
-    held = crowded.select("slot", "text").mapInArrow(shingles, "shingle bigint, count bigint, slot bigint, size bigint")
-    holders = held.groupBy("shingle").agg(
-        F.sum("count").alias("holders"), F.min("slot").alias("slot"), F.min("size").alias("size")
-    )
-    own = holders.where("holders = 1").groupBy("slot", "size").count()
-    return own.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size")).select("slot")
+            yield batch.drop_columns("text").take(sets.owners).append_column("shingle", sets.hashes.view(np.int64))
+
+    held = crowded.select("slot", "group", "text").mapInArrow(shingles, "slot bigint, group bigint, shingle bigint")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("shared"))
+    notable = scratch.materialize(spread.where(F.col("shared") | is_hot()))
+    outside = look_up(held, notable, "shingle").where("shared").groupBy("slot").agg(F.count("*").alias("outside"))
+    return crowded.join(outside, "slot").where(100 * F.col("outside") >= similarity.percent * F.col("n_shingles"))
 
 
 def _block_among(blocks: Column | str) -> Column:
@@ -147,7 +145,7 @@ def _block_among(blocks: Column | str) -> Column:
 
 def _links_across(crowded: DataFrame, similarity: Similarity, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Pair every block of a crowd's outsiders with each other block, of outsiders or of the main group."""
-    viable = scratch.materialize(crowded.join(_loners(crowded, similarity), "slot", "left_anti"))
+    viable = scratch.materialize(_still_open(crowded, similarity, scratch))
     groups = viable.groupBy("neighbourhood", "group").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
     layout = groups.groupBy("neighbourhood").agg(
         F.sum("count").alias("count"),
@@ -227,8 +225,11 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """The documents that ``group_near_duplicates`` keeps, with all their columns and each id and text once."""
-    _, duplicates = _sizes_and_components(docs, similarity, BLOCK_BYTES)
-    return unwrap(wrap(docs, *identity()).join(duplicates, "doc_id", "left_anti").dropDuplicates(list(IDENTITY)))
+    sizes, duplicates = _sizes_and_components(docs, similarity, BLOCK_BYTES)
+    reused = materialize(repeated(sizes, "doc_id").join(duplicates, "doc_id", "left_anti").select("doc_id"))
+    rows = wrap(docs, *identity())
+    single = join_findings(rows, duplicates.select("doc_id").union(reused), ["doc_id"], "left_anti")
+    return unwrap(single.unionByName(fetch(rows, reused, ["doc_id"]).dropDuplicates(list(IDENTITY))))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
