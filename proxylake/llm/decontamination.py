@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.llm.columns import ascii_lower, bind, positions, sliding, word_count, words
+from proxylake.llm.joins import fetch, join_findings
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import join_groups
 
@@ -115,7 +116,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         item_windows = scratch.materialize(_item_windows(benchmark, width))
         hits = scratch.materialize(_hits(docs, item_windows, width, scratch))
-        suspects = join_groups(docs.select(*identity(), "text"), hits, IDENTITY)
+        suspects = fetch(docs.select(*identity(), "text"), hits, IDENTITY)
         confirmed = suspects.select(*IDENTITY, F.inline(bind(_terms(), _extend))).join(item_windows, "window")
         covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
         overlaps = confirmed.groupBy(*IDENTITY, "n_words").agg(
@@ -138,7 +139,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that ``find_overlaps`` does not find contaminated, with all their columns."""
     contaminated = find_overlaps(docs, benchmark, width).where("contaminated").select(*IDENTITY)
-    return unwrap(join_groups(wrap(docs, *identity()), contaminated, IDENTITY, "left_anti"))
+    return unwrap(join_findings(wrap(docs, *identity()), contaminated, IDENTITY, "left_anti"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

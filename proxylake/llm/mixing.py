@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxylake.llm.columns import word_count
+from proxylake.llm.joins import join_findings
 from proxylake.llm.tables import Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import join_groups, look_up
 
@@ -133,7 +134,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as ``plan`` says, with its ``copy`` numbered from 1 in place of any such column."""
     taken = plan.where("copies > 0").groupBy(*DRAW).agg(F.max("copies").alias("copies"))
-    chosen = join_groups(wrap(docs, *DRAW), materialize(taken), DRAW)
+    chosen = join_findings(wrap(docs, *DRAW), materialize(taken), DRAW)
     return unwrap(chosen, copy=F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
 
 

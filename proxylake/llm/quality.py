@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.llm.columns import WORD, bind, or_empty, positions, sliding, words
+from proxylake.llm.joins import join_findings
 from proxylake.llm.tables import IDENTITY, identity, materialize, read_corpus, unwrap, wrap
-from proxylake.operators.joins import join_groups, look_up
+from proxylake.operators.joins import look_up
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WIDTH = 3
@@ -114,7 +115,7 @@ def drop_low_quality(docs: DataFrame, host: str = "source", max_failure_rate: fl
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
     keys = [*IDENTITY, "host"]
     rejected = materialize(judge_documents(docs, host, max_failure_rate).where("NOT kept").select(*keys).distinct())
-    return unwrap(join_groups(wrap(docs, *identity(), F.col(host).alias("host")), rejected, keys, "left_anti"))
+    return unwrap(join_findings(wrap(docs, *identity(), F.col(host).alias("host")), rejected, keys, "left_anti"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from proxylake.llm import arrays
 from proxylake.llm.columns import words
+from proxylake.llm.joins import join_findings
 from proxylake.llm.packing import pack_words, unpack_words
 from proxylake.llm.tables import IDENTITY, Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.llm.vocabulary import VOCABULARY_SIZE, Vocabulary, count_words, most_frequent
@@ -188,7 +189,7 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _with_cut(docs: DataFrame, width: int, vocabulary_size: int) -> DataFrame:
-    joined = wrap(docs, *_position()).join(find_repeats(docs, width, vocabulary_size), list(IDENTITY), "left")
+    joined = join_findings(wrap(docs, *_position()), find_repeats(docs, width, vocabulary_size), IDENTITY, "left")
     text = F.make_valid_utf8("row.text").cast("binary")
     # Marked non-deterministic, so that a filter on its result cannot make the optimizer run it twice.
     return joined.select("row", F.arrow_udf(_cut_texts, CUT).asNondeterministic()(text, "spans").alias("cut"))
