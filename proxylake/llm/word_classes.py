@@ -19,6 +19,7 @@ from proxylake.llm.arrays import from_binaries
 # The end of a document is unit 0, and alone in class 0.
 END = 0
 SHARES = 16
+TASKS_PER_CORE = 4
 # The share under which tasks report the class bigrams, to be returned instead of used for moves.
 TOTALS = -1
 
@@ -106,6 +107,8 @@ def cluster(corpus: DataFrame, n_units: int, n_classes: int, passes: int) -> tup
     """The class of each unit, and the counts of class bigrams under that assignment."""
     classes = (np.arange(n_units) % (n_classes - 1) + 1).astype(np.int32)
     classes[END] = END
+    # Every task reports its own counts, so their number follows the cluster's cores rather than the corpus.
+    corpus = corpus.coalesce(TASKS_PER_CORE * corpus.sparkSession.sparkContext.defaultParallelism)
     tried = []
     for turn in range(passes + 1):
         shares = range(turn % 2, SHARES, 2) if turn < passes else range(0)
