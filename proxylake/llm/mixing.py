@@ -39,6 +39,7 @@ def source_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFr
 
     Sources fill up like vessels, at a common level of words per weight. Those that overflow are the
     first in order of room per weight, and the true level is the highest that any such prefix leaves.
+    The window that finds it sees one row per source, and no document.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     room = F.when(weight > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)

@@ -33,12 +33,15 @@ def pack_words(words: Words, ranks: np.ndarray, starts: np.ndarray, lengths: np.
     has_code = (ranks >= 0) & (ranks < MAX_CODES)
     spelled = pc.binary_join_element_wise(words.spellings, b"", bytes([SPACE]))
     tokens = pc.if_else(has_code, _codes(np.where(has_code, ranks, 0)), spelled)
-    in_order = tokens.take(words.ids[ranges(starts, lengths)])
-    return pc.binary_join(pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), in_order), b"")
+    return join_words(tokens.take(words.ids[ranges(starts, lengths)]), lengths)
 
 
-def unpack_words(packed: pa.Array) -> np.ndarray:
-    """The words of packed strings end to end, as numbers that are equal exactly where the words are."""
+def join_words(tokens: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """One packed string for each consecutive stretch of packed words."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), tokens), b"")
+
+
+def unpack_words(packed: pa.Array) -> pa.Array:
+    """The single words of packed strings, end to end and each still packed."""
     data = from_binaries(packed, np.uint8)
-    tokens = to_binaries(data, np.diff(np.flatnonzero(ENDS_WORD[data]), prepend=-1))
-    return tokens.dictionary_encode().indices.to_numpy()
+    return to_binaries(data, np.diff(np.flatnonzero(ENDS_WORD[data]), prepend=-1))

@@ -8,9 +8,10 @@ once per window. The bucket sorts its windows by their words, so no hash ever de
 
 Three things keep buckets small. A window that repeats within a task's slice is settled there and does
 not travel. The most frequent phrases never serve as minimisers. A bucket is read as a stream that
-remembers only first occurrences.
+remembers only first occurrences. Should those still be too many, a second shuffle spreads them.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,11 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from proxylake.llm import arrays
 from proxylake.llm.columns import words
 from proxylake.llm.joins import join_findings
-from proxylake.llm.packing import pack_words, unpack_words
+from proxylake.llm.packing import join_words, pack_words, unpack_words
 from proxylake.llm.tables import IDENTITY, Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.llm.vocabulary import VOCABULARY_SIZE, Vocabulary, count_words, most_frequent
 
@@ -33,9 +35,18 @@ PHRASE = 4
 FREQUENT_IN_SLICE = 8
 FREQUENT_PHRASES = 1 << 13
 NO_MINIMISER = np.uint64(2**64 - 1)
-
-SUPER_KMERS = "bucket int, doc_id bigint, text_hash int, start int, end int, packed binary"
-SPANS = "doc_id bigint, text_hash int, start int, end int"
+BUCKET_BYTES = 2 << 20
+
+# The words from ``start`` to just before ``end`` of a document. A run that is known to repeat has none ``packed``.
+SUPER_KMERS = pa.schema(
+    {
+        "bucket": pa.int32(),
+        "doc_id": pa.int64(),
+        **dict.fromkeys(("text_hash", "start", "end"), pa.int32()),
+        "packed": pa.binary(),
+    }
+)
+RUNS = from_arrow_schema(SUPER_KMERS)
 CUT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 CUT_TYPE = pa.struct(
@@ -86,10 +97,19 @@ def _minimisers(hashes: np.ndarray, starts: np.ndarray, width: int, frequent: pa
     return minimisers
 
 
+def _runs(
+    batch: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray, packed: pa.Array
+) -> pa.RecordBatch:
+    """``SUPER_KMERS`` of the documents in some ``rows`` of a batch, for the buckets of their ``keys``."""
+    bucket, start, end = (numbers.astype(np.int32) for numbers in (keys, starts, starts + lengths))
+    identities = batch.select(IDENTITY).take(rows).columns
+    return pa.record_batch([bucket, *identities, start, end, packed], schema=SUPER_KMERS)
+
+
 def _super_kmers(
     batches: Iterator[pa.RecordBatch], width: int, vocabulary: Vocabulary, frequent: pa.Array
 ) -> Iterator[pa.RecordBatch]:
-    """Cut documents into runs of windows with one bucket. Runs that are known to repeat carry no words."""
+    """Cut documents into runs of windows with one bucket."""
     for unordered in arrays.in_slices(batches):
         ordered = unordered.sort_by([(name, "ascending") for name in IDENTITY])
         batch = ordered.take(arrays.run_starts(*(ordered[name].to_numpy() for name in IDENTITY)))
@@ -107,62 +127,63 @@ def _super_kmers(
         lengths = np.diff(heads, append=len(starts)) + (width - 1)
         in_text = starts[heads] - arrays.offsets(split.counts)[owners[heads]]
         ranks = vocabulary.ranks(split.spellings, spelling_hashes)
-        yield pa.record_batch(
-            {
-                "bucket": buckets[heads],
-                **{name: batch[name].take(owners[heads]) for name in IDENTITY},
-                "start": in_text.astype(np.int32),
-                "end": (in_text + lengths).astype(np.int32),
-                "packed": pack_words(split, ranks, starts[heads], np.where(repeated[heads], 0, lengths)),
-            }
-        )
-
-
-def _later_occurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """From super-k-mers in order of bucket and position, the spans whose windows have occurred before."""
-    remembered = []
+        packed = pack_words(split, ranks, starts[heads], np.where(repeated[heads], 0, lengths))
+        yield _runs(batch, owners[heads], buckets[heads], in_text, lengths, packed)
+
+
+def _settle(batches: Iterator[pa.RecordBatch], width: int, bucket_bytes: float) -> Iterator[pa.RecordBatch]:
+    """From super-k-mers in order of bucket and position, the runs of windows that have occurred before.
+
+    A bucket whose first occurrences outgrow ``bucket_bytes`` passes them on, each to the bucket of its own hash.
+    """
+    remembered, overflowing = [], []
     for arrived in batches:
         is_settled = pc.binary_length(arrived["packed"]).to_numpy() == 0
-        yield arrived.filter(is_settled).select([*IDENTITY, "start", "end"])
+        yield arrived.filter(is_settled).cast(SUPER_KMERS)
         if is_settled.all():
             continue
         batch = pa.concat_batches([*remembered, arrived.filter(~is_settled)])
         bucket, doc_id, text_hash, start, end = (column.to_numpy() for column in batch.columns[:-1])
         rows, starts = arrays.windows(end - start, width)
-        first = arrays.first_equal(unpack_words(batch["packed"]), starts, width)
+        tokens = unpack_words(batch["packed"])
+        first = arrays.first_equal(tokens.dictionary_encode().indices.to_numpy(), starts, width)
+        in_text = starts + (start - arrays.offsets(end - start)[:-1])[rows]
 
         # Repeats within a document never travel, so a twin with the same identity is a repeated row.
         later = np.flatnonzero((doc_id[rows] != doc_id[rows[first]]) | (text_hash[rows] != text_hash[rows[first]]))
-        heads = arrays.run_starts(rows[later], later - np.arange(len(later)))
-        owners = rows[later[heads]]
-        in_text = start[owners] + starts[later[heads]] - arrays.offsets(end - start)[owners]
-        lengths = np.diff(heads, append=len(later)) + (width - 1)
-        yield pa.record_batch(
-            [doc_id[owners], text_hash[owners], in_text.astype(np.int32), (in_text + lengths).astype(np.int32)],
-            schema=batch.select([*IDENTITY, "start", "end"]).schema,
-        )
-
-        has_first = np.bincount(rows[first], minlength=len(batch)) > 0
-        remembered = [batch.filter(has_first & (bucket == bucket[-1]))]
-
-
-def find_repeats(docs: DataFrame, width: int = WINDOW, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+        runs = arrays.run_starts(rows[later], later - np.arange(len(later)))
+        heads, lengths = later[runs], np.diff(runs, append=len(later)) + (width - 1)
+        yield _runs(batch, rows[heads], bucket[rows[heads]], in_text[heads], lengths, pa.repeat(b"", len(heads)))
+
+        unfinished = batch.filter((np.bincount(rows[first], minlength=len(batch)) > 0) & (bucket == bucket[-1]))
+        if unfinished.nbytes > bucket_bytes:
+            overflowing = [*overflowing[-1:], bucket[-1]]
+        remembered = [] if bucket[-1] in overflowing else [unfinished]
+        if len(singles := np.unique(first[np.isin(bucket, overflowing)[rows]])):
+            lengths = np.full(len(singles), width)
+            packed = join_words(tokens.take(arrays.ranges(starts[singles], lengths)), lengths)
+            yield _runs(batch, rows[singles], arrays.hash_spellings(packed), in_text[singles], lengths, packed)
+
+
+def find_repeats(
+    docs: DataFrame, width: int = WINDOW, vocabulary_size: int = VOCABULARY_SIZE, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """The identity of each document with repeated windows, and their sorted, possibly overlapping ``spans``.
 
-    The most frequent ``vocabulary_size`` words get short codes. That changes the bytes shuffled, never the result.
+    The most frequent ``vocabulary_size`` words get short codes, and a task remembers ``bucket_bytes`` of a
+    bucket. Both change the bytes shuffled, never the result.
     """
     texts = docs.select(*_position(), F.make_valid_utf8("text").alias("text"))
     with Scratch(docs.sparkSession, "substrings") as scratch:
         vocabulary = most_frequent(scratch.materialize(count_words(texts).where("count > 1")), vocabulary_size)
     frequent = _frequent_phrases(texts, min(PHRASE, width))
-    spans = (
-        texts.mapInArrow(partial(_super_kmers, width=width, vocabulary=vocabulary, frequent=frequent), SUPER_KMERS)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", *IDENTITY)
-        .mapInArrow(partial(_later_occurrences, width=width), SPANS)
-    )
+    runs = texts.mapInArrow(partial(_super_kmers, width=width, vocabulary=vocabulary, frequent=frequent), RUNS)
+    # In the second step a bucket holds the copies of single windows, of which it remembers only the first.
+    for limit in (bucket_bytes, math.inf):
+        in_buckets = runs.repartition("bucket").sortWithinPartitions("bucket", *IDENTITY)
+        runs = in_buckets.mapInArrow(partial(_settle, width=width, bucket_bytes=limit), RUNS)
     in_order = F.sort_array(F.collect_set(F.array("start", "end")))
-    return materialize(spans.groupBy(*IDENTITY).agg(in_order.alias("spans")))
+    return materialize(runs.groupBy(*IDENTITY).agg(in_order.alias("spans")))
 
 
 def _cut_text(text: bytes | None, spans: np.ndarray) -> tuple:
@@ -188,14 +209,16 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([_cut_text(text.as_py(), own) for text, own in zip(texts, per_text, strict=False)], CUT_TYPE)
 
 
-def _with_cut(docs: DataFrame, width: int, vocabulary_size: int) -> DataFrame:
-    joined = join_findings(wrap(docs, *_position()), find_repeats(docs, width, vocabulary_size), IDENTITY, "left")
+def _with_cut(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    joined = join_findings(wrap(docs, *_position()), repeats, IDENTITY, "left")
     text = F.make_valid_utf8("row.text").cast("binary")
     # Marked non-deterministic, so that a filter on its result cannot make the optimizer run it twice.
     return joined.select("row", F.arrow_udf(_cut_texts, CUT).asNondeterministic()(text, "spans").alias("cut"))
 
 
-def cut_repeats(docs: DataFrame, width: int = WINDOW, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, width: int = WINDOW, vocabulary_size: int = VOCABULARY_SIZE, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Remove from ``text`` each word in a window of ``width`` words that also starts earlier in the corpus.
 
     Earlier means a lower ``doc_id``, or the same document and an earlier word; windows are judged on the
@@ -206,13 +229,13 @@ def cut_repeats(docs: DataFrame, width: int = WINDOW, vocabulary_size: int = VOC
     ids come last, and texts that share an id are ordered by their hash. Rows that are equal in id and text
     are one document, so each is cut alike and none against another.
     """
-    fields = ("text", "n_words", "n_removed", "removed")
-    return unwrap(_with_cut(docs, width, vocabulary_size), **{name: F.col("cut")[name] for name in fields})
+    cut = _with_cut(docs, find_repeats(docs, width, vocabulary_size, bucket_bytes))
+    return unwrap(cut, **{field.name: F.col("cut")[field.name] for field in CUT_TYPE})
 
 
 def drop_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """``docs`` with the texts of ``cut_repeats`` and no new column, less the documents that lose all their words."""
-    cut = _with_cut(docs, width, VOCABULARY_SIZE)
+    cut = _with_cut(docs, find_repeats(docs, width))
     return unwrap(cut.where("cut.n_removed = 0 OR cut.n_removed < cut.n_words"), text=F.col("cut.text"))
 
 

@@ -1,7 +1,9 @@
 """URL filtering against lists of any length.
 
 Each rule is filed under the one of its literal tokens that the fewest URLs contain. A URL's tokens
-then fetch the few rules that could fit it, and only those run their regular expression.
+then fetch the few rules that could fit it, and only those run their regular expression. Equal URLs
+are judged once. Both sides of that join are stored tables, so Spark broadcasts a short list by its
+measured size, and with a long one splits the tokens that most URLs have.
 
 A rule has a ``host``, a ``path``, a ``verdict`` (``allow`` or ``block``) and a ``priority``. It fits
 its host and all subdomains, if the URL's path starts with its own. An empty or null host or path fits

@@ -39,8 +39,11 @@ def test_the_sample_matches_sql(spark, sample_dir):
     assert_query_matches_sql(spark, substring_dedup, sample_dir)
 
 
-@pytest.mark.parametrize(("width", "rows_per_batch", "vocabulary_size"), [(20, 10_000, 50), (20, 3, 10**5), (3, 40, 1)])
-def test_removals_equal_those_of_a_set_of_all_windows(spark, width, rows_per_batch, vocabulary_size):
+@pytest.mark.parametrize(
+    ("width", "rows_per_batch", "vocabulary_size", "bucket_bytes"),
+    [(20, 10_000, 50, 10**6), (20, 3, 10**5, 10**6), (20, 5, 50, 300), (3, 40, 1, 0)],
+)
+def test_removals_equal_those_of_a_set_of_all_windows(spark, width, rows_per_batch, vocabulary_size, bucket_bytes):
     passage, long = prose("passage", 60), prose("long", 3000)
     corpus = [*ODD_TEXTS, long, edited(long, range(0, 3000, 21), 1), edited(long, range(5, 3000, 20), 2), "echo " * 300]
     corpus += [f"{prose(number, number % 30)} {passage} {prose(-number, 7)}" for number in range(60)]
@@ -49,7 +52,7 @@ def test_removals_equal_those_of_a_set_of_all_windows(spark, width, rows_per_bat
     random.Random(3).shuffle(corpus)
     rows = [((number * 37) % 101 - 50, text) for number, text in enumerate(corpus)]
     with defaulting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)}):
-        cut = cut_repeats(texts(spark, rows), width, vocabulary_size).collect()
+        cut = cut_repeats(texts(spark, rows), width, vocabulary_size, bucket_bytes).collect()
     removed = {row.doc_id: [at for start, end in row.removed for at in range(start, end)] for row in cut}
     found = {row.doc_id: (row.n_words, removed[row.doc_id], words_of(row.text)) for row in cut}
     assert found == kept_words(rows, width)
@@ -76,7 +79,7 @@ def test_packed_words_are_equal_exactly_where_the_words_are():
     ranks = np.random.default_rng(0).permutation(len(words.spellings))
     ranks = np.select([ranks < 5000, ranks < 7000], [ranks, ranks * (MAX_CODES // 6500)], -1)
     packed = pack_words(words, ranks, np.array([0]), words.counts)
-    assert np.array_equal(unpack_words(packed), words.ids)
+    assert np.array_equal(unpack_words(packed).dictionary_encode().indices, words.ids)
 
 
 def test_windows_with_equal_hashes_are_told_apart_by_their_words(monkeypatch):
