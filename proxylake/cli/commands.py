@@ -30,7 +30,7 @@ from proxylake.quality.suite import Verdict, log_failed_days
 from proxylake.sources.archive import Archive
 from proxylake.sources.inherited import read_inherited
 
-Action = Callable[[Invocation], DataFrame | Verdict | daily.RunReport | list[Outcome] | None]
+Action = Callable[[Invocation], DataFrame | Verdict | daily.RunReport | list[Outcome] | list[str] | None]
 
 
 @dataclass(frozen=True)
@@ -183,22 +183,24 @@ def _compact(call: Invocation) -> DataFrame:
 
 
 @command("repair", *LAKE)
-def _repair(call: Invocation) -> None:
-    """Complete a rewrite of the archive that stopped midway, so that it can be read again."""
+def _repair(call: Invocation) -> list[str]:
+    """Complete a rewrite that stopped midway, and print the folders of stopped runs that may be deleted."""
     call.lake.archive.finish_pending()
+    return call.lake.archive.leftovers()
 
 
 @command("mask", *LAKE, BEFORE)
-def _mask(call: Invocation) -> None:
-    """Cut addresses, query strings and agents short in old days. This cannot be undone."""
+def _mask(call: Invocation) -> list[str]:
+    """Cut addresses, query strings and agents short in old days, for good. Print the folders that stopped runs left."""
     masking.mask_clients(call.lake.archive, call.options.before)
+    return call.lake.archive.leftovers()
 
 
 @command("expire", *LAKE, BEFORE)
-def _expire(call: Invocation) -> None:
+def _expire(call: Invocation) -> list[str]:
     """Summarise old days so that the marts keep them, and print the folders that may then be deleted."""
-    for day in retention.expire(call.lake, call.options.before):
-        print(call.lake.archive.folder(day))
+    archive = call.lake.archive
+    return [*map(archive.folder, retention.expire(call.lake, call.options.before)), *archive.leftovers()]
 
 
 @command("inventory", *LAKE, OUTPUT)

@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     result = COMMANDS[options.command].action(Invocation(spark or build_session(), options))
     match result:
-        case list():
+        case [_, *_]:
             print(*result, sep="\n")
         case Verdict() | RunReport():
             print(result)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from proxylake.functions.clock import partition_date
 from proxylake.functions.http import agent_product, bare_path, client_network
-from proxylake.sources.archive import Day
+from proxylake.sources.archive import Archive, Day
 from proxylake.sources.lakehouse import scratch_lakehouse
 from proxylake.sources.raw import RawArchive
 
@@ -25,9 +25,16 @@ def mask_clients(raw: RawArchive, cutoff: date) -> list[Day]:
     """Before ``cutoff``, keep only the network of each address, the bare path and the agent's product.
 
     Only files with something left to mask are rewritten, and their days are returned. That includes the
-    folders of expired days which have not been deleted yet.
+    folders of expired days which have not been deleted yet, and the days left in recovered journals.
     """
     archive = raw.with_origins().with_lingering_days()
+    days = _mask_files(archive, cutoff)
+    for copied in archive.leftover_days():
+        _mask_files(copied, cutoff)
+    return days
+
+
+def _mask_files(archive: Archive, cutoff: date) -> list[Day]:
     archive.finish_pending()
     exposed = reduce(or_, (~F.col(name).eqNullSafe(mask) for name, mask in _masks().items()))
     old = archive.locate(day for day in archive.days() if day < cutoff)

@@ -191,21 +191,26 @@ class Archive:
             journal.moves[file] = f"{self.root}/{file.rpartition('/added/')[2]}"
 
     def finish_pending(self) -> None:
-        """Complete a change that an earlier run journaled but did not finish.
+        """Complete a change that an earlier run journaled but did not finish."""
+        for journal in self._pending():
+            self._apply(journal)
 
-        The tables of every earlier journal are then emptied, so that no copy of a row outlives its masking.
-        """
-        for journal in files.matching(self.spark, f"{self.root}/_rewrite-*"):
-            if files.exists(self.spark, f"{journal}/closed"):
-                continue
-            if files.exists(self.spark, f"{journal}/pending.json"):
-                self._apply(journal)
-            for table in files.matching(self.spark, f"{journal}/{{rows,added,kept}}"):
-                self._write_empty(table)
-            files.put(self.spark, f"{journal}/closed")
+    def leftovers(self) -> list[str]:
+        """The hidden folders that stopped runs left. They are never read, and the archive's owner may delete them."""
+        hidden = files.matching(self.spark, f"{self.root}/{{_rewrite-,.spark-staging-}}*")
+        return sorted(set(hidden) - set(self._pending()))
+
+    def leftover_days(self) -> list["Archive"]:
+        """The copies of days that remain in journals which a later run completed."""
+        applied = files.matching(self.spark, f"{self.root}/_rewrite-*/applied.json")
+        return [Archive(self.spark, marker.replace("/applied.json", "/rows"), self.schema) for marker in applied]
+
+    def _pending(self) -> list[str]:
+        ready = files.matching(self.spark, f"{self.root}/_rewrite-*/pending.json")
+        return [marker.removesuffix("/pending.json") for marker in ready]
 
     def _refuse_pending(self) -> None:
-        if files.matching(self.spark, f"{self.root}/_rewrite-*/pending.json"):
+        if self._pending():
             raise UnfinishedRewrite(f"{self.root} has an unfinished rewrite; any job that writes to it completes that")
 
     def _folders(self, days: Iterable[Day] | None) -> list[str]:

@@ -86,7 +86,9 @@ class FolderStore:
         return f"{self.root}/{name}/{'odd' if version % 2 else 'even'}"
 
     def _write(self, name: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._folder(name, version), mode="overwrite")
+        # The pointer says that a table is whole, so it needs no marker of its own.
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.parquet(self._folder(name, version), mode="overwrite")
 
     def _pointers(self) -> dict[str, dict[str, int]]:
         """Each pointer with the version that it gives to each of its tables."""

@@ -167,6 +167,7 @@ def test_compaction_that_stops_between_two_days_loses_no_row(spark, lake):
     assert_same_rows(report, [(day(3), 0, 0, 1, 1), (day(4), 0, 0, 2, 1)])
     assert ids_by_day(lake.archive) == {3: [1], 4: [2, 3]}
 
+    assert len(lake.archive.leftovers()) == 1
     mask_clients(lake.archive, day(9))
     anywhere = (pq.ParquetFile(file).read()["client_ip"] for file in data_files(lake.archive.root))
     assert {address for addresses in anywhere for address in addresses.to_pylist()} == {"192.0.2.0"}
