@@ -23,6 +23,7 @@ from proxylake.schemas import SUMMARY
 from proxylake.session import cached, for_each
 from proxylake.sources.archive import Archive, Day, among, distinct_days, summary_archive
 from proxylake.sources.lakehouse import scratch_lakehouse
+from proxylake.sources.raw import RawArchive
 from proxylake.sources.stores import TableStore
 from proxylake.sources.tables import open_source
 from proxylake.workspace import Workspace, materialize
@@ -36,15 +37,15 @@ class IncrementalMarts:
     many partitions. Their summaries stand in for them.
     """
 
-    archive: Archive
+    archive: RawArchive
     summaries: Archive
     store: TableStore
     marts: Sequence[Mart] = MARTS
 
     def rebuild(self) -> None:
         """Summarise the whole archive and build the marts. This is needed once."""
-        days = {*self.archive.days(), *self.summaries.days()}
-        self.summaries.replace_days(days, self._summarise(self.archive.read()), F.col("partition_day"))
+        days = {*self.archive.days(), *self.archive.expired_days(), *self.summaries.days()}
+        self.summaries.replace_days(days, self._summarise(None), F.col("partition_day"))
         store_marts(self.summaries.read(), self.store, self.marts)
 
     def refresh(self, replaced: Collection[date]) -> list[Day]:
@@ -53,7 +54,7 @@ class IncrementalMarts:
         Only mart rows to which those partitions contribute, or used to, are computed again. The
         summaries are replaced last, so a refresh that stopped can simply be repeated.
         """
-        with cached(self._summarise(self.archive.read(replaced))) as new:
+        with cached(self._summarise(replaced)) as new:
             changed = new.select(SUMMARY.names).union(self.summaries.read(replaced).select(SUMMARY.names))
             others = self.summaries.read().where(~among(partition_date(), replaced))
             current = new.select(SUMMARY.names).union(others.select(SUMMARY.names))
@@ -68,8 +69,12 @@ class IncrementalMarts:
             self.summaries.replace_days(replaced, new, F.col("partition_day"))
         return refreshed
 
-    def _summarise(self, archived: DataFrame) -> DataFrame:
-        return summarise_partitions(archived, {mart.grain for mart in self.marts})
+    def _summarise(self, days: Collection[date] | None) -> DataFrame:
+        """The summary of each of ``days``, or of every partition. An expired one has its summary already."""
+        grains = {mart.grain for mart in self.marts}
+        expired = self.archive.read_expired(days).where(F.col("grain").isin(*grains))
+        fresh = summarise_partitions(self.archive.read(days), grains)
+        return fresh.union(expired.select(partition_date(), *SUMMARY.names))
 
 
 def _start_from(spark: SparkSession, data_dir: str, *marts: Mart) -> IncrementalMarts:

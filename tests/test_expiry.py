@@ -12,9 +12,11 @@ from proxylake.jobs.refresh import FullRefresh, IncrementalRefresh
 from proxylake.jobs.retention import expire
 from proxylake.jobs.upkeep import compact
 from proxylake.jobs.upsert import UNFILED_TABLE, merge_feed
-from proxylake.plans.marts import stacked
+from proxylake.plans.incremental import IncrementalMarts
+from proxylake.plans.marts import ERROR_RATE, stacked
 from proxylake.quality.gates import publish_clean_rows, publish_passing_days
 from proxylake.sources import files
+from proxylake.sources.archive import summary_archive
 from proxylake.sources.failure_log import Run
 from proxylake.sources.lakehouse import Lakehouse
 from proxylake.streaming.ingest import ArchiveIngest
@@ -52,6 +54,14 @@ def test_running_an_expired_day_again_replaces_its_summary(spark, aged, tmp_path
     assert data_files(aged.archive.root) == raw
 
 
+def test_incremental_marts_count_an_expired_day_as_it_was_last_extracted(spark, aged, tmp_path):
+    marts = IncrementalMarts(aged.archive, summary_archive(spark, f"{tmp_path}/summaries"), aged.marts, [ERROR_RATE])
+    marts.rebuild()
+    aged.archive.replace_day(day(3), table(spark, "requests", [request(7, august(3)), request(8, august(3))]))
+    marts.refresh([day(3)])
+    assert_same_rows(ERROR_RATE.read(aged.marts).select("total_requests"), [(2,), (1,)])
+
+
 def test_catching_up_skips_expired_days_and_a_backfill_verifies_their_summaries(spark, aged):
     source = source_of(spark, request(6, august(2)), request(7, august(3)), request(8, august(3)))
     report = catch_up(source, aged.archive, refresh_latest=0).select("day", "action", "rows_after")
