@@ -27,7 +27,7 @@ from proxylake.llm.hyperminhash import BAND_REGISTERS, BANDS, REGISTERS, Shingle
 from proxylake.llm.joins import fetch, join_findings
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.idsets import repeated
-from proxylake.operators.joins import is_hot, look_up
+from proxylake.operators.joins import look_up
 
 BLOCK_BYTES = 4 << 20
 # A document weighs at least this much in a block, which bounds the documents in it as well as their text.
@@ -125,18 +125,28 @@ def _still_open(crowded: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """The members with enough shingles that occur outside their group to be linked with anything there.
 
     The others are typically pages that share a template, and nothing else, with the rest of their crowd.
+    A slice reports each shingle once, and names its holders only if they are all of one group.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slices(batches):
             sets = shingle_sets(batch["text"], similarity.width)
-            yield batch.drop_columns("text").take(sets.owners).append_column("shingle", sets.hashes.view(np.int64))
-
-    held = crowded.select("slot", "group", "text").mapInArrow(shingles, "slot bigint, group bigint, shingle bigint")
-    spread = held.groupBy("shingle").agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("shared"))
-    notable = scratch.materialize(spread.where(F.col("shared") | is_hot()))
-    outside = look_up(held, notable, "shingle").where("shared").groupBy("slot").agg(F.count("*").alias("outside"))
-    return crowded.join(outside, "slot").where(100 * F.col("outside") >= similarity.percent * F.col("n_shingles"))
+            order = np.argsort(sets.hashes)
+            hashes, owners = sets.hashes[order].view(np.int64), sets.owners[order]
+            groups, heads = batch["group"].to_numpy()[owners], arrays.run_starts(hashes)
+            lowest, highest = np.minimum.reduceat(groups, heads), np.maximum.reduceat(groups, heads)
+            counts, in_one = np.diff(heads, append=len(hashes)), lowest == highest
+            slots = batch["slot"].take(owners[np.repeat(in_one, counts)])
+            holders = pa.ListArray.from_arrays(arrays.offsets(counts * in_one).astype(np.int32), slots)
+            yield pa.record_batch({"shingle": hashes[heads], "lowest": lowest, "highest": highest, "holders": holders})
+
+    schema = "shingle bigint, lowest bigint, highest bigint, holders array<bigint>"
+    held = crowded.select("slot", "group", "text").mapInArrow(shingles, schema)
+    spread = held.groupBy("shingle").agg((F.min("lowest") < F.max("highest")).alias("shared"))
+    confined = held.where(F.size("holders") > 0).join(scratch.materialize(spread.where("shared")), "shingle", "anti")
+    inside = confined.select(F.explode("holders").alias("slot")).groupBy("slot").agg(F.count("*").alias("inside"))
+    outside = F.col("n_shingles") - F.coalesce("inside", F.lit(0))
+    return crowded.join(inside, "slot", "left").where(100 * outside >= similarity.percent * F.col("n_shingles"))
 
 
 def _block_among(blocks: Column | str) -> Column:
