@@ -11,11 +11,12 @@ and the survivors of small groups meet again up a tree, so no task sees more tha
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.llm.columns import word_count
 from proxylake.llm.joins import join_findings
+from proxylake.llm.running_totals import with_totals_before
 from proxylake.llm.tables import Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import join_groups, look_up
 
@@ -26,12 +27,15 @@ MAX_COPIES = 2
 FAN_IN = 128
 
 DRAW = ("source", "doc_id")
+# Weights are added up as decimals, so that their sums do not depend on how the sources are partitioned.
+EXACT_WEIGHT = "decimal(36, 16)"
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """Give each ``source`` a ``weight`` from the repeating ``cycle``, in order of code points with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().select("source", F.lit(list(cycle))[turn].alias("weight"))
+    placed = with_totals_before(docs.select("source").distinct(), [F.asc_nulls_last("source")], place=F.lit(1))
+    turn = (F.col("place") % len(cycle)).cast("int")
+    return placed.select("source", F.lit(list(cycle))[turn].alias("weight"))
 
 
 def source_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -39,17 +43,17 @@ def source_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFr
 
     Sources fill up like vessels, at a common level of words per weight. Those that overflow are the
     first in order of room per weight, and the true level is the highest that any such prefix leaves.
-    The window that finds it sees one row per source, and no document.
+    No task sees all sources, so they may be as many as the hosts of a crawl.
     """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    room = F.when(weight > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)
-    in_order = Window.orderBy(F.try_divide(room, weight), "source")
-    full = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(every) * budget - F.coalesce(F.sum(room).over(full), F.lit(0.0))
-    weight_left = F.sum(weight).over(every) - F.coalesce(F.sum(weight).over(full), F.lit(0.0))
-    levelled = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    return levelled.withColumn("target", F.least(room, weight * F.max("level").over(every))).drop("level")
+    weight = F.greatest(F.col("weight").cast(EXACT_WEIGHT), F.lit(0))
+    room = F.when(weight > 0, F.col("source_size") * max_copies).otherwise(0)
+    roomiest_first = [F.try_divide(room, weight.cast("double")).desc(), F.asc("source")]
+    ordered = with_totals_before(sources, roomiest_first, more_room=room, more_weight=weight)
+    n_words, all_room = (total or 0 for total in ordered.agg(F.sum("source_size"), F.sum(room)).first())
+    words_left = F.lit(float(budget * n_words)) - (F.lit(all_room) - F.col("more_room") - room)
+    weight_left = (F.col("more_weight") + weight).cast("double")
+    level = ordered.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
+    return sources.withColumn("target", F.least(room.cast("double"), weight.cast("double") * level))
 
 
 def _contest(seed: int, level: int) -> Column:
@@ -112,13 +116,14 @@ def plan_mix(
     its target by at most half of one document. The result follows from the rows and ``seed`` alone.
 
     A null source is a source like any other. A source with no positive weight, and a null or empty
-    text, get no copies; weights listed twice add up. Rows that share source and id, null included, are
-    drawn together and get the same copies. Other columns are ignored, and no rows give no rows.
+    text, get no copies. Weights count to 16 decimal places, and add up if listed twice. Rows that share
+    source and id, null included, are drawn together and get the same copies. Other columns are ignored,
+    and no rows give no rows.
     """
     sized = materialize(docs.select(*DRAW, word_count("text").alias("size")))
     totals = sized.groupBy("source").agg(F.count("*").alias("count"), F.sum("size").alias("source_size"))
-    weighted = join_groups(totals, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], "left")
-    targets = materialize(source_targets(weighted, budget, max_copies))
+    shares = weights.groupBy("source").agg(F.sum(F.col("weight").cast(EXACT_WEIGHT)).alias("weight"))
+    targets = source_targets(materialize(join_groups(totals, shares, ["source"], "left")), budget, max_copies)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = look_up(sized, targets, "source").withColumn("rate", rate)
 

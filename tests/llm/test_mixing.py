@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from proxylake.llm.mixing import apply_mix, cycled_weights, plan_mix, source_mix
+from proxylake.llm.mixing import apply_mix, cycled_weights, plan_mix, source_mix, source_targets
+from proxylake.session import defaulting
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -63,6 +64,22 @@ def test_a_deep_tree_meets_targets_whatever_the_partitioning(spark):
     assert_same_rows(plan_mix(docs.repartition(3), cycled_weights(docs), fan_in=7), plan)
 
 
+def test_many_sources_in_several_ranges_meet_their_targets(spark):
+    chance = random.Random(3)
+    rows = [(number, "w " * chance.randint(1, 90), f"host{chance.randrange(400)}") for number in range(1000)]
+    rows += [(1000, "w w w", None)]
+    docs = table(spark, DOCS, rows)
+    with defaulting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_sound(plan_mix(docs, cycled_weights(docs)).collect(), rows)
+
+
+def test_fractional_weights_share_what_a_full_source_leaves(spark):
+    rows = [("full", 10, 0.7), ("a", 900, 0.2), ("b", 900, 0.1), ("zero", 90, 0.0), ("unlisted", 100, None)]
+    targets = source_targets(table(spark, "source string, source_size bigint, weight double", rows), 0.46, 2)
+    expected = {"full": 20, "a": 600, "b": 300, "zero": 0, "unlisted": 0}
+    assert {row.source: row.target for row in targets.collect()} == pytest.approx(expected)
+
+
 def test_long_and_short_documents_have_the_same_chance(spark):
     docs = table(spark, DOCS, [(number, "w " * (1, 30)[number % 2], "only") for number in range(8000)])
     plan = plan_mix(docs, cycled_weights(docs), budget=0.3)
