@@ -14,6 +14,7 @@ MAX_HEADER_BYTES = 1 << 24
 GZIP_FORMAT = 31
 GZIP_LEVEL = 4
 READ_BYTES = 1 << 13
+SKIP_BYTES = 1 << 20
 
 
 def encode(headers: Mapping[str, object], block: bytes, compressed: bool) -> bytes:
@@ -24,15 +25,26 @@ def encode(headers: Mapping[str, object], block: bytes, compressed: bool) -> byt
     return zlib.compress(record, GZIP_LEVEL, GZIP_FORMAT) if compressed else record
 
 
-def _inflate(stream: BinaryIO) -> io.BytesIO:
-    """The gzip member at which ``stream`` stands. The stream is left at its end."""
-    inflater, parts = zlib.decompressobj(GZIP_FORMAT), []
-    while not inflater.eof:
-        if not (data := stream.read(READ_BYTES)):
-            raise ValueError("the gzip member is cut short")
-        parts.append(inflater.decompress(data))
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return io.BytesIO(b"".join(parts))
+class _Member(io.RawIOBase):
+    """The gzip member at which a stream stands, inflated only as far as it is read. At its end, so is the stream."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._inflater = stream, zlib.decompressobj(GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = b""
+        while not (piece or self._inflater.eof):
+            data = self._inflater.unconsumed_tail or self._stream.read(READ_BYTES)
+            piece = self._inflater.decompress(data, len(buffer))
+            if self._inflater.eof:
+                self._stream.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+            elif not (data or piece):
+                raise ValueError("the gzip member is cut short")
+        buffer[: len(piece)] = piece
+        return len(piece)
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
@@ -55,14 +67,24 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
+def _skip(stream: BinaryIO, length: int, size: int) -> None:
+    """Move on by ``length`` bytes, or to the end of a member or of a file of ``size`` bytes, and keep none of them."""
+    if stream.seekable():
+        stream.seek(min(stream.tell() + length, size))
+        return
+    while piece := stream.read(min(length, SKIP_BYTES)):
+        length -= len(piece)
+
+
 def _read_plain(stream: BinaryIO, size: int, with_block: bool) -> tuple[dict[str, str], bytes]:
-    headers = _read_headers(stream)
+    headers, block = _read_headers(stream), b""
     length = int(headers.get("content-length", ""))
-    end = stream.tell() + length
-    if length < 0 or end > size:
-        raise ValueError("the block does not fit in the file")
-    block = stream.read(length) if with_block else b""
-    stream.seek(end)
+    if length < 0:
+        raise ValueError("the block has a negative length")
+    if with_block:
+        block = stream.read(length)
+    else:
+        _skip(stream, length, size)
     if stream.read(len(BLANK_LINE)) != BLANK_LINE:
         raise ValueError("the block does not end where its length says")
     return headers, block
@@ -71,15 +93,16 @@ def _read_plain(stream: BinaryIO, size: int, with_block: bool) -> tuple[dict[str
 def decode(stream: BinaryIO, size: int, compressed: bool, with_block: bool = True) -> tuple[dict[str, str], bytes]:
     """The headers and block of the record at which a ``stream`` of ``size`` bytes stands. It is left at the next.
 
-    Raises ``ValueError`` if no whole record starts there.
+    Raises ``ValueError`` if no whole record starts there. Without the block, it needs little memory
+    whatever the record claims or inflates to, so that is the way to try an offset that is not yet verified.
     """
     if not compressed:
         return _read_plain(stream, size, with_block)
+    member = io.BufferedReader(_Member(stream), READ_BYTES)
     try:
-        member = _inflate(stream)
+        record = _read_plain(member, size, with_block)
+        if member.read(1):
+            raise ValueError("the gzip member holds more than one record")
     except zlib.error as error:
         raise ValueError("there is no gzip member") from error
-    record = _read_plain(member, len(member.getvalue()), with_block)
-    if member.read(1):
-        raise ValueError("the gzip member holds more than one record")
     return record
