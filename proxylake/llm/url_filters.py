@@ -2,8 +2,8 @@
 
 Each rule is filed under the one of its literal tokens that the fewest URLs contain. A URL's tokens
 then fetch the few rules that could fit it, and only those run their regular expression. Equal URLs
-are judged once. Both sides of that join are stored tables, so Spark broadcasts a short list by its
-measured size, and with a long one splits the tokens that most URLs have.
+are judged once. A filter of fixed size stops most tokens under which no rule is filed, so however long
+the list is, tokens such as ``www`` that most URLs have are not sent to the join.
 
 A rule has a ``host``, a ``path``, a ``verdict`` (``allow`` or ``block``) and a ``priority``. It fits
 its host and all subdomains, if the URL's path starts with its own. An empty or null host or path fits
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from proxylake.llm.columns import ascii_lower, or_empty, words
+from proxylake.llm.joins import screen
 from proxylake.llm.tables import Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import is_hot, look_up
 from proxylake.session import literal_rows
@@ -95,7 +96,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     with Scratch(pages.sparkSession, "url-filter") as scratch:
         addresses = scratch.materialize(parsed.groupBy("address").count())
         index = scratch.materialize(index_rules(rules, addresses))
-        fitting = _tokens(addresses).join(index, "token").where(F.regexp_like("address", "regex"))
+        fetched = screen(_tokens(addresses), index, F.col("token")).join(index, "token")
+        fitting = fetched.where(F.regexp_like("address", "regex"))
         claims = fitting.unionByName(addresses.where(is_hot()), allowMissingColumns=True)
         winners = materialize(claims.groupBy("address", "count").agg(F.max("claim").alias("claim")))
     return unwrap(
