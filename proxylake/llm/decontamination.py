@@ -5,6 +5,9 @@ Fingerprinting" (SIGMOD 2003). A window's fingerprint is the lowest hash of its
 windows mostly share it, so about one row in four is joined with the benchmark. Equal windows have
 equal fingerprints, so no shared window is missed. Each hit is then extended to the whole windows that
 it stands for, and those are compared word for word.
+
+The benchmark may be of any size. A filter of fixed size stops most of the corpus's fingerprints before
+the join, and a prompt that many items share is matched once, not once for each of them.
 """
 
 from collections.abc import Sequence
@@ -13,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.llm.columns import ascii_lower, bind, positions, sliding, word_count, words
-from proxylake.llm.joins import fetch, join_findings
+from proxylake.llm.joins import fetch, join_findings, screen
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
-from proxylake.operators.joins import join_groups
+from proxylake.operators.joins import join_groups, look_up
 
 # Runs of digits, letters and anything beyond ASCII, so that case and punctuation cannot hide a passage.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -53,8 +56,9 @@ def _winnow(terms: Column, spans: Sequence[int]) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each ``window`` of each item, with its ``length`` and the ``span`` of its words that is fingerprinted.
+    """Each distinct ``window`` with its ``length``, the ``span`` of its words that is fingerprinted, and its items.
 
+    Those are its sorted ``item_ids``, and ``item_set`` is their SHA-256, which travels in their place.
     An item that is shorter than ``width`` is one window. Its span is a power of two, so that documents
     are winnowed at a handful of spans however many lengths there are.
     """
@@ -66,21 +70,24 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     length = F.size("terms")
     power_of_two = F.pow(F.lit(2), F.length(F.bin(length)) - 1).cast("int")
     exploded = benchmark.select("item_id", F.explode(bind(_terms(), windows)).alias("terms"))
-    return exploded.select(
+    spelled = exploded.select(
         "item_id",
         F.array_join("terms", " ").alias("window"),
         length.alias("length"),
         F.when(length == width, width).otherwise(power_of_two).alias("span"),
-    ).distinct()
+    )
+    shared = spelled.groupBy("window", "length", "span").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return shared.withColumn("item_set", F.sha2(F.to_json("item_ids"), 256))
 
 
 def _hits(docs: DataFrame, item_windows: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """The documents that share a fingerprint with the benchmark, and the runs of starts at which they do."""
     spans = sorted(span for (span,) in item_windows.select("span").distinct().collect()) or [width]
     leading = (F.when(F.col("span") == span, _winnow(F.split("window", " "), [span])[0]) for span in spans)
-    wanted = item_windows.select(F.coalesce(*leading)["fingerprint"].alias("fingerprint"), "length").distinct()
+    fingerprint = F.coalesce(*leading)["fingerprint"].alias("fingerprint")
+    wanted = scratch.materialize(item_windows.select(fingerprint, "length").distinct())
     winnowed = docs.select(*identity(), "text").select(*IDENTITY, F.inline(_winnow(_terms(), spans)))
-    met = winnowed.join(scratch.materialize(wanted), "fingerprint")
+    met = screen(winnowed, wanted, F.col("fingerprint")).join(wanted, "fingerprint")
     return met.groupBy(*IDENTITY).agg(F.collect_set(F.struct("first", "last", "length")).alias("hits"))
 
 
@@ -104,6 +111,25 @@ def _as_spans(ordered: Column) -> Column:
     return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
 
 
+def _confirmed(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The documents whose hits extend to whole windows, with the words that are ``hit`` and their ``item_sets``."""
+    windows = suspects.select(*IDENTITY, F.inline(bind(_terms(), _extend))).join(item_windows, "window")
+    covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
+    return windows.groupBy(*IDENTITY, "n_words").agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"), F.collect_set("item_set").alias("item_sets")
+    )
+
+
+def _with_items(confirmed: DataFrame, item_windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the sorted ``item_ids`` of all ``item_sets`` of each document. One set may be in most documents."""
+    uses = confirmed.select(*IDENTITY, F.explode("item_sets").alias("item_set"))
+    sets = item_windows.select("item_set", "item_ids").dropDuplicates(["item_set"])
+    listed = look_up(uses, scratch.materialize(uses.groupBy("item_set").count().join(sets, "item_set")), "item_set")
+    items = listed.select(*IDENTITY, F.explode_outer("item_ids").alias("item_id"))
+    gathered = items.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return join_groups(confirmed, gathered, IDENTITY)
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     """A row for each document in which a window of ``width`` words of a benchmark item occurs.
 
@@ -117,12 +143,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
         item_windows = scratch.materialize(_item_windows(benchmark, width))
         hits = scratch.materialize(_hits(docs, item_windows, width, scratch))
         suspects = fetch(docs.select(*identity(), "text"), hits, IDENTITY)
-        confirmed = suspects.select(*IDENTITY, F.inline(bind(_terms(), _extend))).join(item_windows, "window")
-        covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
-        overlaps = confirmed.groupBy(*IDENTITY, "n_words").agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        overlaps = _with_items(scratch.materialize(_confirmed(suspects, item_windows)), item_windows, scratch)
         n_hit = F.size("hit").cast("bigint")
         return materialize(
             overlaps.select(
