@@ -1,6 +1,7 @@
 """Column expressions for texts and for arrays of their words."""
 
 from collections.abc import Callable
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+OTHER_BLANKS = "\t\n\v\f\r"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -19,13 +21,19 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words(text: Column | str, word: str = WORD) -> Column:
+def between_spaces(text: Column) -> Column:
+    """The runs of anything but spaces. Splitting at one character is many times faster than matching a pattern."""
+    return F.array_remove(F.split(text, " "), "")
+
+
+def words(text: Column | str) -> Column:
     """The words of ``text`` in order. Null has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), OTHER_BLANKS, or_empty(text))
+    return between_spaces(spaced)
 
 
-def word_count(text: Column | str, word: str = WORD) -> Column:
-    return F.size(words(text, word)).cast("bigint")
+def word_count(text: Column | str) -> Column:
+    return F.size(words(text)).cast("bigint")
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -15,20 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.llm.columns import ascii_lower, bind, positions, sliding, word_count, words
+from proxylake.llm.columns import between_spaces, bind, or_empty, positions, sliding
 from proxylake.llm.joins import fetch, join_findings, screen
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import join_groups, look_up
 
-# Runs of digits, letters and anything beyond ASCII, so that case and punctuation cannot hide a passage.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of digits, letters and anything beyond ASCII, so that case and punctuation cannot hide a passage.
+ASCII = "".join(map(chr, range(128)))
+ASCII_IN_TERMS = "".join(character.lower() if character.isalnum() else " " for character in ASCII)
 WINDOW = 13
 # A document is contaminated if at least one word in so many is hit.
 WORDS_PER_HIT = 20
 
 
 def _terms() -> Column:
-    return words(ascii_lower("text"), TERM)
+    return between_spaces(F.translate(or_empty("text"), ASCII, ASCII_IN_TERMS))
 
 
 def _fingerprints(hashes: Column, span: int) -> Column:
@@ -167,7 +168,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its words, those inside benchmark windows, the items that they are from, and the verdict."""
     docs = read_corpus(spark, data_dir)
     overlaps = find_overlaps(docs, read_corpus(spark, data_dir, "benchmark")).drop("n_words")
-    sizes = docs.select(*identity(), word_count("text", TERM).alias("n_words"))
+    sizes = docs.select(*identity(), F.size(_terms()).cast("bigint").alias("n_words"))
     items = F.sort_array(F.coalesce(F.col("item_ids").cast("array<string>"), F.array()))
     return join_groups(sizes, overlaps, IDENTITY, "left").select(
         "doc_id",

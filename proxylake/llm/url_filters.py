@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from proxylake.llm.columns import ascii_lower, or_empty, words
+from proxylake.llm.columns import ascii_lower, or_empty
 from proxylake.llm.joins import screen
 from proxylake.llm.tables import Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import is_hot, look_up
@@ -61,7 +61,7 @@ def _compile(rules: DataFrame) -> DataFrame:
     in_host = F.when(host == "", "[^/]*").otherwise(F.concat(F.lit(r"(?:[^/]*\.)?"), _as_regex(host, "[^/]*")))
     rule = F.concat(host, path)
     claim = F.struct("priority", F.length(rule).alias("length"), "verdict", rule.alias("rule"))
-    tokens = words(F.concat(host, F.lit(" "), path, F.lit("*")), WHOLE_TOKEN)
+    tokens = F.regexp_extract_all(F.concat(host, F.lit(" "), path, F.lit("*")), F.lit(WHOLE_TOKEN), 0)
     return rules.where(F.col("verdict").isin("allow", "block")).select(
         claim.alias("claim"),
         F.concat(F.lit(r"(?s)\A"), in_host, F.lit(r"(?=/|\z)"), _as_regex(path, ".*")).alias("regex"),
@@ -70,7 +70,7 @@ def _compile(rules: DataFrame) -> DataFrame:
 
 
 def _tokens(addresses: DataFrame) -> DataFrame:
-    tokens = F.array_append(F.array_distinct(words("address", TOKEN)), ANY_TOKEN)
+    tokens = F.array_append(F.array_distinct(F.regexp_extract_all("address", F.lit(TOKEN), 0)), ANY_TOKEN)
     return addresses.withColumn("token", F.explode(tokens))
 
 
