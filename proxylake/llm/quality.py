@@ -5,16 +5,20 @@ be junk of kinds that no rule describes. Raw failure rates would condemn a host
 so they are shrunk towards a beta prior that is fitted to all hosts by the method of moments.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxylake.llm.columns import WORD, bind, or_empty, positions, sliding, words
+from proxylake.llm.columns import WORD, bind, or_empty, positions, words
 from proxylake.llm.joins import join_findings
 from proxylake.llm.tables import IDENTITY, identity, materialize, read_corpus, unwrap, wrap
 from proxylake.operators.joins import look_up
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WIDTH = 3
+# Any index of an array fits in so many bits.
+START_BITS = 31
 
 # The name of each rule, and the condition under which a document breaks it.
 RULES = {
@@ -31,19 +35,38 @@ MAX_FAILURE_RATE = 0.75
 PRIOR_STRENGTH = (2.0, 1000.0)
 
 
+def _tied(values: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """Both elements of every two neighbours in the sorted ``values`` that are the ``same``."""
+
+    def neighbours(ordered: Column) -> Column:
+        twins = F.filter(positions(F.size(ordered) - 1), lambda at: same(ordered[at], ordered[at + 1]))
+        return F.flatten(F.transform(twins, lambda at: F.array(ordered[at], ordered[at + 1])))
+
+    return bind(F.sort_array(values), neighbours)
+
+
 def _repeat_words(text_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
-    phrases = sliding(text_words, REPEAT_WIDTH, lambda *window: F.concat_ws(" ", *window))
-    placed = F.transform(phrases, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start")))
+    """How many words lie in a window that occurs twice.
+
+    A sort of integers, each a window's hash above its start, sets aside the windows that are certainly
+    alone. Only the others are spelled out and sorted by their words, so no hash decides a repeat.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [text_words[start], *(text_words[start + step] for step in range(1, REPEAT_WIDTH))]
 
-    def covered(ordered: Column) -> Column:
-        def words_of(index: Column) -> Column:
-            return F.sequence(ordered[index]["start"], ordered[index]["start"] + (REPEAT_WIDTH - 1))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("bigint"), START_BITS) + start
 
-        twins = F.filter(positions(F.size(ordered) - 1), lambda at: ordered[at]["phrase"] == ordered[at + 1]["phrase"])
-        return F.flatten(F.transform(twins, lambda at: F.concat(words_of(at), words_of(at + 1))))
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    return F.size(F.array_distinct(bind(F.sort_array(placed), covered)))
+    keys = F.transform(positions(F.size(text_words) - (REPEAT_WIDTH - 1)), hashed)
+    suspects = F.array_distinct(_tied(keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), START_BITS) == 0))
+    repeats = _tied(F.transform(suspects, spelled), lambda one, other: one["phrase"] == other["phrase"])
+    covered = F.transform(F.array_distinct(repeats["start"]), lambda start: F.sequence(start, start + REPEAT_WIDTH - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def text_measures(text: Column | str) -> Column:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from proxylake.llm.quality import drop_low_quality, fit_prior, judge_documents, quality_verdicts
 from tests.comparing import assert_same_rows
@@ -48,6 +49,15 @@ def test_odd_texts_are_measured_exactly(spark):
     assert_same_rows(judged.select("doc_id", *MEASURES), [(number, *counted(text)) for number, text in enumerate(odd)])
 
 
+def test_windows_that_share_only_their_hash_do_not_repeat(spark):
+    spelled = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = spelled.groupBy(F.hash(F.lit("a"), F.lit("b"), "word")).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where(F.size("words") == 2).first().words
+    cases = [f"a b {one} a b {other}", f"a b {one} x a b {other} y a b {one}"]
+    judged = judge_documents(table(spark, DOCS, [(number, text, None) for number, text in enumerate(cases)]))
+    assert_same_rows(judged.select("doc_id", "n_repeat_words"), [(0, 0), (1, 6)])
+
+
 def test_only_a_host_with_enough_evidence_loses_its_sound_documents(spark):
     hosts = {"farm": (5, 195), "unlucky": (1, 4), None: (5, 195), **{f"usual{n}": (90, 10) for n in range(60)}}
     pages = {host: [prose(0, 50)] * sound + ["short"] * short for host, (sound, short) in hosts.items()}
