@@ -96,19 +96,23 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return scramble((sums[starts + width] - sums[starts]) * inverses[starts])
 
 
-def first_equal(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``ids``, the index of the first window that holds exactly the same ids.
+def tied(hashes: np.ndarray) -> np.ndarray:
+    """The ascending indices of all ``hashes`` that occur twice, and of very few others.
 
-    A sort by hash sets aside the windows that are certainly alone. The others are sorted by their content.
+    Each index takes the place of its hash's lowest bits, because sorting values is far faster than ``argsort``.
     """
-    hashes = window_hashes(scramble(ids), starts, width)
-    order = np.argsort(hashes)
-    tied = np.flatnonzero(np.diff(hashes[order]) == 0)
+    index_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = np.sort((hashes & ~index_mask) | np.arange(len(hashes), dtype=np.uint64))
+    twins = np.flatnonzero((keys[1:] ^ keys[:-1]) <= index_mask)
+    is_tied = np.zeros(len(hashes), bool)
+    is_tied[keys[twins] & index_mask] = is_tied[keys[twins + 1] & index_mask] = True
+    return np.flatnonzero(is_tied)
+
+
+def first_equal_among(ids: np.ndarray, starts: np.ndarray, width: int, suspects: np.ndarray) -> np.ndarray:
+    """``first_equal``, where all windows but the ``suspects`` are known to be alone. Those are sorted by content."""
     first = np.arange(len(starts))
-    if len(tied):
-        suspect = np.zeros(len(starts), bool)
-        suspect[order[tied]] = suspect[order[tied + 1]] = True
-        suspects = np.flatnonzero(suspect)
+    if len(suspects):
         contents = np.lib.stride_tricks.sliding_window_view(ids, width)[starts[suspects]]
         rows = contents.view(f"V{ids.itemsize * width}").ravel()
         _, earliest, kind = np.unique(rows, return_index=True, return_inverse=True)
@@ -116,6 +120,14 @@ def first_equal(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return first
 
 
+def first_equal(ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``ids``, the index of the first window that holds exactly the same ids.
+
+    A sort by hash sets aside the windows that are certainly alone. The others are sorted by their content.
+    """
+    return first_equal_among(ids, starts, width, tied(window_hashes(scramble(ids), starts, width)))
+
+
 def to_binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive stretches of ``values`` as one binary value each."""
     bounds = (offsets(counts) * values.itemsize).astype(np.int32)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from proxylake.llm.arrays import Words, from_binaries, offsets, ranges, to_binaries
+from proxylake.llm import arrays
 
 SPACE = 0x20
 # The bytes that no word holds: the other ASCII white space, and those that UTF-8 never uses.
@@ -25,23 +25,45 @@ def _codes(ranks: np.ndarray) -> pa.Array:
     high, middle = np.divmod(rest, len(CONTINUERS))
     digits = np.stack([CONTINUERS[high], CONTINUERS[middle], STOPPERS[low]], axis=1)
     written = np.stack([high > 0, rest > 0, np.ones(len(ranks), bool)], axis=1)
-    return to_binaries(digits[written], written.sum(axis=1))
+    return arrays.to_binaries(digits[written], written.sum(axis=1))
 
 
-def pack_words(words: Words, ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def pack_words(words: arrays.Words, ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """One packed string for each stretch of ``words``. ``ranks`` has each spelling's rank by frequency, or -1."""
     has_code = (ranks >= 0) & (ranks < MAX_CODES)
     spelled = pc.binary_join_element_wise(words.spellings, b"", bytes([SPACE]))
     tokens = pc.if_else(has_code, _codes(np.where(has_code, ranks, 0)), spelled)
-    return join_words(tokens.take(words.ids[ranges(starts, lengths)]), lengths)
+    return join_words(tokens.take(words.ids[arrays.ranges(starts, lengths)]), lengths)
 
 
 def join_words(tokens: pa.Array, lengths: np.ndarray) -> pa.Array:
     """One packed string for each consecutive stretch of packed words."""
-    return pc.binary_join(pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), tokens), b"")
+    return pc.binary_join(pa.ListArray.from_arrays(arrays.offsets(lengths).astype(np.int32), tokens), b"")
 
 
 def unpack_words(packed: pa.Array) -> pa.Array:
     """The single words of packed strings, end to end and each still packed."""
-    data = from_binaries(packed, np.uint8)
-    return to_binaries(data, np.diff(np.flatnonzero(ENDS_WORD[data]), prepend=-1))
+    data = arrays.from_binaries(packed, np.uint8)
+    return arrays.to_binaries(data, np.diff(np.flatnonzero(ENDS_WORD[data]), prepend=-1))
+
+
+def _rough_hashes(tokens: pa.Array) -> np.ndarray:
+    """A hash of the length and the first eight bytes of each word of ``unpack_words``."""
+    _, bounds, data = tokens.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(tokens) + 1)
+    from_each_byte = np.ndarray(data.size, "<u8", data.to_pybytes() + bytes(8), strides=1)
+    lengths = np.diff(bounds).astype(np.uint64)
+    return arrays.scramble((from_each_byte[bounds[:-1]] << (64 - 8 * np.minimum(lengths, 8))) + lengths)
+
+
+def first_equal_packed(tokens: pa.Array, starts: np.ndarray, width: int) -> np.ndarray:
+    """For each window of the words of ``unpack_words``, the index of the first window with exactly the same words.
+
+    Most windows differ from all others in their rough hashes, so only the words of the rest are numbered exactly.
+    """
+    suspects = arrays.tied(arrays.window_hashes(_rough_hashes(tokens), starts, width))
+    opened = np.bincount(starts[suspects], minlength=len(tokens) + 1)
+    needed = np.flatnonzero(np.cumsum(opened - np.roll(opened, width)))
+    ids = np.zeros(len(tokens), np.int32)
+    ids[needed] = tokens.take(needed).dictionary_encode().indices.to_numpy()
+    return arrays.first_equal_among(ids, starts, width, suspects)

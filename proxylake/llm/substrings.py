@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from proxylake.llm import arrays
 from proxylake.llm.columns import words
 from proxylake.llm.joins import join_findings
-from proxylake.llm.packing import join_words, pack_words, unpack_words
+from proxylake.llm.packing import first_equal_packed, join_words, pack_words, unpack_words
 from proxylake.llm.tables import IDENTITY, Scratch, materialize, read_corpus, unwrap, wrap
 from proxylake.llm.vocabulary import VOCABULARY_SIZE, Vocabulary, count_words, most_frequent
 
@@ -146,7 +146,7 @@ def _settle(batches: Iterator[pa.RecordBatch], width: int, bucket_bytes: float)
         bucket, doc_id, text_hash, start, end = (column.to_numpy() for column in batch.columns[:-1])
         rows, starts = arrays.windows(end - start, width)
         tokens = unpack_words(batch["packed"])
-        first = arrays.first_equal(tokens.dictionary_encode().indices.to_numpy(), starts, width)
+        first = first_equal_packed(tokens, starts, width)
         in_text = starts + (start - arrays.offsets(end - start)[:-1])[rows]
 
         # Repeats within a document never travel, so a twin with the same identity is a repeated row.

@@ -28,7 +28,9 @@ class Vocabulary(NamedTuple):
         """The rank of each of ``spellings``, or -1. The hash only finds the word, which is then compared in full."""
         if not len(self.counts):
             return np.full(len(spellings), -1)
-        nearest = self.rank_of_hash.take(np.searchsorted(self.sorted_hashes, hashes), mode="clip")
+        # Searching in order keeps the index in the processor's cache.
+        order, nearest = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        nearest[order] = self.rank_of_hash.take(np.searchsorted(self.sorted_hashes, hashes[order]), mode="clip")
         same = pc.equal(self.spellings.take(nearest), spellings)
         return np.where(same.to_numpy(zero_copy_only=False), nearest, -1)
 

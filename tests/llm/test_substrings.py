@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from proxylake.llm import arrays
-from proxylake.llm.packing import MAX_CODES, pack_words, unpack_words
+from proxylake.llm.packing import MAX_CODES, first_equal_packed, pack_words, unpack_words
 from proxylake.llm.substrings import cut_repeats, drop_repeats, substring_dedup
 from proxylake.session import defaulting
 from tests.llm.corpora import (
@@ -86,3 +86,8 @@ def test_windows_with_equal_hashes_are_told_apart_by_their_words(monkeypatch):
     monkeypatch.setattr(arrays, "window_hashes", lambda hashes, starts, width: np.zeros(len(starts), np.uint64))
     ids = np.array([1, 2, 3, 1, 2, 4, 1, 2, 3], np.int32)
     assert arrays.first_equal(ids, np.arange(7), 3).tolist() == [0, 1, 2, 3, 4, 5, 0]
+
+
+def test_packed_windows_that_differ_only_late_in_a_long_word_are_told_apart():
+    tokens = unpack_words(pa.array([b"a longwordone a longwordtwo x a longwordone "]))
+    assert first_equal_packed(tokens, np.arange(6), 2).tolist() == [0, 1, 2, 3, 4, 0]
