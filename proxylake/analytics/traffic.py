@@ -14,6 +14,8 @@ from proxylake.sources.tables import read_table
 from proxylake.workspace import materialize
 
 CUBE_DIMENSIONS = ("day", "upstream", "method", "status_class")
+# A request adds up to 16 rows to those that a task of the cube holds in memory: two million at this size.
+CUBE_REQUESTS_PER_TASK = 125_000
 
 
 def cube(requests: DataFrame) -> DataFrame:
@@ -25,7 +27,12 @@ def cube(requests: DataFrame) -> DataFrame:
     A client's rows of one day, or of none, then meet in one task, so even the busiest client's do not
     grow with the history. There they are repeated for the eight subsets of the other dimensions and made
     distinct. Spark's own cube would shuffle all those repeats.
+
+    The number of these tasks follows the number of requests, which are counted at once. Spark would size
+    them by their shuffled bytes, which say nothing of the repeats that each task goes on to hold.
     """
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-requests.count() // CUBE_REQUESTS_PER_TASK))
     day_bit = 2 ** (len(CUBE_DIMENSIONS) - 1)
     left_out = {name: F.bit_get("rolled_up", F.lit(bit)) == 1 for bit, name in enumerate(reversed(CUBE_DIMENSIONS))}
     sums = [F.sum(name).alias(name) for name in ("total_requests", "total_response_bytes")]
@@ -34,7 +41,7 @@ def cube(requests: DataFrame) -> DataFrame:
         .withColumns({"day": F.when(F.col("dayless") == 0, date_of("created_at")), "status_class": status_class()})
         .groupBy("dayless", *CUBE_DIMENSIONS, "client_ip")
         .agg(F.count("*").alias("total_requests"), F.sum("response_size").alias("total_response_bytes"))
-        .repartition("client_ip", "day")
+        .repartition(tasks, "client_ip", "day")
         .withColumn("rolled_up", F.explode(F.sequence("dayless", F.col("dayless") + (day_bit - 1))))
         .withColumns({name: F.when(~left_out[name], F.col(name)) for name in CUBE_DIMENSIONS[1:]})
         .groupBy("rolled_up", *CUBE_DIMENSIONS, "client_ip")
