@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.llm.columns import between_spaces, bind, or_empty, positions, sliding
-from proxylake.llm.joins import fetch, join_findings, screen
+from proxylake.llm.joins import fetch, join_findings
 from proxylake.llm.tables import IDENTITY, Scratch, identity, materialize, read_corpus, unwrap, wrap
-from proxylake.operators.joins import join_groups, look_up
+from proxylake.operators.joins import join_groups, look_up, screen
 
 # Terms are runs of digits, letters and anything beyond ASCII, so that case and punctuation cannot hide a passage.
 ASCII = "".join(map(chr, range(128)))

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from proxylake.llm.columns import ascii_lower, or_empty
-from proxylake.llm.joins import screen
 from proxylake.llm.tables import Scratch, materialize, read_corpus, unwrap, wrap
-from proxylake.operators.joins import is_hot, look_up
+from proxylake.operators.joins import is_hot, look_up, screen
 from proxylake.session import literal_rows
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)"

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from proxylake.functions.clock import MICROSECOND, date_of, is_whole_day, partition_date
 from proxylake.intervals import DaySpans
 from proxylake.operators.idsets import overlap, packed, repeated, unshared_ids
-from proxylake.operators.joins import join_groups, look_up
+from proxylake.operators.joins import join_groups, look_up, screen
 from proxylake.operators.versions import row_digests
 from proxylake.plans.marts import TRAFFIC_BY_HOUR
 from proxylake.plans.staging import stage
-from proxylake.schemas import REQUEST_COLUMNS
+from proxylake.schemas import BIGINT, REQUEST_COLUMNS
 from proxylake.sources.tables import read_table
 from proxylake.workspace import materialize
 
@@ -48,6 +48,7 @@ def reconcile(source: DataFrame, archived: DataFrame) -> DataFrame:
 
     The tables meet as ids, days and digests. The archive is reduced to one row per id before that, so
     an id with very many copies weighs no more than any other. Only changed rows are then fetched whole.
+    Their ids can be too many to broadcast, so both tables are screened for them before any shuffle.
     """
     digests = row_digests(CONTENT_COLUMNS)
     names = ["day", *(f"digest_{number}" for number in range(len(digests)))]
@@ -70,7 +71,9 @@ def reconcile(source: DataFrame, archived: DataFrame) -> DataFrame:
     is_changed = F.col("finding") == "changed"
     differs = [F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in CONTENT_COLUMNS]
     whole = archived.select("id", F.struct(*CONTENT_COLUMNS).alias("stored"))
-    old, new = (rows.join(findings.where(is_changed), "id") for rows in (whole, source))
+    wanted = findings.where(is_changed)
+    # Equal ids hash alike only if they have the same type.
+    old, new = (screen(rows, wanted, F.col("id").cast(BIGINT)).join(wanted, "id") for rows in (whole, source))
     changed = old.join(new, findings.columns).select(*findings.columns, F.concat_ws(",", *differs))
     return findings.where(~is_changed).withColumn("changed_columns", F.lit(None).cast("string")).union(changed)
 
