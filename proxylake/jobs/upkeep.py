@@ -14,7 +14,7 @@ from proxylake.operators.idsets import repeated
 from proxylake.operators.joins import join_groups, look_up
 from proxylake.plans.summary import counted_once
 from proxylake.schemas import ORIGIN, REQUEST_COLUMNS
-from proxylake.sources.archive import Archive, among, distinct_days
+from proxylake.sources.archive import Archive, Day, among, distinct_days
 from proxylake.sources.raw import RawArchive
 from proxylake.sources.tables import read_table
 from proxylake.workspace import Workspace, materialize
@@ -68,10 +68,17 @@ def compact(archive: RawArchive, days: Collection[date] | None = None) -> DataFr
     scope = None if days is None else {*days, *distinct_days(archive.read(days), home)}
     filed = archive.locate(scope).withColumns({"found_in": partition_date(), "home": home})
     movements = materialize(_movements(filed, archive.read_expired()))
+    senders = distinct_days(movements.where("moved_out > 0"), F.col("day"))
 
     with Workspace(archive.spark, "upkeep") as scratch:
-        marked = look_up(filed, scratch.materialize(repeated(filed, "id", ["home"])), "home", "id")
-        alike = marked.dropna(subset="count").groupBy(*REQUEST_COLUMNS, "home")
+        repeats = scratch.materialize(repeated(filed, "id", ["home"]))
+
+        def marked(homes: list[Day]) -> DataFrame:
+            # Spark moves no filter through a lookup, so the days are picked ahead of it.
+            bound_there = among(F.col("found_in"), {*homes, *senders}) & among(F.col("home"), homes)
+            return look_up(filed.where(bound_there), repeats, "home", "id")
+
+        alike = marked(distinct_days(repeats, F.col("home"))).dropna(subset="count").groupBy(*REQUEST_COLUMNS, "home")
         origin = F.max(F.struct(*reversed(ORIGIN.names))).alias("origin")
         collapsed = scratch.materialize(alike.agg(origin, F.count("*").alias("copies"))).select("*", "origin.*")
         reasons = [
@@ -81,10 +88,14 @@ def compact(archive: RawArchive, days: Collection[date] | None = None) -> DataFr
         ]
         untidy = distinct_days(reduce(DataFrame.union, reasons), F.col("day"))
         untidy += distinct_days(_unsorted_days(filed.where(~among(F.col("found_in"), untidy))), F.col("found_in"))
-        if untidy:
+
+        def tidied(homes: list[Day]) -> DataFrame:
             columns = [*archive.schema.names, "home"]
-            lone = marked.where(among(F.col("found_in"), untidy) & F.col("count").isNull())
-            archive.refile(untidy, lone.select(columns).union(collapsed.select(columns)), F.col("home"))
+            lone = marked(homes).where(F.col("count").isNull())
+            return lone.select(columns).union(collapsed.where(among(F.col("home"), homes)).select(columns))
+
+        if untidy:
+            archive.refile(untidy, tidied, F.col("home"))
 
     dropped = F.col("rows_before") - F.col("moved_out") + F.col("moved_in") - F.col("rows_after")
     files_after = F.coalesce("files", F.lit(0)).alias("files_after")

@@ -1,6 +1,6 @@
 """The raw archive of requests, whose oldest days live on only as summaries."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -84,8 +84,9 @@ class RawArchive(Archive):
             return
         if due := [day for day in self.days() if day < cutoff]:
             with Workspace(self.spark, "expiry") as scratch:
-                filed = self.read().select(*REQUEST_COLUMNS, partition_date().alias("partition_day"))
-                self.summaries.replace_days(due, _graded_summary(filed, cutoff, scratch), F.col("partition_day"))
+                filed, is_due = _as_filed(self.read()), among(F.col("partition_day"), due)
+                summary = _graded_summary(filed.where(is_due), filed.where(~is_due), scratch)
+                self.summaries.replace_days(due, summary, F.col("partition_day"))
         files.put(self.spark, f"{self.summaries.root}/{_CUTOFF_MARK}{cutoff}")
 
     def days(self) -> list[date]:
@@ -105,22 +106,23 @@ class RawArchive(Archive):
             return
         self.finish_pending()
         with Workspace(self.spark, "expiry") as scratch:
-            filed, summary = self._summarise_expired(days, rows, filed_under, scratch)
+            filed, summary = self._summarise_expired(days, rows, filed_under, self._filed_outside(days), scratch)
             self.summaries.replace_days(expired, summary, F.col("partition_day"))
             super().replace_days(live, filed, F.col("partition_day"))
 
-    def refile(self, days: Collection[Day], rows: DataFrame, filed_under: Column) -> None:
-        """Share out ``rows``, which are all that ``days`` hold, among those days anew, in one journaled change.
+    def refile(self, days: Collection[Day], rows_for: Callable[[list[Day]], DataFrame], filed_under: Column) -> None:
+        """Share out all that ``days`` hold among those days anew, in one journaled change.
 
-        What goes to an expired day is added to its summary.
+        ``rows_for`` gives the rows that go to some of them. What goes to an expired day is added to its summary.
         """
         expired, live = self._split(days)
         with Workspace(self.spark, "expiry") as scratch, self.journal() as journal:
+            self.stage_days(journal, live, rows_for(live), filed_under)
             if expired:
-                rows, summary = self._summarise_expired(days, rows, filed_under, scratch)
-                filed_under = F.col("partition_day")
-                self.summaries.stage_additions(journal, summary, filed_under)
-            self.stage_days(journal, live, rows, filed_under)
+                staged = Archive(self.spark, journal.folder.path("rows")).read()
+                others = self._filed_outside(days).union(_as_filed(staged))
+                _, summary = self._summarise_expired(expired, rows_for(expired), filed_under, others, scratch)
+                self.summaries.stage_additions(journal, summary, F.col("partition_day"))
 
     def finish_pending(self) -> None:
         self.summaries.finish_pending()
@@ -136,18 +138,27 @@ class RawArchive(Archive):
             return super()._folders(None)
         return super()._folders([None, *self.days()] if days is None else self._split(days)[1])
 
+    def _filed_outside(self, days: Collection[Day]) -> DataFrame:
+        return _as_filed(self.read().where(~among(partition_date(), days)))
+
     def _summarise_expired(
-        self, days: Collection[Day], rows: DataFrame, filed_under: Column, scratch: Workspace
+        self, days: Collection[Day], rows: DataFrame, filed_under: Column, others: DataFrame, scratch: Workspace
     ) -> tuple[DataFrame, DataFrame]:
-        """The new ``rows`` of ``days`` as stored in ``scratch``, and the summary of those that are expired."""
+        """The new ``rows`` of ``days`` as stored in ``scratch``, and the summary of those that are expired.
+
+        ``others`` are the filed rows of all other days that have not expired.
+        """
         wanted = rows.where(among(filed_under, days))
         filed = scratch.materialize(wanted.select(*self._typed_columns(), filed_under.alias("partition_day")))
-        others = self.read().where(~among(partition_date(), days)).select(*REQUEST_COLUMNS, partition_date())
-        everything = filed.select(*REQUEST_COLUMNS, "partition_day").union(others)
-        return filed, _graded_summary(everything, self.cutoff(), scratch)
+        requests = filed.select(*REQUEST_COLUMNS, "partition_day")
+        leaving, staying = (requests.where(among(F.col("partition_day"), side)) for side in self._split(days))
+        return filed, _graded_summary(leaving, staying.union(others), scratch)
+
+
+def _as_filed(archived: DataFrame) -> DataFrame:
+    return archived.select(*REQUEST_COLUMNS, partition_date().alias("partition_day"))
 
 
-def _graded_summary(filed: DataFrame, cutoff: date, scratch: Workspace) -> DataFrame:
-    """The summary of the rows ``filed`` before ``cutoff``, each graded in the company of all the others."""
-    leaving = graded(filed, scratch).where(F.col("partition_day") < cutoff)
-    return summarise(stage(leaving), ["partition_day", *GRADE.names], times=F.col("times"))
+def _graded_summary(leaving: DataFrame, staying: DataFrame, scratch: Workspace) -> DataFrame:
+    """The summary of the ``leaving`` rows, each graded in the company of all the others and of those ``staying``."""
+    return summarise(stage(graded(leaving, staying, scratch)), ["partition_day", *GRADE.names], times=F.col("times"))

@@ -1,8 +1,11 @@
 """Every job that writes to a lake with expired days leaves each row counted or quarantined."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from proxylake.functions.clock import date_of
 from proxylake.intervals import Interval
 from proxylake.jobs.backfill import backfill, catch_up
 from proxylake.jobs.daily import run_day
@@ -14,6 +17,7 @@ from proxylake.jobs.upkeep import compact
 from proxylake.jobs.upsert import UNFILED_TABLE, merge_feed
 from proxylake.plans.incremental import IncrementalMarts
 from proxylake.plans.marts import ERROR_RATE, stacked
+from proxylake.plans.summary import counted_once
 from proxylake.quality.gates import publish_clean_rows, publish_passing_days
 from proxylake.sources import files
 from proxylake.sources.archive import summary_archive
@@ -116,3 +120,64 @@ def test_the_gates_publish_and_report_the_same_after_expiry(lake, by_day):
     expire(lake, day(4))
     for now, then in zip(published(), before, strict=True):
         assert_same_rows(now, then)
+
+
+def grades(lake: Lakehouse) -> list[tuple]:
+    """The expired requests, counted by day of the month, fault, repeated id and fate."""
+    by_grade = counted_once(lake.archive.read_expired()).groupBy("day", "faulty", "repeated_id", "fate")
+    return by_grade.sum("requests").collect()
+
+
+def spoil_texts(lake: Lakehouse, number: int) -> None:
+    """Make any read of a day's methods or paths fail. The damage, numbers in place of text, is made up."""
+    for file in data_files(lake.archive.folder(day(number))):
+        rows = pq.ParquetFile(file).read()
+        for name in ("method", "path"):
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array([0.5] * len(rows)))
+        pq.write_table(rows, file)
+        file.with_name(f".{file.name}.crc").unlink()
+
+
+def test_expiry_and_a_rerun_read_only_the_ids_of_a_day_that_shares_none(spark, lake):
+    across = request(1, august(3))
+    fill(lake.archive, across, filed(across, day(4)), request(50, august(6)), request(50, august(6), path="/other"))
+    spoil_texts(lake, 6)
+    expire(lake, day(4))
+    assert_same_rows(grades(lake), [(3, False, True, "copy", 1)])
+    lake.archive.replace_day(day(3), table(spark, "requests", [request(7, august(3)), request(99, august(3))]))
+    assert_same_rows(grades(lake), [(3, False, False, "clean", 2)])
+
+
+def test_compacting_over_the_cutoff_reads_no_text_of_a_tidy_day(aged):
+    fill(aged.archive, filed(request(3, august(3)), day(4)), *[request(4, august(4))] * 2)
+    spoil_texts(aged, 5)
+    compact(aged.archive)
+    assert aged.archive.size_of(day(3)) == 2 and ids_by_day(aged.archive) == {4: [4], 5: [2]}
+
+
+@pytest.mark.parametrize("number", [None, 0, -(2**63)])
+def test_an_expiring_row_is_a_copy_of_an_equal_one_that_stays_whatever_its_id(lake, number):
+    twin = request(number, august(3))
+    fill(lake.archive, twin, filed(twin, day(6)))
+    expire(lake, day(4))
+    assert_same_rows(grades(lake), [(3, number is None, number is not None, "copy", 1)])
+
+
+def test_new_rows_of_an_expired_day_meet_undated_rivals_and_those_written_with_them(spark, aged):
+    aged.archive.replace_days([None], table(spark, "requests", [request(7, august(9))]), F.lit(None).cast("date"))
+    rivals = [request(7, august(2)), request(8, august(2)), request(8, august(5))]
+    fetched = table(spark, "requests", [*rivals, request(2, august(2)), request(None, august(2), path=None)])
+    aged.archive.replace_days([day(2), day(3), day(5)], fetched, date_of("created_at"))
+    expected = [(2, False, True, "quarantined", 2), (2, False, False, "clean", 1), (2, True, False, "quarantined", 1)]
+    assert_same_rows(grades(aged), expected)
+    aged.archive.replace_day(day(2), table(spark, "requests", []))
+    assert grades(aged) == []
+
+
+def test_rows_refiled_over_the_cutoff_meet_rivals_in_rewritten_and_in_tidy_days(aged):
+    strays = [filed(request(number, august(2)), day(4)) for number in (2, 3, 4, 4, None)]
+    fill(aged.archive, *strays, filed(request(3, august(6)), day(4)), filed(request(None, None), day(4)))
+    compact(aged.archive)
+    moved = [(2, False, True, "quarantined", 2), (2, False, False, "clean", 1), (2, True, False, "quarantined", 1)]
+    assert_same_rows(grades(aged), [*moved, (3, False, False, "clean", 1)])
+    assert ids_by_day(aged.archive) == {4: [None], 5: [2], 6: [3]}
