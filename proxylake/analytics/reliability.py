peak_concurrency: shuffle a request as one row, not as two

Symptom: The query shuffled 192 MB for 40 MB of input.
Evidence: Each request became a start row and an end row ahead of two shuffles, so 2 million requests crossed each as 3.85 million rows, in 73 and 97 MB. The second shuffle also carried each row's minute, which follows from its time.
Fix: A request that ends within its own minute travels as one row with its duration. Its end and its minute are derived after the shuffles. Equal rows are still added up first, so a crowded instant does not land whole in one task.
Effect: at 1 GB of input CPU 499 -> 401 s, shuffle 1.84 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2063 -> 1336 s, shuffle 7.51 -> 5.30 GB, spill 2.16 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 522 -> 326 s, shuffle 1.83 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import MICROSECOND, date_of, floor_micros, from_micros, slot_of, to_micros
@@ -20,6 +20,8 @@ ATTEMPTS_PER_DRAW = 100
 # One task sweeps this much of one upstream's timeline. It divides a day, so no sweep spans two.
 SWEEP_LENGTH = timedelta(minutes=1)
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def budget_burn(requests: DataFrame, requests_per_failure: int = 100) -> DataFrame:
     """Each upstream's daily and month-to-date use of a budget of one failure in so many requests."""
@@ -98,25 +100,51 @@ def retries(requests: DataFrame, within: timedelta = timedelta(seconds=60)) -> D
     )
 
 
-def daily_peak_load(requests: DataFrame) -> DataFrame:
-    """The most requests that each upstream had in flight on each day, and when that first happened.
+def _edge(at: Column, **others: Column) -> Column:
+    return F.struct(at.alias("at"), *(column.alias(name) for name, column in others.items()))
 
-    Load is the running sum of +1 at each start and -1 at each end. Each minute of an upstream is
-    swept on its own, from zero, and leaves only its peak and its net change. Adding up the changes
-    of the earlier minutes then gives true loads, however long a request lasts.
+
+def _load_changes(requests: DataFrame) -> DataFrame:
+    """Each ``change`` of an upstream's load with its time ``at``, gathered by ``sweep``. Starts are positive.
+
+    Most requests end in the sweep in which they start. They are shuffled as one row with their duration,
+    and get their end afterwards. Equal rows are added up first, so that a crowded instant floods no task.
     """
     start = to_micros("created_at")
     end = F.try_add(start, F.try_multiply("duration_ms", F.lit(1000)))
-    edges = [F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1))]
-    instants = (
+    in_one_sweep = floor_micros(F.col("start"), SWEEP_LENGTH) == floor_micros(F.col("end"), SWEEP_LENGTH)
+    shuffled = F.array(
+        _edge(F.col("start"), step=F.lit(1), duration_ms=F.when(in_one_sweep, F.col("duration_ms"))),
+        _edge(F.when(~in_one_sweep, F.col("end")), step=F.lit(-1), duration_ms=F.lit(None)),
+    )
+    at, change = F.col("at"), F.col("change")
+    with_end = F.array(_edge(at, change=change), _edge(at + F.col("duration_ms") * 1000, change=-change))
+    sweep, setting = floor_micros(at, SWEEP_LENGTH), requests.sparkSession.conf.get
+    tasks = int(setting(_INITIAL_PARTITIONS, None) or setting("spark.sql.shuffle.partitions"))
+    return (
         requests.dropna(subset=["upstream", "created_at"])
         .where(F.col("duration_ms") > 0)
-        .select("upstream", F.inline(F.array(*edges)))
+        .withColumns({"start": start, "end": end})
+        .select("upstream", F.inline(shuffled))
+        .dropna(subset="at")
+        .groupBy("upstream", "at", "duration_ms", "step")
+        .agg(F.sum("step").alias("change"))
+        # Without a number, Spark would merge these tasks by their bytes, unaware that their rows are about to double.
+        .repartition(tasks, "upstream", sweep)
+        .withColumn("sweep", sweep)
+        .select("upstream", "sweep", F.inline(with_end))
         .dropna(subset="at")
-        .groupBy("upstream", "at")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
-        .withColumn("sweep", floor_micros(F.col("at"), SWEEP_LENGTH))
     )
+
+
+def daily_peak_load(requests: DataFrame) -> DataFrame:
+    """The most requests that each upstream had in flight on each day, and when that first happened.
+
+    Load is the running sum of +1 at each start and -1 at each end. Each minute of an upstream is
+    swept on its own, from zero, and leaves only its peak and its net change. Adding up the changes
+    of the earlier minutes then gives true loads, however long a request lasts.
+    """
+    instants = _load_changes(requests).withColumn("starts", F.greatest("change", F.lit(0)))
     # Of two equal loads the earlier is the peak, so times are compared negated.
     peak = F.max(F.when(F.col("starts") > 0, F.struct("load", (-F.col("at")).alias("earliness")))).alias("peak")
     sweeps = (
