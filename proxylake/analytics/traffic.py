traffic_cube: shuffle only busy clients a second time without their days

Symptom: The query shuffled 175 MB for 35 MB of input.
Evidence: Every client's rows crossed two shuffles once with the day and once without: 2.45 and 2.28 million rows for 1.78 million requests. That second copy is needed only to keep a busy client out of a single task.
Fix: The pass that counts the requests now also finds the busy clients, 4,096 at most. Only they and the unknown client are split by day; all others travel once. Tasks still follow the number of requests, and are filled a fifth less because whole clients fall less evenly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 591 -> 618 s, shuffle 1.87 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 303 MB; at 6 GB of input CPU 3593 -> 2514 s, shuffle 9.78 -> 6.80 GB, spill 2.38 -> 0.00 GB, read 1.10 -> 1.33 GB, longest task 63 -> 20 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 467 -> 585 s, shuffle 1.85 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 303 MB.

@@ -1,12 +1,14 @@
 """Who asks for what: traffic by dimension, route, path, client software and week."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylake.functions.clock import date_of
 from proxylake.functions.http import agent_product, bare_path, is_error, route, status_class
 from proxylake.functions.numbers import total
-from proxylake.operators.joins import join_groups, look_up
+from proxylake.operators.joins import MAX_HOT_KEYS, join_groups, look_up
 from proxylake.operators.percentiles import DURATIONS
 from proxylake.operators.ranking import top_per_group
 from proxylake.operators.timeline import carry_forward
@@ -16,6 +18,25 @@ from proxylake.workspace import materialize
 CUBE_DIMENSIONS = ("day", "upstream", "method", "status_class")
 # A request adds up to 16 rows to those that a task of the cube holds in memory: two million at this size.
 CUBE_REQUESTS_PER_TASK = 125_000
+# A client that would fill more than this share of such a task is busy, and is spread over several.
+BUSY_CLIENT_SHARE = 0.1
+
+
+def _cube_layout(requests: DataFrame) -> tuple[int, Column]:
+    """The number of tasks that the cube needs, and whether a request's client is busy or unknown."""
+    largest = requests.rollup("client_ip").count().orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS)
+    all_requests = largest[0]["count"] if largest else 0
+    busy_from = CUBE_REQUESTS_PER_TASK * BUSY_CLIENT_SHARE
+    busy = [client for client, count in largest if client is not None and count > busy_from]
+    # Whole clients do not fall evenly, so each task keeps room for two that are almost busy.
+    tasks = ceil(all_requests / (CUBE_REQUESTS_PER_TASK - 2 * busy_from))
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return max(cores, tasks), F.col("client_ip").isNull() | F.col("client_ip").isin(busy)
+
+
+def _subsets(first: int, last: int) -> Column:
+    """A range of the values of ``rolled_up``."""
+    return F.struct(F.lit(first).alias("first_subset"), F.lit(last).alias("last_subset"))
 
 
 def cube(requests: DataFrame) -> DataFrame:
@@ -23,31 +44,36 @@ def cube(requests: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension left out, the day's being the highest.
 
-    Requests are first reduced to one row per client and combination, once with the day and once without.
-    A client's rows of one day, or of none, then meet in one task, so even the busiest client's do not
-    grow with the history. There they are repeated for the eight subsets of the other dimensions and made
-    distinct. Spark's own cube would shuffle all those repeats.
+    Requests are first reduced to one row per client and combination. A client's rows then meet in one
+    task, where they are repeated for the 16 subsets and made distinct. Spark's own cube would shuffle all
+    those repeats. Only a busy client is reduced twice, once with the day and once without, each time for
+    eight subsets. Its rows meet by ``day``, so that its part of a task does not grow with the history.
 
     The number of these tasks follows the number of requests, which are counted at once. Spark would size
     them by their shuffled bytes, which say nothing of the repeats that each task goes on to hold.
     """
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, -(-requests.count() // CUBE_REQUESTS_PER_TASK))
-    day_bit = 2 ** (len(CUBE_DIMENSIONS) - 1)
-    left_out = {name: F.bit_get("rolled_up", F.lit(bit)) == 1 for bit, name in enumerate(reversed(CUBE_DIMENSIONS))}
+    tasks, is_busy = _cube_layout(requests)
+    dimensions = ("created_on", *CUBE_DIMENSIONS[1:])
+    day_bit = 2 ** (len(dimensions) - 1)
+    left_out = {name: F.bit_get("rolled_up", F.lit(bit)) == 1 for bit, name in enumerate(reversed(dimensions))}
     sums = [F.sum(name).alias(name) for name in ("total_requests", "total_response_bytes")]
+    with_day, without_day = _subsets(0, day_bit - 1), _subsets(day_bit, 2 * day_bit - 1)
+    counted_in = F.when(is_busy, F.array(with_day, without_day)).otherwise(F.array(_subsets(0, 2 * day_bit - 1)))
     return (
-        requests.withColumn("dayless", F.explode(F.lit([0, day_bit])))
-        .withColumns({"day": F.when(F.col("dayless") == 0, date_of("created_at")), "status_class": status_class()})
-        .groupBy("dayless", *CUBE_DIMENSIONS, "client_ip")
+        requests.select("*", F.inline(counted_in))
+        .withColumn("created_on", F.when(F.col("first_subset") < day_bit, date_of("created_at")))
+        .withColumn("status_class", status_class())
+        .groupBy("first_subset", "last_subset", *dimensions, "client_ip")
         .agg(F.count("*").alias("total_requests"), F.sum("response_size").alias("total_response_bytes"))
+        .withColumn("day", F.when(F.col("last_subset") < day_bit, F.col("created_on")))
         .repartition(tasks, "client_ip", "day")
-        .withColumn("rolled_up", F.explode(F.sequence("dayless", F.col("dayless") + (day_bit - 1))))
-        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in CUBE_DIMENSIONS[1:]})
-        .groupBy("rolled_up", *CUBE_DIMENSIONS, "client_ip")
+        .withColumn("rolled_up", F.explode(F.sequence("first_subset", "last_subset")))
+        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
+        .groupBy("rolled_up", *dimensions, "client_ip", "day")
         .agg(*sums)
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .groupBy("rolled_up", *dimensions)
         .agg(*sums, F.count("client_ip").alias("clients"))
+        .withColumnRenamed("created_on", "day")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from proxylake.analytics import traffic
 from tests.comparing import assert_matches_sql, sql_beside
+from tests.metrics import rows_shuffled
 from tests.rows import august, filed, request, table, write_tables
 from tests.test_plans import plan_of
 
@@ -33,3 +34,24 @@ def test_the_cube_counts_each_client_once_however_many_tasks_there_are(spark, tm
     ]
     folder = write_tables(tmp_path, raw_requests=records)
     assert_matches_sql(traffic.traffic_cube(spark, folder), sql_beside(traffic.traffic_cube), folder)
+
+
+def test_only_a_busy_client_is_shuffled_a_second_time_without_its_days(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "CUBE_REQUESTS_PER_TASK", 100)
+    visitors = [request(number, august(3), client_ip=f"192.0.2.{number}") for number in range(50)]
+    gateway = [request(99, august(number), client_ip="198.51.100.1") for number in range(1, 21)] * 10
+    reduced, gathered, _ = rows_shuffled(traffic.cube(table(spark, "requests", visitors + gateway)))
+    assert gathered == len(visitors) + 20 + 1 and reduced < 2 * len(visitors)
+
+
+@pytest.mark.parametrize("busy", ["192.0.2.1", "", None])
+def test_the_cube_is_exact_for_busy_and_quiet_clients_side_by_side(spark, tmp_path, monkeypatch, busy):
+    monkeypatch.setattr(traffic, "CUBE_REQUESTS_PER_TASK", 200)
+    records = [
+        filed(request(None, created_at, client_ip=client, method=method, response_size=size), august(3))
+        for created_at in (august(3), august(4), None)
+        for client in ("192.0.2.1", "192.0.2.2", "", None, busy)
+        for method, size in (("GET", 7), ("GET", None), ("", -1), (None, None))
+    ]
+    folder = write_tables(tmp_path, raw_requests=records)
+    assert_matches_sql(traffic.traffic_cube(spark, folder), sql_beside(traffic.traffic_cube), folder)
